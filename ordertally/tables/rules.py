@@ -1,0 +1,104 @@
+"""What a merge does when a key is already there."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# The column that tells which commit brought a stored row.
+VERSION = "_version"
+
+_NEWEST = f"max_by({{0}}, {VERSION})"
+_SUM = "sum({0})"
+_SUM_UNLESS_NULL = "if(count({0}) = count(*), sum({0}), NULL)"
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows with the same key become one, as one SQL aggregate per column.
+
+    Every aggregate must give the same result when it is applied to its own earlier results, as
+    sums, maxima and sketch unions do. A table is then free to combine its rows in any grouping.
+    """
+
+    keys: list[str]
+    default: str
+    """The aggregate for a column, with ``{0}`` standing for its name."""
+    overrides: dict[str, str] = field(default_factory=dict)
+    """Aggregates of the columns that don't use the default."""
+    keep: str = "true"
+    """A combined row that fails this SQL condition counts as deleted."""
+    strict_nulls: bool = False
+    """Whether a null key matches nothing, so that each merge inserts its own row for it."""
+
+    @classmethod
+    def replacing(
+        cls, keys: Sequence[str], *, keep: str = "true", strict_nulls: bool = False
+    ) -> "MergeRule":
+        """A matched row is replaced by the source's row."""
+        return cls(list(keys), _NEWEST, {}, keep, strict_nulls)
+
+    @classmethod
+    def adding(
+        cls,
+        keys: Sequence[str],
+        overrides: Mapping[str, str] | None = None,
+        *,
+        keep: str = "true",
+        strict_nulls: bool = False,
+    ) -> "MergeRule":
+        """The source's measures are added to a matched row. Strictly, adding null gives null."""
+        default = _SUM_UNLESS_NULL if strict_nulls else _SUM
+        return cls(list(keys), default, dict(overrides or {}), keep, strict_nulls)
+
+    @classmethod
+    def greatest(
+        cls, keys: Sequence[str], ranking: Sequence[str], overrides: Mapping[str, str] | None = None
+    ) -> "MergeRule":
+        """The ``ranking`` columns all come from the row that is greatest in them, nulls lowest."""
+        return cls(list(keys), f"max(struct({', '.join(ranking)})).{{0}}", dict(overrides or {}))
+
+    def prepare(self, source: DataFrame, schema: StructType) -> DataFrame:
+        """Reduce a merge's source to one row per key, in the columns and types of ``schema``."""
+        rows = source.withColumn(VERSION, F.lit(0))
+        aggregates = [F.expr(aggregate) for aggregate in self._aggregates(schema)]
+        reduced = rows.groupBy(*self.keys).agg(F.count("*").alias("_source_rows"), *aggregates)
+        if self.default == _NEWEST:
+            message = F.concat(
+                F.lit("ambiguous merge: the source has several rows for the key "),
+                F.to_json(F.struct(*self.keys), {"ignoreNullFields": "false"}),
+            )
+            reduced = reduced.where(F.assert_true(F.col("_source_rows") == 1, message).isNull())
+        return reduced.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+    def combine(self, stored: DataFrame, schema: StructType) -> DataFrame:
+        """Combine the stored rows of several commits."""
+        aggregates = [F.expr(aggregate) for aggregate in self._aggregates(schema)]
+        groups = stored.groupBy(*(F.expr(group) for group in self._grouping()))
+        return groups.agg(F.max(VERSION).alias(VERSION), *aggregates).select(*schema.names, VERSION)
+
+    def combine_sql(self, relation: str, schema: StructType) -> str:
+        """`combine` and ``keep`` as the FROM clause of a view."""
+        columns = ", ".join([*(f"`{key}`" for key in self.keys), *self._aggregates(schema)])
+        grouping = ", ".join(self._grouping())
+        return f"(SELECT {columns} FROM {relation} GROUP BY {grouping}) WHERE {self.keep}"
+
+    def _grouping(self) -> list[str]:
+        keys = [f"`{key}`" for key in self.keys]
+        if not self.strict_nulls:
+            return keys
+        any_null = " OR ".join(f"{key} IS NULL" for key in keys)
+        return [*keys, f"if({any_null}, {VERSION}, NULL)"]
+
+    def _aggregates(self, schema: StructType) -> list[str]:
+        return [
+            f"CAST({self._aggregate(column.name)} AS {column.dataType.simpleString()})"
+            f" AS `{column.name}`"
+            for column in schema
+            if column.name not in self.keys
+        ]
+
+    def _aggregate(self, name: str) -> str:
+        return self.overrides.get(name) or self.default.format(f"`{name}`")
