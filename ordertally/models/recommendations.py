@@ -5,16 +5,19 @@ that are most popular in the group and new to the customer. Products are ranked
 the work grows with the purchases and not with customers times products.
 """
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.workspace import Scratch
 
-# Products are hashed into this many slots, which bounds a customer's vector and the model.
-SLOTS = 1 << 12
+# Taste is judged by this many best-selling products, which bounds a customer's vector and the
+# model. Every product can be suggested, whether or not it is one of them.
+TASTE_PRODUCTS = 10_000
 
 # A group's ranking leans on overall popularity as if it had this many average customers more.
 PRIOR_CUSTOMERS = 5
@@ -27,8 +30,9 @@ def recommend(items: DataFrame, count: int = 10, groups: int = 40) -> DataFrame:
     """
     scratch = Scratch(items.sparkSession, "recommendations")
     purchases = scratch.store(items.select("customer_id", "product_id").dropna().distinct())
-    customers = scratch.store(_taste_groups(purchases, groups, scratch))
-    ranking = scratch.store(_rank_products(purchases, customers, groups))
+    popularity = scratch.store(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    customers = scratch.store(_taste_groups(purchases, popularity, groups, scratch))
+    ranking = scratch.store(_rank_products(purchases, popularity, customers, groups))
 
     # However a customer's own products fall, this many places hold ``count`` new ones.
     places = F.explode(F.sequence(F.lit(1), F.col("products") + count)).alias("place")
@@ -56,24 +60,33 @@ def hit_rate(suggestions: DataFrame, later_items: DataFrame) -> DataFrame:
     )
 
 
-def _taste_groups(purchases: DataFrame, groups: int, scratch: Scratch) -> DataFrame:
+def _taste_groups(
+    purchases: DataFrame, popularity: DataFrame, groups: int, scratch: Scratch
+) -> DataFrame:
     """Cluster by the angle between purchase vectors, in which rare products weigh more."""
-    slot = F.pmod(F.hash("product_id"), F.lit(SLOTS))
+    terms = (
+        popularity.orderBy(F.desc("buyers"), "product_id")
+        .limit(TASTE_PRODUCTS)
+        .withColumn("term", F.col("product_id").cast("string"))
+    )
+    # An empty vector has no angle, so everyone also gets the empty term, with a tiny weight.
+    bought = F.array_append(F.collect_list("term"), "")
     customers = scratch.store(
-        purchases.groupBy("customer_id").agg(
-            F.count("*").alias("products"), F.collect_set(slot).alias("slots")
-        )
+        purchases.join(F.broadcast(terms), "product_id", "left")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("products"), bought.alias("terms"))
     )
-    if groups < 2 or customers.limit(groups + 1).count() <= groups:
+    customer_count = customers.count()
+    if groups < 2 or customer_count <= groups:
         return customers.select("customer_id", "products", F.lit(0).alias("taste_group"))
 
-    bought = HashingTF(inputCol="slots", outputCol="bought", numFeatures=4 * SLOTS, binary=True)
-    vectors = bought.transform(customers)
-    rarity = IDF(inputCol="bought").fit(vectors).idf
-    # A product that everyone has keeps a little weight, because an empty vector has no angle.
-    weights = Vectors.dense(rarity.toArray() + 0.01)
-    weighted = ElementwiseProduct(scalingVec=weights, inputCol="bought", outputCol="features")
-    features = weighted.transform(vectors)
+    rarity = {row.term: math.log(customer_count / row.buyers) for row in terms.collect()}
+    weights = rarity | {"": 0.01}
+    encoder = CountVectorizerModel.from_vocabulary(list(weights), "terms", "bought")
+    weigher = ElementwiseProduct(
+        scalingVec=Vectors.dense(list(weights.values())), inputCol="bought", outputCol="features"
+    )
+    features = weigher.transform(encoder.transform(customers))
     clustering = KMeans(
         k=groups, distanceMeasure="cosine", maxIter=10, seed=0, predictionCol="taste_group"
     )
@@ -81,15 +94,17 @@ def _taste_groups(purchases: DataFrame, groups: int, scratch: Scratch) -> DataFr
     return grouped.select("customer_id", "products", "taste_group")
 
 
-def _rank_products(purchases: DataFrame, customers: DataFrame, groups: int) -> DataFrame:
+def _rank_products(
+    purchases: DataFrame, popularity: DataFrame, customers: DataFrame, groups: int
+) -> DataFrame:
     """Every product's ``score`` and ``place`` in every group."""
     in_group = purchases.join(customers, "customer_id").select(
         "taste_group", "product_id", F.lit(1.0).alias("buyers")
     )
-    prior = purchases.groupBy("product_id").count().select(
+    prior = popularity.select(
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("taste_group"),
         "product_id",
-        (F.col("count") * PRIOR_CUSTOMERS / max(customers.count(), 1)).alias("buyers"),
+        (F.col("buyers") * PRIOR_CUSTOMERS / max(customers.count(), 1)).alias("buyers"),
     )
     by_buyers = Window.partitionBy("taste_group").orderBy(F.desc("buyers"), "product_id")
     return (

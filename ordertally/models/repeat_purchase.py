@@ -94,9 +94,8 @@ def _examples(history: DataFrame, batches: list[int]) -> DataFrame:
         F.log("idle_for"),
         1 / F.col("known_for"),
     )
-    return summary.select(
-        "customer_id", "target", "active_batches", "label", array_to_vector(features).alias("features")
-    )
+    vector = array_to_vector(features).alias("features")
+    return summary.select("customer_id", "target", "active_batches", "label", vector)
 
 
 def _numbers(values: list[int]) -> Column:

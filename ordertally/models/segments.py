@@ -20,23 +20,20 @@ def customer_measures(items: DataFrame) -> DataFrame:
     return totals.fillna({"amount_spent": 0.0})
 
 
-def learn_centres(measures: DataFrame, count: int = 5, starts: int = 2) -> DataFrame:
-    """K-means centres as ``(segment, centre)``, numbered by ascending spending.
-
-    K-means can settle on a poor split, so the best of several seeded ``starts`` is kept.
-    """
+def learn_centres(measures: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
+    """K-means centres as ``(segment, centre)``, numbered by ascending spending."""
     centres = []
     if not measures.isEmpty():
         points = measures.select(array_to_vector(_point()).alias("features"))
-        fits = [KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(points) for seed in range(starts)]
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+        model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(points)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        centres.sort(key=lambda centre: centre[::-1])
     table = pa.table({"segment": range(len(centres)), "centre": centres})
     return measures.sparkSession.createDataFrame(table, CENTRES_DDL)
 
 
 def assign_segments(measures: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add each customer's nearest ``segment``. This needs only the centres, and works on streams."""
+    """Add each customer's nearest ``segment``. This needs only the centres and suits streams."""
     point = _point()
 
     def distance(centre: list[float]) -> Column:

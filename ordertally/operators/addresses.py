@@ -19,7 +19,8 @@ def address_history(orders: DataFrame, chunk: timedelta = timedelta(hours=1)) ->
     """
     winner = F.max(F.struct("order_id", F.struct(*ADDRESS).alias("address")))
     moments = (
-        orders.dropna(subset=["customer_id", *ADDRESS])
+        orders.where(F.col("customer_id").isNotNull())
+        .dropna(subset=ADDRESS)
         .groupBy("customer_id", F.col("written_at").alias("valid_from"))
         .agg(winner["address"].alias("address"))
         .withColumn("chunk", period_number(F.col("valid_from"), chunk))
@@ -34,9 +35,11 @@ def address_history(orders: DataFrame, chunk: timedelta = timedelta(hours=1)) ->
         .withColumn("valid_to", F.lead("valid_from").over(in_chunk))
     )
 
+    # Every run finds its chunk. An outer join just keeps Spark from adding a null filter to one
+    # side, so that both share their scan and shuffles.
     return (
-        runs.join(_stitch(runs), ["customer_id", "chunk"])
-        .where((F.col("place") > 1) | ~F.col("continues"))
+        runs.join(_stitch(runs), ["customer_id", "chunk"], "left")
+        .where((F.col("place") > 1) | ~F.col("continues").eqNullSafe(True))
         .select(
             "customer_id",
             (F.col("offset") + F.col("place")).cast("int").alias("version_no"),

@@ -1,6 +1,6 @@
 """Checks on the raw JSON feed. A declared schema that misses the data fails silently; these don't.
 
-Each takes lines with a ``raw_line`` column, plus ``file_id`` or ``batch_no`` where it groups by them.
+Each takes a ``raw_line`` column, plus the ``file_id`` or ``batch_no`` that it groups by.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 from ordertally.filesystem import Folder
 from ordertally.functions.items import document_amount, element_count, filled_count
 from ordertally.functions.json_text import JSON_OPTIONS
+from ordertally.operators.flatten import flatten
 from ordertally.operators.joins import with_group_figures
-from ordertally.schemas import ITEM_COLUMNS, ITEMS_KEY, MISSPELLED_ITEMS_KEY, ORDER_COLUMNS
+from ordertally.operators.totals import BY_ORDER, TOTALS_INPUT
+from ordertally.schemas import (
+    ITEM_COLUMNS,
+    ITEMS_KEY,
+    KNOWN_SPELLINGS,
+    MISSPELLED_ITEMS_KEY,
+    ORDER_COLUMNS,
+)
 from ordertally.sources.json_orders import parse_lines
+from ordertally.workspace import Scratch
 
 
 def null_rates(lines: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -70,6 +79,35 @@ def audit_files(lines: DataFrame) -> DataFrame:
     return totals.withColumn("yields_nothing", in_vain)
 
 
+def spelling_losses(lines: DataFrame, spellings: Sequence[str] = KNOWN_SPELLINGS) -> DataFrame:
+    """What each customer's totals lack when only the first of ``spellings`` is read.
+
+    An order is lost if none of its items comes under that spelling. ``customer_lost`` marks a
+    customer that is missing from the totals altogether.
+    """
+    lost = F.col("items_key") != spellings[0]
+    return (
+        flatten(parse_lines(lines, spellings), [*TOTALS_INPUT, "items_key"])
+        .groupBy(*BY_ORDER)
+        .agg(
+            F.bool_or(lost).alias("partly"),
+            F.bool_and(lost).alias("wholly"),
+            F.count(F.when(lost, F.col("item_id"))).alias("products"),
+            F.sum(F.when(lost, F.col("subtotal"))).alias("amount"),
+        )
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.when(F.col("wholly"), F.col("order_id"))).alias("orders_lost"),
+            F.sum("products").alias("products_lost"),
+            F.sum("amount").alias("amount_lost"),
+            F.bool_and("wholly").alias("customer_lost"),
+            F.bool_or("partly").alias("affected"),
+        )
+        .where("affected")
+        .drop("affected")
+    )
+
+
 def redelivered_files(lines: DataFrame) -> DataFrame:
     """Files that hold the same lines as an earlier file, each equally often, in any order.
 
@@ -79,11 +117,12 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     digests = lines.select("file_id", "batch_no", F.sha2("raw_line", 256).alias("digest"))
     lanes = [F.conv(F.substring("digest", start, 16), 16, 10) for start in range(1, 64, 16)]
     sums = {f"sum_{place}": F.sum(lane.cast("decimal(20)")) for place, lane in enumerate(lanes)}
-    files = digests.groupBy("file_id").agg(
+    fingerprints = digests.groupBy("file_id").agg(
         F.min("batch_no").alias("batch_no"),
         F.count("*").alias("line_count"),
         *(total.alias(name) for name, total in sums.items()),
     )
+    files = Scratch(lines.sparkSession, "fingerprints").store(fingerprints)
     original = F.min(F.struct("batch_no", "file_id"))["file_id"].alias("original_file_id")
     return (
         with_group_figures(files, ["line_count", *sums], "file_id", original)
@@ -93,7 +132,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Parse the non-blank lines and add ``reason``: a line's first fault, or null if it has none."""
+    """Parse the non-blank lines and add ``reason``: a line's first fault, null if it has none."""
     no_array = F.col(ITEMS_KEY).isNull()
     # Read as text, any value that is there shows up, whatever its shape.
     loosely = f"{ITEMS_KEY} string, {MISSPELLED_ITEMS_KEY} array<string>"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.schemas import (
@@ -33,6 +33,9 @@ def flatten(orders: DataFrame, columns: Sequence[str] = FLAT_COLUMNS) -> DataFra
     need: Spark doesn't prune item fields below an explode by itself, so this function picks them
     out of the array first, which lets a Parquet scan skip the rest.
     """
+    if FLAT_ITEM_FIELDS.keys() <= set(columns):
+        exploded = orders.withColumn("item", F.explode(ITEMS_KEY))
+        return exploded.withColumns(_flat_fields("item")).select(*columns)
     from_item = [name for name in columns if name in FLAT_ITEM_FIELDS] or ["item_id"]
     from_order = [name for name in columns if name not in FLAT_ITEM_FIELDS]
     arrays = [F.col(ITEMS_KEY)[FLAT_ITEM_FIELDS[name]].alias(name) for name in from_item]
@@ -47,7 +50,9 @@ def narrow_orders(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same documents, still nested, with only what ``flatten(orders, columns)`` would read."""
     fields = [field for name, field in FLAT_ITEM_FIELDS.items() if name in columns]
     narrowed = [name for name in columns if name not in FLAT_ITEM_FIELDS]
-    if fields:
+    if len(fields) == len(FLAT_ITEM_FIELDS):
+        narrowed.append(ITEMS_KEY)
+    elif fields:
         arrays = [F.col(ITEMS_KEY)[field].alias(field) for field in fields]
         narrowed.append(F.arrays_zip(*arrays).alias(ITEMS_KEY))
     return orders.select(*narrowed)
@@ -58,8 +63,7 @@ def flatten_keeping_empty(orders: DataFrame) -> DataFrame:
     exploded = orders.select(
         *FLAT_HEADER_COLUMNS, F.posexplode_outer(ITEMS_KEY).alias("item_position", "item")
     )
-    fields = [F.col("item")[field].alias(name) for name, field in FLAT_ITEM_FIELDS.items()]
-    return exploded.select(*FLAT_HEADER_COLUMNS, *fields, "item_position")
+    return exploded.withColumns(_flat_fields("item")).select(*FLAT_COLUMNS, "item_position")
 
 
 def nest(items: DataFrame) -> DataFrame:
@@ -70,3 +74,7 @@ def nest(items: DataFrame) -> DataFrame:
     item = F.struct(*(F.col(name).alias(field) for name, field in FLAT_ITEM_FIELDS.items()))
     sorted_items = F.sort_array(F.collect_list(item))
     return items.groupBy(*FLAT_HEADER_COLUMNS).agg(sorted_items.alias(ITEMS_KEY))
+
+
+def _flat_fields(item: str) -> dict[str, Column]:
+    return {name: F.col(item)[field] for name, field in FLAT_ITEM_FIELDS.items()}

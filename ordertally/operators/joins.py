@@ -28,6 +28,7 @@ def with_group_figures(
 
     A window over ``keys`` would do that, and so would a plain join back. Here the rows are salted
     by ``spread_by``, and a group's figures are copied to just those salts that it occupies.
+    The rows are read twice, so store those that are costly to compute.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     groups = salted.groupBy(*keys).agg(*figures, F.collect_set("_salt").alias("_salt"))

@@ -8,11 +8,10 @@ from ordertally.schemas import ITEM_COLUMNS, ITEMS_KEY, ORDER_COLUMNS
 
 DECLARED_PATHS = [*ORDER_COLUMNS, *(f"{ITEMS_KEY}[].{field}" for field in ITEM_COLUMNS)]
 
-# Each pattern resumes where its last match ended and steps over whole strings, so it never takes
-# the inside of a string for syntax.
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NEXT_STRING_VALUE = rf'\G(?<before>(?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
-_NEXT_DIGITS = rf'\G(?<before>(?:[^"\d-]++|{_STRING})*+)-?\d++'
+# A key, a string value or a run of digits. Strings match whole, so their insides are never taken
+# for syntax. The groups hold what an outline keeps: the key, or the value's two quotes.
+_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_TOKEN = rf'("{_TEXT}"\s*+:)|("){_TEXT}(")|-?\d++'
 
 
 def key_census(lines: DataFrame) -> DataFrame:
@@ -48,8 +47,10 @@ def key_census(lines: DataFrame) -> DataFrame:
 
 def _outline(line: Column) -> Column:
     """The same JSON with every string value emptied and every run of digits turned into 0."""
-    without_text = F.regexp_replace(line, _NEXT_STRING_VALUE, '${before}""')
-    return F.regexp_replace(without_text, _NEXT_DIGITS, "${before}0")
+    # Line breaks are white space to JSON and occur in no line, so they can bracket each token.
+    # A pair with nothing in between is where digits stood.
+    bracketed = F.regexp_replace(line, _TOKEN, "\n$1$2$3\r")
+    return F.replace(bracketed, F.lit("\n\r"), F.lit("0"))
 
 
 def _members(outline: Column) -> Column:

@@ -17,15 +17,20 @@ def linked_totals(orders: DataFrame) -> DataFrame:
 
     Accounts are linked if they share a name and postal code, directly or through other accounts.
     """
-    scratch = Scratch(orders.sparkSession, "linking")
-    known = orders.where(F.col("customer_id").isNotNull())
-    labels = connected_components(identity_links(known), scratch)
-    customers = scratch.store(
-        known.groupBy("customer_id")
-        .agg(F.sum(document_amount()).alias("amount"))
-        .join(labels.withColumnRenamed("node", "customer_id"), "customer_id", "left")
-        .withColumn("component", F.coalesce("component", "customer_id"))
-    )
+    spark = orders.sparkSession
+    with Scratch(spark, "linking") as scratch:
+        names_used = scratch.store(
+            orders.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", "customer_fname", "customer_lname", "pincode")
+            .agg(F.sum(document_amount()).alias("amount"))
+        )
+        labels = connected_components(identity_links(names_used), scratch)
+        customers = Scratch(spark, "linked").store(
+            names_used.groupBy("customer_id")
+            .agg(F.sum("amount").alias("amount"))
+            .join(labels.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+            .withColumn("component", F.coalesce("component", "customer_id"))
+        )
     figures = [
         F.min("customer_id").alias("group_id"),
         F.count("*").alias("group_size"),
@@ -40,16 +45,12 @@ def identity_links(orders: DataFrame) -> DataFrame:
 
     Such a star connects the same accounts as all their pairs would, with one edge per account.
     """
-    identities = (
-        orders.select(
-            "customer_id",
-            _comparable("customer_fname").alias("first_name"),
-            _comparable("customer_lname").alias("last_name"),
-            "pincode",
-        )
-        .distinct()
-        .dropna()
-    )
+    identities = orders.select(
+        "customer_id",
+        _comparable("customer_fname").alias("first_name"),
+        _comparable("customer_lname").alias("last_name"),
+        "pincode",
+    ).where((F.col("first_name") != "") & (F.col("last_name") != "") & F.col("pincode").isNotNull())
     lowest = F.min("customer_id").alias("b")
     links = with_group_figures(identities, _IDENTITY, "customer_id", lowest)
     return links.select(F.col("customer_id").alias("a"), "b")
@@ -93,6 +94,9 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _comparable(name: str) -> Column:
-    """A name without outer spaces and with A to Z in lower case; null if nothing is left."""
-    folded = F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
-    return F.nullif(folded, F.lit(""))
+    """A name without outer spaces and with A to Z, but no other letters, in lower case."""
+    trimmed = F.trim(name)
+    # For plain ASCII, lower() does the same many times faster.
+    return F.when(F.octet_length(trimmed) == F.length(trimmed), F.lower(trimmed)).otherwise(
+        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    )

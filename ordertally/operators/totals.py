@@ -17,6 +17,7 @@ from ordertally.functions.items import document_amount, filled_count, has_items
 from ordertally.functions.money import cents, finite
 
 BY_CUSTOMER = ("customer_id",)
+BY_ORDER = ("customer_id", "order_id")
 
 # The flat columns that customer totals are computed from.
 TOTALS_INPUT = ("customer_id", "order_id", "item_id", "subtotal")

@@ -1,5 +1,6 @@
-"""Ready-made reports and job replays over the Parquet archive, each a ``(spark, data_dir)`` function.
+"""Ready-made reports and job replays over the Parquet archive.
 
-Where a result is exact, the constant beside its function states it in DuckDB's SQL, independently
-of how Spark gets there. The tests hold each function to its constant.
+Each is a function of ``(spark, data_dir)``. Where its result is exact, the constant beside it
+states that result in DuckDB's SQL, independently of how Spark gets there. The tests hold each
+function to its constant.
 """

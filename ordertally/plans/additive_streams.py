@@ -60,8 +60,9 @@ def stream_customer_product_totals(spark: SparkSession, data_dir: str) -> DataFr
 
 
 CUSTOMER_PRODUCT_TOTALS_SQL = f"""
-SELECT customer_id, product_id, count(item_id) AS products_purchased, sum(quantity)::BIGINT AS units,
-       sum(subtotal::DOUBLE) AS amount_spent, max(batch_no) AS last_batch
+SELECT customer_id, product_id, count(item_id) AS products_purchased,
+       sum(quantity)::BIGINT AS units, sum(subtotal::DOUBLE) AS amount_spent,
+       max(batch_no) AS last_batch
 FROM {sql.DOC_ITEMS} GROUP BY ALL"""
 
 

@@ -83,7 +83,8 @@ WITH moments AS (
     FROM (SELECT DISTINCT customer_id, written_at FROM {sql.DOC_ITEMS})
     WINDOW w AS (PARTITION BY customer_id ORDER BY written_at)),
 numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY customer_id ORDER BY written_at) AS spell
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY customer_id ORDER BY written_at)
+               AS spell
     FROM moments)
 SELECT customer_id, min(written_at) AS spell_start, max(written_at) AS spell_end, {sql.MEASURES}
 FROM {sql.DOC_ITEMS} JOIN numbered USING (customer_id, written_at) GROUP BY customer_id, spell"""

@@ -27,8 +27,9 @@ ADDRESS_HISTORY_SQL = """
 WITH moments AS (
     SELECT customer_id, written_at, city, state, pincode FROM order_docs
     WHERE customer_id IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND pincode IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id, written_at ORDER BY order_id DESC NULLS LAST,
-                               city DESC, state DESC, pincode DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY customer_id, written_at
+                               ORDER BY order_id DESC NULLS LAST, city DESC, state DESC,
+                                        pincode DESC) = 1),
 moves AS (
     FROM moments QUALIFY (city, state, pincode) IS DISTINCT FROM
         lag((city, state, pincode)) OVER (PARTITION BY customer_id ORDER BY written_at))
@@ -86,7 +87,9 @@ SELECT product_ids, len(product_ids)::INTEGER AS set_size, count(*) AS basket_co
 FROM found WHERE len(product_ids) > 1 GROUP BY product_ids"""
 
 
-def customer_segments(spark: SparkSession, data_dir: str, centres_dir: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, centres_dir: str | None = None
+) -> DataFrame:
     """Each customer's totals and segment. The centres are saved for assigning new customers."""
     scratch = Scratch(spark, "segments")
     items = flatten(archive.order_docs(spark, data_dir), TOTALS_INPUT)

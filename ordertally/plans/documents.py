@@ -42,10 +42,11 @@ FROM {sql.FEED_LINES} WHERE NOT blank"""
 def json_key_repair_read(
     spark: SparkSession, data_dir: str, spellings: Sequence[str] = KNOWN_SPELLINGS
 ) -> DataFrame:
-    """The feed's documents as a typed table, whichever of ``spellings`` their item array goes by."""
+    """The feed's documents as a typed table, whichever of ``spellings`` their items go by."""
     lines = parse_lines(archive.order_feed(spark, data_dir), spellings)
     documents = lines.where(F.col("line_kind") == "document")
-    return Scratch(spark, "repaired").store(documents.select("line_id", *ORDER_COLUMNS, "items_key"))
+    typed = documents.select("line_id", *ORDER_COLUMNS, "items_key")
+    return Scratch(spark, "repaired").store(typed)
 
 
 REPAIRED_ORDERS_SQL = f"""

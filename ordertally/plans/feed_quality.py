@@ -11,7 +11,7 @@ from ordertally.workspace import Scratch
 
 
 def json_null_rate_check(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
-    """Every declared field's null rate in each batch, which exposes a schema that misses the data."""
+    """Every declared field's null rate per batch, which exposes a schema that misses the data."""
     return feed_checks.null_rates(archive.order_feed(spark, data_dir), threshold)
 
 
@@ -113,3 +113,17 @@ SELECT file_id, batch_no,
 FROM (SELECT file_id, min(batch_no) AS batch_no, list(raw_line ORDER BY raw_line) AS content
       FROM order_feed GROUP BY ALL)
 QUALIFY file_id <> original_file_id"""
+
+
+def feed_spelling_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, items and money per customer that the misspelled array key silently costs."""
+    return feed_checks.spelling_losses(archive.order_feed(spark, data_dir))
+
+
+SPELLING_LOSSES_SQL = f"""
+SELECT customer_id,
+       count(DISTINCT order_id) - count(DISTINCT order_id) FILTER (NOT lost) AS orders_lost,
+       count(item_id) FILTER (lost) AS products_lost,
+       sum(subtotal::DOUBLE) FILTER (lost) AS amount_lost, bool_and(lost) AS customer_lost
+FROM (SELECT *, items_key = 'line_iems' AS lost FROM {sql.REPAIRED_ITEMS})
+GROUP BY customer_id HAVING bool_or(lost)"""

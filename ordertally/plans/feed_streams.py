@@ -1,11 +1,15 @@
 """The whole jobs, replayed over the archived JSON feed. Each returns its table, read back."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertally.plans import sql_parts as sql
 from ordertally.plans.feeds import JsonFeed
 from ordertally.schemas import FLOAT_TOTALS_DDL
 from ordertally.streaming import feed_jobs
+from ordertally.streaming.state import state_size
 from ordertally.tables import Table
 from ordertally.workspace import Scratch, unique_name
 
@@ -92,3 +96,33 @@ WITH batches AS (
     SELECT batches_arrived, customer_id, {sql.MEASURES}
     FROM {sql.FEED_ITEMS} JOIN batches ON batch_no <= latest
     WHERE batches_arrived IN ((total + 1) // 2, total) GROUP BY ALL)"""
+
+
+def stream_state_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the three totals jobs holds in Spark's state store after the whole feed.
+
+    This is the price of their order counts: estimated, exact, or added up batch by batch.
+    """
+    jobs = {
+        "complete": feed_jobs.start_complete_totals,
+        "replaced": feed_jobs.start_replaced_totals,
+        "added": feed_jobs.start_added_totals,
+    }
+    sizes = []
+    with JsonFeed(spark, data_dir) as feed:
+        feed.deliver(feed.batches)
+        for name, job in jobs.items():
+            replay = feed.through(job)
+            replay.run_once()
+            size = state_size(spark, replay.progress_dir)
+            sizes.append(size.select(F.lit(name).alias("job"), "*"))
+    return reduce(DataFrame.union, sizes)
+
+
+STATE_SIZES_SQL = f"""
+SELECT unnest(['complete', 'replaced', 'added']) AS job,
+       unnest(if(EXISTS (FROM order_feed), [1, 2, 0], [0, 0, 0])) AS stateful_steps,
+       unnest([customers, customers + orders, 0]) AS state_rows
+FROM (SELECT count(DISTINCT [customer_id]) AS customers,
+             count(DISTINCT [customer_id, order_id]) AS orders
+      FROM {sql.FEED_ITEMS})"""

@@ -57,8 +57,8 @@ ANTI JOIN source s ON t.customer_id IS NOT DISTINCT FROM s.customer_id"""
 
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers that come more than once in a batch of changes, which makes a merge ambiguous."""
-    changes, target = archive.totals_changes(spark, data_dir), archive.stored_totals(spark, data_dir)
-    return merge.source_conflicts(changes, target)
+    changes = archive.totals_changes(spark, data_dir)
+    return merge.source_conflicts(changes, archive.stored_totals(spark, data_dir))
 
 
 SOURCE_CONFLICTS_SQL = """

@@ -1,7 +1,5 @@
 """Recovery drills: stop or crash a job on purpose, restart it, and show what its table holds."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,10 @@ from ordertally.plans import sql_parts as sql
 from ordertally.plans.feeds import DocumentFeed
 from ordertally.streaming.additive_jobs import keep_audited_totals
 from ordertally.streaming.stateful_jobs import keep_replaced_totals
-from ordertally.tables.table import KeyedTable, Version
+
+
+class PlannedCrash(RuntimeError):
+    """A failure that a drill causes on purpose."""
 
 
 def stream_update_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,21 @@ STOPPED_AND_FINAL_TOTALS_SQL = f"""
 
 
 def stream_additive_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The additive job's audit, one row per batch, from a run that crashes and restarts twice."""
+    """The additive job's audit, one row per batch, from a run that crashes and restarts twice.
+
+    The first crash leaves written files that no commit lists. The second leaves a committed batch
+    that the stream's progress doesn't know of, so Spark delivers it again.
+    """
     with DocumentFeed(spark, data_dir) as feed:
         count = len(feed.batches)
-        crashes = {("before", count // 3), ("after", 2 * count // 3)}
-        table_type = partial(CrashingTable, crashes=crashes)
-        replay = feed.through(keep_audited_totals, table_type=table_type)
+        crashes = {("written", count // 3), ("committed", 2 * count // 3)}
+
+        def crash_once(step: str, batch_id: int) -> None:
+            if (step, batch_id) in crashes:
+                crashes.remove((step, batch_id))
+                raise PlannedCrash(f"planned crash now that batch {batch_id} is {step}")
+
+        replay = feed.through(keep_audited_totals, on_step=crash_once)
         audit = replay.batch_by_batch(restarts=len(crashes)).tables["audit"].read()
         return audit.select(feed.batch_no(), *audit.columns[1:])
 
@@ -54,30 +64,3 @@ SELECT upto AS batch_no, count(*) FILTER (batch_no = upto AND is_new) AS custome
        sum(amount_spent) AS amount_spent
 FROM (SELECT DISTINCT batch_no AS upto FROM order_docs) LEFT JOIN totals ON batch_no <= upto
 GROUP BY upto"""
-
-
-class PlannedCrash(RuntimeError):
-    """A failure that a drill causes on purpose."""
-
-
-class CrashingTable(KeyedTable):
-    """A table that fails once at each of ``crashes``: ("before" or "after" the commit, batch id).
-
-    "before" leaves written files that no version lists. "after" leaves a committed batch that the
-    stream's progress doesn't know of, so Spark delivers it again.
-    """
-
-    def __init__(self, *arguments, crashes: set[tuple[str, int]], **options):
-        self._crashes = crashes
-        super().__init__(*arguments, **options)
-
-    def _commit(self, version: Version) -> Version:
-        self._crash_if_due("before", version.last_batch)
-        super()._commit(version)
-        self._crash_if_due("after", version.last_batch)
-        return version
-
-    def _crash_if_due(self, moment: str, batch_id: int | None) -> None:
-        if (moment, batch_id) in self._crashes:
-            self._crashes.remove((moment, batch_id))
-            raise PlannedCrash(f"planned crash {moment} the commit of batch {batch_id}")

@@ -90,7 +90,8 @@ def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEADERBOARD_SQL = f"""
 SELECT row_number() OVER (ORDER BY cents_spent DESC, customer_id)::INTEGER AS spend_rank, *
-FROM (SELECT customer_id, count(*) AS item_count, sum({sql.cents("subtotal")})::BIGINT AS cents_spent
+FROM (SELECT customer_id, count(*) AS item_count,
+             sum({sql.cents("subtotal")})::BIGINT AS cents_spent
       FROM {sql.DOC_ITEMS} WHERE customer_id IS NOT NULL AND isfinite(subtotal) GROUP BY ALL)
 QUALIFY spend_rank <= 100"""
 

@@ -30,9 +30,11 @@ def customer_totals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_table_float_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cents each customer gains or loses because the result table stores a float."""
     items = flatten(archive.order_docs(spark, data_dir), TOTALS_INPUT)
-    table = Table(spark, Scratch(spark, "drift") / "table", f"{FLOAT_TOTALS_DDL}, cents_spent bigint")
+    schema = f"{FLOAT_TOTALS_DDL}, cents_spent bigint"
+    table = Table(spark, Scratch(spark, "drift") / "table", schema)
     table.overwrite(totals.totals_in_cents(items))
-    return table.read().withColumn("drift_cents", cents(F.col("amount_spent")) - F.col("cents_spent"))
+    drift = cents(F.col("amount_spent")) - F.col("cents_spent")
+    return table.read().withColumn("drift_cents", drift)
 
 
 FLOAT_DRIFT_SQL = f"""
@@ -75,7 +77,8 @@ def top_products_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 BEST_SELLERS_SQL = f"""
 SELECT state, row_number() OVER (PARTITION BY state ORDER BY units DESC, product_id)::INTEGER
            AS units_rank, product_id, units, amount_spent
-FROM (SELECT state, product_id, sum(quantity)::BIGINT AS units, sum(subtotal::DOUBLE) AS amount_spent
+FROM (SELECT state, product_id, sum(quantity)::BIGINT AS units,
+             sum(subtotal::DOUBLE) AS amount_spent
       FROM {sql.DOC_ITEMS} WHERE product_id IS NOT NULL AND quantity > 0 GROUP BY ALL)
 QUALIFY units_rank <= 10"""
 

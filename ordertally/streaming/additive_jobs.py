@@ -5,6 +5,7 @@ creates its tables if need be, and returns a started `Job`. A job with several t
 subfolders of ``table_dir``.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertally.operators.totals import (
     BY_CUSTOMER,
+    BY_ORDER,
     TOTALS_INPUT,
     exact_totals,
     item_measures,
@@ -21,7 +23,8 @@ from ordertally.operators.totals import (
 from ordertally.schemas import FLAT_COLUMNS, FLAT_SCHEMA, FLOAT_TOTALS_DDL, MEASURES_DDL, TOTALS_DDL
 from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
 from ordertally.tables import KeyedTable, MergeRule, Table
-from ordertally.workspace import cached
+
+logger = logging.getLogger(__name__)
 
 _ITEM_MEASURES_DDL = "products_purchased bigint, amount_spent double"
 
@@ -54,22 +57,28 @@ def keep_added_totals(
     return start_job("added-totals", stream, write_batch, {"totals": table}, progress_dir, trigger)
 
 
+def _log_step(step: str, batch_id: int) -> None:
+    logger.info("batch %d is %s", batch_id, step)
+
+
 def keep_audited_totals(
     items: DataFrame,
     table_dir: str,
     progress_dir: str,
     trigger: Trigger = CATCH_UP,
     name: str | None = None,
-    table_type: Callable[..., KeyedTable] = KeyedTable,
+    on_step: Callable[[str, int], None] = _log_step,
 ) -> Job:
     """Customer totals by addition, plus an ``audit`` table with one row per committed batch.
 
     The audit's figures are read from the committed table, not taken from the batch, so they would
     expose a batch that was lost or added twice. That costs one scan of the totals per batch.
+
+    ``on_step(step, batch_id)`` is called when a batch is "written" and when it is "committed".
     """
     spark = items.sparkSession
     seen = {"first_batch": "min(first_batch)", "last_batch": "max(last_batch)"}
-    totals = table_type(
+    totals = KeyedTable(
         spark,
         f"{table_dir}/totals",
         f"{TOTALS_DDL}, first_batch bigint, last_batch bigint",
@@ -85,7 +94,9 @@ def keep_audited_totals(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         now = F.lit(batch_id)
-        totals.merge(exact_totals(batch).withColumns(dict.fromkeys(seen, now)), batch_id)
+        with totals.merging(exact_totals(batch).withColumns(dict.fromkeys(seen, now)), batch_id):
+            on_step("written", batch_id)
+        on_step("committed", batch_id)
         inserted = F.col("first_batch") == now
         figures = totals.read().agg(
             now.alias("batch_id"),
@@ -110,8 +121,8 @@ def keep_order_totals(
     name: str | None = None,
 ) -> Job:
     """Totals per customer and order, from which `roll_up_orders` gets exact order counts."""
-    table = _sum_table(items.sparkSession, table_dir, ["customer_id", "order_id"], name)
-    stream = items.select("customer_id", "order_id", *item_shares())
+    table = sum_table(items.sparkSession, table_dir, BY_ORDER, name)
+    stream = items.select(*BY_ORDER, *item_shares())
     return start_job("order-totals", stream, table.merge, {"orders": table}, progress_dir, trigger)
 
 
@@ -189,28 +200,29 @@ def keep_fanned_out_tables(
 ) -> Job:
     """A ``customer``, an ``order`` and an ``item`` table from one pass over the stream.
 
-    Each table remembers its own last batch, so after a crash between two writes the replay fills
-    in just the missing ones. `Job.read_in_step` reads all three as of the same batch.
+    Each level is summed from the files just written for the level below. Each table remembers its
+    own last batch, so after a crash between two commits the replay fills in just the missing ones.
+    `Job.read_in_step` reads all three as of the same batch.
     """
     spark = items.sparkSession
-    customers = _sum_table(spark, f"{table_dir}/customer", BY_CUSTOMER, name)
-    orders = _sum_table(spark, f"{table_dir}/order", ["customer_id", "order_id"])
+    customers = sum_table(spark, f"{table_dir}/customer", BY_CUSTOMER, name)
+    orders = sum_table(spark, f"{table_dir}/order", BY_ORDER)
     lines = Table(spark, f"{table_dir}/item", FLAT_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            shares = batch.select("customer_id", "order_id", *item_shares())
-            lines.append(batch, batch_id)
-            orders.merge(shares, batch_id)
-            customers.merge(shares, batch_id)
+        with lines.appending(batch, batch_id) as new_items:
+            shares = new_items.select(*BY_ORDER, *item_shares())
+            with orders.merging(shares, batch_id) as order_sums:
+                customers.merge(order_sums, batch_id)
 
     stream = items.select(*FLAT_COLUMNS)
     tables = {"customer": customers, "order": orders, "item": lines}
     return start_job("fan-out", stream, write_batch, tables, progress_dir, trigger)
 
 
-def _sum_table(
+def sum_table(
     spark: SparkSession, path: str, keys: Sequence[str], name: str | None = None
 ) -> KeyedTable:
+    """A table that adds up items and spending per combination of the id columns ``keys``."""
     schema = ", ".join([*(f"{key} bigint" for key in keys), _ITEM_MEASURES_DDL])
     return KeyedTable(spark, path, schema, MergeRule.adding(keys), name=name)

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.operators.joins import join_on_keys
-from ordertally.operators.totals import BY_CUSTOMER, TOTALS_INPUT, item_measures
+from ordertally.operators.totals import BY_CUSTOMER, BY_ORDER, TOTALS_INPUT, item_shares
 from ordertally.schemas import TOTALS_DDL
+from ordertally.streaming.additive_jobs import sum_table
 from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
 from ordertally.tables import KeyedTable, MergeRule
-from ordertally.workspace import cached
 
 # The history is committed as the batch before the stream's first, which has the id 0.
 HISTORY_BATCH = -1
 
-_ORDER_KEY = ["customer_id", "order_id"]
 _ORIGIN = """CASE
     WHEN NOT bool_or(_live) THEN 'history' WHEN NOT bool_or(_history) THEN 'live' ELSE 'both'
 END"""
@@ -42,27 +41,21 @@ def keep_backfilled_totals(
         MergeRule.adding(BY_CUSTOMER, origins),
         name=name,
     )
-    counted = KeyedTable(
-        spark,
-        f"{table_dir}/counted_orders",
-        "customer_id bigint, order_id bigint, first_batch bigint",
-        MergeRule(_ORDER_KEY, "min({0})"),
-    )
+    counted = sum_table(spark, f"{table_dir}/counted_orders", BY_ORDER)
 
     def write_batch(items: DataFrame, batch_id: int) -> None:
-        with cached(items.groupBy(*_ORDER_KEY).agg(*item_measures())) as orders:
-            known = counted.lookup(orders.select(*_ORDER_KEY))
-            is_new = F.col("order_id").isNotNull() & F.col("first_batch").isNull()
-            increments = join_on_keys(orders, known, _ORDER_KEY, "left").withColumns(
+        with counted.merging(items.select(*BY_ORDER, *item_shares()), batch_id) as orders:
+            known = counted.lookup(orders.select(*BY_ORDER))
+            marks = known.select(*BY_ORDER, F.lit(True).alias("known"))
+            is_new = F.col("order_id").isNotNull() & F.col("known").isNull()
+            increments = join_on_keys(orders, marks, BY_ORDER, "left").withColumns(
                 {
                     "orders_placed": is_new.cast("bigint"),
                     "_history": F.lit(batch_id == HISTORY_BATCH),
                     "_live": F.lit(batch_id != HISTORY_BATCH),
                 }
             )
-            # The orders are committed last, so that a replay still finds them new.
             totals.merge(increments, batch_id)
-            counted.merge(orders.withColumn("first_batch", F.lit(batch_id)), batch_id)
 
     if not counted.version().includes(HISTORY_BATCH):
         write_batch(history, HISTORY_BATCH)

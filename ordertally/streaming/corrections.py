@@ -38,14 +38,13 @@ def keep_corrected_totals(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         identified = F.col("order_id").isNotNull() & F.col("item_id").isNotNull()
-        with cached(batch):
-            arrived = batch.where(identified).select(*versions.schema.names)
-            before = versions.lookup(arrived.select("order_id"))
+        set_aside.append(batch.where(~identified), batch_id)
+        with (
+            versions.merging(batch.where(identified), batch_id) as arrived,
+            cached(versions.lookup(arrived.select("order_id"))) as before,
+        ):
             after = _NEWEST_VERSION.prepare(before.unionByName(arrived), versions.schema)
-            set_aside.append(batch.where(~identified), batch_id)
-            # The versions are committed last, so that a replay still finds the old ones.
             totals.exchange(before, after, batch_id)
-            versions.merge(arrived, batch_id)
 
     tables = {"totals": totals, "versions": versions, "set_aside": set_aside}
     return start_job("corrected-totals", stream, write_batch, tables, progress_dir, trigger)

@@ -123,7 +123,9 @@ def start_repaired_totals(
             totals.merge(batch.where(kind.isNull()), batch_id)
 
     tables = {"totals": totals, "quarantine": quarantine, "losses": losses}
-    return start_job("repaired-totals", stream, write_batch, tables, progress_dir, trigger, "update")
+    return start_job(
+        "repaired-totals", stream, write_batch, tables, progress_dir, trigger, "update"
+    )
 
 
 def _watch_items(spark: SparkSession, input_dir: str, trigger: Trigger) -> DataFrame:

@@ -39,7 +39,9 @@ class ReplayedFeed:
 
         content = ["raw_line"] if file_format == "text" else rows.columns
         waiting = rows.select(*content, F.col("batch_no").alias("arrival"))
-        waiting.write.format(file_format).partitionBy("arrival").save(self._folder / "waiting")
+        # The copy is read just once, which doesn't repay building dictionaries.
+        writer = waiting.write.format(file_format).option("parquet.enable.dictionary", "false")
+        writer.partitionBy("arrival").save(self._folder / "waiting")
         self._folder.make("inbox")
         names = [name for name in self._folder.list("waiting") if name.startswith("arrival=")]
         self.batches = sorted(int(name.removeprefix("arrival=")) for name in names)
@@ -82,14 +84,16 @@ class Replay:
         self._start = start
         self._feeds = feeds
         self._spark = feeds[0].spark
-        self._scratch = Scratch(self._spark, "replay")
+        scratch = Scratch(self._spark, "replay")
+        self.table_dir = scratch / "table"
+        self.progress_dir = scratch / "progress"
 
     def start(self, trigger: Trigger = LIVE) -> Job:
         """Start the job, or start it again from its saved progress."""
         needed = max(MIN_PARTITIONS, sum(feed.size for feed in self._feeds) // BYTES_PER_PARTITION)
         partitions = min(needed, int(self._spark.conf.get(_PARTITIONS)))
         with session_settings(self._spark, {_PARTITIONS: partitions}):
-            return self._start(self._scratch / "table", self._scratch / "progress", trigger=trigger)
+            return self._start(self.table_dir, self.progress_dir, trigger=trigger)
 
     def run_once(self) -> Job:
         """Start the job, let it work through what has been delivered, and let it end."""

@@ -23,6 +23,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost an extra lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # With a single partition Spark would otherwise run both stateful steps of the exact totals
     # in one task, which its state store refuses.
     "spark.sql.unionOutputPartitioning": "false",
@@ -129,7 +131,8 @@ def start_job(
             rows.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once)
-    return _start(job_name, stream.sparkSession, writer, writer.start, tables, progress_dir, trigger)
+    spark = stream.sparkSession
+    return _start(job_name, spark, writer, writer.start, tables, progress_dir, trigger)
 
 
 def start_append_job(

@@ -15,16 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.functions.periods import micros, period_number
-from ordertally.operators.totals import TOTALS_INPUT, item_measures
+from ordertally.operators.totals import BY_ORDER, TOTALS_INPUT, item_shares
 from ordertally.schemas import MEASURES_DDL
 from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
 from ordertally.tables import KeyedTable, MergeRule
-from ordertally.workspace import cached
 
 IDLE_GAP = timedelta(days=7)
 
-_ORDER_KEY = ["customer_id", "order_id"]
 _SPELL_KEY = ["customer_id", "spell_start"]
+_WIDEST_SPAN = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
 
 
 def keep_active_spells(
@@ -53,31 +52,31 @@ def keep_active_spells(
         f"{table_dir}/slot_totals",
         "customer_id bigint, slot bigint, previous_slot bigint, "
         f"first_at timestamp, last_at timestamp, {MEASURES_DDL}",
-        MergeRule.adding(
-            ["customer_id", "slot", "previous_slot"],
-            {"first_at": "min(first_at)", "last_at": "max(last_at)"},
-        ),
+        MergeRule.adding(["customer_id", "slot", "previous_slot"], _WIDEST_SPAN),
     )
     order_slots = KeyedTable(
         spark,
         f"{table_dir}/order_slots",
-        "customer_id bigint, order_id bigint, slot bigint",
-        MergeRule.adding([*_ORDER_KEY, "slot"]),
+        "customer_id bigint, order_id bigint, slot bigint, first_at timestamp, last_at timestamp, "
+        "products_purchased bigint, amount_spent double",
+        MergeRule.adding([*BY_ORDER, "slot"], _WIDEST_SPAN),
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        slot = period_number(F.col("written_at"), gap).alias("slot")
-        span = [F.min("written_at").alias("first_at"), F.max("written_at").alias("last_at")]
-        with cached(batch.groupBy(*_ORDER_KEY, slot).agg(*span, *item_measures())) as arrived:
-            appearances = arrived.where(F.col("order_id").isNotNull()).select(*_ORDER_KEY, "slot")
-            known = order_slots.lookup(appearances.select(*_ORDER_KEY))
+        shares = batch.select(
+            *BY_ORDER,
+            period_number(F.col("written_at"), gap).alias("slot"),
+            *(F.col("written_at").alias(end) for end in _WIDEST_SPAN),
+            *item_shares(),
+        )
+        with order_slots.merging(shares, batch_id) as arrived:
+            appearances = arrived.where(F.col("order_id").isNotNull())
+            known = order_slots.lookup(appearances.select(*BY_ORDER))
             recounts = _recount_appearances(known, appearances)
-            # The order's slots are committed last, so that a replay still finds the old ones.
             slot_totals.merge(arrived.unionByName(recounts, allowMissingColumns=True), batch_id)
             customers = arrived.select("customer_id")
             current = _spells_of(slot_totals.lookup(customers), gap)
             spells.merge(_with_removals(current, spells.lookup(customers)), batch_id)
-            order_slots.merge(appearances, batch_id)
 
     stream = items.where(F.col("customer_id").isNotNull()).select(*TOTALS_INPUT, "written_at")
     tables = {"spells": spells, "slot_totals": slot_totals, "order_slots": order_slots}
@@ -89,7 +88,7 @@ def _recount_appearances(known: DataFrame, arrived: DataFrame) -> DataFrame:
     slots = (
         known.withColumn("known", F.lit(True))
         .unionByName(arrived.withColumn("known", F.lit(False)))
-        .groupBy(*_ORDER_KEY)
+        .groupBy(*BY_ORDER)
         .agg(
             F.sort_array(F.collect_set(F.when(F.col("known"), F.col("slot")))).alias("before"),
             F.sort_array(F.collect_set("slot")).alias("after"),
@@ -136,6 +135,6 @@ def _spells_of(slot_totals: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _with_removals(current: DataFrame, stored: DataFrame) -> DataFrame:
-    """The current spells, plus a ``_joined`` row for each stored one that no longer starts there."""
+    """The current spells, plus a ``_joined`` row for each stored start that is one no more."""
     both = current.join(stored.select(*_SPELL_KEY), _SPELL_KEY, "full")
     return both.withColumn("_joined", F.when(F.col("spell_end").isNull(), True))

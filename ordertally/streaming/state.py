@@ -3,9 +3,10 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.filesystem import Folder
 from ordertally.operators.totals import BY_CUSTOMER, item_shares
 
 
@@ -56,3 +57,13 @@ def sum_within_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ordered = rows.select(*keys, *measures)
     return ordered.mapInArrow(add_up, ordered.schema.toNullable())
+
+
+def state_size(spark: SparkSession, progress_dir: str) -> DataFrame:
+    """One row with the ``stateful_steps`` and ``state_rows`` saved in a job's progress folder."""
+    steps = Folder(spark, progress_dir).list("state")
+    entries = spark.range(0).select()
+    for step in steps:
+        saved = spark.read.format("statestore").option("operatorId", step).load(progress_dir)
+        entries = entries.union(saved.select())
+    return entries.agg(F.lit(len(steps)).alias("stateful_steps"), F.count("*").alias("state_rows"))

@@ -32,8 +32,9 @@ def keep_rewritten(
 ) -> Job:
     """Run any streaming aggregate in complete mode: its table is replaced at every trigger."""
     table = Table(aggregate.sparkSession, table_dir, aggregate.schema, name=name)
-    tables = {"totals": table}
-    return start_job(job_name, aggregate, table.overwrite, tables, progress_dir, trigger, "complete")
+    return start_job(
+        job_name, aggregate, table.overwrite, {"totals": table}, progress_dir, trigger, "complete"
+    )
 
 
 def keep_upserted(
@@ -49,8 +50,9 @@ def keep_upserted(
     """Run any streaming aggregate in update mode: changed keys replace their rows in its table."""
     rule = MergeRule.replacing(keys, strict_nulls=strict_nulls)
     table = KeyedTable(aggregate.sparkSession, table_dir, aggregate.schema, rule, name=name)
-    tables = {"totals": table}
-    return start_job(job_name, aggregate, table.merge, tables, progress_dir, trigger, "update")
+    return start_job(
+        job_name, aggregate, table.merge, {"totals": table}, progress_dir, trigger, "update"
+    )
 
 
 def keep_complete_totals(items: DataFrame, table_dir: str, progress_dir: str, **options) -> Job:
@@ -134,8 +136,9 @@ def keep_leaderboard(
         )
         table.overwrite(leaders, batch_id)
 
-    tables = {"leaders": table}
-    return start_job("leaderboard", spending, write_batch, tables, progress_dir, trigger, "complete")
+    return start_job(
+        "leaderboard", spending, write_batch, {"leaders": table}, progress_dir, trigger, "complete"
+    )
 
 
 def keep_changelog(
@@ -151,8 +154,8 @@ def keep_changelog(
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         log.append(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    totals = running_totals(items)
-    return start_job("changelog", totals, write_batch, {"log": log}, progress_dir, trigger, "update")
+    totals, tables = running_totals(items), {"log": log}
+    return start_job("changelog", totals, write_batch, tables, progress_dir, trigger, "update")
 
 
 def totals_as_of(changelog: DataFrame, batch_id: int) -> DataFrame:
@@ -177,7 +180,8 @@ def keep_write_volumes(
         log.append(volume.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     job_name, totals = f"{output_mode}-volumes", estimated_totals(items)
-    return start_job(job_name, totals, write_batch, {"log": log}, progress_dir, trigger, output_mode)
+    tables = {"log": log}
+    return start_job(job_name, totals, write_batch, tables, progress_dir, trigger, output_mode)
 
 
 def keep_exported_totals(

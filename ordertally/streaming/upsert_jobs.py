@@ -97,7 +97,8 @@ def keep_current_orders(
     stream = orders.where(F.col("order_id").isNotNull()).select(
         "order_id", "customer_id", "written_at", "line_items"
     )
-    return start_job("current-orders", stream, write_batch, {"orders": table}, progress_dir, trigger)
+    tables = {"orders": table}
+    return start_job("current-orders", stream, write_batch, tables, progress_dir, trigger)
 
 
 def as_documents(current_orders: DataFrame) -> DataFrame:

@@ -41,22 +41,23 @@ class ReversibleTotals(KeyedTable):
         """Take the ``old`` flat item rows of some orders out, and put their ``new`` ones in."""
         self.merge(_shares(old, -1).union(_shares(new, 1)), batch_id)
 
+    def loaded_batches(self) -> set[int]:
+        return set(self.version().notes.get("loaded", []))
+
     def load(self, items: DataFrame, batches: Iterable[int]) -> None:
         """Add the flat item rows of those ``batches`` that aren't loaded yet, in one commit."""
-        current = self.version()
-        loaded = set(current.notes.get("loaded", []))
+        loaded = self.loaded_batches()
         missing = set(batches) - loaded
         if missing:
             shares = _shares(items.where(F.col("batch_no").isin(missing)), 1, "batch_no")
-            self._extend(current, shares, None, {"loaded": sorted(loaded | missing)})
+            self.merge(shares, notes={"loaded": sorted(loaded | missing)})
 
     def retract(self, items: DataFrame, batch_no: int) -> None:
         """Take a batch back out, reading only its rows. Nothing happens unless it is loaded."""
-        current = self.version()
-        loaded = set(current.notes.get("loaded", []))
+        loaded = self.loaded_batches()
         if batch_no in loaded:
             shares = _shares(items.where(F.col("batch_no") == batch_no), -1)
-            self._extend(current, shares, None, {"loaded": sorted(loaded - {batch_no})})
+            self.merge(shares, notes={"loaded": sorted(loaded - {batch_no})})
 
 
 def _shares(items: DataFrame, sign: int, *counted_per: str) -> DataFrame:

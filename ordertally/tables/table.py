@@ -12,7 +12,8 @@ replayed batch harmless. A table has one writer at a time and any number of read
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,12 @@ COMPACTION_FAN_IN = 8
 # An appended part of this size is large enough to stay as it is.
 SETTLED_BYTES = 1 << 30
 
+# How many of its own version files a writer keeps, for reading several tables in step.
+KEPT_VERSIONS = 8
+
+# The size in bytes of each part, oldest first.
+Parts = dict[str, int]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. The table is unharmed and the write can be tried again."""
@@ -42,8 +49,7 @@ class Version:
 
     definition: dict
     number: int = 0
-    parts: dict[str, int] = field(default_factory=dict)
-    """Size in bytes of each part, oldest first."""
+    parts: Parts = field(default_factory=dict)
     last_batch: int | None = None
     notes: dict = field(default_factory=dict)
     """Facts that the writer commits together with the rows."""
@@ -52,7 +58,7 @@ class Version:
         return None not in (batch_id, self.last_batch) and batch_id <= self.last_batch
 
     def followed_by(
-        self, parts: dict[str, int], batch_id: int | None = None, notes: dict | None = None
+        self, parts: Parts, batch_id: int | None = None, notes: dict | None = None
     ) -> "Version":
         return replace(
             self,
@@ -89,7 +95,9 @@ class Table:
         self.name = name
         self.folder = Folder(spark, path)
         self._retention_seconds = retention_seconds
-        self._superseded_at: dict[str, float | None] = {}
+        self._own_versions: list[str] = []
+        self._own_parts: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
         self._visible = [column for column in self.schema.names if not column.startswith("_")]
 
         if not _version_numbers(self.folder):
@@ -115,10 +123,29 @@ class Table:
         """The rows committed so far. Later commits don't change the returned DataFrame."""
         return self._rows(list(self.version(as_of_batch).parts)).select(*self._visible)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None
+    ) -> None:
+        """Add rows. ``notes`` are committed with them and show up in `version`."""
         current = self.version()
         if not current.includes(batch_id):
-            self._extend(current, rows, batch_id)
+            self._add(current, self._write(self._to_store(rows, current)), batch_id, notes)
+
+    @contextmanager
+    def appending(self, rows: DataFrame, batch_id: int | None = None) -> Iterator[DataFrame]:
+        """Like `append`, but the commit waits for the end of the block, which gets the new rows.
+
+        Update the tables that derive from this one inside the block. They read the written files
+        instead of computing the rows again, and after a crash they still find this table as it was.
+        """
+        current = self.version()
+        to_store = self._to_store(rows, current)
+        if current.includes(batch_id):
+            yield to_store.select(*self.schema.names)
+        else:
+            part = self._write(to_store)
+            yield self._scan(list(part)).select(*self.schema.names)
+            self._add(current, part, batch_id)
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from this very table."""
@@ -133,12 +160,16 @@ class Table:
             self._compact(current, list(current.parts))
 
     def unused_paths(self) -> list[str]:
-        """Parts that the current version doesn't need, such as those left by earlier runs.
+        """Parts and version files that the table no longer needs, such as those of earlier runs.
 
-        A run never deletes what it didn't write; this is the list for your own clean-up.
+        A run never deletes what it didn't write. This is the list for your own clean-up, to be
+        taken while no job writes to the table.
         """
+        current = self.version()
         stored = {f"parts/{part}" for part in self.folder.list("parts")}
-        return [self.folder / part for part in sorted(stored - set(self.version().parts))]
+        stored.update(map(_version_file, _version_numbers(self.folder)))
+        needed = {*current.parts, _version_file(current.number)}
+        return [self.folder / path for path in sorted(stored - needed)]
 
     def _definition(self) -> dict:
         return {"schema": self.schema.simpleString()}
@@ -174,39 +205,41 @@ class Table:
         columns = ", ".join(f"`{column}`" for column in self._visible)
         return f"SELECT {columns} FROM {self._rows_sql(parts)}"
 
-    def _extend(
-        self, current: Version, rows: DataFrame, batch_id: int | None, notes: dict | None = None
+    def _add(
+        self, current: Version, part: Parts, batch_id: int | None, notes: dict | None = None
     ) -> None:
-        parts = current.parts | self._write(self._to_store(rows, current))
-        self._compact_if_due(self._commit(current.followed_by(parts, batch_id, notes)))
+        version = current.followed_by(current.parts | part, batch_id, notes)
+        self._commit(version)
+        self._compact_if_due(version)
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _write(self, rows: DataFrame) -> Parts:
         part = f"parts/{unique_name('part')}"
         rows.write.parquet(self.folder / part)
-        self._superseded_at[part] = None
+        self._own_parts.add(part)
         return {part: self.folder.size(part)}
 
-    def _commit(self, version: Version) -> Version:
+    def _commit(self, version: Version) -> None:
         try:
             self.folder.create_json(_version_file(version.number), asdict(version))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.folder.path} has another writer") from error
-        self._superseded_at[_version_file(version.number)] = None
+        self._own_versions.append(_version_file(version.number))
         self._publish(version)
         self._expire_own_files(version)
-        return version
 
     def _publish(self, version: Version) -> None:
         if self.name:
             self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_sql(list(version.parts))}")
 
     def _expire_own_files(self, current: Version) -> None:
+        if len(self._own_versions) > KEPT_VERSIONS:
+            self.folder.remove(self._own_versions.pop(0))
         now = time.monotonic()
-        for path in self._superseded_at.keys() - {*current.parts, _version_file(current.number)}:
-            since = self._superseded_at[path] = self._superseded_at[path] or now
-            if now - since >= self._retention_seconds:
-                self.folder.remove(path)
-                del self._superseded_at[path]
+        for part in self._own_parts - current.parts.keys():
+            if now - self._superseded_at.setdefault(part, now) >= self._retention_seconds:
+                self.folder.remove(part)
+                self._own_parts.remove(part)
+                del self._superseded_at[part]
 
     def _is_settled(self, size: int) -> bool:
         return size >= SETTLED_BYTES
@@ -248,9 +281,17 @@ class KeyedTable(Table):
         self.rule = rule
         super().__init__(spark, path, schema, **options)
 
-    def merge(self, source: DataFrame, batch_id: int | None = None) -> None:
+    def merge(
+        self, source: DataFrame, batch_id: int | None = None, notes: dict | None = None
+    ) -> None:
         """Update the matched keys by the rule, insert the new ones, and keep the rest."""
-        self.append(source, batch_id)
+        self.append(source, batch_id, notes)
+
+    def merging(
+        self, source: DataFrame, batch_id: int | None = None
+    ) -> AbstractContextManager[DataFrame]:
+        """`merge` in the manner of `appending`. The block gets the source with one row per key."""
+        return self.appending(source, batch_id)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows, working columns included, whose key columns match a row of ``wanted``."""

@@ -10,6 +10,7 @@ from ordertally.plans import (
     merges,
     order_quality,
     recovery,
+    sql_streams,
     stateful_streams,
     totals,
 )
@@ -20,6 +21,9 @@ EXACT_PLANS = {
     feed_streams.stream_repaired_feed_totals: feed_streams.REPAIRED_FEED_TOTALS_SQL,
     feed_streams.stream_append_flat_lines: feed_streams.FEED_ITEMS_SQL,
     feed_streams.stream_live_totals_read: feed_streams.LIVE_ANSWERS_SQL,
+    feed_streams.stream_state_sizes: feed_streams.STATE_SIZES_SQL,
+    sql_streams.stream_sql_product_sales: sql_streams.PRODUCT_SALES_SQL,
+    sql_streams.stream_sql_state_deliveries: sql_streams.STATE_DELIVERIES_SQL,
     stateful_streams.stream_update_changelog: stateful_streams.CHANGELOG_SQL,
     stateful_streams.stream_mode_write_volumes: stateful_streams.WRITE_VOLUMES_SQL,
     stateful_streams.stream_totals_file_export: stateful_streams.EXPORTED_TOTALS_SQL,
@@ -61,6 +65,7 @@ EXACT_PLANS = {
     feed_quality.json_key_census: feed_quality.KEY_CENSUS_SQL,
     feed_quality.feed_file_audit: feed_quality.FILE_AUDIT_SQL,
     feed_quality.feed_redelivered_files: feed_quality.REDELIVERED_FILES_SQL,
+    feed_quality.feed_spelling_losses: feed_quality.SPELLING_LOSSES_SQL,
     order_quality.item_rule_violations: order_quality.RULE_VIOLATIONS_SQL,
     order_quality.order_id_conflicts: order_quality.ID_CONFLICTS_SQL,
     order_quality.late_document_report: order_quality.LATENESS_SQL,
