@@ -1,6 +1,6 @@
 """Ready-made reports and job replays over the Parquet archive.
 
-Each is a function of ``(spark, data_dir)``. Where its result is exact, the constant beside it
-states that result in DuckDB's SQL, independently of how Spark gets there. The tests hold each
-function to its constant.
+Each is a function of ``(spark, data_dir)``. The constant beside it states its result, or the exact
+figures that it estimates, in DuckDB's SQL and independently of how Spark gets there. The tests hold
+each function to its constant.
 """

@@ -22,14 +22,16 @@ def stream_complete_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+EXACT_FEED_TOTALS_SQL = f"SELECT customer_id, {sql.MEASURES} FROM {sql.FEED_ITEMS} GROUP BY ALL"
+
+
 def stream_update_replace_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact customer totals, of which each batch replaces only the customers that changed."""
     with JsonFeed(spark, data_dir) as feed:
         return feed.through(feed_jobs.start_replaced_totals).in_two_runs().read()
 
 
-FEED_TOTALS_SQL = f"""
-{sql.AS_FLOAT} (SELECT customer_id, {sql.MEASURES} FROM {sql.FEED_ITEMS} GROUP BY ALL)"""
+FEED_TOTALS_SQL = f"{sql.AS_FLOAT} ({EXACT_FEED_TOTALS_SQL})"
 
 
 def stream_stateless_additive_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,3 +112,9 @@ def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running estimates of how many customers and orders each product reaches."""
     with DocumentFeed(spark, data_dir, ["product_id", "customer_id", "order_id"]) as feed:
         return feed.through(stateful_jobs.keep_product_reach).in_two_runs().read()
+
+
+EXACT_PRODUCT_REACH_SQL = f"""
+SELECT product_id, count(*) AS item_count, count(DISTINCT customer_id) AS buyers,
+       count(DISTINCT order_id) AS orders_placed
+FROM {sql.DOC_ITEMS} WHERE product_id IS NOT NULL GROUP BY ALL"""

@@ -87,3 +87,10 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
     """The estimated median, 90th and 99th percentile of order value in each state."""
     columns = ["state", "order_id", "subtotal"]
     return totals.order_value_percentiles(flatten(archive.order_docs(spark, data_dir), columns))
+
+
+SORTED_ORDER_VALUES_SQL = f"""
+SELECT state, list(value ORDER BY value) AS order_values
+FROM (SELECT state, sum(subtotal::DOUBLE) AS value FROM {sql.DOC_ITEMS}
+      WHERE order_id IS NOT NULL AND isfinite(subtotal) GROUP BY state, order_id)
+GROUP BY ALL"""

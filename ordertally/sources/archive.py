@@ -10,23 +10,27 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ordertally.schemas import FLAT_SCHEMA, FLOAT_TOTALS_DDL, ORDER_SCHEMA, TOTALS_DDL
 
 _ARRIVAL = (StructField("batch_no", LongType()), StructField("written_at", TimestampType()))
+_PLACE = (StructField("line_id", LongType()), StructField("file_id", LongType()))
+
+DOCUMENTS_SCHEMA = StructType([*ORDER_SCHEMA, *_ARRIVAL])
+FEED_SCHEMA = StructType([*_PLACE, *_ARRIVAL, StructField("raw_line", StringType())])
+FLAT_LINES_SCHEMA = StructType([*FLAT_SCHEMA, *_ARRIVAL])
+CHANGES_DDL = f"{TOTALS_DDL}, batch_no bigint"
 
 
 def order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order documents, one row per document."""
-    return _read(spark, data_dir, "order_docs", StructType([*ORDER_SCHEMA, *_ARRIVAL]))
+    return _read(spark, data_dir, "order_docs", DOCUMENTS_SCHEMA)
 
 
 def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the watched JSON folder, unparsed."""
-    place = (StructField("line_id", LongType()), StructField("file_id", LongType()))
-    schema = StructType([*place, *_ARRIVAL, StructField("raw_line", StringType())])
-    return _read(spark, data_dir, "order_feed", schema)
+    return _read(spark, data_dir, "order_feed", FEED_SCHEMA)
 
 
 def flat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed that sends one row per item."""
-    return _read(spark, data_dir, "flat_lines", StructType([*FLAT_SCHEMA, *_ARRIVAL]))
+    return _read(spark, data_dir, "flat_lines", FLAT_LINES_SCHEMA)
 
 
 def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals that another system sent for the customers that changed in each batch."""
-    return _read(spark, data_dir, "totals_changes", f"{TOTALS_DDL}, batch_no bigint")
+    return _read(spark, data_dir, "totals_changes", CHANGES_DDL)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
