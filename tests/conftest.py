@@ -15,7 +15,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     root = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             # The tests are too short to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
