@@ -10,20 +10,44 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertally import plans
+from ordertally.operators.flatten import flatten
 from ordertally.operators.views import print_preview
+from ordertally.schemas import FLAT_COLUMNS
 from ordertally.session import build_session
-from ordertally.sources.json_orders import read_orders
-from ordertally.streaming import feed_jobs
-from ordertally.streaming.runner import Trigger
+from ordertally.sources.json_orders import read_orders, stream_orders
+from ordertally.streaming import additive_jobs, feed_jobs, stateful_jobs, upsert_jobs
+from ordertally.streaming.corrections import keep_corrected_totals
+from ordertally.streaming.runner import Job, JobConfig, Trigger
+from ordertally.streaming.spells import keep_active_spells
 from ordertally.tables import open_table
 
-JOBS = {
+# The jobs by what they take as input: the folder, its stream of documents, or their items.
+FOLDER_JOBS = {
     "complete": feed_jobs.start_complete_totals,
     "replaced": feed_jobs.start_replaced_totals,
     "added": feed_jobs.start_added_totals,
     "repaired": feed_jobs.start_repaired_totals,
     "items": feed_jobs.start_item_log,
 }
+DOCUMENT_JOBS = {
+    "orders": upsert_jobs.keep_current_orders,
+    "profiles": upsert_jobs.keep_customer_profiles,
+}
+ITEM_JOBS = {
+    "corrected": keep_corrected_totals,
+    "spells": keep_active_spells,
+    "audited": additive_jobs.keep_audited_totals,
+    "by-order": additive_jobs.keep_order_totals,
+    "by-product": additive_jobs.keep_customer_product_totals,
+    "sketched": additive_jobs.keep_sketched_totals,
+    "fan-out": additive_jobs.keep_fanned_out_tables,
+    "changelog": stateful_jobs.keep_changelog,
+    "daily": stateful_jobs.keep_daily_state_totals,
+    "export": stateful_jobs.keep_exported_totals,
+    "leaderboard": stateful_jobs.keep_leaderboard,
+    "reach": stateful_jobs.keep_product_reach,
+}
+JOBS = FOLDER_JOBS | DOCUMENT_JOBS | ITEM_JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -48,11 +72,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep a table current from a folder of JSON-lines order files."""
-    trigger = Trigger(arguments.every, arguments.max_files, arguments.max_bytes)
-    locations = (arguments.input_dir, arguments.table_dir, arguments.progress_dir)
-    given = vars(arguments)
-    options = {option: given[option] for option in ("name", "strict_nulls") if given.get(option)}
-    with JOBS[arguments.job](spark, *locations, trigger, **options) as job:
+    with _start(spark, arguments) as job:
         job.query.awaitTermination()
 
 
@@ -68,7 +88,7 @@ def show(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite the table of a stopped job in one piece, and print the paths it no longer needs."""
-    table = open_table(spark, arguments.table_dir)
+    table = open_table(spark, arguments.table_dir, name=arguments.name)
     table.compact()
     print(*table.unused_paths(), sep="\n")
 
@@ -82,6 +102,19 @@ def report(spark: SparkSession, arguments: argparse.Namespace) -> None:
         rows.show(arguments.rows, truncate=False)
 
 
+def _start(spark: SparkSession, arguments: argparse.Namespace) -> Job:
+    trigger = Trigger(arguments.every, arguments.max_files, arguments.max_bytes)
+    locations = (arguments.table_dir, arguments.progress_dir)
+    if arguments.job in FOLDER_JOBS:
+        given = vars(arguments)
+        options = {key: given[key] for key in ("name", "strict_nulls") if given.get(key)}
+        return JOBS[arguments.job](spark, arguments.input_dir, *locations, trigger, **options)
+    rows = stream_orders(spark, arguments.input_dir, **trigger.source_options())
+    if arguments.job in ITEM_JOBS:
+        rows = flatten(rows, [*FLAT_COLUMNS, "written_at"])
+    return JOBS[arguments.job](rows, JobConfig(*locations, trigger, arguments.name))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordertally", description=__doc__)
     parser.add_argument(
@@ -96,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     of[preview].add_argument("input_dir")
     of[show].add_argument("table_dir")
     of[compact].add_argument("table_dir")
+    of[compact].add_argument("--name", help="the table's name in SQL, if it has one")
     _add_row_limit(of[preview])
     _add_row_limit(of[show])
     _add_jobs(of[stream])
@@ -104,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_jobs(parser: argparse.ArgumentParser) -> None:
-    choices = parser.add_subparsers(dest="job", required=True)
+    choices = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, start in JOBS.items():
         job = choices.add_parser(name, **_help_texts(start))
         job.add_argument("input_dir", help="the folder to watch")

@@ -30,7 +30,18 @@ def with_group_figures(
     by ``spread_by``, and a group's figures are copied to just those salts that it occupies.
     The rows are read twice, so store those that are costly to compute.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted = _with_salt(rows, spread_by)
     groups = salted.groupBy(*keys).agg(*figures, F.collect_set("_salt").alias("_salt"))
     copies = groups.withColumn("_salt", F.explode("_salt"))
     return join_on_keys(salted, copies, [*keys, "_salt"], "inner").drop("_salt")
+
+
+def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, *spread_by: str) -> DataFrame:
+    """A left join in which no task gets all ``rows`` of a key, salted like `with_group_figures`."""
+    salted = _with_salt(rows, *spread_by)
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def _with_salt(rows: DataFrame, *spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))

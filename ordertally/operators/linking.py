@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.functions.items import document_amount
-from ordertally.operators.joins import with_group_figures
+from ordertally.operators.joins import salted_left_join, with_group_figures
 from ordertally.workspace import Scratch
 
 _IDENTITY = ["first_name", "last_name", "pincode"]
 
+# Joins are salted in a pass in which some node has this many edges.
+HUB_DEGREE = 10_000
+
 
 def linked_totals(orders: DataFrame) -> DataFrame:
     """Every customer with its group of linked accounts: the lowest id, the size and the spending.
@@ -56,40 +59,53 @@ def identity_links(orders: DataFrame) -> DataFrame:
     return links.select(F.col("customer_id").alias("a"), "b")
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scratch: Scratch, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
     """``(node, component)`` for each node with an edge to another; the label is one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
-    its neighbour with the lowest hash, and edges within a group vanish. A fresh hash per pass
-    shrinks any graph, long chains included, in a logarithmic number of passes. Both sides of each
-    join are stored tables, which lets Spark split the partition of a hub.
+    its lowest-ranked neighbour, and edges within a group vanish. The first pass ranks by id, which
+    collapses a star around its lowest node at once. Later ones rank by a fresh hash, which shrinks
+    any graph, long chains included, in a logarithmic number of passes.
     """
     edges = scratch.store(_tidy(edges))
     passes = []
     while not edges.isEmpty():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        rank_a, rank_b = (F.xxhash64(end, F.lit(len(passes))) for end in "ab")
-        lower_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
-        leader = F.min_by(lower_end, F.least(rank_a, rank_b)).alias("component")
-        passes.append(scratch.store(ends.groupBy("node").agg(leader)))
-        edges = scratch.store(_tidy(_relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])))
-
-    if not passes:
-        return edges.toDF("node", "component")
-    labels = passes.pop()
-    while passes:
-        labels = _relabel(passes.pop(), "component", labels)
+        leaders = scratch.store(_leaders(edges, len(passes)))
+        has_hub = not leaders.where(F.col("degree") >= hub_degree).isEmpty()
+        passes.append((leaders.drop("degree"), has_hub))
+        for end in ("a", "b"):
+            edges = _relabel(edges, end, leaders, has_hub)
+        edges = scratch.store(_tidy(edges))
+
+    labels = passes.pop()[0] if passes else edges.toDF("node", "component")
+    for leaders, has_hub in reversed(passes):
+        labels = _relabel(leaders, "component", labels, has_hub)
     return labels
 
 
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each node with its ``degree`` and the lowest-ranked among itself and its neighbours."""
+    rank_a, rank_b = (F.xxhash64(end, F.lit(pass_no)) if pass_no else F.col(end) for end in "ab")
+    lower_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
+    leader = F.min_by(lower_end, F.least(rank_a, rank_b))
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(leader.alias("component"), F.count("*").alias("degree"))
+
+
 def _tidy(edges: DataFrame) -> DataFrame:
     between_two = edges.where(F.col("a") != F.col("b"))
     ordered = between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.distinct()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF("_node", "_label"), F.col(column) == F.col("_node"), "left")
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, salted: bool) -> DataFrame:
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    if salted:
+        joined = salted_left_join(rows, lookup, column, *rows.columns)
+    else:
+        joined = rows.join(lookup, column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.operators.joins import join_on_keys
+from ordertally.operators.merge_rules import MergeRule
 from ordertally.schemas import MEASURE_COLUMNS
-from ordertally.tables.rules import MergeRule
 
 
 def merge_replace(

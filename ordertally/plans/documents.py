@@ -17,13 +17,13 @@ from ordertally.plans import sql_parts as sql
 from ordertally.schemas import KNOWN_SPELLINGS, ORDER_COLUMNS, ORDER_DDL, SINGLE_ITEM_ORDER_SCHEMA
 from ordertally.sources import archive
 from ordertally.sources.json_orders import parse_lines, read_orders, write_orders
-from ordertally.workspace import Scratch, unique_name
+from ordertally.workspace import Scratch
 
 
-def json_orders_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's folder read once with the declared schema, and queried through a named view."""
+def json_orders_read(spark: SparkSession, data_dir: str, view: str = "feed_orders") -> DataFrame:
+    """The feed's folder read once with the declared schema, and offered to SQL as ``view``."""
     orders = read_orders(spark, _restore_feed_folder(spark, data_dir), ORDER_DDL)
-    return spark.table(register_views(orders, unique_name("orders")).orders)
+    return spark.table(register_views(orders, view).orders)
 
 
 PARSED_ORDERS_SQL = f"SELECT {sql.HEADER}, line_items FROM {sql.FEED_LINES} WHERE NOT blank"
@@ -43,7 +43,7 @@ def json_key_repair_read(
     spark: SparkSession, data_dir: str, spellings: Sequence[str] = KNOWN_SPELLINGS
 ) -> DataFrame:
     """The feed's documents as a typed table, whichever of ``spellings`` their items go by."""
-    lines = parse_lines(archive.order_feed(spark, data_dir), spellings)
+    lines = parse_lines(archive.order_feed_to_parse(spark, data_dir), spellings)
     documents = lines.where(F.col("line_kind") == "document")
     typed = documents.select("line_id", *ORDER_COLUMNS, "items_key")
     return Scratch(spark, "repaired").store(typed)
@@ -75,9 +75,11 @@ def order_lines_with_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPLODED_ITEM_FIELDS_SQL = f"SELECT {sql.HEADER}, item.*, item AS lines FROM {sql.DOC_ITEMS}"
 
 
-def order_item_fields_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What SQL users see in the item view: the feed's field names and the customer's name."""
-    views = register_views(archive.order_docs(spark, data_dir), unique_name("orders"))
+def order_item_fields_view(
+    spark: SparkSession, data_dir: str, view: str = "archived_orders"
+) -> DataFrame:
+    """What SQL users see in ``<view>_items``: the feed's field names and the customer's name."""
+    views = register_views(archive.order_docs(spark, data_dir), view)
     return spark.sql(f"SELECT * FROM {views.items}")
 
 

@@ -12,7 +12,7 @@ from ordertally.workspace import Scratch
 
 def json_null_rate_check(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
     """Every declared field's null rate per batch, which exposes a schema that misses the data."""
-    return feed_checks.null_rates(archive.order_feed(spark, data_dir), threshold)
+    return feed_checks.null_rates(archive.order_feed_to_parse(spark, data_dir), threshold)
 
 
 _FIELD_COUNTS = ", ".join(
@@ -33,7 +33,7 @@ FROM (SELECT batch_no, counts[1] AS field_name, coalesce(sum(counts[2]), 0)::BIG
 
 def json_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's rejected lines with their reasons. The accepted ones go to a typed table."""
-    lines = archive.order_feed(spark, data_dir).select("line_id", "file_id", "raw_line")
+    lines = archive.order_feed_to_parse(spark, data_dir).select("line_id", "file_id", "raw_line")
     _, rejected = feed_checks.quarantine_lines(lines, Scratch(spark, "validation") / "lines")
     return rejected.select("line_id", "file_id", "reason", "raw_line")
 
@@ -61,7 +61,7 @@ WHERE reason IS NOT NULL"""
 
 def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and JSON type in the feed, and whether the schema declares it."""
-    return key_census(archive.order_feed(spark, data_dir))
+    return key_census(archive.order_feed_to_parse(spark, data_dir))
 
 
 KEY_CENSUS_SQL = f"""
@@ -89,7 +89,7 @@ FROM paths GROUP BY ALL"""
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals for each input file, exposing files whose orders silently yield no items."""
-    return feed_checks.audit_files(archive.order_feed(spark, data_dir))
+    return feed_checks.audit_files(archive.order_feed_to_parse(spark, data_dir))
 
 
 FILE_AUDIT_SQL = f"""
@@ -103,7 +103,7 @@ FROM (SELECT file_id, count(*) AS line_count, count(*) FILTER (blank) AS blank_l
 
 def feed_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were dropped into the folder again under a new name, and would count twice."""
-    return feed_checks.redelivered_files(archive.order_feed(spark, data_dir))
+    return feed_checks.redelivered_files(archive.order_feed_to_parse(spark, data_dir))
 
 
 REDELIVERED_FILES_SQL = """
@@ -117,7 +117,7 @@ QUALIFY file_id <> original_file_id"""
 
 def feed_spelling_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, items and money per customer that the misspelled array key silently costs."""
-    return feed_checks.spelling_losses(archive.order_feed(spark, data_dir))
+    return feed_checks.spelling_losses(archive.order_feed_to_parse(spark, data_dir))
 
 
 SPELLING_LOSSES_SQL = f"""

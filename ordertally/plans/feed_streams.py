@@ -11,15 +11,14 @@ from ordertally.schemas import FLOAT_TOTALS_DDL
 from ordertally.streaming import feed_jobs
 from ordertally.streaming.state import state_size
 from ordertally.tables import Table
-from ordertally.workspace import Scratch, unique_name
+from ordertally.workspace import Scratch, temporary_name
 
 
 def stream_complete_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer totals with estimated order counts, rewritten whole at every trigger."""
-    name = unique_name("customer_totals")
-    with JsonFeed(spark, data_dir) as feed:
-        feed.through(feed_jobs.start_complete_totals, name=name).in_two_runs()
-    return spark.table(name)
+    with JsonFeed(spark, data_dir) as feed, temporary_name(spark, "customer_totals") as name:
+        feed.through(feed_jobs.start_complete_totals, name).in_two_runs()
+        return spark.table(name)
 
 
 EXACT_FEED_TOTALS_SQL = f"SELECT customer_id, {sql.MEASURES} FROM {sql.FEED_ITEMS} GROUP BY ALL"
@@ -59,9 +58,8 @@ REPAIRED_FEED_TOTALS_SQL = f"""
 
 def stream_append_flat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An append-only table with one row per item of the feed."""
-    with JsonFeed(spark, data_dir) as feed:
-        replay = feed.through(feed_jobs.start_item_log, name=unique_name("order_items"))
-        return replay.in_two_runs().read()
+    with JsonFeed(spark, data_dir) as feed, temporary_name(spark, "order_items") as name:
+        return feed.through(feed_jobs.start_item_log, name).in_two_runs().read()
 
 
 FEED_ITEMS_SQL = f"SELECT {sql.FLAT} FROM {sql.FEED_ITEMS}"
@@ -73,12 +71,12 @@ def stream_live_totals_read(spark: SparkSession, data_dir: str) -> DataFrame:
     The job starts on an empty folder. Its named table is queried, with the job still running, when
     half and when all of the batches have come; ``batches_arrived`` tells the answers apart.
     """
-    name = unique_name("live_totals")
     schema = f"batches_arrived int, {FLOAT_TOTALS_DDL}"
     answers = Table(spark, Scratch(spark, "live") / "answers", schema)
     with (
         JsonFeed(spark, data_dir) as feed,
-        feed.through(feed_jobs.start_replaced_totals, name=name).start() as job,
+        temporary_name(spark, "live_totals") as name,
+        feed.through(feed_jobs.start_replaced_totals, name).start() as job,
     ):
         arrived = 0
         for batches in filter(None, feed.halves()):
@@ -116,7 +114,7 @@ def stream_state_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, job in jobs.items():
             replay = feed.through(job)
             replay.run_once()
-            size = state_size(spark, replay.progress_dir)
+            size = state_size(spark, replay.config.progress_dir)
             sizes.append(size.select(F.lit(name).alias("job"), "*"))
     return reduce(DataFrame.union, sizes)
 

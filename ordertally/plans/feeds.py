@@ -18,9 +18,9 @@ class JsonFeed(ReplayedFeed):
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__(archive.order_feed(spark, data_dir), "text")
 
-    def through(self, job: Callable[..., Job], **options) -> Replay:
-        """A replay through a job that watches a folder."""
-        return Replay(partial(job, self.spark, self.inbox, **options), self)
+    def through(self, job: Callable[..., Job], name: str | None = None) -> Replay:
+        """A replay through a whole job that watches a folder."""
+        return Replay(lambda config: job(self.spark, self.inbox, **vars(config)), self, name=name)
 
 
 class DocumentFeed(ReplayedFeed):

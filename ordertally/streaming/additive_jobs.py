@@ -1,8 +1,7 @@
 """Jobs without running state: each batch is totalled alone and added into a table.
 
 They suit feeds without end, where state would grow forever. Each takes a stream of flat item rows,
-creates its tables if need be, and returns a started `Job`. A job with several tables keeps them in
-subfolders of ``table_dir``.
+creates its tables if need be, and returns a started `Job`.
 """
 
 import logging
@@ -21,7 +20,7 @@ from ordertally.operators.totals import (
     item_shares,
 )
 from ordertally.schemas import FLAT_COLUMNS, FLAT_SCHEMA, FLOAT_TOTALS_DDL, MEASURES_DDL, TOTALS_DDL
-from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
+from ordertally.streaming.runner import Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule, Table
 
 logger = logging.getLogger(__name__)
@@ -32,14 +31,7 @@ _ITEM_MEASURES_DDL = "products_purchased bigint, amount_spent double"
 SKETCH_BITS = 11
 
 
-def keep_added_totals(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-    strict_nulls: bool = False,
-) -> Job:
+def keep_added_totals(items: DataFrame, config: JobConfig, strict_nulls: bool = False) -> Job:
     """Customer totals by addition. An order whose items come in two batches counts twice.
 
     The table shows a float amount but adds in a double beside it: a large float would swallow
@@ -48,13 +40,13 @@ def keep_added_totals(
     adding = MergeRule.adding(BY_CUSTOMER, strict_nulls=strict_nulls)
     rule = replace(adding, overrides={"amount_spent": adding.default.format("_amount")})
     schema = f"{FLOAT_TOTALS_DDL}, _amount double"
-    table = KeyedTable(items.sparkSession, table_dir, schema, rule, name=name)
+    table = KeyedTable(items.sparkSession, config.table_dir, schema, rule, name=config.name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(exact_totals(batch).withColumnRenamed("amount_spent", "_amount"), batch_id)
 
     stream = items.select(*TOTALS_INPUT)
-    return start_job("added-totals", stream, write_batch, {"totals": table}, progress_dir, trigger)
+    return start_job("added-totals", stream, write_batch, {"totals": table}, config)
 
 
 def _log_step(step: str, batch_id: int) -> None:
@@ -62,12 +54,7 @@ def _log_step(step: str, batch_id: int) -> None:
 
 
 def keep_audited_totals(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-    on_step: Callable[[str, int], None] = _log_step,
+    items: DataFrame, config: JobConfig, on_step: Callable[[str, int], None] = _log_step
 ) -> Job:
     """Customer totals by addition, plus an ``audit`` table with one row per committed batch.
 
@@ -80,14 +67,14 @@ def keep_audited_totals(
     seen = {"first_batch": "min(first_batch)", "last_batch": "max(last_batch)"}
     totals = KeyedTable(
         spark,
-        f"{table_dir}/totals",
+        config.subfolder("totals"),
         f"{TOTALS_DDL}, first_batch bigint, last_batch bigint",
         MergeRule.adding(BY_CUSTOMER, seen),
-        name=name,
+        name=config.name,
     )
     audit = Table(
         spark,
-        f"{table_dir}/audit",
+        config.subfolder("audit"),
         "batch_id bigint, customers_inserted bigint, customers_updated bigint, "
         f"table_rows bigint, {MEASURES_DDL}",
     )
@@ -109,21 +96,15 @@ def keep_audited_totals(
         )
         audit.append(figures, batch_id)
 
-    stream, tables = items.select(*TOTALS_INPUT), {"totals": totals, "audit": audit}
-    return start_job("audited-totals", stream, write_batch, tables, progress_dir, trigger)
+    tables = {"totals": totals, "audit": audit}
+    return start_job("audited-totals", items.select(*TOTALS_INPUT), write_batch, tables, config)
 
 
-def keep_order_totals(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_order_totals(items: DataFrame, config: JobConfig) -> Job:
     """Totals per customer and order, from which `roll_up_orders` gets exact order counts."""
-    table = sum_table(items.sparkSession, table_dir, BY_ORDER, name)
+    table = sum_table(items.sparkSession, config.table_dir, BY_ORDER, config.name)
     stream = items.select(*BY_ORDER, *item_shares())
-    return start_job("order-totals", stream, table.merge, {"orders": table}, progress_dir, trigger)
+    return start_job("order-totals", stream, table.merge, {"orders": table}, config)
 
 
 def roll_up_orders(order_totals: DataFrame) -> DataFrame:
@@ -135,13 +116,7 @@ def roll_up_orders(order_totals: DataFrame) -> DataFrame:
     )
 
 
-def keep_sketched_totals(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_sketched_totals(items: DataFrame, config: JobConfig) -> Job:
     """Customer totals by addition, with orders estimated from a HyperLogLog sketch per customer.
 
     Sketches are united instead of added, so an order that spans batches is not counted again.
@@ -149,23 +124,17 @@ def keep_sketched_totals(
     union = "hll_union_agg(_orders)"
     sketches = {"_orders": union, "orders_placed": f"hll_sketch_estimate({union})"}
     schema, rule = f"{TOTALS_DDL}, _orders binary", MergeRule.adding(BY_CUSTOMER, sketches)
-    table = KeyedTable(items.sparkSession, table_dir, schema, rule, name=name)
+    table = KeyedTable(items.sparkSession, config.table_dir, schema, rule, name=config.name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sketch = F.hll_sketch_agg("order_id", SKETCH_BITS).alias("_orders")
         table.merge(batch.groupBy("customer_id").agg(sketch, *item_measures()), batch_id)
 
-    stream, tables = items.select(*TOTALS_INPUT), {"totals": table}
-    return start_job("sketched-totals", stream, write_batch, tables, progress_dir, trigger)
+    stream = items.select(*TOTALS_INPUT)
+    return start_job("sketched-totals", stream, write_batch, {"totals": table}, config)
 
 
-def keep_customer_product_totals(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_customer_product_totals(items: DataFrame, config: JobConfig) -> Job:
     """Items, units and spending per customer and product: a table far larger than any batch.
 
     ``last_batch`` is the greatest ``batch_no`` if the stream has that column, else the id of the
@@ -174,11 +143,11 @@ def keep_customer_product_totals(
     keys = ["customer_id", "product_id"]
     table = KeyedTable(
         items.sparkSession,
-        table_dir,
+        config.table_dir,
         "customer_id bigint, product_id bigint, products_purchased bigint, units bigint, "
         "amount_spent double, last_batch bigint",
         MergeRule.adding(keys, {"last_batch": "max(last_batch)"}),
-        name=name,
+        name=config.name,
     )
     numbered = ["batch_no"] if "batch_no" in items.columns else []
 
@@ -187,17 +156,10 @@ def keep_customer_product_totals(
         table.merge(batch.withColumn("last_batch", last_batch), batch_id)
 
     stream = items.select(*keys, *item_shares(), F.col("quantity").alias("units"), *numbered)
-    tables = {"totals": table}
-    return start_job("customer-product-totals", stream, write_batch, tables, progress_dir, trigger)
+    return start_job("customer-product-totals", stream, write_batch, {"totals": table}, config)
 
 
-def keep_fanned_out_tables(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_fanned_out_tables(items: DataFrame, config: JobConfig) -> Job:
     """A ``customer``, an ``order`` and an ``item`` table from one pass over the stream.
 
     Each level is summed from the files just written for the level below. Each table remembers its
@@ -205,9 +167,9 @@ def keep_fanned_out_tables(
     `Job.read_in_step` reads all three as of the same batch.
     """
     spark = items.sparkSession
-    customers = sum_table(spark, f"{table_dir}/customer", BY_CUSTOMER, name)
-    orders = sum_table(spark, f"{table_dir}/order", BY_ORDER)
-    lines = Table(spark, f"{table_dir}/item", FLAT_SCHEMA)
+    customers = sum_table(spark, config.subfolder("customer"), BY_CUSTOMER, config.name)
+    orders = sum_table(spark, config.subfolder("order"), BY_ORDER)
+    lines = Table(spark, config.subfolder("item"), FLAT_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with lines.appending(batch, batch_id) as new_items:
@@ -217,7 +179,7 @@ def keep_fanned_out_tables(
 
     stream = items.select(*FLAT_COLUMNS)
     tables = {"customer": customers, "order": orders, "item": lines}
-    return start_job("fan-out", stream, write_batch, tables, progress_dir, trigger)
+    return start_job("fan-out", stream, write_batch, tables, config)
 
 
 def sum_table(

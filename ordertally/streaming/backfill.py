@@ -7,7 +7,7 @@ from ordertally.operators.joins import join_on_keys
 from ordertally.operators.totals import BY_CUSTOMER, BY_ORDER, TOTALS_INPUT, item_shares
 from ordertally.schemas import TOTALS_DDL
 from ordertally.streaming.additive_jobs import sum_table
-from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
+from ordertally.streaming.runner import Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule
 
 # The history is committed as the batch before the stream's first, which has the id 0.
@@ -18,14 +18,7 @@ _ORIGIN = """CASE
 END"""
 
 
-def keep_backfilled_totals(
-    history: DataFrame,
-    live: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_backfilled_totals(history: DataFrame, live: DataFrame, config: JobConfig) -> Job:
     """Exact customer totals over a table of past items and a stream of new ones.
 
     Spark's state store can't be filled from a batch run, so the orders counted so far are kept in
@@ -36,12 +29,12 @@ def keep_backfilled_totals(
     origins = {"origin": _ORIGIN, "_history": "bool_or(_history)", "_live": "bool_or(_live)"}
     totals = KeyedTable(
         spark,
-        f"{table_dir}/totals",
+        config.subfolder("totals"),
         f"{TOTALS_DDL}, origin string, _history boolean, _live boolean",
         MergeRule.adding(BY_CUSTOMER, origins),
-        name=name,
+        name=config.name,
     )
-    counted = sum_table(spark, f"{table_dir}/counted_orders", BY_ORDER)
+    counted = sum_table(spark, config.subfolder("counted_orders"), BY_ORDER)
 
     def write_batch(items: DataFrame, batch_id: int) -> None:
         with counted.merging(items.select(*BY_ORDER, *item_shares()), batch_id) as orders:
@@ -59,5 +52,5 @@ def keep_backfilled_totals(
 
     if not counted.version().includes(HISTORY_BATCH):
         write_batch(history, HISTORY_BATCH)
-    stream, tables = live.select(*TOTALS_INPUT), {"totals": totals, "counted_orders": counted}
-    return start_job("backfilled-totals", stream, write_batch, tables, progress_dir, trigger)
+    tables = {"totals": totals, "counted_orders": counted}
+    return start_job("backfilled-totals", live.select(*TOTALS_INPUT), write_batch, tables, config)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.schemas import FLAT_COLUMNS
-from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
+from ordertally.streaming.runner import Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule, Table
 from ordertally.tables.reversible import ReversibleTotals
 from ordertally.workspace import cached
@@ -17,13 +17,7 @@ _NEWEST_VERSION = MergeRule.greatest(
 )
 
 
-def keep_corrected_totals(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_corrected_totals(items: DataFrame, config: JobConfig) -> Job:
     """Count each item of each order once, in its newest version.
 
     The table ``versions`` holds that version. For the orders in a batch, their old items are taken
@@ -32,9 +26,9 @@ def keep_corrected_totals(
     """
     spark = items.sparkSession
     stream = items.select(*FLAT_COLUMNS, "written_at")
-    totals = ReversibleTotals(spark, f"{table_dir}/totals", name=name)
-    versions = KeyedTable(spark, f"{table_dir}/versions", _ITEM_VERSION_DDL, _NEWEST_VERSION)
-    set_aside = Table(spark, f"{table_dir}/set_aside", stream.schema)
+    totals = ReversibleTotals(spark, config.subfolder("totals"), name=config.name)
+    versions = KeyedTable(spark, config.subfolder("versions"), _ITEM_VERSION_DDL, _NEWEST_VERSION)
+    set_aside = Table(spark, config.subfolder("set_aside"), stream.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         identified = F.col("order_id").isNotNull() & F.col("item_id").isNotNull()
@@ -47,4 +41,4 @@ def keep_corrected_totals(
             totals.exchange(before, after, batch_id)
 
     tables = {"totals": totals, "versions": versions, "set_aside": set_aside}
-    return start_job("corrected-totals", stream, write_batch, tables, progress_dir, trigger)
+    return start_job("corrected-totals", stream, write_batch, tables, config)

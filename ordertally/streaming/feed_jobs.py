@@ -14,7 +14,14 @@ from ordertally.operators.totals import BY_CUSTOMER, TOTALS_INPUT
 from ordertally.schemas import FLOAT_TOTALS_DDL, KNOWN_SPELLINGS
 from ordertally.sources.json_orders import parse_lines, stream_lines, stream_orders
 from ordertally.streaming.additive_jobs import keep_added_totals
-from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_append_job, start_job
+from ordertally.streaming.runner import (
+    CATCH_UP,
+    Job,
+    JobConfig,
+    Trigger,
+    start_append_job,
+    start_job,
+)
 from ordertally.streaming.state import running_totals
 from ordertally.streaming.stateful_jobs import keep_complete_totals, keep_replaced_totals
 from ordertally.tables import KeyedTable, MergeRule, Table
@@ -30,8 +37,8 @@ def start_complete_totals(
     name: str | None = None,
 ) -> Job:
     """Keep totals with estimated order counts in state, and rewrite the table at every trigger."""
-    items = _watch_items(spark, input_dir, trigger)
-    return keep_complete_totals(items, table_dir, progress_dir, trigger=trigger, name=name)
+    config = JobConfig(table_dir, progress_dir, trigger, name)
+    return keep_complete_totals(_watch_items(spark, input_dir, trigger), config)
 
 
 def start_replaced_totals(
@@ -44,10 +51,8 @@ def start_replaced_totals(
     strict_nulls: bool = False,
 ) -> Job:
     """Keep exact totals in state, and replace the changed customers in the table."""
-    items = _watch_items(spark, input_dir, trigger)
-    return keep_replaced_totals(
-        items, table_dir, progress_dir, trigger=trigger, name=name, strict_nulls=strict_nulls
-    )
+    config = JobConfig(table_dir, progress_dir, trigger, name)
+    return keep_replaced_totals(_watch_items(spark, input_dir, trigger), config, strict_nulls)
 
 
 def start_added_totals(
@@ -60,8 +65,8 @@ def start_added_totals(
     strict_nulls: bool = False,
 ) -> Job:
     """Keep no state: total each batch alone and add it into the table."""
-    items = _watch_items(spark, input_dir, trigger)
-    return keep_added_totals(items, table_dir, progress_dir, trigger, name, strict_nulls)
+    config = JobConfig(table_dir, progress_dir, trigger, name)
+    return keep_added_totals(_watch_items(spark, input_dir, trigger), config, strict_nulls)
 
 
 def start_item_log(
@@ -74,7 +79,7 @@ def start_item_log(
 ) -> Job:
     """Append one flat row per item to the catalog table ``name``, keeping no state."""
     items = flatten(stream_orders(spark, input_dir, **trigger.source_options()))
-    return start_append_job("item-log", items, table_dir, progress_dir, name, trigger)
+    return start_append_job("item-log", items, JobConfig(table_dir, progress_dir, trigger, name))
 
 
 def start_repaired_totals(
@@ -92,12 +97,13 @@ def start_repaired_totals(
     every unreadable line unchanged, and ``losses`` says for each batch how many lines were
     unreadable and how many documents had no item array.
     """
+    config = JobConfig(table_dir, progress_dir, trigger, name)
     rule = MergeRule.replacing(BY_CUSTOMER)
-    totals = KeyedTable(spark, f"{table_dir}/totals", FLOAT_TOTALS_DDL, rule, name=name)
-    quarantine = Table(spark, f"{table_dir}/quarantine", "batch_id bigint, raw_line string")
+    totals = KeyedTable(spark, config.subfolder("totals"), FLOAT_TOTALS_DDL, rule, name=name)
+    quarantine = Table(spark, config.subfolder("quarantine"), "batch_id bigint, raw_line string")
     losses = Table(
         spark,
-        f"{table_dir}/losses",
+        config.subfolder("losses"),
         "batch_id bigint, unreadable_lines bigint, documents_without_array bigint",
     )
 
@@ -123,9 +129,7 @@ def start_repaired_totals(
             totals.merge(batch.where(kind.isNull()), batch_id)
 
     tables = {"totals": totals, "quarantine": quarantine, "losses": losses}
-    return start_job(
-        "repaired-totals", stream, write_batch, tables, progress_dir, trigger, "update"
-    )
+    return start_job("repaired-totals", stream, write_batch, tables, config, "update")
 
 
 def _watch_items(spark: SparkSession, input_dir: str, trigger: Trigger) -> DataFrame:

@@ -7,6 +7,7 @@ with atomic renames.
 """
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordertally.filesystem import Folder
 from ordertally.sources.json_orders import WATCH_OPTIONS
-from ordertally.streaming.runner import CATCH_UP, LIVE, Job, Trigger
+from ordertally.streaming.runner import CATCH_UP, LIVE, Job, JobConfig, Trigger
 from ordertally.workspace import Scratch, session_settings
 
 # A stream can't merge small partitions as it runs, so they are sized from the input beforehand.
@@ -76,24 +77,24 @@ class ReplayedFeed:
 class Replay:
     """One job over replayed feeds, with its table and progress in a new shared scratch folder.
 
-    ``start`` is a job function with its input already given. It is called with the table's
-    location, the progress location and ``trigger``.
+    ``start`` is a job function that has been given everything but its `JobConfig`.
     """
 
-    def __init__(self, start: Callable[..., Job], *feeds: ReplayedFeed):
+    def __init__(
+        self, start: Callable[[JobConfig], Job], *feeds: ReplayedFeed, name: str | None = None
+    ):
         self._start = start
         self._feeds = feeds
         self._spark = feeds[0].spark
         scratch = Scratch(self._spark, "replay")
-        self.table_dir = scratch / "table"
-        self.progress_dir = scratch / "progress"
+        self.config = JobConfig(scratch / "table", scratch / "progress", name=name)
 
     def start(self, trigger: Trigger = LIVE) -> Job:
         """Start the job, or start it again from its saved progress."""
         needed = max(MIN_PARTITIONS, sum(feed.size for feed in self._feeds) // BYTES_PER_PARTITION)
         partitions = min(needed, int(self._spark.conf.get(_PARTITIONS)))
         with session_settings(self._spark, {_PARTITIONS: partitions}):
-            return self._start(self.table_dir, self.progress_dir, trigger=trigger)
+            return self._start(replace(self.config, trigger=trigger))
 
     def run_once(self) -> Job:
         """Start the job, let it work through what has been delivered, and let it end."""

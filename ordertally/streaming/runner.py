@@ -1,13 +1,13 @@
 """Start a stream that writes to tables, and keep a handle on it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertally.filesystem import Folder
-from ordertally.streaming.modes import check_output_mode
 from ordertally.streaming.ownership import claim
 from ordertally.tables import Table
 from ordertally.tables.folders import CatalogTable, ExportFolder
@@ -65,6 +65,24 @@ CATCH_UP = Trigger()
 LIVE = Trigger("0 seconds")
 
 
+@dataclass(frozen=True)
+class JobConfig:
+    """Where a job keeps its result and its progress, and when it runs.
+
+    Started again with the same two locations, a job carries on where it stopped. One with several
+    tables keeps them in subfolders of ``table_dir``. With a ``name``, the result table can also be
+    queried with SQL.
+    """
+
+    table_dir: str
+    progress_dir: str
+    trigger: Trigger = CATCH_UP
+    name: str | None = None
+
+    def subfolder(self, table: str) -> str:
+        return f"{self.table_dir}/{table}"
+
+
 @dataclass(frozen=True)
 class Job:
     """A started stream and the tables it writes. As a context manager, it stops on exit."""
@@ -112,8 +130,7 @@ def start_job(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
     tables: Mapping[str, Output],
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
+    config: JobConfig,
     output_mode: str = "append",
 ) -> Job:
     """Hand each batch of a stream to ``write_batch(rows, batch_id)`` and return at once.
@@ -130,48 +147,33 @@ def start_job(
             # Spark saves a batch's state only while its rows are being consumed.
             rows.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once)
-    spark = stream.sparkSession
-    return _start(job_name, spark, writer, writer.start, tables, progress_dir, trigger)
+    with _writer(job_name, stream, tables, config) as writer:
+        query = writer.outputMode(output_mode).foreachBatch(write_once).start()
+    return Job(query, tables, config.trigger)
 
 
-def start_append_job(
-    job_name: str,
-    stream: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    name: str,
-    trigger: Trigger = CATCH_UP,
-    file_format: str = "parquet",
-) -> Job:
-    """Append a stream without aggregates to the catalog table ``name``, kept at ``table_dir``."""
-    check_output_mode("append", file_format, aggregated=False)
-    spark = stream.sparkSession
-    table = CatalogTable(spark, table_dir, name)
-    writer = stream.writeStream.format(file_format).option("path", table.folder.path)
-    return _start(
-        job_name, spark, writer, lambda: writer.toTable(name), {name: table}, progress_dir, trigger
-    )
+def start_append_job(job_name: str, stream: DataFrame, config: JobConfig) -> Job:
+    """Append a stream without aggregates to the catalog table ``config.name``."""
+    table = CatalogTable(stream.sparkSession, config.table_dir, config.name)
+    tables = {table.name: table}
+    with _writer(job_name, stream, tables, config) as writer:
+        query = writer.toTable(table.name, format="parquet", path=table.folder.path)
+    return Job(query, tables, config.trigger)
 
 
 def _includes(table: Output, batch_id: int) -> bool:
     return isinstance(table, Table) and table.version().includes(batch_id)
 
 
-def _start(
-    job_name: str,
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    launch: Callable[[], StreamingQuery],
-    tables: Mapping[str, Output],
-    progress_dir: str,
-    trigger: Trigger,
-) -> Job:
-    progress = Folder(spark, progress_dir)
+@contextmanager
+def _writer(
+    job_name: str, stream: DataFrame, tables: Mapping[str, Output], config: JobConfig
+) -> Iterator[DataStreamWriter]:
+    """A writer with the job's trigger and progress, to be started inside the block."""
+    spark = stream.sparkSession
+    progress = Folder(spark, config.progress_dir)
     claim(job_name, progress, [table.folder for table in tables.values()])
-    trigger.apply(writer).option("checkpointLocation", progress.path)
     on_mounted_disk = progress.path.startswith("file:")
     defaults = STREAM_DEFAULTS | (MOUNTED_DISK_DEFAULTS if on_mounted_disk else {})
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
-        return Job(launch(), tables, trigger)
+    with session_settings(spark, defaults, override=False):
+        yield config.trigger.apply(stream.writeStream).option("checkpointLocation", progress.path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordertally.functions.periods import micros, period_number
 from ordertally.operators.totals import BY_ORDER, TOTALS_INPUT, item_shares
 from ordertally.schemas import MEASURES_DDL
-from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
+from ordertally.streaming.runner import Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule
 
 IDLE_GAP = timedelta(days=7)
@@ -26,14 +26,7 @@ _SPELL_KEY = ["customer_id", "spell_start"]
 _WIDEST_SPAN = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
 
 
-def keep_active_spells(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-    gap: timedelta = IDLE_GAP,
-) -> Job:
+def keep_active_spells(items: DataFrame, config: JobConfig, gap: timedelta = IDLE_GAP) -> Job:
     """One row per customer and spell. A spell ends where ``written_at`` jumps by more than ``gap``.
 
     A late document may join two spells, whose rows are then replaced by one.
@@ -41,22 +34,22 @@ def keep_active_spells(
     spark = items.sparkSession
     spells = KeyedTable(
         spark,
-        f"{table_dir}/spells",
+        config.subfolder("spells"),
         "customer_id bigint, spell_start timestamp, spell_end timestamp, "
         f"{MEASURES_DDL}, _joined boolean",
         MergeRule.replacing(_SPELL_KEY, keep="_joined IS NULL"),
-        name=name,
+        name=config.name,
     )
     slot_totals = KeyedTable(
         spark,
-        f"{table_dir}/slot_totals",
+        config.subfolder("slot_totals"),
         "customer_id bigint, slot bigint, previous_slot bigint, "
         f"first_at timestamp, last_at timestamp, {MEASURES_DDL}",
         MergeRule.adding(["customer_id", "slot", "previous_slot"], _WIDEST_SPAN),
     )
     order_slots = KeyedTable(
         spark,
-        f"{table_dir}/order_slots",
+        config.subfolder("order_slots"),
         "customer_id bigint, order_id bigint, slot bigint, first_at timestamp, last_at timestamp, "
         "products_purchased bigint, amount_spent double",
         MergeRule.adding([*BY_ORDER, "slot"], _WIDEST_SPAN),
@@ -80,7 +73,7 @@ def keep_active_spells(
 
     stream = items.where(F.col("customer_id").isNotNull()).select(*TOTALS_INPUT, "written_at")
     tables = {"spells": spells, "slot_totals": slot_totals, "order_slots": order_slots}
-    return start_job(f"spells, gap {gap}", stream, write_batch, tables, progress_dir, trigger)
+    return start_job(f"spells, gap {gap}", stream, write_batch, tables, config)
 
 
 def _recount_appearances(known: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ordertally.operators.views import register_views
-from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
+from ordertally.streaming.runner import Job, JobConfig, start_job
 from ordertally.streaming.stateful_jobs import keep_upserted
 from ordertally.tables import KeyedTable, MergeRule
 from ordertally.workspace import unique_name
 
 
-def keep_running_query(
-    orders: DataFrame, sql: str, keys: Sequence[str], table_dir: str, progress_dir: str, **options
-) -> Job:
+def keep_running_query(orders: DataFrame, sql: str, keys: Sequence[str], config: JobConfig) -> Job:
     """Run a GROUP BY on ``keys`` over the whole stream and keep its result in a table.
 
     In ``sql``, ``{orders}``, ``{items}`` and ``{flat}`` stand for the views of `register_views`.
@@ -22,28 +20,22 @@ def keep_running_query(
     """
     views = register_views(orders, unique_name("orders"))
     aggregate = orders.sparkSession.sql(sql.format(**views._asdict()))
-    return keep_upserted("running-query", aggregate, keys, table_dir, progress_dir, **options)
+    return keep_upserted("running-query", aggregate, keys, config)
 
 
 def keep_batch_query_sums(
-    orders: DataFrame,
-    sql: str,
-    keys: Sequence[str],
-    schema: StructType | str,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
+    orders: DataFrame, sql: str, keys: Sequence[str], schema: StructType | str, config: JobConfig
 ) -> Job:
     """Run a query on each batch alone and add its rows into a table with the given ``schema``.
 
     The same three views are there, now over the batch. That is a plain table, so any SQL works.
     """
-    table = KeyedTable(orders.sparkSession, table_dir, schema, MergeRule.adding(keys), name=name)
+    rule = MergeRule.adding(keys)
+    table = KeyedTable(orders.sparkSession, config.table_dir, schema, rule, name=config.name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch belongs to the stream's own session; only that session sees views over it.
         views = register_views(batch, "batch")
         table.merge(batch.sparkSession.sql(sql.format(**views._asdict())), batch_id)
 
-    return start_job("batch-query", orders, write_batch, {"sums": table}, progress_dir, trigger)
+    return start_job("batch-query", orders, write_batch, {"sums": table}, config)

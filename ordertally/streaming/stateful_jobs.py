@@ -1,7 +1,6 @@
 """Jobs whose running totals live in Spark's state store.
 
 Each takes a stream of flat item rows, creates its table if need be, and returns a started `Job`.
-With ``name``, the table can also be queried under that name with SQL.
 """
 
 from collections.abc import Sequence
@@ -15,81 +14,64 @@ from ordertally.functions.periods import utc_date
 from ordertally.operators.totals import BY_CUSTOMER, ESTIMATE_ERROR, TOTALS_INPUT, estimated_totals
 from ordertally.schemas import FLOAT_TOTALS_DDL, MEASURE_COLUMNS, TOTALS_DDL, as_schema
 from ordertally.streaming.modes import check_output_mode
-from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
+from ordertally.streaming.runner import Job, JobConfig, start_job
 from ordertally.streaming.state import running_totals
 from ordertally.tables import KeyedTable, MergeRule, Table
 from ordertally.tables.folders import FORMAT_OPTIONS, ExportFolder
 from ordertally.workspace import cached
 
 
-def keep_rewritten(
-    job_name: str,
-    aggregate: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_rewritten(job_name: str, aggregate: DataFrame, config: JobConfig) -> Job:
     """Run any streaming aggregate in complete mode: its table is replaced at every trigger."""
-    table = Table(aggregate.sparkSession, table_dir, aggregate.schema, name=name)
-    return start_job(
-        job_name, aggregate, table.overwrite, {"totals": table}, progress_dir, trigger, "complete"
-    )
+    table = Table(aggregate.sparkSession, config.table_dir, aggregate.schema, name=config.name)
+    return start_job(job_name, aggregate, table.overwrite, {"totals": table}, config, "complete")
 
 
 def keep_upserted(
     job_name: str,
     aggregate: DataFrame,
     keys: Sequence[str],
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
+    config: JobConfig,
     strict_nulls: bool = False,
 ) -> Job:
     """Run any streaming aggregate in update mode: changed keys replace their rows in its table."""
+    spark = aggregate.sparkSession
     rule = MergeRule.replacing(keys, strict_nulls=strict_nulls)
-    table = KeyedTable(aggregate.sparkSession, table_dir, aggregate.schema, rule, name=name)
-    return start_job(
-        job_name, aggregate, table.merge, {"totals": table}, progress_dir, trigger, "update"
-    )
+    table = KeyedTable(spark, config.table_dir, aggregate.schema, rule, name=config.name)
+    return start_job(job_name, aggregate, table.merge, {"totals": table}, config, "update")
 
 
-def keep_complete_totals(items: DataFrame, table_dir: str, progress_dir: str, **options) -> Job:
+def keep_complete_totals(items: DataFrame, config: JobConfig) -> Job:
     """Customer totals with estimated order counts, rewritten whole at every trigger."""
-    totals = estimated_totals(items)
-    return keep_rewritten("complete-totals", totals, table_dir, progress_dir, **options)
+    return keep_rewritten("complete-totals", estimated_totals(items), config)
 
 
-def keep_replaced_totals(items: DataFrame, table_dir: str, progress_dir: str, **options) -> Job:
+def keep_replaced_totals(items: DataFrame, config: JobConfig, strict_nulls: bool = False) -> Job:
     """Exact customer totals, of which each batch writes only the customers that it changed."""
     totals = running_totals(items).to(as_schema(FLOAT_TOTALS_DDL))
-    return keep_upserted("replaced-totals", totals, BY_CUSTOMER, table_dir, progress_dir, **options)
+    return keep_upserted("replaced-totals", totals, BY_CUSTOMER, config, strict_nulls)
 
 
-def keep_combined_totals(
-    feeds: Sequence[DataFrame], table_dir: str, progress_dir: str, **options
-) -> Job:
+def keep_combined_totals(feeds: Sequence[DataFrame], config: JobConfig) -> Job:
     """Exact customer totals over several feeds. An order that is in two of them counts once.
 
     The feeds form one query, so one progress folder holds the position in each.
     """
     items = reduce(DataFrame.union, (feed.select(*TOTALS_INPUT) for feed in feeds))
-    totals = running_totals(items)
-    return keep_upserted("combined-totals", totals, BY_CUSTOMER, table_dir, progress_dir, **options)
+    return keep_upserted("combined-totals", running_totals(items), BY_CUSTOMER, config)
 
 
-def keep_daily_state_totals(items: DataFrame, table_dir: str, progress_dir: str, **options) -> Job:
+def keep_daily_state_totals(items: DataFrame, config: JobConfig) -> Job:
     """Exact totals per UTC day of ``written_at`` and state.
 
     There is no watermark: a file corrects its day however late it comes.
     """
     keys = ["order_day", "state"]
     totals = running_totals(items.withColumn("order_day", utc_date(F.col("written_at"))), keys)
-    return keep_upserted("daily-state-totals", totals, keys, table_dir, progress_dir, **options)
+    return keep_upserted("daily-state-totals", totals, keys, config)
 
 
-def keep_product_reach(items: DataFrame, table_dir: str, progress_dir: str, **options) -> Job:
+def keep_product_reach(items: DataFrame, config: JobConfig) -> Job:
     """How many customers and orders each product reaches, from two fixed-size sketches."""
     reach = (
         items.where(F.col("product_id").isNotNull())
@@ -100,24 +82,17 @@ def keep_product_reach(items: DataFrame, table_dir: str, progress_dir: str, **op
             F.approx_count_distinct("order_id", ESTIMATE_ERROR).alias("orders_placed"),
         )
     )
-    return keep_upserted("product-reach", reach, ["product_id"], table_dir, progress_dir, **options)
+    return keep_upserted("product-reach", reach, ["product_id"], config)
 
 
-def keep_leaderboard(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-    size: int = 100,
-) -> Job:
+def keep_leaderboard(items: DataFrame, config: JobConfig, size: int = 100) -> Job:
     """The ``size`` biggest spenders, in exact cents; ties go to the lower customer id.
 
     A refund can drop a leader below a customer that the batch didn't touch, so every trigger
     ranks all customers. Each task passes on only its own top ``size``.
     """
     schema = "spend_rank int, customer_id bigint, item_count bigint, cents_spent bigint"
-    table = Table(items.sparkSession, table_dir, schema, name=name)
+    table = Table(items.sparkSession, config.table_dir, schema, name=config.name)
     spending = (
         items.select("customer_id", cents(F.col("subtotal")).alias("cents"))
         .dropna()
@@ -136,26 +111,19 @@ def keep_leaderboard(
         )
         table.overwrite(leaders, batch_id)
 
-    return start_job(
-        "leaderboard", spending, write_batch, {"leaders": table}, progress_dir, trigger, "complete"
-    )
+    return start_job("leaderboard", spending, write_batch, {"leaders": table}, config, "complete")
 
 
-def keep_changelog(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_changelog(items: DataFrame, config: JobConfig) -> Job:
     """A log of the exact running totals of the customers in each batch, under its ``batch_id``."""
-    log = Table(items.sparkSession, table_dir, f"batch_id bigint, {TOTALS_DDL}", name=name)
+    schema = f"batch_id bigint, {TOTALS_DDL}"
+    log = Table(items.sparkSession, config.table_dir, schema, name=config.name)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         log.append(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    totals, tables = running_totals(items), {"log": log}
-    return start_job("changelog", totals, write_batch, tables, progress_dir, trigger, "update")
+    totals = running_totals(items)
+    return start_job("changelog", totals, write_batch, {"log": log}, config, "update")
 
 
 def totals_as_of(changelog: DataFrame, batch_id: int) -> DataFrame:
@@ -164,46 +132,37 @@ def totals_as_of(changelog: DataFrame, batch_id: int) -> DataFrame:
     return changelog.where(F.col("batch_id") <= batch_id).groupBy("customer_id").agg(*latest)
 
 
-def keep_write_volumes(
-    items: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    output_mode: str = "update",
-) -> Job:
+def keep_write_volumes(items: DataFrame, config: JobConfig, output_mode: str = "update") -> Job:
     """Count, instead of writing, the rows that customer totals emit per batch in an output mode."""
     check_output_mode(output_mode, "merged", aggregated=True)
-    log = Table(items.sparkSession, table_dir, "batch_id bigint, emitted_rows bigint")
+    schema = "batch_id bigint, emitted_rows bigint"
+    log = Table(items.sparkSession, config.table_dir, schema, name=config.name)
 
     def write_batch(emitted: DataFrame, batch_id: int) -> None:
         volume = emitted.agg(F.count("*").alias("emitted_rows"))
         log.append(volume.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     job_name, totals = f"{output_mode}-volumes", estimated_totals(items)
-    tables = {"log": log}
-    return start_job(job_name, totals, write_batch, tables, progress_dir, trigger, output_mode)
+    return start_job(job_name, totals, write_batch, {"log": log}, config, output_mode)
 
 
 def keep_exported_totals(
     items: DataFrame,
-    export_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
+    config: JobConfig,
     formats: Sequence[str] = tuple(FORMAT_OPTIONS),
     output_mode: str = "complete",
 ) -> Job:
-    """Exact customer totals as plain files in ``<export_dir>/<format>``, refreshed every trigger.
+    """Exact customer totals as plain files in ``<table_dir>/<format>``, refreshed every trigger.
 
     Spark's file sinks can only append, which would leave a customer's outdated rows behind.
     """
     check_output_mode(output_mode, "rewritten", aggregated=True)
     spark = items.sparkSession
-    folders = {name: ExportFolder(spark, export_dir, name, TOTALS_DDL) for name in formats}
+    folders = {kind: ExportFolder(spark, config.table_dir, kind, TOTALS_DDL) for kind in formats}
 
     def write_batch(totals: DataFrame, batch_id: int) -> None:
         with cached(totals):
             for folder in folders.values():
                 folder.refresh(totals)
 
-    totals = running_totals(items)
-    return start_job("export", totals, write_batch, folders, progress_dir, trigger, output_mode)
+    return start_job("export", running_totals(items), write_batch, folders, config, output_mode)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.schemas import HEADER_TYPES, ITEM_COLUMNS, ITEM_TYPES
-from ordertally.streaming.runner import CATCH_UP, Job, Trigger, start_job
+from ordertally.streaming.runner import Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule
 
 PROFILE_FIELDS = ("customer_fname", "customer_lname", "city", "state", "pincode")
@@ -30,25 +30,19 @@ _NEWEST_ITEMS = """transform(
 )[0]"""
 
 
-def keep_customer_profiles(
-    orders: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_customer_profiles(orders: DataFrame, config: JobConfig) -> Job:
     """Each customer's name and address, taken whole from the customer's newest document."""
     fields = ", ".join(f"{field} {HEADER_TYPES[field].simpleString()}" for field in PROFILE_FIELDS)
     table = KeyedTable(
         orders.sparkSession,
-        table_dir,
+        config.table_dir,
         f"customer_id bigint, {fields}, first_seen timestamp, last_seen timestamp, _order bigint",
         MergeRule.greatest(
             ["customer_id"],
             ranking=["last_seen", "_order", *PROFILE_FIELDS],
             overrides={"first_seen": "min(first_seen)"},
         ),
-        name=name,
+        name=config.name,
     )
     stream = orders.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
@@ -57,16 +51,10 @@ def keep_customer_profiles(
         F.col("written_at").alias("last_seen"),
         F.col("order_id").alias("_order"),
     )
-    return start_job("profiles", stream, table.merge, {"profiles": table}, progress_dir, trigger)
+    return start_job("profiles", stream, table.merge, {"profiles": table}, config)
 
 
-def keep_current_orders(
-    orders: DataFrame,
-    table_dir: str,
-    progress_dir: str,
-    trigger: Trigger = CATCH_UP,
-    name: str | None = None,
-) -> Job:
+def keep_current_orders(orders: DataFrame, config: JobConfig) -> Job:
     """One row per order, its split, repeated and corrected documents merged item by item.
 
     ``item_versions`` holds each item's newest version together with its ``written_at``, and an
@@ -75,7 +63,7 @@ def keep_current_orders(
     tie_breaks = ", ".join(f"{key}: {ITEM_TYPES[key].simpleString()}" for key in _ITEM_TIE_BREAKS)
     table = KeyedTable(
         orders.sparkSession,
-        table_dir,
+        config.table_dir,
         "order_id bigint, customer_id bigint, "
         f"item_versions array<struct<order_item_id: bigint, written_at: timestamp, {tie_breaks}>>, "
         "document_count bigint, updated_at timestamp, _customer_at timestamp",
@@ -88,7 +76,7 @@ def keep_current_orders(
                 "updated_at": "max(updated_at)",
             },
         ),
-        name=name,
+        name=config.name,
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -97,8 +85,7 @@ def keep_current_orders(
     stream = orders.where(F.col("order_id").isNotNull()).select(
         "order_id", "customer_id", "written_at", "line_items"
     )
-    tables = {"orders": table}
-    return start_job("current-orders", stream, write_batch, tables, progress_dir, trigger)
+    return start_job("current-orders", stream, write_batch, {"orders": table}, config)
 
 
 def as_documents(current_orders: DataFrame) -> DataFrame:

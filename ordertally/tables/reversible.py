@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.operators.merge_rules import MergeRule
 from ordertally.schemas import TOTALS_DDL
-from ordertally.tables.rules import MergeRule
 from ordertally.tables.table import KeyedTable
 
 # Subtotals from this size on are summed apart, so that they can't swallow the cents of the rest.

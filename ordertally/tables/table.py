@@ -22,8 +22,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ordertally.filesystem import Folder
 from ordertally.operators.joins import join_on_keys
+from ordertally.operators.merge_rules import VERSION, MergeRule
 from ordertally.schemas import as_schema
-from ordertally.tables.rules import VERSION, MergeRule
 from ordertally.workspace import unique_name
 
 # Parts are rewritten as one only when at least this many can be combined.

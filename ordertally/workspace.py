@@ -63,13 +63,19 @@ class Scratch:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block. A stream started inside keeps its own copy."""
+def session_settings(
+    spark: SparkSession, settings: Mapping[str, object], *, override: bool = True
+) -> Iterator[None]:
+    """Apply SQL settings for the length of a block. A stream started inside keeps its own copy.
+
+    Without ``override``, a setting that the session already has stays as it is.
+    """
     with _settings_lock:
         previous = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
-                spark.conf.set(key, str(value))
+                if override or previous[key] is None:
+                    spark.conf.set(key, str(value))
             yield
         finally:
             for key, value in previous.items():
@@ -87,3 +93,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def temporary_name(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new name for a view or external table, which leaves the catalog when the block ends."""
+    name = unique_name(label)
+    try:
+        yield name
+    finally:
+        if spark.catalog.tableExists(name):
+            is_view = spark.catalog.getTable(name).tableType == "VIEW"
+            spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertally.operators.flatten import flatten
 from ordertally.schemas import FLAT_COLUMNS
 from ordertally.sources.archive import DOCUMENTS_SCHEMA
-from ordertally.streaming.runner import Job
+from ordertally.streaming.runner import Job, JobConfig
 from tests.samples import arrow_table
 
 
@@ -41,8 +41,10 @@ class Harness:
 
     def start(self, job: Callable[..., Job], *inputs, **options) -> Job:
         """Start a job on ``inputs``, or on the watched folder if there are none."""
-        inputs = inputs or (self.spark, str(self.inbox))
-        return job(*inputs, str(self.table), str(self.progress), **options)
+        locations = (str(self.table), str(self.progress))
+        if inputs:
+            return job(*inputs, JobConfig(*locations), **options)
+        return job(self.spark, str(self.inbox), *locations, **options)
 
     def run(self, job: Callable[..., Job], *inputs, **options) -> Job:
         """Start a job and let it work through what has been sent."""

@@ -35,7 +35,8 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     chain = random.Random(5).sample(range(300), 300)
     edges = [*pairwise(chain), *((1000, spoke) for spoke in range(1001, 1500)), (2000, 2000)]
     with Scratch(spark, "test") as scratch:
-        labels = connected_components(frame(spark, edges, "a bigint, b bigint"), scratch)
+        graph = frame(spark, edges, "a bigint, b bigint")
+        labels = connected_components(graph, scratch, hub_degree=100)
         members = {}
         for node, component in labels.collect():
             members.setdefault(component, set()).add(node)

@@ -6,9 +6,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ordertally.operators.joins import with_group_figures
+from ordertally.operators.joins import salted_left_join, with_group_figures
 from ordertally.operators.totals import TOTALS_INPUT
 from ordertally.plans import customers, documents, feed_quality, merges, order_quality, totals
+from ordertally.sources import archive
 from ordertally.streaming.additive_jobs import keep_added_totals
 from ordertally.streaming.state import sum_within_tasks
 from ordertally.streaming.stateful_jobs import keep_replaced_totals
@@ -48,7 +49,11 @@ def final_plan(capsys):
         (customers.customer_address_history, 3),
     ],
 )
-def test_reports_scan_once_and_stay_in_the_jvm(spark, small_archive, final_plan, plan, shuffles):
+def test_reports_scan_once_and_stay_in_the_jvm(
+    spark, small_archive, final_plan, monkeypatch, plan, shuffles
+):
+    # With tiny row groups, this archive counts as large.
+    monkeypatch.setattr(archive, "ROW_GROUP_BYTES", 1)
     text = final_plan(plan(spark, small_archive))
     assert text.count("FileScan") == 1
     assert text.count("- Exchange") == shuffles
@@ -62,13 +67,24 @@ def test_totals_read_only_the_four_fields_they_need(spark, small_archive, final_
     ) in final_plan(totals.customer_totals_exact(spark, small_archive))
 
 
-def test_a_hot_group_is_spread_over_all_tasks(spark):
+def test_a_small_feed_is_parsed_on_all_cores(spark, small_archive):
+    lines = archive.order_feed_to_parse(spark, small_archive)
+    tasks = lines.select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
+def test_a_hot_key_is_joined_in_all_tasks(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 0, 1))
+    rows = spark.range(9000).selectExpr("id", "id div 9000 AS key")
+    size = F.count("*").alias("size")
     with session_settings(spark, settings):
-        sized = with_group_figures(rows, ["key"], "id", F.count("*").alias("size"))
-        tasks = sized.groupBy(F.spark_partition_id(), "size").count().collect()
-    assert all(task["size"] == 9000 and task["count"] < 4000 for task in tasks)
+        for sized in (
+            with_group_figures(rows, ["key"], "id", size),
+            salted_left_join(rows, rows.groupBy("key").agg(size), "key", "id"),
+        ):
+            tasks = sized.groupBy(F.spark_partition_id(), "size").count().collect()
+            assert sum(task["count"] for task in tasks) == 9000
+            assert all(task["size"] == 9000 and task["count"] < 4000 for task in tasks)
 
 
 def test_copies_of_an_order_are_combined_before_the_state_shuffle(spark):
