@@ -13,6 +13,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertally.operators.joins import join_lookup
 from ordertally.workspace import Scratch
 
 # Taste is judged by this many best-selling products, which bounds a customer's vector and the
@@ -36,11 +37,9 @@ def recommend(items: DataFrame, count: int = 10, groups: int = 40) -> DataFrame:
 
     # However a customer's own products fall, this many places hold ``count`` new ones.
     places = F.explode(F.sequence(F.lit(1), F.col("products") + count)).alias("place")
-    candidates = (
-        customers.select("customer_id", "taste_group", places)
-        .join(ranking, ["taste_group", "place"])
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-    )
+    wanted = customers.select("customer_id", "taste_group", places)
+    offers = join_lookup(wanted, ranking, ["taste_group", "place"], ranking.count())
+    candidates = offers.join(purchases, ["customer_id", "product_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     return candidates.select(
         "customer_id", rank.alias("suggestion_rank"), "product_id", "score", "taste_group"

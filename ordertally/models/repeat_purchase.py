@@ -51,7 +51,8 @@ def score_next_batch(history: DataFrame) -> DataFrame:
         score = (F.col("active_batches") + 1) / (F.col("target") + 2)
     else:
         scored = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(scored)
-        score = vector_to_array(F.col("probability"))[1]
+        # Further digits would depend on the order in which tasks finish.
+        score = F.round(vector_to_array(F.col("probability"))[1], 6)
     plain_guess = F.col("active_batches") / F.col("target")
     return scored.select(
         "customer_id", "active_batches", score.alias("score"), plain_guess.alias("plain_guess")

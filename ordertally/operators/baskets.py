@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.operators.joins import join_lookup
 from ordertally.workspace import Scratch
 
 
@@ -19,23 +20,21 @@ def frequent_sets(items: DataFrame, min_support: float = 0.005, min_baskets: int
     would build a popular product's tree in a single task. Only frequent products ever enter a
     basket, and equal conditional baskets are merged into one weighted row.
     """
-    scratch = Scratch(items.sparkSession, "baskets")
-    contents = scratch.store(items.select("order_id", "product_id").dropna().distinct())
-    basket_total = contents.select("order_id").distinct().count()
-    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_total))
-
-    popular = contents.groupBy("product_id").count().where(F.col("count") >= needed)
-    conditional = (
-        contents.join(scratch.store(popular), "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
-        .select(F.array().cast("array<bigint>").alias("prefix"), "rest", F.lit(1).alias("weight"))
-    )
-    found = []
-    while not found or not found[-1].isEmpty():
-        conditional = scratch.store(_extend(conditional))
-        found.append(scratch.store(_frequent_extensions(conditional, needed)))
-        conditional = _keep_frequent(conditional, found[-1])
+    results = Scratch(items.sparkSession, "frequent_sets")
+    with Scratch(items.sparkSession, "baskets") as scratch:
+        contents = scratch.store(items.select("order_id", "product_id").dropna().distinct())
+        basket_total = contents.select("order_id").distinct().count()
+        needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_total))
+
+        conditional, found = _baskets(contents, needed, scratch), []
+        while True:
+            conditional = scratch.store(_extend(conditional))
+            found.append(results.store(_frequent_extensions(conditional, needed)))
+            set_count = found[-1].count()
+            # A larger set needs all its subsets among these, and it has len(found) + 2 of them.
+            if set_count < len(found) + 2:
+                break
+            conditional = _keep_frequent(conditional, found[-1], set_count)
 
     product_ids = F.array_append("prefix", F.col("product_id"))
     return reduce(DataFrame.union, found).select(
@@ -46,6 +45,18 @@ def frequent_sets(items: DataFrame, min_support: float = 0.005, min_baskets: int
     )
 
 
+def _baskets(contents: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
+    """The conditional baskets of the empty set: each order's frequent products, ascending."""
+    counts = contents.groupBy("product_id").count()
+    popular = scratch.store(counts.where(F.col("count") >= needed).select("product_id"))
+    return (
+        join_lookup(contents, popular, ["product_id"], popular.count())
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
+        .select(F.array().cast("array<bigint>").alias("prefix"), "rest", F.lit(1).alias("weight"))
+    )
+
+
 def _extend(conditional: DataFrame) -> DataFrame:
     """Move each product of ``rest`` in turn into the prefix, keeping the products after it."""
     return (
@@ -68,8 +79,9 @@ def _frequent_extensions(conditional: DataFrame, needed: int) -> DataFrame:
     )
 
 
-def _keep_frequent(conditional: DataFrame, extensions: DataFrame) -> DataFrame:
+def _keep_frequent(conditional: DataFrame, extensions: DataFrame, count: int) -> DataFrame:
     """Strip products that aren't frequent with the prefix: no larger set with them can be."""
     allowed = extensions.groupBy("prefix").agg(F.collect_list("product_id").alias("allowed"))
     rest = F.sort_array(F.array_intersect("rest", "allowed"))
-    return conditional.join(allowed, "prefix").select("prefix", rest.alias("rest"), "weight")
+    joined = join_lookup(conditional, allowed, ["prefix"], count)
+    return joined.select("prefix", rest.alias("rest"), "weight")

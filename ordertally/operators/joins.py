@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # How many tasks the rows of one hot key may be spread over.
 SALTS = 1024
 
+# A lookup of up to this many narrow rows may be copied to every executor.
+BROADCAST_ROWS = 500_000
+
 
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool = True
@@ -36,11 +39,18 @@ def with_group_figures(
     return join_on_keys(salted, copies, [*keys, "_salt"], "inner").drop("_salt")
 
 
-def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, *spread_by: str) -> DataFrame:
-    """A left join in which no task gets all ``rows`` of a key, salted like `with_group_figures`."""
-    salted = _with_salt(rows, *spread_by)
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_size: int, how: str = "inner"
+) -> DataFrame:
+    """Join a lookup of at most ``lookup_size`` rows onto distinct rows that may share a hot key.
+
+    A small lookup is broadcast. A large one is joined with salt, as in `with_group_figures`.
+    """
+    if lookup_size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = _with_salt(rows, *rows.columns)
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _with_salt(rows: DataFrame, *spread_by: str) -> DataFrame:

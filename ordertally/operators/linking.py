@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.functions.items import document_amount
-from ordertally.operators.joins import salted_left_join, with_group_figures
+from ordertally.operators.joins import join_lookup, with_group_figures
 from ordertally.workspace import Scratch
 
 _IDENTITY = ["first_name", "last_name", "pincode"]
 
-# Joins are salted in a pass in which some node has this many edges.
-HUB_DEGREE = 10_000
-
 
 def linked_totals(orders: DataFrame) -> DataFrame:
     """Every customer with its group of linked accounts: the lowest id, the size and the spending.
@@ -59,9 +56,7 @@ def identity_links(orders: DataFrame) -> DataFrame:
     return links.select(F.col("customer_id").alias("a"), "b")
 
 
-def connected_components(
-    edges: DataFrame, scratch: Scratch, hub_degree: int = HUB_DEGREE
-) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, component)`` for each node with an edge to another; the label is one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
@@ -71,27 +66,26 @@ def connected_components(
     """
     edges = scratch.store(_tidy(edges))
     passes = []
-    while not edges.isEmpty():
+    while end_count := 2 * edges.count():
         leaders = scratch.store(_leaders(edges, len(passes)))
-        has_hub = not leaders.where(F.col("degree") >= hub_degree).isEmpty()
-        passes.append((leaders.drop("degree"), has_hub))
+        passes.append((leaders, end_count))
         for end in ("a", "b"):
-            edges = _relabel(edges, end, leaders, has_hub)
+            edges = _relabel(edges, end, leaders, end_count)
         edges = scratch.store(_tidy(edges))
 
-    labels = passes.pop()[0] if passes else edges.toDF("node", "component")
-    for leaders, has_hub in reversed(passes):
-        labels = _relabel(leaders, "component", labels, has_hub)
+    labels, label_count = passes.pop() if passes else (edges.toDF("node", "component"), 0)
+    for leaders, end_count in reversed(passes):
+        labels, label_count = _relabel(leaders, "component", labels, label_count), end_count
     return labels
 
 
 def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
-    """Each node with its ``degree`` and the lowest-ranked among itself and its neighbours."""
+    """Each node with the lowest-ranked among itself and its neighbours."""
     rank_a, rank_b = (F.xxhash64(end, F.lit(pass_no)) if pass_no else F.col(end) for end in "ab")
     lower_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
     leader = F.min_by(lower_end, F.least(rank_a, rank_b))
     ends = edges.withColumn("node", F.explode(F.array("a", "b")))
-    return ends.groupBy("node").agg(leader.alias("component"), F.count("*").alias("degree"))
+    return ends.groupBy("node").agg(leader.alias("component"))
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
@@ -100,12 +94,8 @@ def _tidy(edges: DataFrame) -> DataFrame:
     return ordered.distinct()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, salted: bool) -> DataFrame:
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    if salted:
-        joined = salted_left_join(rows, lookup, column, *rows.columns)
-    else:
-        joined = rows.join(lookup, column, "left")
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, label_count: int) -> DataFrame:
+    joined = join_lookup(rows, labels.toDF(column, "_label"), [column], label_count, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 

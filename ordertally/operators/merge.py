@@ -4,6 +4,9 @@ Both merges insert the source's new keys and leave unmatched target rows exactly
 repeated ones too. They differ in what a matched key becomes. By default a null key matches a null
 key and a null measure is skipped; ``strict_nulls`` gives the rules of a literal SQL merge, where
 null matches nothing and adding null gives null.
+
+The target is only ever the left side of a semi or anti join, which adaptive execution can split if
+many of its rows share a key.
 """
 
 from collections.abc import Sequence

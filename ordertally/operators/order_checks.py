@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ordertally.functions.items import document_amount, has_items
 from ordertally.functions.money import cents, finite
 from ordertally.operators.flatten import flatten
+from ordertally.operators.joins import join_lookup
+from ordertally.workspace import Scratch
 
 
 def rule_violations(orders: DataFrame, tolerance_cents: int = 1) -> DataFrame:
@@ -70,7 +72,7 @@ def lateness_by_batch(orders: DataFrame) -> DataFrame:
     up per batch and time; only the one row per batch passes through an unpartitioned window.
     """
     earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
+    marks = Scratch(orders.sparkSession, "high_marks").store(
         orders.groupBy("batch_no")
         .agg(F.max("written_at").alias("newest"))
         .select("batch_no", F.max("newest").over(earlier).alias("high_mark"))
@@ -81,7 +83,7 @@ def lateness_by_batch(orders: DataFrame) -> DataFrame:
     late = F.col("written_at") < F.col("high_mark")
     seconds = F.expr("(unix_micros(high_mark) - unix_micros(written_at)) div 1000000")
     return (
-        moments.join(marks, "batch_no")
+        join_lookup(moments, marks, ["batch_no"], marks.count())
         .groupBy("batch_no", "high_mark")
         .agg(
             F.sum("documents").alias("document_count"),

@@ -1,5 +1,7 @@
 """Declared schemas. Nothing in the library infers a schema from the data."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import ArrayType, FloatType, LongType, StringType, StructField, StructType
 
 # The wire format of the order feed: field names and types as the senders write them.
@@ -71,6 +73,14 @@ FLOAT_TOTALS_DDL = (
 )
 
 
+def order_schema_for(columns: Collection[str]) -> StructType:
+    """The part of the order schema that these flat columns come from."""
+    fields = [field for name, field in FLAT_ITEM_FIELDS.items() if name in columns]
+    item = _struct({field: ITEM_TYPES[field] for field in fields})
+    header = {name: data_type for name, data_type in HEADER_TYPES.items() if name in columns}
+    return _struct({**header, ITEMS_KEY: ArrayType(item)})
+
+
 def as_schema(schema: StructType | str) -> StructType:
     """Accept a schema as a type tree or as DDL text."""
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)

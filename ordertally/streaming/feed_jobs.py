@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordertally.operators.flatten import flatten
 from ordertally.operators.totals import BY_CUSTOMER, TOTALS_INPUT
-from ordertally.schemas import FLOAT_TOTALS_DDL, KNOWN_SPELLINGS
+from ordertally.schemas import FLOAT_TOTALS_DDL, KNOWN_SPELLINGS, order_schema_for
 from ordertally.sources.json_orders import parse_lines, stream_lines, stream_orders
 from ordertally.streaming.additive_jobs import keep_added_totals
 from ordertally.streaming.runner import (
@@ -133,4 +133,7 @@ def start_repaired_totals(
 
 
 def _watch_items(spark: SparkSession, input_dir: str, trigger: Trigger) -> DataFrame:
-    return flatten(stream_orders(spark, input_dir, **trigger.source_options()), TOTALS_INPUT)
+    # Spark's JSON parser converts every declared item field, whether or not a job uses it.
+    schema = order_schema_for(TOTALS_INPUT)
+    orders = stream_orders(spark, input_dir, schema, **trigger.source_options())
+    return flatten(orders, TOTALS_INPUT)

@@ -5,6 +5,7 @@ from itertools import combinations, groupby, pairwise
 
 import pytest
 
+from ordertally.operators import joins
 from ordertally.operators.addresses import address_history
 from ordertally.operators.baskets import frequent_sets
 from ordertally.operators.linking import connected_components, linked_totals
@@ -31,12 +32,13 @@ def test_address_history_agrees_with_walking_through_time(spark, chunk):
     assert_same_rows(history.select("version_no", "city", "valid_from", "valid_to"), expected)
 
 
-def test_a_long_chain_and_a_hub_each_become_one_component(spark):
+def test_a_long_chain_and_a_hub_each_become_one_component(spark, monkeypatch):
+    # The early passes join with salt, the later ones by broadcast.
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
     chain = random.Random(5).sample(range(300), 300)
     edges = [*pairwise(chain), *((1000, spoke) for spoke in range(1001, 1500)), (2000, 2000)]
     with Scratch(spark, "test") as scratch:
-        graph = frame(spark, edges, "a bigint, b bigint")
-        labels = connected_components(graph, scratch, hub_degree=100)
+        labels = connected_components(frame(spark, edges, "a bigint, b bigint"), scratch)
         members = {}
         for node, component in labels.collect():
             members.setdefault(component, set()).add(node)
@@ -56,7 +58,9 @@ def test_names_link_regardless_of_outer_spaces_and_ascii_case_only(spark):
     assert_same_rows(linked_totals(documents(spark, *linked, *alone)), expected)
 
 
-def test_frequent_sets_agree_with_counting_every_subset(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_frequent_sets_agree_with_counting_every_subset(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     generator = random.Random(6)
     baskets = [generator.choices(range(8), k=generator.randrange(1, 9)) for _ in range(99)]
     counts = Counter(

@@ -6,7 +6,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ordertally.operators.joins import salted_left_join, with_group_figures
+from ordertally.operators.joins import BROADCAST_ROWS, join_lookup, with_group_figures
+from ordertally.operators.merge import merge_additive, merge_replace
 from ordertally.operators.totals import TOTALS_INPUT
 from ordertally.plans import customers, documents, feed_quality, merges, order_quality, totals
 from ordertally.sources import archive
@@ -80,13 +81,27 @@ def test_a_hot_key_is_joined_in_all_tasks(spark):
     with session_settings(spark, settings):
         for sized in (
             with_group_figures(rows, ["key"], "id", size),
-            salted_left_join(rows, rows.groupBy("key").agg(size), "key", "id"),
+            join_lookup(rows, rows.groupBy("key").agg(size), ["key"], BROADCAST_ROWS + 1),
         ):
             tasks = sized.groupBy(F.spark_partition_id(), "size").count().collect()
             assert sum(task["count"] for task in tasks) == 9000
             assert all(task["size"] == 9000 and task["count"] < 4000 for task in tasks)
 
 
+@pytest.mark.parametrize("merge", [merge_replace, merge_additive])
+def test_a_hot_key_in_a_merge_target_is_split(spark, final_plan, merge):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    target = spark.range(0, 9000, numPartitions=4).selectExpr("if(id < 30, id, NULL) AS key", "id")
+    source = spark.range(10).selectExpr("nullif(id, 0) AS key", "id")
+    with session_settings(spark, as_if_large):
+        joins = re.findall(r"SortMergeJoin\S*", final_plan(merge(target, source, ["key"])))
+    assert set(joins) == {"SortMergeJoin(skew=true)"}
+
+
 def test_copies_of_an_order_are_combined_before_the_state_shuffle(spark):
     copies = spark.range(0, 8000, numPartitions=2).selectExpr("bigint(NULL) AS key", "1L AS items")
     assert_same_rows(sum_within_tasks(copies, ["key"]), [(None, 4000)] * 2)
