@@ -90,7 +90,7 @@ def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite the table of a stopped job in one piece, and print the paths it no longer needs."""
     table = open_table(spark, arguments.table_dir, name=arguments.name)
     table.compact()
-    print(*table.unused_paths(), sep="\n")
+    print(*table.commits.unused_paths(), sep="\n")
 
 
 def report(spark: SparkSession, arguments: argparse.Namespace) -> None:

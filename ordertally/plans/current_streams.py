@@ -1,7 +1,5 @@
 """Jobs that follow corrections and late documents, replayed over the archived orders."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertally.operators.totals import TOTALS_INPUT
@@ -10,7 +8,6 @@ from ordertally.plans.feeds import DocumentFeed
 from ordertally.schemas import FLAT_COLUMNS, FLAT_ITEM_FIELDS, HEADER_COLUMNS
 from ordertally.streaming import upsert_jobs
 from ordertally.streaming.corrections import keep_corrected_totals
-from ordertally.streaming.replay import Replay
 from ordertally.streaming.spells import keep_active_spells
 
 
@@ -32,7 +29,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current nested document per order, merged item by item from all of its documents."""
     columns = ["order_id", "customer_id", "written_at", *FLAT_ITEM_FIELDS]
     with DocumentFeed(spark, data_dir, columns) as feed:
-        job = Replay(partial(upsert_jobs.keep_current_orders, feed.stream()), feed).in_two_runs()
+        job = feed.nested_through(upsert_jobs.keep_current_orders).in_two_runs()
     return upsert_jobs.as_documents(job.read())
 
 
@@ -55,8 +52,7 @@ FROM headers LEFT JOIN items USING (order_id)"""
 def stream_customer_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest name and address, which the totals leave out."""
     with DocumentFeed(spark, data_dir, [*HEADER_COLUMNS, "written_at"]) as feed:
-        job = partial(upsert_jobs.keep_customer_profiles, feed.stream())
-        return Replay(job, feed).in_two_runs().read()
+        return feed.nested_through(upsert_jobs.keep_customer_profiles).in_two_runs().read()
 
 
 CUSTOMER_PROFILES_SQL = """

@@ -38,6 +38,10 @@ class DocumentFeed(ReplayedFeed):
         """A replay through a job that takes flat item rows."""
         return Replay(partial(job, self.items(), **options), self)
 
+    def nested_through(self, job: Callable[..., Job]) -> Replay:
+        """A replay through a job that takes whole documents."""
+        return Replay(partial(job, self.stream()), self)
+
 
 class FlatFeed(ReplayedFeed):
     """The feed of flat item rows, in the columns that totals need."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertally.plans import sql_parts as sql
 from ordertally.plans.feeds import DocumentFeed, FlatFeed
 from ordertally.streaming import stateful_jobs
-from ordertally.streaming.replay import Replay
+from ordertally.streaming.replay import Replay, side_by_side
 
 
 def stream_update_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +30,9 @@ GROUP BY ALL"""
 def stream_mode_write_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each batch writes in update mode and in complete mode, run side by side."""
     job = stateful_jobs.keep_write_volumes
-    with (
-        DocumentFeed(spark, data_dir) as feed,
-        feed.through(job, output_mode="update").start() as update,
-        feed.through(job, output_mode="complete").start() as complete,
-    ):
-        for batch_no in feed.batches:
-            feed.deliver([batch_no])
-            update.catch_up()
-            complete.catch_up()
+    with DocumentFeed(spark, data_dir) as feed:
+        replays = [feed.through(job, output_mode=mode) for mode in ("update", "complete")]
+        update, complete = side_by_side(feed, *replays)
     changed = update.read().toDF("batch_id", "update_rows")
     whole = complete.read().toDF("batch_id", "complete_rows")
     return changed.join(whole, "batch_id").select(feed.batch_no(), "update_rows", "complete_rows")

@@ -7,6 +7,7 @@ with atomic renames.
 """
 
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -131,3 +132,14 @@ class Replay:
                 feed.deliver(feed.halves()[half])
             job = self.run_once()
         return job
+
+
+def side_by_side(feed: ReplayedFeed, *replays: Replay) -> list[Job]:
+    """Run several jobs on one feed at the same time, each archived batch as one micro-batch."""
+    with ExitStack() as running:
+        jobs = [running.enter_context(replay.start()) for replay in replays]
+        for batch_no in feed.batches:
+            feed.deliver([batch_no])
+            for job in jobs:
+                job.catch_up()
+    return jobs

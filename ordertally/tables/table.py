@@ -1,20 +1,8 @@
-"""Parquet result tables with atomic, exactly-once commits.
+"""Result tables on plain Parquet, for a Spark without a table format that takes MERGE."""
 
-A plain Parquet folder can't take a MERGE, and overwriting one shows readers a half-written table.
-So every write goes to a new subfolder, a *part*, and becomes visible when a small version file
-that lists the current parts is renamed into place::
-
-    <table>/parts/part_<id>/*.parquet
-    <table>/_versions/<number>.json
-
-The version file also records the last streaming batch that was written, which is what makes a
-replayed batch harmless. A table has one writer at a time and any number of readers.
-"""
-
-import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,50 +12,11 @@ from ordertally.filesystem import Folder
 from ordertally.operators.joins import join_on_keys
 from ordertally.operators.merge_rules import VERSION, MergeRule
 from ordertally.schemas import as_schema
-from ordertally.workspace import unique_name
+from ordertally.tables.commits import RETENTION_SECONDS, Commits, Parts, Version
 
 # Parts are rewritten as one only when at least this many can be combined.
 COMPACTION_FAN_IN = 8
 
-# An appended part of this size is large enough to stay as it is.
-SETTLED_BYTES = 1 << 30
-
-# How many of its own version files a writer keeps, for reading several tables in step.
-KEPT_VERSIONS = 8
-
-# The size in bytes of each part, oldest first.
-Parts = dict[str, int]
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer committed first. The table is unharmed and the write can be tried again."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """One committed state of a table."""
-
-    definition: dict
-    number: int = 0
-    parts: Parts = field(default_factory=dict)
-    last_batch: int | None = None
-    notes: dict = field(default_factory=dict)
-    """Facts that the writer commits together with the rows."""
-
-    def includes(self, batch_id: int | None) -> bool:
-        return None not in (batch_id, self.last_batch) and batch_id <= self.last_batch
-
-    def followed_by(
-        self, parts: Parts, batch_id: int | None = None, notes: dict | None = None
-    ) -> "Version":
-        return replace(
-            self,
-            number=self.number + 1,
-            parts=parts,
-            last_batch=self.last_batch if batch_id is None else batch_id,
-            notes=self.notes | (notes or {}),
-        )
-
 
 class Table:
     """A table that is appended to or replaced whole. Opening a new path creates it, empty.
@@ -76,11 +25,12 @@ class Table:
     is skipped.
 
     Columns whose name starts with an underscore are working columns, hidden from readers. With a
-    ``name``, the table is also kept in the session's catalog for SQL users. Files that this
-    object wrote are removed ``retention_seconds`` after it superseded them, which is how long a
-    reader has to finish.
+    ``name``, the catalog view of that name is pointed at each new version, for SQL users.
     """
 
+    # An appended part of this size is large enough to stay as it is.
+    _settled_bytes: float = 1 << 30
+
     def __init__(
         self,
         spark: SparkSession,
@@ -88,40 +38,28 @@ class Table:
         schema: StructType | str,
         *,
         name: str | None = None,
-        retention_seconds: float = 6 * 3600,
+        retention_seconds: float = RETENTION_SECONDS,
     ):
         self.spark = spark
         self.schema = as_schema(schema)
         self.name = name
         self.folder = Folder(spark, path)
-        self._retention_seconds = retention_seconds
-        self._own_versions: list[str] = []
-        self._own_parts: set[str] = set()
-        self._superseded_at: dict[str, float] = {}
+        self.commits = Commits(self.folder, retention_seconds)
         self._visible = [column for column in self.schema.names if not column.startswith("_")]
 
-        if not _version_numbers(self.folder):
-            self.folder.create_json(_version_file(0), asdict(Version(self._definition())))
+        if not self.commits.exist():
+            self.commits.add(Version(self._definition()))
         current = self.version()
         if current.definition != self._definition():
             raise ValueError(f"{path} holds a different table: {current.definition}")
-        if name:
-            spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {self._view_sql([])}")
-            self._publish(current)
-
-    def version(self, as_of_batch: int | None = None) -> Version:
-        """The current version, or the last one that holds no batch after ``as_of_batch``."""
-        for number in sorted(_version_numbers(self.folder), reverse=True):
-            version = Version(**self.folder.read_json(_version_file(number)))
-            if as_of_batch is None or not version.includes(as_of_batch + 1):
-                return version
-            if not self.folder.exists(_version_file(number - 1)):
-                break
-        raise LookupError(f"{self.folder.path} no longer keeps the version asked for")
+        self._publish(current)
+
+    def version(self) -> Version:
+        return self.commits.latest()
 
     def read(self, as_of_batch: int | None = None) -> DataFrame:
-        """The rows committed so far. Later commits don't change the returned DataFrame."""
-        return self._rows(list(self.version(as_of_batch).parts)).select(*self._visible)
+        """The rows committed so far, or by a recent batch. Later commits don't change them."""
+        return self._rows(self.commits.latest(as_of_batch).parts).select(*self._visible)
 
     def append(
         self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None
@@ -129,7 +67,8 @@ class Table:
         """Add rows. ``notes`` are committed with them and show up in `version`."""
         current = self.version()
         if not current.includes(batch_id):
-            self._add(current, self._write(self._to_store(rows, current)), batch_id, notes)
+            part = self._write(self._to_store(rows, current))
+            self._commit(current.followed_by(current.parts | part, batch_id, notes))
 
     @contextmanager
     def appending(self, rows: DataFrame, batch_id: int | None = None) -> Iterator[DataFrame]:
@@ -144,8 +83,8 @@ class Table:
             yield to_store.select(*self.schema.names)
         else:
             part = self._write(to_store)
-            yield self._scan(list(part)).select(*self.schema.names)
-            self._add(current, part, batch_id)
+            yield self._scan(part).select(*self.schema.names)
+            self._commit(current.followed_by(current.parts | part, batch_id))
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace all rows. ``rows`` may be computed from this very table."""
@@ -157,19 +96,7 @@ class Table:
         """Rewrite the table as one part, so that reading it is a plain Parquet scan."""
         current = self.version()
         if len(current.parts) > 1:
-            self._compact(current, list(current.parts))
-
-    def unused_paths(self) -> list[str]:
-        """Parts and version files that the table no longer needs, such as those of earlier runs.
-
-        A run never deletes what it didn't write. This is the list for your own clean-up, to be
-        taken while no job writes to the table.
-        """
-        current = self.version()
-        stored = {f"parts/{part}" for part in self.folder.list("parts")}
-        stored.update(map(_version_file, _version_numbers(self.folder)))
-        needed = {*current.parts, _version_file(current.number)}
-        return [self.folder / path for path in sorted(stored - needed)]
+            self._compact(current, current.parts)
 
     def _definition(self) -> dict:
         return {"schema": self.schema.simpleString()}
@@ -180,13 +107,19 @@ class Table:
     def _to_store(self, rows: DataFrame, current: Version) -> DataFrame:
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _rows(self, parts: Collection[str], whole_table: bool = True) -> DataFrame:
+        return self._scan(parts)
+
+    def _rows_sql(self, parts: Collection[str]) -> str:
+        return self._scan_sql(parts)
+
+    def _scan(self, parts: Collection[str]) -> DataFrame:
         if not parts:
             return self.spark.sql(f"SELECT * FROM {self._scan_sql(parts)}")
         paths = [self.folder / part for part in parts]
         return self.spark.read.schema(self._stored_schema()).parquet(*paths)
 
-    def _scan_sql(self, parts: Sequence[str]) -> str:
+    def _scan_sql(self, parts: Collection[str]) -> str:
         if parts:
             return f"parquet.`{self.folder.path}/{{{','.join(parts)}}}`"
         nulls = ", ".join(
@@ -195,77 +128,30 @@ class Table:
         )
         return f"(SELECT {nulls} WHERE false)"
 
-    def _rows(self, parts: Sequence[str], whole_table: bool = True) -> DataFrame:
-        return self._scan(parts)
-
-    def _rows_sql(self, parts: Sequence[str]) -> str:
-        return self._scan_sql(parts)
-
-    def _view_sql(self, parts: Sequence[str]) -> str:
-        columns = ", ".join(f"`{column}`" for column in self._visible)
-        return f"SELECT {columns} FROM {self._rows_sql(parts)}"
-
-    def _add(
-        self, current: Version, part: Parts, batch_id: int | None, notes: dict | None = None
-    ) -> None:
-        version = current.followed_by(current.parts | part, batch_id, notes)
-        self._commit(version)
-        self._compact_if_due(version)
-
     def _write(self, rows: DataFrame) -> Parts:
-        part = f"parts/{unique_name('part')}"
+        part = self.commits.new_part()
         rows.write.parquet(self.folder / part)
-        self._own_parts.add(part)
         return {part: self.folder.size(part)}
 
     def _commit(self, version: Version) -> None:
-        try:
-            self.folder.create_json(_version_file(version.number), asdict(version))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.folder.path} has another writer") from error
-        self._own_versions.append(_version_file(version.number))
+        self.commits.add(version)
         self._publish(version)
-        self._expire_own_files(version)
+        if due := parts_to_compact(version.parts, self._settled_bytes):
+            self._compact(version, due)
 
-    def _publish(self, version: Version) -> None:
-        if self.name:
-            self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_sql(list(version.parts))}")
-
-    def _expire_own_files(self, current: Version) -> None:
-        if len(self._own_versions) > KEPT_VERSIONS:
-            self.folder.remove(self._own_versions.pop(0))
-        now = time.monotonic()
-        for part in self._own_parts - current.parts.keys():
-            if now - self._superseded_at.setdefault(part, now) >= self._retention_seconds:
-                self.folder.remove(part)
-                self._own_parts.remove(part)
-                del self._superseded_at[part]
-
-    def _is_settled(self, size: int) -> bool:
-        return size >= SETTLED_BYTES
-
-    def _compact_if_due(self, current: Version) -> None:
-        """Combine the newest parts, back to the oldest one that the newer ones outweigh.
-
-        A row is therefore rewritten about once each time the table doubles, and the number of
-        parts grows with the logarithm of the table's size.
-        """
-        newer, newer_bytes, due = [], 0, []
-        for part, size in reversed(current.parts.items()):
-            if self._is_settled(size):
-                break
-            newer.append(part)
-            if size <= newer_bytes:
-                due = list(newer)
-            newer_bytes += size
-        if len(due) >= COMPACTION_FAN_IN:
-            self._compact(current, due)
-
-    def _compact(self, current: Version, newest: Sequence[str]) -> None:
+    def _compact(self, current: Version, newest: Collection[str]) -> None:
         older = {part: size for part, size in current.parts.items() if part not in newest}
         combined = self._write(self._rows(newest, whole_table=not older))
         self._commit(current.followed_by(older | combined))
 
+    def _publish(self, version: Version) -> None:
+        if self.name:
+            # Replacing a view would drop it first, and a reader could miss it.
+            verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+            columns = ", ".join(f"`{column}`" for column in self._visible)
+            rows = self._rows_sql(version.parts)
+            self.spark.sql(f"{verb} VIEW {self.name} AS SELECT {columns} FROM {rows}")
+
 
 class KeyedTable(Table):
     """A table with one row per key, changed by merges that follow its `MergeRule`.
@@ -275,6 +161,8 @@ class KeyedTable(Table):
     good when its parts are compacted.
     """
 
+    _settled_bytes = float("inf")
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, rule: MergeRule, **options
     ):
@@ -295,7 +183,7 @@ class KeyedTable(Table):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows, working columns included, whose key columns match a row of ``wanted``."""
-        parts = list(self.version().parts)
+        parts = self.version().parts
         found = join_on_keys(self._scan(parts), wanted.distinct(), wanted.columns, "left_semi")
         return self._combine(found, parts).where(self.rule.keep).drop(VERSION)
 
@@ -309,39 +197,40 @@ class KeyedTable(Table):
         number = F.lit(current.number + 1).cast("bigint")
         return self.rule.prepare(rows, self.schema).withColumn(VERSION, number)
 
-    def _combine(self, stored: DataFrame, parts: Sequence[str]) -> DataFrame:
-        return self.rule.combine(stored, self.schema) if len(parts) > 1 else stored
-
-    def _rows(self, parts: Sequence[str], whole_table: bool = True) -> DataFrame:
+    def _rows(self, parts: Collection[str], whole_table: bool = True) -> DataFrame:
         rows = self._combine(self._scan(parts), parts)
         # A deletion has to stay on record for as long as an older part may hold the row.
         return rows.where(self.rule.keep) if whole_table else rows
 
-    def _rows_sql(self, parts: Sequence[str]) -> str:
+    def _rows_sql(self, parts: Collection[str]) -> str:
         if len(parts) > 1:
             return self.rule.combine_sql(self._scan_sql(parts), self.schema)
         return f"{self._scan_sql(parts)} WHERE {self.rule.keep}"
 
-    def _is_settled(self, size: int) -> bool:
-        return False
+    def _combine(self, stored: DataFrame, parts: Collection[str]) -> DataFrame:
+        return self.rule.combine(stored, self.schema) if len(parts) > 1 else stored
 
 
 def open_table(spark: SparkSession, path: str, **options) -> Table:
     """Open an existing table by its path alone, for instance from another application."""
-    folder = Folder(spark, path)
-    numbers = _version_numbers(folder)
-    if not numbers:
-        raise FileNotFoundError(f"no table at {path}")
-    definition = folder.read_json(_version_file(max(numbers)))["definition"]
+    definition = Commits(Folder(spark, path)).latest().definition
     if "rule" not in definition:
         return Table(spark, path, definition["schema"], **options)
     return KeyedTable(spark, path, definition["schema"], MergeRule(**definition["rule"]), **options)
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:012d}.json"
+def parts_to_compact(parts: Parts, settled_bytes: float) -> list[str]:
+    """The newest parts, back to the oldest that the newer ones outweigh; none if they are too few.
 
-
-def _version_numbers(folder: Folder) -> list[int]:
-    names = folder.list("_versions")
-    return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    A row is therefore rewritten at most once each time the table doubles, and the number of parts
+    grows with the logarithm of the table's size.
+    """
+    newer, newer_bytes, due = [], 0, []
+    for part, size in reversed(parts.items()):
+        if size >= settled_bytes:
+            break
+        newer.append(part)
+        if size <= newer_bytes:
+            due = list(newer)
+        newer_bytes += size
+    return due if len(due) >= COMPACTION_FAN_IN else []

@@ -19,7 +19,7 @@ def results(request, spark) -> Iterator[dict[tuple, Future]]:
         for test in request.session.items
         if test.module is request.module
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (plan, archive): pool.submit(_run, spark, plan, request.getfixturevalue(archive))
         for plan, archive in cases

@@ -1,3 +1,4 @@
+import math
 from pathlib import Path
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 from ordertally.operators.flatten import flatten
 from ordertally.operators.totals import TOTALS_INPUT
 from ordertally.tables import KeyedTable, MergeRule, Table, open_table
+from ordertally.tables.commits import KEPT_VERSIONS, ConcurrentWriteError
 from ordertally.tables.folders import FORMAT_OPTIONS, ExportFolder
 from ordertally.tables.reversible import ReversibleTotals
-from ordertally.tables.table import COMPACTION_FAN_IN, KEPT_VERSIONS, ConcurrentWriteError
+from ordertally.tables.table import COMPACTION_FAN_IN, parts_to_compact
 from ordertally.workspace import unique_name
 from tests.comparing import assert_same_rows
 from tests.samples import INFINITY, NAN, documents, frame, item, order
@@ -81,11 +83,13 @@ def test_rows_stay_hidden_until_their_block_ends(spark, path, rows):
     assert_same_rows(table.read(), [(1, 3.0)])
 
 
-def test_the_second_of_two_writers_is_refused(spark, path, rows):
-    table = Table(spark, path, SCHEMA)
-    with pytest.raises(ConcurrentWriteError), table.appending(rows((1, 1.0))):
-        open_table(spark, path).append(rows((2, 2.0)))
-    assert_same_rows(table.read(), [(2, 2.0)])
+@pytest.mark.parametrize("commits_between", [1, KEPT_VERSIONS + 1])
+def test_the_slower_of_two_writers_is_refused(spark, path, rows, commits_between):
+    slower, faster = Table(spark, path, SCHEMA), Table(spark, path, SCHEMA)
+    with pytest.raises(ConcurrentWriteError), slower.appending(rows((1, 1.0))):
+        for _ in range(commits_between):
+            faster.overwrite(rows((2, 2.0)))
+    assert_same_rows(slower.read(), [(2, 2.0)])
 
 
 def test_a_path_holds_one_kind_of_table(spark, path):
@@ -134,6 +138,17 @@ def test_small_merges_leave_a_large_table_unwritten_and_deletions_hold(spark, pa
     assert table.lookup(rows((0, 0.0), (99, 0.0), (99, 0.0)).select("key")).count() == 1
 
 
+def test_a_long_run_keeps_few_parts_and_seldom_rewrites_a_row():
+    batches, parts, rewritten = 100_000, {}, 0
+    for batch in range(batches):
+        parts[f"batch {batch}"] = 1
+        if due := parts_to_compact(parts, INFINITY):
+            parts[f"up to {batch}"] = size = sum(map(parts.pop, due))
+            rewritten += size
+        assert len(parts) <= COMPACTION_FAN_IN + math.log2(batches)
+    assert rewritten / batches <= math.log2(batches) / 2
+
+
 def test_a_writer_cleans_up_its_own_files_and_no_others(spark, path, rows):
     Table(spark, path, SCHEMA).overwrite(rows((1, 1.0)))
     table = Table(spark, path, SCHEMA, retention_seconds=0)
@@ -142,7 +157,7 @@ def test_a_writer_cleans_up_its_own_files_and_no_others(spark, path, rows):
         table.overwrite(rows((batch_id, 1.0)), batch_id)
 
     assert len(list(Path(path, "parts").iterdir())) == 2
-    assert table.folder / foreign_part in table.unused_paths()
+    assert table.folder / foreign_part in table.commits.unused_paths()
     with pytest.raises(LookupError):
         table.read(as_of_batch=0)
 
