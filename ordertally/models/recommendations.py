@@ -20,6 +20,9 @@ from ordertally.workspace import Scratch
 # model. Every product can be suggested, whether or not it is one of them.
 TASTE_PRODUCTS = 10_000
 
+# With fewer customers than this per group, fewer groups are formed.
+MIN_GROUP_SIZE = 25
+
 # A group's ranking leans on overall popularity as if it had this many average customers more.
 PRIOR_CUSTOMERS = 5
 
@@ -76,7 +79,8 @@ def _taste_groups(
         .agg(F.count("*").alias("products"), bought.alias("terms"))
     )
     customer_count = customers.count()
-    if groups < 2 or customer_count <= groups:
+    groups = min(groups, customer_count // MIN_GROUP_SIZE)
+    if groups < 2:
         return customers.select("customer_id", "products", F.lit(0).alias("taste_group"))
 
     rarity = {row.term: math.log(customer_count / row.buyers) for row in terms.collect()}

@@ -17,8 +17,9 @@ def frequent_sets(items: DataFrame, min_support: float = 0.005, min_baskets: int
     A basket is the distinct products of an order. This is pattern growth, one set size per pass:
     each frequent set carries its *conditional baskets*, the products that follow it in the
     baskets that contain it. They are ordinary rows spread over the cluster, where MLlib's FPGrowth
-    would build a popular product's tree in a single task. Only frequent products ever enter a
-    basket, and equal conditional baskets are merged into one weighted row.
+    would build a popular product's tree in a single task. Equal conditional baskets are merged into
+    one weighted row. Only frequent products enter a basket, so however long an order is, its basket
+    holds no more products than the average basket size divided by ``min_support``.
     """
     results = Scratch(items.sparkSession, "frequent_sets")
     with Scratch(items.sparkSession, "baskets") as scratch:

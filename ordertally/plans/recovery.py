@@ -14,14 +14,20 @@ class PlannedCrash(RuntimeError):
 
 
 def stream_update_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact totals when the job is stopped halfway, and after a restart has finished the feed."""
-    phases = []
+    """Exact totals when the job is stopped halfway, and after it has been restarted twice.
+
+    The first restart finishes the feed from the saved state, and the second finds nothing new.
+    Every start checks that the progress folder belongs to this job and table.
+    """
     with DocumentFeed(spark, data_dir) as feed:
         replay = feed.through(keep_replaced_totals)
-        for phase, batches in zip(("stopped", "final"), feed.halves(), strict=True):
-            feed.deliver(batches)
-            phases.append(replay.run_once().read().select(F.lit(phase).alias("phase"), "*"))
-    return phases[0].union(phases[1])
+        first_half, second_half = feed.halves()
+        feed.deliver(first_half)
+        stopped = replay.run_once().read().select(F.lit("stopped").alias("phase"), "*")
+        feed.deliver(second_half)
+        replay.run_once()
+        final = replay.run_once().read().select(F.lit("final").alias("phase"), "*")
+    return stopped.union(final)
 
 
 STOPPED_AND_FINAL_TOTALS_SQL = f"""

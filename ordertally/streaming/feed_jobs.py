@@ -91,7 +91,7 @@ def start_repaired_totals(
     name: str | None = None,
     spellings: Sequence[str] = KNOWN_SPELLINGS,
 ) -> Job:
-    """Like `start_replaced_totals`, but for a feed that can't be trusted; nothing is lost silently.
+    """Keep exact totals from a feed that can't be trusted, and lose no line silently.
 
     The item array may go by any of ``spellings``. Beside ``totals``, the table ``quarantine`` gets
     every unreadable line unchanged, and ``losses`` says for each batch how many lines were
@@ -114,6 +114,7 @@ def start_repaired_totals(
         kind, F.when(unreadable, F.col("raw_line")).alias("raw_line")
     )
     # The faults ride along with the changed customers, so all tables share the same batches.
+    # Finding them takes a second pass over each batch's files, but keeps them out of the state.
     changed = running_totals(flatten(lines, TOTALS_INPUT))
     stream = changed.unionByName(faults, allowMissingColumns=True)
 

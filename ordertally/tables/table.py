@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ordertally.filesystem import Folder
-from ordertally.operators.joins import join_on_keys
+from ordertally.operators.joins import join_on_keys, likely_matches
 from ordertally.operators.merge_rules import VERSION, MergeRule
 from ordertally.schemas import as_schema
 from ordertally.tables.commits import RETENTION_SECONDS, Commits, Parts, Version
@@ -17,6 +17,9 @@ from ordertally.tables.commits import RETENTION_SECONDS, Commits, Parts, Version
 # Parts are rewritten as one only when at least this many can be combined.
 COMPACTION_FAN_IN = 8
 
+# From this size on, a lookup filters a table's rows before it shuffles them.
+LARGE_TABLE_BYTES = 1 << 30
+
 
 class Table:
     """A table that is appended to or replaced whole. Opening a new path creates it, empty.
@@ -184,7 +187,10 @@ class KeyedTable(Table):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows, working columns included, whose key columns match a row of ``wanted``."""
         parts = self.version().parts
-        found = join_on_keys(self._scan(parts), wanted.distinct(), wanted.columns, "left_semi")
+        stored = self._scan(parts)
+        if sum(parts.values()) >= LARGE_TABLE_BYTES:
+            stored = likely_matches(stored, wanted)
+        found = join_on_keys(stored, wanted.distinct(), wanted.columns, "left_semi")
         return self._combine(found, parts).where(self.rule.keep).drop(VERSION)
 
     def _definition(self) -> dict:

@@ -42,6 +42,16 @@ def test_a_job_resumes_without_its_old_input(spark, harness, job, final_totals,
     assert harness.run(job, name=name).table.version() == version
 
 
+def test_shop_prices_add_up_to_the_cent(harness):
+    harness.send_lines(
+        line(order(1, 5, item(1, 299.98))),
+        line(order(2, 6, item(2, 199.99), item(3, 250, quantity=5, price=50), item(4, 129.99))),
+    )
+    totals = harness.run(feed_jobs.start_replaced_totals).read()
+    rounded = [(*counts, round(amount, 2)) for *counts, amount in rows_of(totals)]
+    assert rounded == [(5, 1, 1, 299.98), (6, 1, 3, 579.98)]
+
+
 def test_strict_nulls_split_the_null_customer_and_poison_amounts(harness):
     for lines in (FIRST_FILE, SECOND_FILE):
         harness.send_lines(*lines)

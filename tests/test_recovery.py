@@ -12,6 +12,7 @@ from ordertally.streaming.corrections import keep_corrected_totals
 from ordertally.streaming.spells import keep_active_spells
 from ordertally.tables import Table
 from tests.comparing import assert_same_rows
+from tests.harness import Harness
 from tests.samples import at, documents, item, order
 
 # The second batch carries on the first order, corrects an item and fills the gap in time.
@@ -87,6 +88,15 @@ def test_history_is_loaded_once(spark, harness, failing_commits):
     assert_same_rows(job.read(), [(5, 2, 5, 31.0, "both"), (6, 1, 1, 10.0, "history")])
 
 
+def test_each_of_two_feeds_resumes_at_its_own_place(spark, harness, tmp_path_factory):
+    other = Harness(spark, tmp_path_factory.mktemp("other"))
+    feeds = [harness.items(), other.items()]
+    for sender, batch in zip((other, harness), BATCHES, strict=True):
+        sender.send(*batch)
+        job = harness.run(stateful_jobs.keep_combined_totals, feeds)
+    assert_same_rows(job.read(), [(5, 2, 4, 15.0)])
+
+
 def test_state_moves_on_when_the_table_skips_a_replayed_batch(harness):
     harness.send(*BATCHES[0])
     harness.run(stateful_jobs.keep_replaced_totals, harness.items())

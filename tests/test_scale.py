@@ -6,7 +6,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ordertally.operators.joins import BROADCAST_ROWS, join_lookup, with_group_figures
+from ordertally.operators.joins import (
+    BROADCAST_ROWS,
+    join_lookup,
+    likely_matches,
+    with_group_figures,
+)
 from ordertally.operators.merge import merge_additive, merge_replace
 from ordertally.operators.totals import TOTALS_INPUT
 from ordertally.plans import customers, documents, feed_quality, merges, order_quality, totals
@@ -14,6 +19,7 @@ from ordertally.sources import archive
 from ordertally.streaming.additive_jobs import keep_added_totals
 from ordertally.streaming.state import sum_within_tasks
 from ordertally.streaming.stateful_jobs import keep_replaced_totals
+from ordertally.tables import KeyedTable, MergeRule, table
 from ordertally.workspace import session_settings
 from tests.comparing import assert_same_rows
 from tests.samples import item, order
@@ -102,6 +108,17 @@ def test_a_hot_key_in_a_merge_target_is_split(spark, final_plan, merge):
     assert set(joins) == {"SortMergeJoin(skew=true)"}
 
 
+def test_a_lookup_in_a_large_table_shuffles_little_but_the_matches(spark, tmp_path, monkeypatch):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id AS amount")
+    wanted = rows.where("amount % 100 = 0").select(F.col("key").cast("int"))
+    assert 1000 <= likely_matches(rows, wanted).count() < 1010
+
+    monkeypatch.setattr(table, "LARGE_TABLE_BYTES", 0)
+    stored = KeyedTable(spark, str(tmp_path), rows.schema, MergeRule.adding(["key"]))
+    stored.merge(rows)
+    assert_same_rows(stored.lookup(wanted), rows.where("amount % 100 = 0"))
+
+
 def test_copies_of_an_order_are_combined_before_the_state_shuffle(spark):
     copies = spark.range(0, 8000, numPartitions=2).selectExpr("bigint(NULL) AS key", "1L AS items")
     assert_same_rows(sum_within_tasks(copies, ["key"]), [(None, 4000)] * 2)
