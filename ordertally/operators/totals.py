@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertally.functions.items import document_amount, filled_count, has_items
 from ordertally.functions.money import cents, finite
 
 BY_CUSTOMER = ("customer_id",)
@@ -66,37 +65,6 @@ def totals_by_product(items: DataFrame) -> DataFrame:
     return exact_totals(items, ["product_id"], buyers, F.sum("quantity").alias("units"))
 
 
-def totals_by_location(orders: DataFrame) -> DataFrame:
-    """Exact totals and buyers per postal code, city and state, and overall.
-
-    ``area_level`` tells a null in the data from a column that the level doesn't group by. The
-    rollup multiplies its input, so it is fed one row per document instead of one per item.
-    """
-    documents = orders.where(has_items()).select(
-        "state",
-        "city",
-        "pincode",
-        "order_id",
-        "customer_id",
-        filled_count("order_item_id").alias("products"),
-        document_amount().alias("amount"),
-    )
-    level = (
-        F.when(F.grouping("state") == 1, "all")
-        .when(F.grouping("city") == 1, "state")
-        .when(F.grouping("pincode") == 1, "city")
-        .otherwise("pincode")
-    )
-    totals = documents.rollup("state", "city", "pincode").agg(
-        F.count_distinct("order_id").alias("orders_placed"),
-        F.sum("products").alias("products_purchased"),
-        F.sum("amount").alias("amount_spent"),
-        F.count_distinct("customer_id").alias("buyers"),
-        level.alias("area_level"),
-    )
-    return totals.select("area_level", *totals.columns[:-1])
-
-
 def best_sellers_by_state(items: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` products that sold the most units in each state; ties go to the lower id.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordertally.functions.money import cents
 from ordertally.operators import totals
 from ordertally.operators.flatten import flatten
+from ordertally.operators.locations import totals_by_location
 from ordertally.operators.totals import TOTALS_INPUT
 from ordertally.plans import sql_parts as sql
 from ordertally.schemas import FLOAT_TOTALS_DDL
@@ -58,7 +59,7 @@ FROM {sql.DOC_ITEMS} GROUP BY ALL"""
 
 def location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact totals per postal code, city and state, and overall, in one report."""
-    return totals.totals_by_location(archive.order_docs(spark, data_dir))
+    return totals_by_location(archive.order_docs(spark, data_dir))
 
 
 LOCATION_TOTALS_SQL = f"""

@@ -25,6 +25,10 @@ MIN_PARTITIONS = 4
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The copy is read just once, which doesn't repay building dictionaries, and small row groups let
+# several tasks share a file.
+_COPY_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": BYTES_PER_PARTITION}
+
 
 class ReplayedFeed:
     """An archived feed, waiting to be delivered. Its files are removed when the block ends.
@@ -41,8 +45,7 @@ class ReplayedFeed:
 
         content = ["raw_line"] if file_format == "text" else rows.columns
         waiting = rows.select(*content, F.col("batch_no").alias("arrival"))
-        # The copy is read just once, which doesn't repay building dictionaries.
-        writer = waiting.write.format(file_format).option("parquet.enable.dictionary", "false")
+        writer = waiting.write.format(file_format).options(**_COPY_OPTIONS)
         writer.partitionBy("arrival").save(self._folder / "waiting")
         self._folder.make("inbox")
         names = [name for name in self._folder.list("waiting") if name.startswith("arrival=")]

@@ -100,18 +100,23 @@ def as_documents(current_orders: DataFrame) -> DataFrame:
 
 def _newest_per_item(documents: DataFrame) -> DataFrame:
     """One row per order and item, so that copies are gone before an order's items are gathered."""
-    tie_breaks = [f"item.{field}" for field in _ITEM_TIE_BREAKS]
-    version = F.struct("item.order_item_id", "written_at", *tie_breaks)
-    named_customer = F.when(F.col("customer_id").isNotNull(), F.struct("written_at", "customer_id"))
+    version = F.struct("written_at", *(f"item.{field}" for field in _ITEM_TIE_BREAKS))
+    # A document's own fields travel only with its first row.
+    is_first = F.zeroifnull("place") == 0
+    names_customer = is_first & F.col("customer_id").isNotNull()
+    customer = F.max(F.when(names_customer, F.struct("written_at", "customer_id")))
+    only_version = F.array(F.struct("order_item_id", "version.*"))
     return (
         documents.select("*", F.posexplode_outer("line_items").alias("place", "item"))
-        .groupBy("order_id", F.col("item.order_item_id").alias("item_id"))
+        .groupBy("order_id", "item.order_item_id")
         .agg(
             F.max(version).alias("version"),
-            F.max(named_customer)["customer_id"].alias("customer_id"),
-            F.max(named_customer)["written_at"].alias("_customer_at"),
-            F.count_if(F.zeroifnull("place") == 0).alias("document_count"),
+            customer["customer_id"].alias("customer_id"),
+            customer["written_at"].alias("_customer_at"),
+            F.count_if(is_first).alias("document_count"),
             F.max("written_at").alias("updated_at"),
         )
-        .withColumn("item_versions", F.when(F.col("item_id").isNotNull(), F.array("version")))
+        # An order's items lie in different tasks now, so gathering before the shuffle is in vain.
+        .repartition("order_id")
+        .withColumn("item_versions", F.when(F.col("order_item_id").isNotNull(), only_version))
     )

@@ -50,10 +50,10 @@ def final_plan(capsys):
         (feed_quality.json_key_census, 2),
         (totals.customer_totals_exact, 2),
         (totals.product_totals, 2),
-        (totals.location_totals, 2),
         (totals.top_products_per_state, 2),
         (merges.totals_change_deltas, 2),
         (customers.customer_address_history, 3),
+        (totals.location_totals, 4),
     ],
 )
 def test_reports_scan_once_and_stay_in_the_jvm(

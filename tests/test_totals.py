@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordertally.functions.money import cents
 from ordertally.operators import totals
 from ordertally.operators.flatten import flatten
+from ordertally.operators.locations import PLACE, totals_by_location
 from ordertally.plans.additive_streams import FLAT_FEED_TOTALS_SQL, stream_stateless_approx_orders
 from ordertally.plans.feed_streams import EXACT_FEED_TOTALS_SQL, stream_complete_totals
 from ordertally.plans.stateful_streams import EXACT_PRODUCT_REACH_SQL, approx_product_buyers
@@ -57,7 +58,7 @@ def test_each_location_level_counts_its_own_distinct_orders(spark):
     orders = documents(
         spark, order(1, 5, item(1), pincode=None), order(1, 5, item(2), city="Oakby")
     )
-    rows = totals.totals_by_location(orders).drop("state", "amount_spent")
+    rows = totals_by_location(orders).drop("state", "amount_spent")
     assert_same_rows(
         rows,
         [
@@ -71,6 +72,26 @@ def test_each_location_level_counts_its_own_distinct_orders(spark):
     )
 
 
+def test_location_totals_agree_with_a_plain_rollup(spark):
+    generator = random.Random(7)
+
+    def some(*values):
+        return generator.choice([None, *values])
+
+    def somewhere() -> dict:
+        return {"state": some("", "QA"), "city": some("a", "A"), "pincode": some(0, 1)}
+
+    ids = range(40)
+    orders = documents(
+        spark, *(order(some(*ids), some(*ids), some(item(1)), **somewhere()) for _ in range(300))
+    )
+    areas = flatten(orders).rollup(*PLACE)
+    expected = areas.agg(
+        F.count_distinct("order_id"), *totals.item_measures(), F.count_distinct("customer_id")
+    )
+    assert_same_rows(totals_by_location(orders).drop("area_level"), expected)
+
+
 def test_best_seller_ties_go_to_the_lower_product(spark):
     items = [item(1, 1.0, 9), item(2, 2.0, 8), item(3, 4.0, 10, quantity=2), item(4, quantity=-5)]
     best = totals.best_sellers_by_state(flatten(documents(spark, order(1, 5, *items))), count=2)
