@@ -33,14 +33,14 @@ def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_feed_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`order_feed`, shuffled over all cores if most of them would get no row group.
+    """`order_feed`, shuffled over all cores if it is small enough to be a single row group.
 
     Spark can't split a row group, and parsing a line costs far more than moving it.
     """
     lines = order_feed(spark, data_dir)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, data_dir).size("order_feed.parquet") < cores * ROW_GROUP_BYTES // 2
-    return lines.repartition(cores, "line_id") if is_small else lines
+    if Folder(spark, data_dir).size("order_feed.parquet") > ROW_GROUP_BYTES:
+        return lines
+    return lines.repartition(spark.sparkContext.defaultParallelism, "line_id")
 
 
 def flat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
