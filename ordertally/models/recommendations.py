@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordertally.operators.joins import join_lookup
 from ordertally.workspace import Scratch
 
-# Taste is judged by this many best-selling products, which bounds a customer's vector and the
+# Taste is read from this many best-selling products, which bounds a customer's vector and the
 # model. Every product can be suggested, whether or not it is one of them.
 TASTE_PRODUCTS = 10_000
 

@@ -131,7 +131,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame) -> DataFrame:
     """Parse the non-blank lines and add ``reason``: a line's first fault, null if it has none."""
     no_array = F.col(ITEMS_KEY).isNull()
     # Read as text, any value that is there shows up, whatever its shape.
@@ -160,7 +160,7 @@ def quarantine_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     reason. One partitioned write makes both, so each line is parsed once and lands in just one.
     """
     accepted = F.col("reason").isNull()
-    routed = judge_lines(lines).select(
+    routed = validate_lines(lines).select(
         *(F.when(accepted, F.col(name)).alias(name) for name in ORDER_COLUMNS),
         *(F.when(~accepted, F.col(name)).alias(name) for name in lines.columns),
         "reason",

@@ -36,6 +36,20 @@ SELECT customer_id, orders_placed, products_purchased, amount_spent::FLOAT
 FROM {sql.BATCH_TOTALS} WHERE customer_id IS NULL"""
 
 
+def stream_additive_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The additive job carrying on from the stored result table, whose repeated ids it adds up."""
+    stored = archive.stored_totals(spark, data_dir)
+    with DocumentFeed(spark, data_dir) as feed:
+        replay = feed.through(additive_jobs.keep_added_totals, opening_totals=stored)
+        return replay.batch_by_batch().read()
+
+
+TAKEN_OVER_TOTALS_SQL = f"""
+{sql.AS_FLOAT} (
+    SELECT customer_id, {sql.SUMMED_MEASURES}
+    FROM (FROM {sql.BATCH_TOTALS} UNION ALL BY NAME FROM stored_totals) GROUP BY ALL)"""
+
+
 def stream_order_grain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact order counts without state, from a table with one row per customer and order."""
     with FlatFeed(spark, data_dir) as feed:

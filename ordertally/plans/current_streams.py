@@ -29,8 +29,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current nested document per order, merged item by item from all of its documents."""
     columns = ["order_id", "customer_id", "written_at", *FLAT_ITEM_FIELDS]
     with DocumentFeed(spark, data_dir, columns) as feed:
-        job = feed.nested_through(upsert_jobs.keep_current_orders).in_two_runs()
-    return upsert_jobs.as_documents(job.read())
+        return feed.nested_through(upsert_jobs.keep_current_orders).in_two_runs().read()
 
 
 CURRENT_ORDERS_SQL = f"""

@@ -20,7 +20,7 @@ from ordertally.operators.totals import (
     item_shares,
 )
 from ordertally.schemas import FLAT_COLUMNS, FLAT_SCHEMA, FLOAT_TOTALS_DDL, MEASURES_DDL, TOTALS_DDL
-from ordertally.streaming.runner import Job, JobConfig, start_job
+from ordertally.streaming.runner import HISTORY_BATCH, Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule, Table
 
 logger = logging.getLogger(__name__)
@@ -31,20 +31,31 @@ _ITEM_MEASURES_DDL = "products_purchased bigint, amount_spent double"
 SKETCH_BITS = 11
 
 
-def keep_added_totals(items: DataFrame, config: JobConfig, strict_nulls: bool = False) -> Job:
+def keep_added_totals(
+    items: DataFrame,
+    config: JobConfig,
+    strict_nulls: bool = False,
+    opening_totals: DataFrame | None = None,
+) -> Job:
     """Customer totals by addition. An order whose items come in two batches counts twice.
 
     The table shows a float amount but adds in a double beside it: a large float would swallow
-    small increments. ``strict_nulls`` gives the null rules of a literal SQL merge.
+    small increments. ``strict_nulls`` gives the null rules of a literal SQL merge. To take over an
+    existing result table, pass it as ``opening_totals``; it is read at the first start only.
     """
     adding = MergeRule.adding(BY_CUSTOMER, strict_nulls=strict_nulls)
     rule = replace(adding, overrides={"amount_spent": adding.default.format("_amount")})
     schema = f"{FLOAT_TOTALS_DDL}, _amount double"
     table = KeyedTable(items.sparkSession, config.table_dir, schema, rule, name=config.name)
 
+    def add(totals: DataFrame, batch_id: int) -> None:
+        table.merge(totals.withColumnRenamed("amount_spent", "_amount"), batch_id)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(exact_totals(batch).withColumnRenamed("amount_spent", "_amount"), batch_id)
+        add(exact_totals(batch), batch_id)
 
+    if opening_totals is not None:
+        add(opening_totals, HISTORY_BATCH)
     stream = items.select(*TOTALS_INPUT)
     return start_job("added-totals", stream, write_batch, {"totals": table}, config)
 

@@ -7,12 +7,9 @@ from ordertally.operators.joins import join_on_keys
 from ordertally.operators.totals import BY_CUSTOMER, BY_ORDER, TOTALS_INPUT, item_shares
 from ordertally.schemas import TOTALS_DDL
 from ordertally.streaming.additive_jobs import sum_table
-from ordertally.streaming.runner import Job, JobConfig, start_job
+from ordertally.streaming.runner import HISTORY_BATCH, Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule
 
-# The history is committed as the batch before the stream's first, which has the id 0.
-HISTORY_BATCH = -1
-
 _ORIGIN = """CASE
     WHEN NOT bool_or(_live) THEN 'history' WHEN NOT bool_or(_history) THEN 'live' ELSE 'both'
 END"""

@@ -15,6 +15,9 @@ from ordertally.workspace import session_settings
 
 Output = Table | ExportFolder | CatalogTable
 
+# What a table is given in advance is committed as the batch before the stream's first, batch 0.
+HISTORY_BATCH = -1
+
 # Each applies only where the session has no setting of its own.
 STREAM_DEFAULTS = {
     # State has a row per order and never expires, so it is kept on disk, not on the heap, and

@@ -104,13 +104,9 @@ def _recount_appearances(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _spells_of(slot_totals: DataFrame, gap: timedelta) -> DataFrame:
     by_slot = Window.partitionBy("customer_id").orderBy("slot")
-    this_slot, earlier_slots = (
-        by_slot.rangeBetween(0, 0),
-        by_slot.rangeBetween(Window.unboundedPreceding, -1),
-    )
-    idle = F.unix_micros(F.min("first_at").over(this_slot)) - F.unix_micros(
-        F.max("last_at").over(earlier_slots)
-    )
+    slot_start = F.min("first_at").over(by_slot.rangeBetween(0, 0))
+    last_seen = F.max("last_at").over(by_slot.rangeBetween(Window.unboundedPreceding, -1))
+    idle = F.unix_micros(slot_start) - F.unix_micros(last_seen)
     opens_spell = F.coalesce(idle > micros(gap), F.lit(True))
     first_in_spell = F.coalesce(F.col("previous_slot") < F.col("opening_slot"), F.lit(True))
     return (
@@ -128,6 +124,6 @@ def _spells_of(slot_totals: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _with_removals(current: DataFrame, stored: DataFrame) -> DataFrame:
-    """The current spells, plus a ``_joined`` row for each stored start that is one no more."""
+    """The current spells, plus a ``_joined`` row that deletes each stored one they absorbed."""
     both = current.join(stored.select(*_SPELL_KEY), _SPELL_KEY, "full")
     return both.withColumn("_joined", F.when(F.col("spell_end").isNull(), True))

@@ -23,12 +23,15 @@ _ITEM_TIE_BREAKS = (
 
 # Sorted, an item's versions lie side by side and its newest comes last.
 _NEWEST_ITEMS = """transform(
-    array(sort_array(flatten(collect_list(item_versions)))),
+    array(sort_array(flatten(collect_list(_items)))),
     sorted -> filter(
         sorted, (item, place) -> NOT item.order_item_id <=> get(sorted, place + 1).order_item_id
     )
 )[0]"""
 
+_DECLARED_FIELDS = ", ".join(f"item.{field} AS {field}" for field in ITEM_COLUMNS)
+_LINE_ITEMS = f"transform(_items, item -> struct({_DECLARED_FIELDS})) AS line_items"
+
 
 def keep_customer_profiles(orders: DataFrame, config: JobConfig) -> Job:
     """Each customer's name and address, taken whole from the customer's newest document."""
@@ -57,25 +60,26 @@ def keep_customer_profiles(orders: DataFrame, config: JobConfig) -> Job:
 def keep_current_orders(orders: DataFrame, config: JobConfig) -> Job:
     """One row per order, its split, repeated and corrected documents merged item by item.
 
-    ``item_versions`` holds each item's newest version together with its ``written_at``, and an
-    item that a newer document leaves out stays. `as_documents` restores the feed's layout.
+    Each item is kept in its newest version, together with a ``written_at`` that readers don't see.
+    An item that a newer document leaves out stays.
     """
     tie_breaks = ", ".join(f"{key}: {ITEM_TYPES[key].simpleString()}" for key in _ITEM_TIE_BREAKS)
     table = KeyedTable(
         orders.sparkSession,
         config.table_dir,
         "order_id bigint, customer_id bigint, "
-        f"item_versions array<struct<order_item_id: bigint, written_at: timestamp, {tie_breaks}>>, "
+        f"_items array<struct<order_item_id: bigint, written_at: timestamp, {tie_breaks}>>, "
         "document_count bigint, updated_at timestamp, _customer_at timestamp",
         MergeRule.greatest(
             ["order_id"],
             ranking=["_customer_at", "customer_id"],
             overrides={
-                "item_versions": _NEWEST_ITEMS,
+                "_items": _NEWEST_ITEMS,
                 "document_count": "sum(document_count)",
                 "updated_at": "max(updated_at)",
             },
         ),
+        shown=["order_id", "customer_id", _LINE_ITEMS, "document_count", "updated_at"],
         name=config.name,
     )
 
@@ -88,16 +92,6 @@ def keep_current_orders(orders: DataFrame, config: JobConfig) -> Job:
     return start_job("current-orders", stream, write_batch, {"orders": table}, config)
 
 
-def as_documents(current_orders: DataFrame) -> DataFrame:
-    """The table of `keep_current_orders` with ``line_items`` in the declared item layout."""
-    line_items = F.transform(
-        "item_versions", lambda item: F.struct(*(item[name].alias(name) for name in ITEM_COLUMNS))
-    )
-    return current_orders.select(
-        "order_id", "customer_id", line_items.alias("line_items"), "document_count", "updated_at"
-    )
-
-
 def _newest_per_item(documents: DataFrame) -> DataFrame:
     """One row per order and item, so that copies are gone before an order's items are gathered."""
     version = F.struct("written_at", *(f"item.{field}" for field in _ITEM_TIE_BREAKS))
@@ -118,5 +112,5 @@ def _newest_per_item(documents: DataFrame) -> DataFrame:
         )
         # An order's items lie in different tasks now, so gathering before the shuffle is in vain.
         .repartition("order_id")
-        .withColumn("item_versions", F.when(F.col("order_item_id").isNotNull(), only_version))
+        .withColumn("_items", F.when(F.col("order_item_id").isNotNull(), only_version))
     )

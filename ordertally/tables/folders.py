@@ -13,7 +13,8 @@ class ExportFolder:
     """``<root>/<format>``: a folder of CSV, JSON or Parquet files that is refreshed whole.
 
     A refresh is written beside the folder and swapped in by renaming, so the folder never mixes
-    old and new rows. The copy that an earlier run published is kept under ``<root>/_copies``.
+    old and new rows, though it is absent for the moment between two renames. The copy that an
+    earlier run published is kept under ``<root>/_copies``.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str, schema: StructType | str):

@@ -1,6 +1,6 @@
 """Result tables on plain Parquet, for a Spark without a table format that takes MERGE."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
 
@@ -27,8 +27,9 @@ class Table:
     A write may carry the ascending id of a micro-batch. A batch that the table already includes
     is skipped.
 
-    Columns whose name starts with an underscore are working columns, hidden from readers. With a
-    ``name``, the catalog view of that name is pointed at each new version, for SQL users.
+    Readers get the SQL expressions in ``shown``, by default all but the working columns, whose
+    names start with an underscore. With a ``name``, the catalog view of that name is pointed at
+    each new version, for SQL users.
     """
 
     # An appended part of this size is large enough to stay as it is.
@@ -40,6 +41,7 @@ class Table:
         path: str,
         schema: StructType | str,
         *,
+        shown: Sequence[str] | None = None,
         name: str | None = None,
         retention_seconds: float = RETENTION_SECONDS,
     ):
@@ -48,7 +50,8 @@ class Table:
         self.name = name
         self.folder = Folder(spark, path)
         self.commits = Commits(self.folder, retention_seconds)
-        self._visible = [column for column in self.schema.names if not column.startswith("_")]
+        public = [f"`{column}`" for column in self.schema.names if not column.startswith("_")]
+        self._shown = list(shown or public)
 
         if not self.commits.exist():
             self.commits.add(Version(self._definition()))
@@ -62,7 +65,7 @@ class Table:
 
     def read(self, as_of_batch: int | None = None) -> DataFrame:
         """The rows committed so far, or by a recent batch. Later commits don't change them."""
-        return self._rows(self.commits.latest(as_of_batch).parts).select(*self._visible)
+        return self._rows(self.commits.latest(as_of_batch).parts).selectExpr(*self._shown)
 
     def append(
         self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None
@@ -102,7 +105,7 @@ class Table:
             self._compact(current, current.parts)
 
     def _definition(self) -> dict:
-        return {"schema": self.schema.simpleString()}
+        return {"schema": self.schema.simpleString(), "shown": self._shown}
 
     def _stored_schema(self) -> StructType:
         return self.schema
@@ -151,8 +154,7 @@ class Table:
         if self.name:
             # Replacing a view would drop it first, and a reader could miss it.
             verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
-            columns = ", ".join(f"`{column}`" for column in self._visible)
-            rows = self._rows_sql(version.parts)
+            columns, rows = ", ".join(self._shown), self._rows_sql(version.parts)
             self.spark.sql(f"{verb} VIEW {self.name} AS SELECT {columns} FROM {rows}")
 
 
@@ -221,8 +223,9 @@ def open_table(spark: SparkSession, path: str, **options) -> Table:
     """Open an existing table by its path alone, for instance from another application."""
     definition = Commits(Folder(spark, path)).latest().definition
     if "rule" not in definition:
-        return Table(spark, path, definition["schema"], **options)
-    return KeyedTable(spark, path, definition["schema"], MergeRule(**definition["rule"]), **options)
+        return Table(spark, path, **definition, **options)
+    rule = MergeRule(**definition.pop("rule"))
+    return KeyedTable(spark, path, rule=rule, **definition, **options)
 
 
 def parts_to_compact(parts: Parts, settled_bytes: float) -> list[str]:

@@ -31,6 +31,7 @@ EXACT_PLANS = {
     stateful_streams.stream_top_customers: stateful_streams.LEADERBOARD_SQL,
     stateful_streams.stream_daily_state_totals: stateful_streams.DAILY_STATE_TOTALS_SQL,
     additive_streams.stream_additive_strict_nulls: additive_streams.STRICTLY_ADDED_TOTALS_SQL,
+    additive_streams.stream_additive_takeover: additive_streams.TAKEN_OVER_TOTALS_SQL,
     additive_streams.stream_order_grain_totals: additive_streams.FLAT_FEED_TOTALS_SQL,
     additive_streams.stream_customer_product_totals: additive_streams.CUSTOMER_PRODUCT_TOTALS_SQL,
     additive_streams.stream_fanout_tables: additive_streams.FANNED_OUT_TOTALS_SQL,

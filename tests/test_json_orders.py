@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from ordertally.operators.feed_checks import judge_lines
+from ordertally.operators.feed_checks import validate_lines
 from ordertally.operators.flatten import flatten
 from ordertally.operators.key_census import key_census
 from ordertally.schemas import (
@@ -90,7 +90,7 @@ def _read_by_hand(text: str) -> dict:
     return _typed(fields, HEADER_TYPES) | {"line_items": items}
 
 
-def _judge_by_hand(text: str) -> str | None:
+def _reason_by_hand(text: str) -> str | None:
     def is_mistyped(given: dict, types: dict) -> bool:
         typed = _typed(given, types)
         return any(typed[name] is None and given.get(name) is not None for name in types)
@@ -128,10 +128,10 @@ def test_folder_and_column_readers_agree_with_reading_by_hand(spark, harness, da
         assert_same_rows(from_folder.select(column), [(row[column],) for row in expected])
 
 
-def test_reasons_agree_with_judging_by_hand(spark, damaged_lines):
-    expected = [(text, _judge_by_hand(text)) for text in damaged_lines if text.strip(" \t")]
-    judged = judge_lines(_lines(spark, damaged_lines))
-    assert_same_rows(judged.select("raw_line", "reason"), expected)
+def test_reasons_agree_with_checking_by_hand(spark, damaged_lines):
+    expected = [(text, _reason_by_hand(text)) for text in damaged_lines if text.strip(" \t")]
+    validated = validate_lines(_lines(spark, damaged_lines))
+    assert_same_rows(validated.select("raw_line", "reason"), expected)
 
 
 def test_census_agrees_with_counting_by_hand(spark, damaged_lines):

@@ -1,11 +1,13 @@
 """Whatever goes wrong between a batch's writes, a restart must end with the same tables."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordertally.operators.flatten import flatten
+from ordertally.schemas import FLOAT_TOTALS_DDL
 from ordertally.streaming import additive_jobs, stateful_jobs, upsert_jobs
 from ordertally.streaming.backfill import keep_backfilled_totals
 from ordertally.streaming.corrections import keep_corrected_totals
@@ -13,7 +15,7 @@ from ordertally.streaming.spells import keep_active_spells
 from ordertally.tables import Table
 from tests.comparing import assert_same_rows
 from tests.harness import Harness
-from tests.samples import at, documents, item, order
+from tests.samples import at, documents, frame, item, order
 
 # The second batch carries on the first order, corrects an item and fills the gap in time.
 BATCHES = [
@@ -75,8 +77,7 @@ def test_each_batch_counts_once(harness, failing_commits, job, table_count, expe
 
 def test_each_document_counts_once_in_the_current_orders(harness, failing_commits):
     job = _run_through_failures(harness, 1, upsert_jobs.keep_current_orders, harness.orders())
-    orders = upsert_jobs.as_documents(job.read())
-    rows = orders.select("order_id", "line_items.order_item_subtotal", "document_count")
+    rows = job.read().select("order_id", "line_items.order_item_subtotal", "document_count")
     assert_same_rows(rows, [(1, [4.0, 8.0], 2), (2, [2.0], 1)])
 
 
@@ -88,6 +89,13 @@ def test_history_is_loaded_once(spark, harness, failing_commits):
     assert_same_rows(job.read(), [(5, 2, 5, 31.0, "both"), (6, 1, 1, 10.0, "history")])
 
 
+def test_opening_totals_are_added_once(spark, harness, failing_commits):
+    stored = frame(spark, [(5, 10, 10, 100.0), (6, 1, 1, None)], FLOAT_TOTALS_DDL)
+    job = partial(additive_jobs.keep_added_totals, opening_totals=stored)
+    finished = _run_through_failures(harness, 1, job, harness.items())
+    assert_same_rows(finished.read(), [(5, 13, 14, 115.0), (6, 1, 1, None)])
+
+
 def test_each_of_two_feeds_resumes_at_its_own_place(spark, harness, tmp_path_factory):
     other = Harness(spark, tmp_path_factory.mktemp("other"))
     feeds = [harness.items(), other.items()]
