@@ -90,11 +90,9 @@ def _taste_groups(
         scalingVec=Vectors.dense(list(weights.values())), inputCol="bought", outputCol="features"
     )
     features = weigher.transform(encoder.transform(customers))
-    clustering = KMeans(
-        k=groups, distanceMeasure="cosine", maxIter=10, seed=0, predictionCol="taste_group"
-    )
+    clustering = KMeans(k=groups, distanceMeasure="cosine", maxIter=10, seed=0, solver="row")
     grouped = clustering.fit(features).transform(features)
-    return grouped.select("customer_id", "products", "taste_group")
+    return grouped.select("customer_id", "products", F.col("prediction").alias("taste_group"))
 
 
 def _rank_products(

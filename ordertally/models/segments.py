@@ -25,7 +25,8 @@ def learn_centres(measures: DataFrame, count: int = 5, seed: int = 0) -> DataFra
     centres = []
     if not measures.isEmpty():
         points = measures.select(array_to_vector(_point()).alias("features"))
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(points)
+        # The default solver fails when there are fewer distinct points than centres.
+        model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
         centres.sort(key=lambda centre: centre[::-1])
     table = pa.table({"segment": range(len(centres)), "centre": centres})

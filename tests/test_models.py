@@ -35,10 +35,12 @@ def test_segments_are_tighter_than_a_split_by_spending(spark, medium_archive, tm
     assert_same_rows(segments.assign_segments(result.drop("segment"), saved), result)
 
 
-def test_equal_customers_share_a_segment(spark):
-    measures = frame(spark, [(each, 1, 1, -5.0) for each in range(9)], TOTALS_DDL)
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_customer_than_segments_get_one_each(spark, kinds):
+    rows = [(each, 2, 2, 20.0 * 10 ** (each % kinds)) for each in range(9)]
+    measures = frame(spark, rows, TOTALS_DDL)
     assigned = segments.assign_segments(measures, segments.learn_centres(measures))
-    assert_same_rows(assigned.select("segment"), [(0,)] * 9)
+    assert_same_rows(assigned, [(*row, row[0] % kinds) for row in rows])
 
 
 def test_repeat_purchase_scores_beat_the_plain_guess(spark, medium_archive, caplog):
@@ -99,6 +101,13 @@ def test_suggestions_beat_the_best_sellers_on_later_purchases(spark, medium_arch
     assert ours > 1.15 * plain
 
 
+def test_fewer_tastes_than_groups_still_give_suggestions(spark):
+    purchases = [(each, product) for each in range(200) for product in (7, each % 2)]
+    suggestions = recommendations.recommend(frame(spark, purchases, PURCHASES_DDL))
+    expected = [(each, 1 - each % 2) for each in range(200)]
+    assert_same_rows(suggestions.select("customer_id", "product_id"), expected)
+
+
 def test_a_customer_who_has_everything_gets_no_suggestion(spark):
     purchases = [(1, 7), (1, 8), (1, 9), (2, 8), (2, 8), (3, 8), (3, 9), (None, 6), (4, None)]
     suggestions = recommendations.recommend(frame(spark, purchases, PURCHASES_DDL))
