@@ -49,6 +49,8 @@ ITEM_JOBS = {
 }
 JOBS = FOLDER_JOBS | DOCUMENT_JOBS | ITEM_JOBS
 
+_JOB_OPTIONS = ("name", "state_partitions", "strict_nulls")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -105,14 +107,14 @@ def report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _start(spark: SparkSession, arguments: argparse.Namespace) -> Job:
     trigger = Trigger(arguments.every, arguments.max_files, arguments.max_bytes)
     locations = (arguments.table_dir, arguments.progress_dir)
+    given = vars(arguments)
+    options = {key: given[key] for key in _JOB_OPTIONS if given.get(key)}
     if arguments.job in FOLDER_JOBS:
-        given = vars(arguments)
-        options = {key: given[key] for key in ("name", "strict_nulls") if given.get(key)}
         return JOBS[arguments.job](spark, arguments.input_dir, *locations, trigger, **options)
     rows = stream_orders(spark, arguments.input_dir, **trigger.source_options())
     if arguments.job in ITEM_JOBS:
         rows = flatten(rows, [*FLAT_COLUMNS, "written_at"])
-    return JOBS[arguments.job](rows, JobConfig(*locations, trigger, arguments.name))
+    return JOBS[arguments.job](rows, JobConfig(*locations, trigger, **options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -146,6 +148,7 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         job.add_argument("progress_dir", help="where progress is saved; one folder per job")
         job.add_argument("--name", help="also offer the table to SQL under this name")
         job.add_argument("--every", help="run without end at this interval, such as '30 seconds'")
+        job.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
         limits = job.add_mutually_exclusive_group()
         limits.add_argument("--max-files", type=int, help="files per batch")
         limits.add_argument("--max-bytes", type=int, help="bytes per batch")

@@ -1,7 +1,8 @@
 """Whole jobs, from a watched folder of JSON-lines files to a result table.
 
 Each takes the input folder, the table's location, the progress location and a trigger, and returns
-a started `Job`. Started again with the same locations, a job carries on where it stopped.
+a started `Job`. Started again with the same locations, a job carries on where it stopped. Further
+``settings``, such as the table's ``name``, are those of `JobConfig`.
 """
 
 from collections.abc import Sequence
@@ -34,10 +35,10 @@ def start_complete_totals(
     table_dir: str,
     progress_dir: str,
     trigger: Trigger = CATCH_UP,
-    name: str | None = None,
+    **settings,
 ) -> Job:
     """Keep totals with estimated order counts in state, and rewrite the table at every trigger."""
-    config = JobConfig(table_dir, progress_dir, trigger, name)
+    config = JobConfig(table_dir, progress_dir, trigger, **settings)
     return keep_complete_totals(_watch_items(spark, input_dir, trigger), config)
 
 
@@ -47,11 +48,11 @@ def start_replaced_totals(
     table_dir: str,
     progress_dir: str,
     trigger: Trigger = CATCH_UP,
-    name: str | None = None,
     strict_nulls: bool = False,
+    **settings,
 ) -> Job:
     """Keep exact totals in state, and replace the changed customers in the table."""
-    config = JobConfig(table_dir, progress_dir, trigger, name)
+    config = JobConfig(table_dir, progress_dir, trigger, **settings)
     return keep_replaced_totals(_watch_items(spark, input_dir, trigger), config, strict_nulls)
 
 
@@ -61,11 +62,11 @@ def start_added_totals(
     table_dir: str,
     progress_dir: str,
     trigger: Trigger = CATCH_UP,
-    name: str | None = None,
     strict_nulls: bool = False,
+    **settings,
 ) -> Job:
     """Keep no state: total each batch alone and add it into the table."""
-    config = JobConfig(table_dir, progress_dir, trigger, name)
+    config = JobConfig(table_dir, progress_dir, trigger, **settings)
     return keep_added_totals(_watch_items(spark, input_dir, trigger), config, strict_nulls)
 
 
@@ -76,10 +77,12 @@ def start_item_log(
     progress_dir: str,
     trigger: Trigger = CATCH_UP,
     name: str = "order_items",
+    **settings,
 ) -> Job:
     """Append one flat row per item to the catalog table ``name``, keeping no state."""
+    config = JobConfig(table_dir, progress_dir, trigger, name, **settings)
     items = flatten(stream_orders(spark, input_dir, **trigger.source_options()))
-    return start_append_job("item-log", items, JobConfig(table_dir, progress_dir, trigger, name))
+    return start_append_job("item-log", items, config)
 
 
 def start_repaired_totals(
@@ -88,8 +91,8 @@ def start_repaired_totals(
     table_dir: str,
     progress_dir: str,
     trigger: Trigger = CATCH_UP,
-    name: str | None = None,
     spellings: Sequence[str] = KNOWN_SPELLINGS,
+    **settings,
 ) -> Job:
     """Keep exact totals from a feed that can't be trusted, and lose no line silently.
 
@@ -97,9 +100,9 @@ def start_repaired_totals(
     every unreadable line unchanged, and ``losses`` says for each batch how many lines were
     unreadable and how many documents had no item array.
     """
-    config = JobConfig(table_dir, progress_dir, trigger, name)
+    config = JobConfig(table_dir, progress_dir, trigger, **settings)
     rule = MergeRule.replacing(BY_CUSTOMER)
-    totals = KeyedTable(spark, config.subfolder("totals"), FLOAT_TOTALS_DDL, rule, name=name)
+    totals = KeyedTable(spark, config.subfolder("totals"), FLOAT_TOTALS_DDL, rule, name=config.name)
     quarantine = Table(spark, config.subfolder("quarantine"), "batch_id bigint, raw_line string")
     losses = Table(
         spark,

@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 
 from ordertally.filesystem import Folder
 from ordertally.sources.json_orders import WATCH_OPTIONS
-from ordertally.streaming.runner import CATCH_UP, LIVE, Job, JobConfig, Trigger
-from ordertally.workspace import Scratch, session_settings
+from ordertally.streaming.runner import CATCH_UP, LIVE, PARTITIONS, Job, JobConfig, Trigger
+from ordertally.workspace import Scratch
 
-# A stream can't merge small partitions as it runs, so they are sized from the input beforehand.
+# Spark can't merge small partitions of state, so they are sized from the input beforehand.
 BYTES_PER_PARTITION = 4 << 20
 MIN_PARTITIONS = 4
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # The copy is read just once, which doesn't repay building dictionaries, and small row groups let
 # several tasks share a file.
 _COPY_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": BYTES_PER_PARTITION}
@@ -89,16 +87,17 @@ class Replay:
     ):
         self._start = start
         self._feeds = feeds
-        self._spark = feeds[0].spark
-        scratch = Scratch(self._spark, "replay")
-        self.config = JobConfig(scratch / "table", scratch / "progress", name=name)
+        spark = feeds[0].spark
+        scratch = Scratch(spark, "replay")
+        needed = max(MIN_PARTITIONS, sum(feed.size for feed in feeds) // BYTES_PER_PARTITION)
+        partitions = min(needed, int(spark.conf.get(PARTITIONS)))
+        self.config = JobConfig(
+            scratch / "table", scratch / "progress", name=name, state_partitions=partitions
+        )
 
     def start(self, trigger: Trigger = LIVE) -> Job:
         """Start the job, or start it again from its saved progress."""
-        needed = max(MIN_PARTITIONS, sum(feed.size for feed in self._feeds) // BYTES_PER_PARTITION)
-        partitions = min(needed, int(self._spark.conf.get(_PARTITIONS)))
-        with session_settings(self._spark, {_PARTITIONS: partitions}):
-            return self._start(replace(self.config, trigger=trigger))
+        return self._start(replace(self.config, trigger=trigger))
 
     def run_once(self) -> Job:
         """Start the job, let it work through what has been delivered, and let it end."""

@@ -18,6 +18,8 @@ Output = Table | ExportFolder | CatalogTable
 # What a table is given in advance is committed as the batch before the stream's first, batch 0.
 HISTORY_BATCH = -1
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Each applies only where the session has no setting of its own.
 STREAM_DEFAULTS = {
     # State has a row per order and never expires, so it is kept on disk, not on the heap, and
@@ -74,13 +76,15 @@ class JobConfig:
 
     Started again with the same two locations, a job carries on where it stopped. One with several
     tables keeps them in subfolders of ``table_dir``. With a ``name``, the result table can also be
-    queried with SQL.
+    queried with SQL. A job with state keeps for good the ``state_partitions`` of its first start,
+    by default the session's shuffle partitions.
     """
 
     table_dir: str
     progress_dir: str
     trigger: Trigger = CATCH_UP
     name: str | None = None
+    state_partitions: int | None = None
 
     def subfolder(self, table: str) -> str:
         return f"{self.table_dir}/{table}"
@@ -139,18 +143,22 @@ def start_job(
     """Hand each batch of a stream to ``write_batch(rows, batch_id)`` and return at once.
 
     After a crash Spark delivers the last batch again, so ``write_batch`` must pass the id on to
-    every table it writes. A stateful stream keeps the number of partitions that
-    ``spark.sql.shuffle.partitions`` has at its first start.
+    every table it writes.
     """
+    has_state = output_mode != "append"
 
     def write_once(rows: DataFrame, batch_id: int) -> None:
         if not all(_includes(table, batch_id) for table in tables.values()):
             write_batch(rows, batch_id)
-        elif output_mode != "append":
+        elif has_state:
             # Spark saves a batch's state only while its rows are being consumed.
             rows.write.format("noop").mode("append").save()
 
-    with _writer(job_name, stream, tables, config) as writer:
+    partitions = config.state_partitions if has_state else None
+    with (
+        session_settings(stream.sparkSession, {PARTITIONS: partitions} if partitions else {}),
+        _writer(job_name, stream, tables, config) as writer,
+    ):
         query = writer.outputMode(output_mode).foreachBatch(write_once).start()
     return Job(query, tables, config.trigger)
 

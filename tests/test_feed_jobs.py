@@ -8,7 +8,7 @@ from ordertally.streaming import feed_jobs
 from ordertally.streaming.ownership import OwnershipError
 from ordertally.streaming.runner import LIVE, Trigger
 from ordertally.streaming.state import state_size
-from ordertally.workspace import session_settings, unique_name
+from ordertally.workspace import unique_name
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import item, line, order
 
@@ -95,11 +95,10 @@ def test_a_file_written_long_ago_still_counts(harness):
     assert_same_rows(harness.run(feed_jobs.start_added_totals).read(), ADDED_TOTALS)
 
 
-def test_state_keeps_the_partitions_of_its_first_start(spark, harness):
+def test_state_keeps_the_partitions_of_its_first_start(harness):
     for partitions, lines in ((1, FIRST_FILE), (5, SECOND_FILE)):
         harness.send_lines(*lines)
-        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-            job = harness.run(feed_jobs.start_replaced_totals)
+        job = harness.run(feed_jobs.start_replaced_totals, state_partitions=partitions)
     assert {step.numShufflePartitions for step in job.query.lastProgress.stateOperators} == {1}
     assert_same_rows(job.read(), EXACT_TOTALS)
 

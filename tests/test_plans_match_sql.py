@@ -5,8 +5,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from ordertally.plans import additive_streams, feed_streams, merges, recovery
+from tests.awkward_archive import write_archive
 from tests.comparing import assert_matches_sql
 from tests.exact_plans import EXACT_PLANS
+from tests.samples import at, item, line, order
 
 ARCHIVES = ("small_archive", "awkward_archive", "empty_archive")
 
@@ -17,7 +20,7 @@ def results(request, spark) -> Iterator[dict[tuple, Future]]:
     cases = [
         (test.callspec.params["plan"], test.callspec.params["archive"])
         for test in request.session.items
-        if test.module is request.module
+        if test.function is test_plan_matches_its_sql
     ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
@@ -36,3 +39,20 @@ def _run(spark, plan, data_dir):
 def test_plan_matches_its_sql(request, results, plan, archive):
     result = results[plan, archive].result()
     assert_matches_sql(result, EXACT_PLANS[plan], request.getfixturevalue(archive))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        additive_streams.stream_backfill_handover,
+        feed_streams.stream_live_totals_read,
+        merges.totals_retract_batch,
+        recovery.stream_additive_crash_replay,
+        recovery.stream_update_resume_after_stop,
+    ],
+)
+def test_plans_that_divide_the_batches_cope_with_just_one(spark, tmp_path, plan):
+    document = order(1, 5, item(1), batch_no=2**40)
+    feed_row = (1, 1, document["batch_no"], at(), line(document))
+    data_dir = write_archive(tmp_path, order_docs=[document], order_feed=[feed_row])
+    assert_matches_sql(plan(spark, data_dir), EXACT_PLANS[plan], data_dir)
