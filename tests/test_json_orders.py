@@ -9,6 +9,7 @@ import pytest
 from ordertally.operators.feed_checks import validate_lines
 from ordertally.operators.flatten import flatten
 from ordertally.operators.key_census import key_census
+from ordertally.operators.totals import TOTALS_INPUT
 from ordertally.schemas import (
     HEADER_TYPES,
     ITEM_TYPES,
@@ -18,6 +19,7 @@ from ordertally.schemas import (
     ORDER_SCHEMA,
     SINGLE_ITEM_ORDER_SCHEMA,
     as_schema,
+    order_schema_for,
 )
 from ordertally.sources.json_orders import parse_lines, read_orders, write_orders
 from tests.awkward_archive import ODD_LINES
@@ -28,6 +30,14 @@ STRAY_VALUES = [
     *(None, True, 7, -1.5, 2**63, "7", "", "NaN", '":3, "x": [', "tab\t\\"),
     *([], [1], [None], [[{}]], [{"order_id": 5}, "x"], {}, {"order_id": 5, "line_items": []}),
 ]
+TRICKY_LINES = [
+    *("\x00{\x00}", "\x0c", "123 orders sent", "null pointer", "[INFO] started", "{oops}"),
+    '{"order_id": 1, "line_items": [{"order_item_id": 007}]}',
+    '{"order_id": 1, "city": "raw\ttab"}',
+    '{"order_id": -0, "customer_id": 1E+2, "pincode": 1e-5, "": {"": 1}}',
+    r'{"order\u005fid": 5, "city": "\ud83d\ude00", "_misfit": "x"}',
+    line(order(2, 2, item(2), city='\\"' * 50_000)),
+]
 JSON_TYPES = {
     type(None): "null",
     bool: "boolean",
@@ -42,7 +52,7 @@ JSON_TYPES = {
 @pytest.fixture(scope="module")
 def damaged_lines() -> list[str]:
     generator = random.Random(1)
-    return ODD_LINES + [_damaged_line(generator, number) for number in range(1500)]
+    return ODD_LINES + TRICKY_LINES + [_damaged_line(generator, number) for number in range(1500)]
 
 
 def _damaged_line(generator: random.Random, number: int) -> str:
@@ -128,6 +138,13 @@ def test_folder_and_column_readers_agree_with_reading_by_hand(spark, harness, da
         assert_same_rows(from_folder.select(column), [(row[column],) for row in expected])
 
 
+def test_declaring_only_some_fields_changes_none_of_them(spark, harness, damaged_lines):
+    harness.send_lines(*damaged_lines)
+    whole = read_orders(spark, str(harness.inbox))
+    narrow = read_orders(spark, str(harness.inbox), order_schema_for(TOTALS_INPUT))
+    assert_same_rows(flatten(narrow, TOTALS_INPUT), flatten(whole, TOTALS_INPUT))
+
+
 def test_reasons_agree_with_checking_by_hand(spark, damaged_lines):
     expected = [(text, _reason_by_hand(text)) for text in damaged_lines if text.strip(" \t")]
     validated = validate_lines(_lines(spark, damaged_lines))
