@@ -27,6 +27,11 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow rows that are stored or cached, and mark them for broadcast if they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Every row that matches one of ``keys`` and only a few others, found without a shuffle.
 
