@@ -65,7 +65,7 @@ def remove_repeats(
         raise ValueError("window, group_size and waves must be positive")
     texts = docs.select(text_or_empty(), *key_columns())
     with steps(docs.sparkSession, "suffix_tree") as scratch:
-        partition = _partition_tree(texts, window, group_size, waves, scratch)
+        partition = partition_tree(texts, window, group_size, waves, scratch)
         found = [
             scratch.store(_later_occurrences(texts, window, partition, wave, waves))
             for wave in range(waves)
@@ -177,7 +177,7 @@ def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return active, node
 
 
-def _partition_tree(
+def partition_tree(
     texts: DataFrame, window: int, group_size: int, waves: int, scratch: Scratch
 ) -> TreePartition:
     """Find the prefixes that would fill a quarter of a group, from one suffix in ``stride``.
