@@ -45,16 +45,16 @@ def embedding_groups(
     descent: Descent | None = None,
     audit: Audit | None = None,
 ) -> DataFrame:
-    """Link the rows whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
+    """Link rows whose ``embedding``s have a cosine of at least ``threshold``, computed as doubles.
 
     The result has, for every row, its ``vec_id``, ``n_links`` (the other rows found to link with
     it), ``component_id`` (the smallest id that links lead to), ``kept`` (whether that is its own)
     and ``audit_recall`` (the mean share of their links that the audited vectors got; 1 if they have
     none). The search may miss links, but never makes a false one.
 
-    A vector that is null, empty or zero, or holds a null or a non-finite number, links with nothing,
-    and vectors of different sizes never link. Equal vectors always do, repeated rows included. A
-    row with a null id links too, but names no group and is not kept.
+    A vector that is null, empty or zero, or holds a null or a non-finite number, links with
+    nothing, and vectors of different sizes never link. Equal vectors always do, repeated rows
+    included. A row with a null id links too, but names no group and is not kept.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -179,15 +179,16 @@ def _links_within_crowds(members: DataFrame, threshold: float, scratch: Scratch)
     partners = "explode(sequence(0, rim_blocks + if(in_core, 0, core_blocks) - 1))"
     tiles = (
         sized.where("rim_blocks > 0")
-        .selectExpr("component", "node", "vector", "copies", f"{block} AS block", f"{partners} AS to")
+        .selectExpr("*", f"{block} AS block", f"{partners} AS to")
         .withColumns({"low": F.least("block", "to"), "high": F.greatest("block", "to")})
+        .select("component", "low", "high", "block", "node", "vector", "copies")
         .groupBy("component", "low", "high")
     )
     return in_core.union(tiles.applyInArrow(compare, "node long, links long"))
 
 
 def _true_link_counts(nodes: DataFrame, threshold: float, size: int) -> DataFrame:
-    """``true_links`` by brute force, for those of a draw of at most ``size`` nodes that have any."""
+    """``true_links`` by brute force, for the linked among a draw of at most ``size`` nodes."""
     stride = nodes.count() // size + 1
     drawn = nodes.where(F.pmod("node", F.lit(stride)) == 0).limit(size).toArrow()
     ids = drawn["node"].to_numpy()

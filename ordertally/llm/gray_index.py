@@ -7,8 +7,8 @@ further down such differences only accumulate. So the search descends through pa
 drops a pair once it has too many (after Tang and others, 2015).
 
 Patterns alone prune little near the top of a large index. But fingerprints within distance ``d``
-agree on one of ``d + 1`` blocks of bits, so the index is built once per block, rotated to bring that
-block to the front, and any difference inside the front block prunes as well. No link is lost.
+agree on one of ``d + 1`` blocks of bits, so the index is built once per block, rotated to bring
+that block to the front, and any difference inside the front block prunes as well. No link is lost.
 
 The levels above a page of fingerprints are tables that Spark joins, and those within a page are
 arrays in a task. A crowd of similar fingerprints just fills more pages.

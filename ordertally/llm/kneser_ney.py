@@ -1,6 +1,6 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) as a sharded table.
 
-The model is stored so that a text's log probability is a plain sum over the n-grams in it. An n-gram
+The model is stored so that a text's log probability is a plain sum over its n-grams. An n-gram
 that ends at a token adds how much likelier it makes that token than backing off would, and as the
 context of the next token it adds its back-off weight. So shards of the table can be joined
 independently, and no task ever needs the whole model or a document's n-grams in order.
@@ -177,7 +177,7 @@ def _sketch(shards: DataFrame) -> np.ndarray:
 
 
 def _discounted(counts: DataFrame, words: list[str]) -> tuple[DataFrame, DataFrame]:
-    """One order's n-grams with ``discounted`` counts, and each context's ``total`` and ``backoff``."""
+    """One order's n-grams with ``discounted`` counts, and its contexts with their ``backoff``."""
     rare = dict(counts.where("count <= 4").groupBy("count").agg(F.count("*")).collect())
     amounts = discounts([rare.get(count, 0) for count in (1, 2, 3, 4)])
     discount = F.element_at(F.lit(list(amounts)), F.least("count", F.lit(3)).cast("int"))

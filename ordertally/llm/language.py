@@ -101,7 +101,7 @@ class LanguageModel:
 
 
 def train_languages(labelled: DataFrame, reference_bytes: int = 1 << 16) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows with a null ``lang`` or without a letter teach nothing.
+    """Learn from ``text`` and ``lang``. Rows with a null ``lang`` or no letter teach nothing.
 
     A language's reference is a sample of at most ``reference_bytes``: those blocks of all its texts
     that have the lowest hashes. So it depends neither on the order of rows nor on their copies.

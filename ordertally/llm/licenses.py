@@ -24,14 +24,15 @@ MIN_COVERAGE = 0.8
 MIN_DENSITY = 0.7
 
 _NOTICES_FIELD = (
-    "notices array<struct<license: string, terms: string, coverage: double, start: long, end: long>>"
+    "notices "
+    "array<struct<license: string, terms: string, coverage: double, start: long, end: long>>"
 )
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
-    """Add all ``notices`` of the whole text, and the ``license``, ``terms`` and ``coverage`` of one.
+    """Add the whole text's ``notices``, and the ``license``, ``terms`` and ``coverage`` of one.
 
     Words are runs of ASCII letters and digits, in any case. A notice's coverage is the share of
     its template's words that the alignment finds in order, and its span counts code points and
@@ -119,7 +120,7 @@ class _Scanner:
 def _surroundings(
     numbers: np.ndarray, bounds: np.ndarray, words: list[int], mark: int, needed: int
 ) -> list[list[int]]:
-    """Text, start and stop of the words around each ``mark`` that could hold enough of ``words``."""
+    """Row, start and stop of each stretch around a ``mark`` that may hold enough of ``words``."""
     at = np.flatnonzero(numbers == mark)
     if len(at) == 0:
         return []

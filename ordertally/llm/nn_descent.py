@@ -46,7 +46,7 @@ class Descent:
 
 
 class NeighbourGraph:
-    """The lists of stored ``nodes``, which have a unique ``node`` and a finite, non-zero ``vector``.
+    """The lists of stored ``nodes``, each a unique ``node`` and a finite, non-zero ``vector``.
 
     Every step writes its result to ``scratch``, so lost executors cost only the step under way.
     """
@@ -95,7 +95,7 @@ class NeighbourGraph:
         return self._lists.where("saturated").select("node")
 
     def _neighbourhoods(self) -> DataFrame:
-        """A draw of each ``pivot``'s neighbours, in either direction, if any of them is ``fresh``."""
+        """A draw of each ``pivot``'s neighbours, in either direction, if any is ``fresh``."""
         forwards = self._edges.selectExpr("node AS pivot", "other AS node", "fresh")
         around = forwards.union(forwards.select("node", "pivot", "fresh"))
         pivot = Window.partitionBy("pivot")

@@ -11,7 +11,7 @@ from ordertally.operators.joins import broadcast_if_small, join_lookup
 MAX_TRUSTED = 4_000
 KEEP_QUANTILE = 0.9
 
-# Quantiles are taken over all documents, with perplexities rounded up to this many steps per decade.
+# Quantiles cover all documents, with perplexities rounded up to this many steps per decade.
 STEPS_PER_DECADE = 1_000
 
 

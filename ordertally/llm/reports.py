@@ -28,8 +28,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of good, harmless text, and whether to keep it."""
-    docs = read_table(spark, data_dir, "documents")
-    trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    trusted = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
     return classify_quality(docs, train_quality(docs, trusted))
 
 
@@ -123,8 +123,10 @@ def _in_fold(remainder: int, of: int) -> Column:
 
 
 def _listed(spans: Column, label: str) -> Column:
-    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
-    return F.array_join(each, ",")
+    def spelled(span: Column) -> Column:
+        return F.concat_ws(":", span[label], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, spelled), ",")
 
 
 def _digest(text: Column | str) -> Column:

@@ -54,7 +54,8 @@ def drop_near_duplicates(
     # Only rows that share the id and the text of their group's first need to meet each other.
     rank = unique_name("rank")
     by_content = Window.partitionBy(*key_columns()).orderBy(F.hash(F.struct("*").cast("string")))
-    ranked = only(docs, contested.where("is_first")).withColumn(rank, F.row_number().over(by_content))
+    tied = only(docs, contested.where("is_first"))
+    ranked = tied.withColumn(rank, F.row_number().over(by_content))
     return without(docs, contested).union(ranked.where(F.col(rank) == 1).drop(rank))
 
 

@@ -1,8 +1,8 @@
 """Remove passages that occurred earlier in the corpus, with a suffix tree built in parts.
 
 The tree holds every suffix of every document, cut at ``window`` words: all suffixes below an
-internal node of that depth repeat at least a window, whatever follows. Its alphabet is 64-bit hashes
-of a few words each, so a suffix is spelled in `DEPTH` symbols and can travel without its text.
+internal node of that depth repeat at least a window, whatever follows. Its alphabet is 64-bit
+hashes of a few words each, so a suffix is spelled in `DEPTH` symbols and travels without its text.
 
 As in ERA (Mansour and others, 2011), the tree is split by prefixes of variable length. A prefix
 that too many suffixes share is extended by a symbol until its subtree fits in memory. The subtrees
@@ -279,7 +279,8 @@ def _cut(texts: pa.Array, starts: pa.Array, window: int) -> tuple:
     first_words = np.sort(words.bounds[row] + starts.flatten().to_numpy())
     gaps = np.cumsum(np.diff(first_words, prepend=0) > window)
     bounds = run_bounds(row, gaps)
-    row, begin, end = row[bounds[:-1]], first_words[bounds[:-1]], first_words[bounds[1:] - 1] + window
+    row = row[bounds[:-1]]
+    begin, end = first_words[bounds[:-1]], first_words[bounds[1:] - 1] + window
 
     stays = np.ones(len(words.starts), bool)
     passage, place = unroll(end - begin)

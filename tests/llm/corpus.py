@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 # Texts on which splitting and case folding tend to go wrong.
@@ -25,14 +26,14 @@ ODD_TEXTS = (
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
     """A table of documents from ``(doc_id, text)`` or ``(doc_id, text, lang)``."""
     rows = list(rows)
-    texts = [row[1] for row in rows]
+    texts = pa.array([row[1] for row in rows], pa.string())
     table = pa.table(
         {
             "doc_id": pa.array([row[0] for row in rows], pa.int64()),
-            "text": pa.array(texts, pa.string()),
+            "text": texts,
             "lang": pa.array([row[2] if len(row) > 2 else "en" for row in rows], pa.string()),
             "source": pa.nulls(len(rows), pa.string()),
-            "n_chars": pa.array([None if text is None else len(text) for text in texts], pa.int64()),
+            "n_chars": pc.utf8_length(texts).cast(pa.int64()),
         }
     )
     return spark.createDataFrame(table).repartition(partitions)

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordertally.llm import language
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import documents, prose
 
 SYLLABLES = {"aa": "ka lo mi ren tu", "bb": "sch ü ein ko la", "cc": "да не ко ли ст"}
 

@@ -38,7 +38,8 @@ def test_every_template_is_recognised_as_its_own_license(spark):
     texts = [f"{prose(1, 30)}. {each.text} {prose(2, 30)}" for each in wording.TEMPLATES]
     rows = by_id(scan_licenses(documents(spark, enumerate(texts))))
     for at, template in enumerate(wording.TEMPLATES):
-        assert [(each.license, each.coverage) for each in rows[at].notices] == [(template.license, 1)]
+        (notice,) = rows[at].notices
+        assert (notice.license, notice.coverage) == (template.license, 1)
 
 
 def test_edited_notices_count_and_stray_words_do_not(spark):

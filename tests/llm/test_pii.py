@@ -24,7 +24,8 @@ CASES = {
     "4111 1111-1111 1111, 4111111111111112": [("card", "4111 1111-1111 1111")],
     "1234 4111111111111111": [],
     "call +1 (202) 555-0100. +1 555": [("phone", "+1 (202) 555-0100")],
-    "GB82 WEST 1234 5698 7654 32, GB83WEST12345698765432": [("iban", "GB82 WEST 1234 5698 7654 32")],
+    "GB82 WEST 1234 5698 7654 32.": [("iban", "GB82 WEST 1234 5698 7654 32")],
+    "GB83WEST12345698765432": [],
     "BE68 5390 0754 7034 BIC": [("iban", "BE68 5390 0754 7034")],
     "from 2001:db8::1 at 12:30:45, a[1::2]": [("ipv6", "2001:db8::1")],
     "Amex 3782 822463 10005": [("short_card", "3782 822463 10005")],
@@ -63,7 +64,8 @@ def test_context_moves_the_score_but_keeps_confirmed_spans():
 
 
 def test_very_long_runs_are_searched_to_their_end(spark):
-    runs = ["a" * 500_000, "7" * 500_000, "7 " * 250_000, "9" * 9000 + ".1.1.1", "+1" + "(" * 500_000]
+    size = 500_000
+    runs = ["a" * size, "7" * size, "7 " * size, "9" * size + ".1.1.1", "+1" + "(" * size]
     docs = documents(spark, enumerate(f"{run} x ann@example.org, 192.0.2.1" for run in runs))
     for row in pii.find_pii(docs).collect():
         assert [span.kind for span in row.pii_spans] == ["email", "ip"]

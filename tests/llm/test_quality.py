@@ -66,7 +66,8 @@ def test_sharded_sums_equal_the_recursion(spark, order):
 
 def test_each_language_has_its_own_threshold(spark):
     syllables = {"aa": "ka lo mi", "bb": "ka lo mi sch ein", None: "ka lo mi tu"}
-    rows = [(at, prose(at, 100, syllables[lang]), lang) for at, lang in enumerate([*syllables] * 40)]
+    languages = enumerate([*syllables] * 40)
+    rows = [(at, prose(at, 100, syllables[lang]), lang) for at, lang in languages]
     # Junk that is made up for the test.
     junk = " ".join(f"{random.Random(at).random()}$$$" for at in range(50))
     odd = [(200, junk, "aa"), (201, None, "aa"), (202, "", "empty")]

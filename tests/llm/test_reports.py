@@ -119,7 +119,8 @@ def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, awkward_corpus,
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, awkward_corpus, empty_corpus):
-    result = pieces.decode_documents(corpus_pipeline.run(spark, awkward_corpus), pieces.load_pieces())
+    encoded = corpus_pipeline.run(spark, awkward_corpus)
+    result = pieces.decode_documents(encoded, pieces.load_pieces())
     rows = by_id(result)
     assert result.count() == len(rows)
     assert {20, 23, None} <= set(rows) and not {0, 1, 2, 10, 21, 22} & set(rows)

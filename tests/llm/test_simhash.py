@@ -28,7 +28,8 @@ def test_the_index_connects_what_all_pairs_would(spark, max_distance, page_size)
     for length in [*range(1, 30), 300]:
         value = draw.getrandbits(64)
         for _ in range(length):
-            value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, max_distance + 1)))
+            flips = draw.sample(range(64), draw.randint(1, max_distance + 1))
+            value ^= sum(1 << bit for bit in flips)
             values.add(value)
     signed = [value - 2**64 * (value >> 63) for value in values]
     rows = spark.createDataFrame(zip(signed), "fingerprint long")

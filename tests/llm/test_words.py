@@ -27,8 +27,8 @@ def test_every_byte_of_a_long_word_and_its_place_count():
 def test_slices_are_bounded_and_lose_no_row(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_SIZE", 10)
     texts = ["abcd", None, "efgh", "ijkl", "m" * 50, "", "n"]
-    parts = [part["text"].to_pylist() for part in batches.slices([pa.record_batch({"text": texts})])]
-    assert parts == [texts[:4], texts[4:5], texts[5:]]
+    parts = batches.slices([pa.record_batch({"text": texts})])
+    assert [part["text"].to_pylist() for part in parts] == [texts[:4], texts[4:5], texts[5:]]
 
 
 def test_runs_stay_whole_across_batches():
