@@ -7,7 +7,6 @@ Archived feeds record how each row arrived: ``batch_no`` is the batch that picke
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from ordertally.filesystem import Folder
 from ordertally.schemas import FLAT_SCHEMA, FLOAT_TOTALS_DDL, ORDER_SCHEMA, TOTALS_DDL
 
 _ARRIVAL = (StructField("batch_no", LongType()), StructField("written_at", TimestampType()))
@@ -18,9 +17,6 @@ FEED_SCHEMA = StructType([*_PLACE, *_ARRIVAL, StructField("raw_line", StringType
 FLAT_LINES_SCHEMA = StructType([*FLAT_SCHEMA, *_ARRIVAL])
 CHANGES_DDL = f"{TOTALS_DDL}, batch_no bigint"
 
-# The size of a row group that Parquet writers aim for by default.
-ROW_GROUP_BYTES = 128 << 20
-
 
 def order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order documents, one row per document."""
@@ -32,17 +28,6 @@ def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "order_feed", FEED_SCHEMA)
 
 
-def order_feed_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`order_feed`, shuffled over all cores if it is small enough to be a single row group.
-
-    Spark can't split a row group, and parsing a line costs far more than moving it.
-    """
-    lines = order_feed(spark, data_dir)
-    if Folder(spark, data_dir).size("order_feed.parquet") > ROW_GROUP_BYTES:
-        return lines
-    return lines.repartition(spark.sparkContext.defaultParallelism, "line_id")
-
-
 def flat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed that sends one row per item."""
     return _read(spark, data_dir, "flat_lines", FLAT_LINES_SCHEMA)
