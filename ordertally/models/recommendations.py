@@ -5,23 +5,22 @@ that are most popular in the group and new to the customer. Products are ranked
 the work grows with the purchases and not with customers times products.
 """
 
-import math
+from itertools import accumulate
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.operators.joins import join_lookup
 from ordertally.workspace import Scratch
 
-# Taste is read from this many best-selling products, which bounds a customer's vector and the
-# model. Every product can be suggested, whether or not it is one of them.
-TASTE_PRODUCTS = 10_000
+# Products are hashed into this many features, so every purchase counts at a fixed model size.
+TASTE_FEATURES = 1 << 14
 
-# With fewer customers than this per group, fewer groups are formed.
-MIN_GROUP_SIZE = 25
+# How many products each group ranks. Spark applies a limit of up to 1,000 before the shuffle.
+SHORTLIST = 1_000
 
 # A group's ranking leans on overall popularity as if it had this many average customers more.
 PRIOR_CUSTOMERS = 5
@@ -31,22 +30,41 @@ def recommend(items: DataFrame, count: int = 10, groups: int = 40) -> DataFrame:
     """For each known buyer, the ``count`` best products that the buyer has never bought.
 
     ``score`` estimates the share of the customer's ``taste_group`` that has bought the product.
+    Where the group's shortlist has too few new products, the overall best sellers fill up.
     """
     scratch = Scratch(items.sparkSession, "recommendations")
     purchases = scratch.store(items.select("customer_id", "product_id").dropna().distinct())
-    popularity = scratch.store(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    customers = scratch.store(_taste_groups(purchases, popularity, groups, scratch))
-    ranking = scratch.store(_rank_products(purchases, popularity, customers, groups))
+    customers = scratch.store(_taste_groups(purchases, groups, scratch))
+    prior = F.count("*") * PRIOR_CUSTOMERS / max(customers.count(), 1)
+    popularity = scratch.store(purchases.groupBy("product_id").agg(prior.alias("buyers")))
+    products = popularity.count()
+
+    bought = purchases.join(customers, "customer_id").groupBy("taste_group", "product_id").count()
+    shortlists = scratch.store(
+        join_lookup(bought, popularity, ["product_id"], products)
+        .selectExpr("taste_group", "product_id", "buyers + count AS buyers")
+        .withColumn("place", _place_within("taste_group"))
+        .where(F.col("place") <= SHORTLIST)
+    )
+    sizes = customers.groupBy("taste_group").agg(F.count("*").alias("members"))
+    lengths = shortlists.groupBy("taste_group").agg(F.count("*").alias("listed"))
+    customers = customers.join(F.broadcast(sizes.join(lengths, "taste_group")), "taste_group")
 
     # However a customer's own products fall, this many places hold ``count`` new ones.
-    places = F.explode(F.sequence(F.lit(1), F.col("products") + count)).alias("place")
-    wanted = customers.select("customer_id", "taste_group", places)
-    offers = join_lookup(wanted, ranking, ["taste_group", "place"], ranking.count())
-    candidates = offers.join(purchases, ["customer_id", "product_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
-    return candidates.select(
-        "customer_id", rank.alias("suggestion_rank"), "product_id", "score", "taste_group"
-    ).where(F.col("suggestion_rank") <= count)
+    depth = F.col("products") + count
+    in_group = customers.withColumn("place", _places_up_to(F.least(depth, F.col("listed"))))
+    overall = customers.where(depth > F.col("listed")).withColumn("place", _places_up_to(depth))
+    offers = join_lookup(in_group, shortlists, ["taste_group", "place"], groups * SHORTLIST)
+    fillers = join_lookup(overall, _overall_places(popularity, scratch), ["place"], products)
+    fillers = fillers.join(F.broadcast(shortlists), ["taste_group", "product_id"], "left_anti")
+    return (
+        offers.unionByName(fillers)
+        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .withColumn("suggestion_rank", _place_within("customer_id"))
+        .where(F.col("suggestion_rank") <= count)
+        .withColumn("score", F.col("buyers") / (F.col("members") + PRIOR_CUSTOMERS))
+        .select("customer_id", "suggestion_rank", "product_id", "score", "taste_group")
+    )
 
 
 def hit_rate(suggestions: DataFrame, later_items: DataFrame) -> DataFrame:
@@ -62,61 +80,40 @@ def hit_rate(suggestions: DataFrame, later_items: DataFrame) -> DataFrame:
     )
 
 
-def _taste_groups(
-    purchases: DataFrame, popularity: DataFrame, groups: int, scratch: Scratch
-) -> DataFrame:
+def _taste_groups(purchases: DataFrame, groups: int, scratch: Scratch) -> DataFrame:
     """Cluster by the angle between purchase vectors, in which rare products weigh more."""
-    terms = (
-        popularity.orderBy(F.desc("buyers"), "product_id")
-        .limit(TASTE_PRODUCTS)
-        .withColumn("term", F.col("product_id").cast("string"))
-    )
-    # An empty vector has no angle, so everyone also gets the empty term, with a tiny weight.
-    bought = F.array_append(F.collect_list("term"), "")
-    customers = scratch.store(
-        purchases.join(F.broadcast(terms), "product_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("products"), bought.alias("terms"))
-    )
-    customer_count = customers.count()
-    groups = min(groups, customer_count // MIN_GROUP_SIZE)
-    if groups < 2:
+    # Folding the ids first bounds the row of a customer who buys the whole catalogue.
+    term = F.pmod(F.xxhash64("product_id"), F.lit(16 * TASTE_FEATURES))
+    figures = F.count("*").alias("products"), F.collect_set(term).alias("terms")
+    customers = scratch.store(purchases.groupBy("customer_id").agg(*figures))
+    if groups == 1 or customers.isEmpty():
         return customers.select("customer_id", "products", F.lit(0).alias("taste_group"))
 
-    rarity = {row.term: math.log(customer_count / row.buyers) for row in terms.collect()}
-    weights = rarity | {"": 0.01}
-    encoder = CountVectorizerModel.from_vocabulary(list(weights), "terms", "bought")
-    weigher = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(weights.values())), inputCol="bought", outputCol="features"
-    )
-    features = weigher.transform(encoder.transform(customers))
-    clustering = KMeans(k=groups, distanceMeasure="cosine", maxIter=10, seed=0, solver="row")
-    grouped = clustering.fit(features).transform(features)
+    # A vector of zeros has no angle, so everyone gets one more feature with a tiny weight.
+    customers = customers.withColumn("constant", F.lit(0.01))
+    stages = [
+        HashingTF(numFeatures=TASTE_FEATURES, binary=True, inputCol="terms", outputCol="bought"),
+        IDF(inputCol="bought", outputCol="weighted"),
+        VectorAssembler(inputCols=["weighted", "constant"], outputCol="features"),
+        KMeans(k=groups, distanceMeasure="cosine", maxIter=10, seed=0, solver="row"),
+    ]
+    grouped = Pipeline(stages=stages).fit(customers).transform(customers)
     return grouped.select("customer_id", "products", F.col("prediction").alias("taste_group"))
 
 
-def _rank_products(
-    purchases: DataFrame, popularity: DataFrame, customers: DataFrame, groups: int
-) -> DataFrame:
-    """Every product's ``score`` and ``place`` in every group."""
-    in_group = purchases.join(customers, "customer_id").select(
-        "taste_group", "product_id", F.lit(1.0).alias("buyers")
-    )
-    prior = popularity.select(
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("taste_group"),
-        "product_id",
-        (F.col("buyers") * PRIOR_CUSTOMERS / max(customers.count(), 1)).alias("buyers"),
-    )
-    by_buyers = Window.partitionBy("taste_group").orderBy(F.desc("buyers"), "product_id")
-    return (
-        in_group.union(prior)
-        .groupBy("taste_group", "product_id")
-        .agg(F.sum("buyers").alias("buyers"))
-        .join(customers.groupBy("taste_group").count(), "taste_group")
-        .select(
-            "taste_group",
-            F.row_number().over(by_buyers).alias("place"),
-            "product_id",
-            (F.col("buyers") / (F.col("count") + PRIOR_CUSTOMERS)).alias("score"),
-        )
-    )
+def _overall_places(popularity: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number all products by their buyers: within ranges of that order, then across the ranges."""
+    ranges = popularity.repartitionByRange(F.desc("buyers"), "product_id")
+    ranges = scratch.store(ranges.withColumn("range", F.spark_partition_id()))
+    sizes = dict(ranges.groupBy("range").count().collect())
+    ahead = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
+    place = F.lit(list(ahead))[F.col("range")] + _place_within("range")
+    return ranges.select(place.alias("place"), "product_id", "buyers")
+
+
+def _place_within(group: str) -> Column:
+    return F.row_number().over(Window.partitionBy(group).orderBy(F.desc("buyers"), "product_id"))
+
+
+def _places_up_to(last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(1), last))

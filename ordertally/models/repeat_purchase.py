@@ -1,6 +1,6 @@
 """How likely each known customer is to order in the next batch.
 
-A logistic regression learns from the recent past: for each of the last few batches, the features
+A logistic regression learns from the past: for each batch of history but the first, the features
 describe a customer before that batch and the label says whether the customer ordered in it.
 """
 
@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from ordertally.functions.items import has_items
 from ordertally.workspace import Scratch
 
-# How many of the latest history batches serve as labels.
-LABEL_BATCHES = 3
-
 # How much a batch's documents count, relative to those of the batch after it.
 DECAY = 0.6
 
@@ -25,24 +22,29 @@ def activity_by_batch(orders: DataFrame) -> DataFrame:
     return counted.groupBy("customer_id", "batch_no").agg(F.count("*").alias("documents"))
 
 
-def backtest(orders: DataFrame) -> DataFrame:
+def backtest(orders: DataFrame, label_batches: int | None = None) -> DataFrame:
     """Score customers on all batches but the last, and add whether they ``ordered_again`` in it."""
     activity = Scratch(orders.sparkSession, "activity").store(activity_by_batch(orders))
     held_out = activity.agg(F.max("batch_no")).first()[0]
-    scores = score_next_batch(activity.where(F.col("batch_no") < F.lit(held_out)))
+    scores = score_next_batch(activity.where(F.col("batch_no") < F.lit(held_out)), label_batches)
     returned = activity.where(F.col("batch_no") == F.lit(held_out))
     outcome = returned.select("customer_id", F.lit(True).alias("ordered_again"))
     return scores.join(outcome, "customer_id", "left").fillna({"ordered_again": False})
 
 
-def score_next_batch(history: DataFrame) -> DataFrame:
+def score_next_batch(history: DataFrame, label_batches: int | None = None) -> DataFrame:
     """Per customer in `activity_by_batch`: the learned ``score`` and the ``plain_guess``.
 
     The plain guess is the share of batches in which the customer was active. Where history is too
     short or too uniform to learn from, the score is that share, drawn a little towards one half.
+
+    By default every batch that can serves as a label, which makes one example per customer and
+    batch. For a very long history, ``label_batches`` takes only that many of the latest.
     """
     batches = sorted(row.batch_no for row in history.select("batch_no").distinct().collect())
-    examples = Scratch(history.sparkSession, "examples").store(_examples(history, batches))
+    first_target = 1 if label_batches is None else max(1, len(batches) - label_batches)
+    scratch = Scratch(history.sparkSession, "examples")
+    examples = scratch.store(_examples(history, batches, first_target))
     training = examples.where(F.col("target") < len(batches))
     scored = examples.where(F.col("target") == len(batches))
 
@@ -69,9 +71,9 @@ def prediction_error(backtested: DataFrame) -> DataFrame:
     )
 
 
-def _examples(history: DataFrame, batches: list[int]) -> DataFrame:
+def _examples(history: DataFrame, batches: list[int], first_target: int) -> DataFrame:
     """One row per customer and ``target``, the place from 0 of the batch to be predicted."""
-    targets = list(range(max(1, len(batches) - LABEL_BATCHES), len(batches) + 1))
+    targets = list(range(first_target, len(batches) + 1))
     place, target = F.col("place"), F.col("target")
     before = place < target
     summary = (

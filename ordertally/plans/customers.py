@@ -13,7 +13,7 @@ from ordertally.operators.totals import TOTALS_INPUT
 from ordertally.plans import sql_parts as sql
 from ordertally.sources import archive
 from ordertally.tables import Table
-from ordertally.workspace import Scratch
+from ordertally.workspace import Scratch, lasting_path
 
 logger = logging.getLogger(__name__)
 
@@ -90,24 +90,33 @@ FROM found WHERE len(product_ids) > 1 GROUP BY product_ids"""
 def customer_segments(
     spark: SparkSession, data_dir: str, centres_dir: str | None = None
 ) -> DataFrame:
-    """Each customer's totals and segment. The centres are saved for assigning new customers."""
-    scratch = Scratch(spark, "segments")
+    """Each customer's totals and segment.
+
+    The centres, by which new customers can be assigned, are saved as the table ``centres_dir``.
+    """
     items = flatten(archive.order_docs(spark, data_dir), TOTALS_INPUT)
-    measures = scratch.store(segments.customer_measures(items))
-    centres = Table(spark, centres_dir or scratch / "centres", segments.CENTRES_DDL)
+    measures = Scratch(spark, "segments").store(segments.customer_measures(items))
+    centres_dir = centres_dir or lasting_path(spark, "segment_centres")
+    centres = Table(spark, centres_dir, segments.CENTRES_DDL)
     centres.overwrite(segments.learn_centres(measures))
     logger.info("segment centres saved in %s", centres.folder.path)
     return segments.assign_segments(measures, centres.read())
 
 
-def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_scores(
+    spark: SparkSession, data_dir: str, error_dir: str | None = None
+) -> DataFrame:
     """How likely each customer was to order in the last batch, judging by the earlier ones.
 
-    The model's error on that held-out batch is logged beside that of a plain guess.
+    The model's error on that held-out batch, beside that of a plain guess, is saved as the table
+    ``error_dir``.
     """
     backtest = repeat_purchase.backtest(archive.order_docs(spark, data_dir))
     scores = Scratch(spark, "scores").store(backtest)
-    logger.info("held-out error: %s", repeat_purchase.prediction_error(scores).first().asDict())
+    error = repeat_purchase.prediction_error(scores)
+    report = Table(spark, error_dir or lasting_path(spark, "repeat_purchase_error"), error.schema)
+    report.overwrite(error)
+    logger.info("held-out error %s saved in %s", report.read().first().asDict(), report.folder.path)
     return scores.drop("plain_guess")
 
 

@@ -30,6 +30,11 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A new path under the shared root, but outside the scratch space that users expire."""
+    return f"{shared_root(spark)}/ordertally_results/{unique_name(label)}"
+
+
 class Scratch:
     """A new folder under the shared root. Used as a context manager, it is removed on exit."""
 

@@ -1,4 +1,3 @@
-import logging
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -43,16 +42,25 @@ def test_fewer_kinds_of_customer_than_segments_get_one_each(spark, kinds):
     assert_same_rows(assigned, [(*row, row[0] % kinds) for row in rows])
 
 
-def test_repeat_purchase_scores_beat_the_plain_guess(spark, medium_archive, caplog):
-    with caplog.at_level(logging.INFO, "ordertally"):
-        scores = customers.repeat_purchase_scores(spark, medium_archive).toPandas()
+def test_repeat_purchase_scores_beat_the_plain_guess(spark, medium_archive, tmp_path):
+    scores = customers.repeat_purchase_scores(spark, medium_archive, str(tmp_path)).toPandas()
     batches = archive.order_docs(spark, medium_archive).select("batch_no").distinct().count()
     plain_guess = scores["active_batches"] / (batches - 1)
     outcome = scores["ordered_again"].astype(float)
 
     assert scores["customer_id"].is_unique and scores["score"].between(0, 1).all()
-    assert ((scores["score"] - outcome) ** 2).mean() < ((plain_guess - outcome) ** 2).mean()
-    assert "held-out error" in caplog.text
+    errors = [((guess - outcome) ** 2).mean() for guess in (scores["score"], plain_guess)]
+    assert errors[0] < errors[1]
+    assert open_table(spark, str(tmp_path)).read().first() == pytest.approx((len(scores), *errors))
+
+
+def test_all_batches_serve_as_labels_unless_told_otherwise(spark, small_archive):
+    orders = archive.order_docs(spark, small_archive)
+    default, six, two = (
+        dict(repeat_purchase.backtest(orders, count).select("customer_id", "score").collect())
+        for count in (None, 6, 2)
+    )
+    assert default == pytest.approx(six) and default != pytest.approx(two)
 
 
 def test_the_held_out_batch_changes_no_score(spark, small_archive):
@@ -101,6 +109,16 @@ def test_suggestions_beat_the_best_sellers_on_later_purchases(spark, medium_arch
     assert ours > 1.15 * plain
 
 
+def test_buyers_of_the_rarest_products_get_groups_of_their_own(spark):
+    wholesale = spark.range(61 * 10_100).selectExpr("id % 61", "1000 + id div 61")
+    rare = [(100 + each, 10 * (each % 2) + product) for each in range(120) for product in range(5)]
+    suggestions = recommendations.recommend(frame(spark, rare, PURCHASES_DDL).union(wholesale))
+    rows = suggestions.where("customer_id >= 100").collect()
+    tastes = {(row.customer_id % 2, row.taste_group) for row in rows}
+    assert len(tastes) == len({group for _, group in tastes}) == 2
+    assert set(Counter(row.customer_id for row in rows).values()) == {10}
+
+
 def test_fewer_tastes_than_groups_still_give_suggestions(spark):
     purchases = [(each, product) for each in range(200) for product in (7, each % 2)]
     suggestions = recommendations.recommend(frame(spark, purchases, PURCHASES_DDL))
