@@ -11,9 +11,6 @@ SALTS = 1024
 # A lookup of up to this many narrow rows may be copied to every executor.
 BROADCAST_ROWS = 500_000
 
-# The 64-bit words of a key filter. With ten million keys, it lets 7% of the other rows through.
-FILTER_WORDS = 1 << 21
-
 
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool = True
@@ -32,19 +29,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every row that matches one of ``keys`` and only a few others, found without a shuffle.
-
-    The keys are hashed into a bitmap, which has a fixed greatest size and so can be broadcast.
-    """
-    code = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
-    word = F.pmod(F.shiftright(code, 6), F.lit(FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def with_group_figures(
     rows: DataFrame, keys: Sequence[str], spread_by: str, *figures: Column
 ) -> DataFrame:

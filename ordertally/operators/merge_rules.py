@@ -10,10 +10,16 @@ from pyspark.sql.types import StructType
 # The column that tells which commit brought a stored row.
 VERSION = "_version"
 
+# The version of rows that were taken over from another table and that no merge has matched since.
+ADOPTED = 0
+
 _NEWEST = f"max_by({{0}}, {VERSION})"
 _SUM = "sum({0})"
 _SUM_UNLESS_NULL = "if(count({0}) = count(*), sum({0}), NULL)"
 
+# What a merge can do with one column of a matched row.
+COLUMN_RULES = {"add": _SUM, "greatest": "max({0})", "least": "min({0})", "replace": _NEWEST}
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -32,6 +38,8 @@ class MergeRule:
     """A combined row that fails this SQL condition counts as deleted."""
     strict_nulls: bool = False
     """Whether a null key matches nothing, so that each merge inserts its own row for it."""
+    keeps_repeats: bool = False
+    """Whether adopted rows with the same key stay apart until a merge matches that key."""
 
     @classmethod
     def replacing(
@@ -53,6 +61,20 @@ class MergeRule:
         default = _SUM_UNLESS_NULL if strict_nulls else _SUM
         return cls(list(keys), default, dict(overrides or {}), keep, strict_nulls)
 
+    @classmethod
+    def by_column(
+        cls, keys: Sequence[str], rules: Mapping[str, str], *, strict_nulls: bool = False
+    ) -> "MergeRule":
+        """Each column follows its entry of `COLUMN_RULES`, and is added if ``rules`` has none."""
+        if unknown := set(rules.values()) - set(COLUMN_RULES):
+            raise ValueError(f"unknown rules {sorted(unknown)}; choose from {list(COLUMN_RULES)}")
+        overrides = {
+            name: COLUMN_RULES[rule].format(f"`{name}`")
+            for name, rule in rules.items()
+            if rule != "add"
+        }
+        return cls.adding(keys, overrides, strict_nulls=strict_nulls)
+
     @classmethod
     def greatest(
         cls, keys: Sequence[str], ranking: Sequence[str], overrides: Mapping[str, str] | None = None
@@ -77,13 +99,32 @@ class MergeRule:
         """Combine the stored rows of several commits."""
         aggregates = [F.expr(aggregate) for aggregate in self._aggregates(schema)]
         groups = stored.groupBy(*(F.expr(group) for group in self._grouping()))
-        return groups.agg(F.max(VERSION).alias(VERSION), *aggregates).select(*schema.names, VERSION)
+        columns = [*schema.names, VERSION]
+        combined = groups.agg(F.max(VERSION).alias(VERSION), *aggregates).select(*columns)
+        if not self.keeps_repeats:
+            return combined
+        is_merged = F.col(VERSION) > ADOPTED
+        adopted = stored.where(~is_merged).alias("adopted")
+        merged = stored.where(is_merged).alias("merged")
+        unmatched = adopted.join(merged, F.expr(self._same_key()), "left_anti")
+        return combined.where(is_merged).union(unmatched.select(*columns))
 
     def combine_sql(self, relation: str, schema: StructType) -> str:
         """`combine` and ``keep`` as the FROM clause of a view."""
         columns = ", ".join([*(f"`{key}`" for key in self.keys), *self._aggregates(schema)])
         grouping = ", ".join(self._grouping())
-        return f"(SELECT {columns} FROM {relation} GROUP BY {grouping}) WHERE {self.keep}"
+        rows = f"SELECT {columns} FROM {relation} GROUP BY {grouping}"
+        if self.keeps_repeats:
+            names = ", ".join(f"`{name}`" for name in dict.fromkeys([*self.keys, *schema.names]))
+            rows += f""" HAVING max({VERSION}) > {ADOPTED}
+                UNION ALL SELECT {names} FROM {relation} AS adopted ANTI JOIN {relation} AS merged
+                ON merged.{VERSION} > {ADOPTED} AND {self._same_key()}
+                WHERE {VERSION} = {ADOPTED}"""
+        return f"({rows}) WHERE {self.keep}"
+
+    def _same_key(self) -> str:
+        equals = "=" if self.strict_nulls else "<=>"
+        return " AND ".join(f"adopted.`{key}` {equals} merged.`{key}`" for key in self.keys)
 
     def _grouping(self) -> list[str]:
         keys = [f"`{key}`" for key in self.keys]

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertally.functions.items import document_amount, filled_count, has_items
 from ordertally.functions.money import cents, finite
+from ordertally.schemas import ITEMS_KEY
 
 BY_CUSTOMER = ("customer_id",)
 BY_ORDER = ("customer_id", "order_id")
@@ -38,6 +40,21 @@ def item_shares() -> list[Column]:
     ]
 
 
+def document_shares() -> list[Column]:
+    """What all items of one nested document contribute to `item_measures`."""
+    return [
+        filled_count("order_item_id").cast("bigint").alias("products_purchased"),
+        document_amount().alias("amount_spent"),
+    ]
+
+
+def shares_of(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` and the shares of each flat item row, or of each document that has items."""
+    if ITEMS_KEY in rows.columns:
+        return rows.where(has_items()).select(*columns, *document_shares())
+    return rows.select(*columns, *item_shares())
+
+
 def exact_totals(items: DataFrame, keys: Sequence[str] = BY_CUSTOMER, *more: Column) -> DataFrame:
     """Exact totals per key of a table or micro-batch, plus any further aggregates."""
     orders_placed = F.count_distinct("order_id").alias("orders_placed")

@@ -49,7 +49,7 @@ ADDED_FEED_TOTALS_SQL = f"""
 def stream_repaired_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact customer totals with the misspelled array key accepted and bad lines quarantined."""
     with JsonFeed(spark, data_dir) as feed:
-        return feed.through(feed_jobs.start_repaired_totals).in_two_runs().read()
+        return feed.through(feed_jobs.start_repaired_totals).batch_by_batch().read()
 
 
 REPAIRED_FEED_TOTALS_SQL = f"""

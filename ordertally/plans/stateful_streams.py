@@ -14,7 +14,7 @@ from ordertally.streaming.replay import Replay, side_by_side
 def stream_update_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals that each batch emits, so that totals can be read as of any batch."""
     with DocumentFeed(spark, data_dir) as feed:
-        log = feed.through(stateful_jobs.keep_changelog).batch_by_batch().read()
+        log = feed.nested_through(stateful_jobs.keep_changelog).batch_by_batch().read()
         return log.select(feed.batch_no(), *log.columns[1:])
 
 
@@ -50,7 +50,7 @@ FROM (SELECT DISTINCT batch_no FROM order_docs) b"""
 def stream_totals_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer totals as published in a CSV, a JSON and a Parquet folder, read back from each."""
     with DocumentFeed(spark, data_dir) as feed:
-        job = feed.through(stateful_jobs.keep_exported_totals).in_two_runs()
+        job = feed.nested_through(stateful_jobs.keep_exported_totals).in_two_runs()
     contents = [
         folder.read().select(F.lit(file_format).alias("file_format"), "*")
         for file_format, folder in job.tables.items()
@@ -94,7 +94,7 @@ def stream_daily_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per day and state, with late files correcting days that were already published."""
     columns = ["written_at", "state", "order_id", "item_id", "subtotal"]
     with DocumentFeed(spark, data_dir, columns) as feed:
-        return feed.through(stateful_jobs.keep_daily_state_totals).in_two_runs().read()
+        return feed.nested_through(stateful_jobs.keep_daily_state_totals).in_two_runs().read()
 
 
 DAILY_STATE_TOTALS_SQL = f"""

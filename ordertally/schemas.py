@@ -64,7 +64,8 @@ FLAT_SCHEMA = _struct(
 )
 
 MEASURE_COLUMNS = ("orders_placed", "products_purchased", "amount_spent")
-MEASURES_DDL = "orders_placed bigint, products_purchased bigint, amount_spent double"
+ITEM_MEASURES_DDL = "products_purchased bigint, amount_spent double"
+MEASURES_DDL = f"orders_placed bigint, {ITEM_MEASURES_DDL}"
 TOTALS_DDL = f"customer_id bigint, {MEASURES_DDL}"
 
 # The established layout of the result table, which narrows the amount to a float.

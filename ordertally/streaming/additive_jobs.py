@@ -7,6 +7,7 @@ creates its tables if need be, and returns a started `Job`.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,19 @@ from ordertally.operators.totals import (
     item_measures,
     item_shares,
 )
-from ordertally.schemas import FLAT_COLUMNS, FLAT_SCHEMA, FLOAT_TOTALS_DDL, MEASURES_DDL, TOTALS_DDL
+from ordertally.schemas import (
+    FLAT_COLUMNS,
+    FLAT_SCHEMA,
+    FLOAT_TOTALS_DDL,
+    ITEM_MEASURES_DDL,
+    MEASURES_DDL,
+    TOTALS_DDL,
+)
 from ordertally.streaming.runner import HISTORY_BATCH, Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule, Table
 
 logger = logging.getLogger(__name__)
 
-_ITEM_MEASURES_DDL = "products_purchased bigint, amount_spent double"
-
 # A sketch of 2^11 buckets takes at most 2 KB and has a relative standard error of 2.3%.
 SKETCH_BITS = 11
 
@@ -46,7 +52,7 @@ def keep_added_totals(
     adding = MergeRule.adding(BY_CUSTOMER, strict_nulls=strict_nulls)
     rule = replace(adding, overrides={"amount_spent": adding.default.format("_amount")})
     schema = f"{FLOAT_TOTALS_DDL}, _amount double"
-    table = KeyedTable(items.sparkSession, config.table_dir, schema, rule, name=config.name)
+    table = KeyedTable.planned(items.sparkSession, config.table_dir, schema, rule, name=config.name)
 
     def add(totals: DataFrame, batch_id: int) -> None:
         table.merge(totals.withColumnRenamed("amount_spent", "_amount"), batch_id)
@@ -54,10 +60,9 @@ def keep_added_totals(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         add(exact_totals(batch), batch_id)
 
-    if opening_totals is not None:
-        add(opening_totals, HISTORY_BATCH)
-    stream = items.select(*TOTALS_INPUT)
-    return start_job("added-totals", stream, write_batch, {"totals": table}, config)
+    load = None if opening_totals is None else partial(add, opening_totals, HISTORY_BATCH)
+    stream, tables = items.select(*TOTALS_INPUT), {"totals": table}
+    return start_job("added-totals", stream, write_batch, tables, config, load_history=load)
 
 
 def _log_step(step: str, batch_id: int) -> None:
@@ -76,14 +81,14 @@ def keep_audited_totals(
     """
     spark = items.sparkSession
     seen = {"first_batch": "min(first_batch)", "last_batch": "max(last_batch)"}
-    totals = KeyedTable(
+    totals = KeyedTable.planned(
         spark,
         config.subfolder("totals"),
         f"{TOTALS_DDL}, first_batch bigint, last_batch bigint",
         MergeRule.adding(BY_CUSTOMER, seen),
         name=config.name,
     )
-    audit = Table(
+    audit = Table.planned(
         spark,
         config.subfolder("audit"),
         "batch_id bigint, customers_inserted bigint, customers_updated bigint, "
@@ -113,14 +118,14 @@ def keep_audited_totals(
 
 def keep_order_totals(items: DataFrame, config: JobConfig) -> Job:
     """Totals per customer and order, from which `roll_up_orders` gets exact order counts."""
-    table = sum_table(items.sparkSession, config.table_dir, BY_ORDER, config.name)
+    table = _sum_table(items.sparkSession, config.table_dir, BY_ORDER, config.name)
     stream = items.select(*BY_ORDER, *item_shares())
     return start_job("order-totals", stream, table.merge, {"orders": table}, config)
 
 
-def roll_up_orders(order_totals: DataFrame) -> DataFrame:
-    """Customer totals from one row per customer and order."""
-    return order_totals.groupBy("customer_id").agg(
+def roll_up_orders(order_totals: DataFrame, keys: Sequence[str] = BY_CUSTOMER) -> DataFrame:
+    """Totals per key from one row per key and order."""
+    return order_totals.groupBy(*keys).agg(
         F.count("order_id").alias("orders_placed"),
         F.sum("products_purchased").alias("products_purchased"),
         F.sum("amount_spent").alias("amount_spent"),
@@ -135,7 +140,7 @@ def keep_sketched_totals(items: DataFrame, config: JobConfig) -> Job:
     union = "hll_union_agg(_orders)"
     sketches = {"_orders": union, "orders_placed": f"hll_sketch_estimate({union})"}
     schema, rule = f"{TOTALS_DDL}, _orders binary", MergeRule.adding(BY_CUSTOMER, sketches)
-    table = KeyedTable(items.sparkSession, config.table_dir, schema, rule, name=config.name)
+    table = KeyedTable.planned(items.sparkSession, config.table_dir, schema, rule, name=config.name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sketch = F.hll_sketch_agg("order_id", SKETCH_BITS).alias("_orders")
@@ -152,7 +157,7 @@ def keep_customer_product_totals(items: DataFrame, config: JobConfig) -> Job:
     last micro-batch that touched the row.
     """
     keys = ["customer_id", "product_id"]
-    table = KeyedTable(
+    table = KeyedTable.planned(
         items.sparkSession,
         config.table_dir,
         "customer_id bigint, product_id bigint, products_purchased bigint, units bigint, "
@@ -178,9 +183,9 @@ def keep_fanned_out_tables(items: DataFrame, config: JobConfig) -> Job:
     `Job.read_in_step` reads all three as of the same batch.
     """
     spark = items.sparkSession
-    customers = sum_table(spark, config.subfolder("customer"), BY_CUSTOMER, config.name)
-    orders = sum_table(spark, config.subfolder("order"), BY_ORDER)
-    lines = Table(spark, config.subfolder("item"), FLAT_SCHEMA)
+    customers = _sum_table(spark, config.subfolder("customer"), BY_CUSTOMER, config.name)
+    orders = _sum_table(spark, config.subfolder("order"), BY_ORDER)
+    lines = Table.planned(spark, config.subfolder("item"), FLAT_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with lines.appending(batch, batch_id) as new_items:
@@ -193,9 +198,9 @@ def keep_fanned_out_tables(items: DataFrame, config: JobConfig) -> Job:
     return start_job("fan-out", stream, write_batch, tables, config)
 
 
-def sum_table(
+def _sum_table(
     spark: SparkSession, path: str, keys: Sequence[str], name: str | None = None
 ) -> KeyedTable:
     """A table that adds up items and spending per combination of the id columns ``keys``."""
-    schema = ", ".join([*(f"{key} bigint" for key in keys), _ITEM_MEASURES_DDL])
-    return KeyedTable(spark, path, schema, MergeRule.adding(keys), name=name)
+    schema = ", ".join([*(f"{key} bigint" for key in keys), ITEM_MEASURES_DDL])
+    return KeyedTable.planned(spark, path, schema, MergeRule.adding(keys), name=name)

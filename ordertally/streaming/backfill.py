@@ -1,14 +1,15 @@
 """Load order history in one batch run and let a stream carry on from it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertally.operators.joins import join_on_keys
-from ordertally.operators.totals import BY_CUSTOMER, BY_ORDER, TOTALS_INPUT, item_shares
+from ordertally.operators.totals import BY_CUSTOMER, TOTALS_INPUT
 from ordertally.schemas import TOTALS_DDL
-from ordertally.streaming.additive_jobs import sum_table
 from ordertally.streaming.runner import HISTORY_BATCH, Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule
+from ordertally.tables.counted_orders import CountedOrders
 
 _ORIGIN = """CASE
     WHEN NOT bool_or(_live) THEN 'history' WHEN NOT bool_or(_history) THEN 'live' ELSE 'both'
@@ -24,30 +25,23 @@ def keep_backfilled_totals(history: DataFrame, live: DataFrame, config: JobConfi
     """
     spark = live.sparkSession
     origins = {"origin": _ORIGIN, "_history": "bool_or(_history)", "_live": "bool_or(_live)"}
-    totals = KeyedTable(
+    totals = KeyedTable.planned(
         spark,
         config.subfolder("totals"),
         f"{TOTALS_DDL}, origin string, _history boolean, _live boolean",
         MergeRule.adding(BY_CUSTOMER, origins),
         name=config.name,
     )
-    counted = sum_table(spark, config.subfolder("counted_orders"), BY_ORDER)
+    counted = CountedOrders.planned(
+        spark, config.subfolder("counted_orders"), buckets=config.state_partitions
+    )
 
     def write_batch(items: DataFrame, batch_id: int) -> None:
-        with counted.merging(items.select(*BY_ORDER, *item_shares()), batch_id) as orders:
-            known = counted.lookup(orders.select(*BY_ORDER))
-            marks = known.select(*BY_ORDER, F.lit(True).alias("known"))
-            is_new = F.col("order_id").isNotNull() & F.col("known").isNull()
-            increments = join_on_keys(orders, marks, BY_ORDER, "left").withColumns(
-                {
-                    "orders_placed": is_new.cast("bigint"),
-                    "_history": F.lit(batch_id == HISTORY_BATCH),
-                    "_live": F.lit(batch_id != HISTORY_BATCH),
-                }
-            )
-            totals.merge(increments, batch_id)
-
-    if not counted.version().includes(HISTORY_BATCH):
-        write_batch(history, HISTORY_BATCH)
-    tables = {"totals": totals, "counted_orders": counted}
-    return start_job("backfilled-totals", live.select(*TOTALS_INPUT), write_batch, tables, config)
+        is_history = F.lit(batch_id == HISTORY_BATCH)
+        with counted.counting(items, batch_id) as increments:
+            marked = increments.withColumns({"_history": is_history, "_live": ~is_history})
+            totals.merge(marked, batch_id)
+
+    load = partial(write_batch, history, HISTORY_BATCH)
+    stream, tables = live.select(*TOTALS_INPUT), {"totals": totals, "counted_orders": counted}
+    return start_job("backfilled-totals", stream, write_batch, tables, config, load_history=load)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordertally.schemas import FLAT_COLUMNS
 from ordertally.streaming.runner import Job, JobConfig, start_job
-from ordertally.tables import KeyedTable, MergeRule, Table
+from ordertally.tables import LookupTable, MergeRule, Table
 from ordertally.tables.reversible import ReversibleTotals
 from ordertally.workspace import cached
 
@@ -26,16 +26,23 @@ def keep_corrected_totals(items: DataFrame, config: JobConfig) -> Job:
     """
     spark = items.sparkSession
     stream = items.select(*FLAT_COLUMNS, "written_at")
-    totals = ReversibleTotals(spark, config.subfolder("totals"), name=config.name)
-    versions = KeyedTable(spark, config.subfolder("versions"), _ITEM_VERSION_DDL, _NEWEST_VERSION)
-    set_aside = Table(spark, config.subfolder("set_aside"), stream.schema)
+    totals = ReversibleTotals.planned(spark, config.subfolder("totals"), name=config.name)
+    versions = LookupTable.planned(
+        spark,
+        config.subfolder("versions"),
+        _ITEM_VERSION_DDL,
+        _NEWEST_VERSION,
+        lookup_by=["order_id"],
+        buckets=config.state_partitions,
+    )
+    set_aside = Table.planned(spark, config.subfolder("set_aside"), stream.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         identified = F.col("order_id").isNotNull() & F.col("item_id").isNotNull()
         set_aside.append(batch.where(~identified), batch_id)
         with (
             versions.merging(batch.where(identified), batch_id) as arrived,
-            cached(versions.lookup(arrived.select("order_id"))) as before,
+            cached(versions.lookup(arrived)) as before,
         ):
             after = _NEWEST_VERSION.prepare(before.unionByName(arrived), versions.schema)
             totals.exchange(before, after, batch_id)

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.functions.items import has_items
 from ordertally.operators.flatten import flatten
-from ordertally.operators.totals import BY_CUSTOMER, TOTALS_INPUT
+from ordertally.operators.totals import BY_CUSTOMER, BY_ORDER, TOTALS_INPUT, document_shares
 from ordertally.schemas import FLOAT_TOTALS_DDL, KNOWN_SPELLINGS, order_schema_for
 from ordertally.sources.json_orders import parse_lines, stream_lines, stream_orders
 from ordertally.streaming.additive_jobs import keep_added_totals
@@ -23,7 +24,8 @@ from ordertally.streaming.runner import (
     start_append_job,
     start_job,
 )
-from ordertally.streaming.state import running_totals
+from ordertally.streaming.sql_jobs import BatchQuery, keep_batch_query
+from ordertally.streaming.state import count_orders, shuffled_once, sum_within_tasks
 from ordertally.streaming.stateful_jobs import keep_complete_totals, keep_replaced_totals
 from ordertally.tables import KeyedTable, MergeRule, Table
 from ordertally.workspace import cached
@@ -53,7 +55,7 @@ def start_replaced_totals(
 ) -> Job:
     """Keep exact totals in state, and replace the changed customers in the table."""
     config = JobConfig(table_dir, progress_dir, trigger, **settings)
-    return keep_replaced_totals(_watch_items(spark, input_dir, trigger), config, strict_nulls)
+    return keep_replaced_totals(_watch_orders(spark, input_dir, trigger), config, strict_nulls)
 
 
 def start_added_totals(
@@ -63,11 +65,36 @@ def start_added_totals(
     progress_dir: str,
     trigger: Trigger = CATCH_UP,
     strict_nulls: bool = False,
+    opening_totals: DataFrame | None = None,
     **settings,
 ) -> Job:
-    """Keep no state: total each batch alone and add it into the table."""
+    """Keep no state: total each batch alone and add it into the table.
+
+    At its first start, the table is filled with ``opening_totals``, an existing result table.
+    """
     config = JobConfig(table_dir, progress_dir, trigger, **settings)
-    return keep_added_totals(_watch_items(spark, input_dir, trigger), config, strict_nulls)
+    items = _watch_items(spark, input_dir, trigger)
+    return keep_added_totals(items, config, strict_nulls, opening_totals)
+
+
+def start_batch_query(
+    spark: SparkSession,
+    input_dir: str,
+    table_dir: str,
+    progress_dir: str,
+    trigger: Trigger = CATCH_UP,
+    *,
+    query: BatchQuery,
+    opening_totals: DataFrame | None = None,
+    **settings,
+) -> Job:
+    """Run your SQL on each batch alone, and merge its rows into the table by a rule per column.
+
+    At its first start, the table is filled with ``opening_totals``, an existing result table.
+    """
+    config = JobConfig(table_dir, progress_dir, trigger, **settings)
+    orders = stream_orders(spark, input_dir, **trigger.source_options())
+    return keep_batch_query(orders, query, config, opening_totals)
 
 
 def start_item_log(
@@ -76,11 +103,10 @@ def start_item_log(
     table_dir: str,
     progress_dir: str,
     trigger: Trigger = CATCH_UP,
-    name: str = "order_items",
     **settings,
 ) -> Job:
-    """Append one flat row per item to the catalog table ``name``, keeping no state."""
-    config = JobConfig(table_dir, progress_dir, trigger, name, **settings)
+    """Append one flat row per item to a Parquet table, keeping no state."""
+    config = JobConfig(table_dir, progress_dir, trigger, **settings)
     items = flatten(stream_orders(spark, input_dir, **trigger.source_options()))
     return start_append_job("item-log", items, config)
 
@@ -102,42 +128,68 @@ def start_repaired_totals(
     """
     config = JobConfig(table_dir, progress_dir, trigger, **settings)
     rule = MergeRule.replacing(BY_CUSTOMER)
-    totals = KeyedTable(spark, config.subfolder("totals"), FLOAT_TOTALS_DDL, rule, name=config.name)
-    quarantine = Table(spark, config.subfolder("quarantine"), "batch_id bigint, raw_line string")
-    losses = Table(
+    totals = KeyedTable.planned(
+        spark, config.subfolder("totals"), FLOAT_TOTALS_DDL, rule, name=config.name
+    )
+    quarantine = Table.planned(
+        spark, config.subfolder("quarantine"), "batch_id bigint, raw_line string"
+    )
+    losses = Table.planned(
         spark,
         config.subfolder("losses"),
         "batch_id bigint, unreadable_lines bigint, documents_without_array bigint",
     )
 
     lines = parse_lines(stream_lines(spark, input_dir, **trigger.source_options()), spellings)
-    kind = F.col("line_kind")
-    unreadable = kind == "unreadable"
-    faults = lines.where((kind != "blank") & F.col("line_items").isNull()).select(
-        kind, F.when(unreadable, F.col("raw_line")).alias("raw_line")
-    )
-    # The faults ride along with the changed customers, so all tables share the same batches.
-    # Finding them takes a second pass over each batch's files, but keeps them out of the state.
-    changed = running_totals(flatten(lines, TOTALS_INPUT))
-    stream = changed.unionByName(faults, allowMissingColumns=True)
+    fault, copies = F.col("fault"), F.col("copies")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             counts = batch.agg(
-                F.count_if(unreadable).alias("unreadable_lines"),
-                F.count_if(kind == "document").alias("documents_without_array"),
+                F.sum(F.when(fault == "unreadable", copies)).alias("unreadable_lines"),
+                F.sum(F.when(fault == "document", copies)).alias("documents_without_array"),
             )
             stamp = {"batch_id": F.lit(batch_id)}
-            losses.append(counts.withColumns(stamp), batch_id)
-            quarantine.append(batch.where(unreadable).withColumns(stamp), batch_id)
-            totals.merge(batch.where(kind.isNull()), batch_id)
+            losses.append(counts.fillna(0).withColumns(stamp), batch_id)
+            each_copy = F.explode(F.array_repeat("raw_line", copies.cast("int"))).alias("raw_line")
+            unreadable = batch.where(fault == "unreadable").select(each_copy)
+            quarantine.append(unreadable.withColumns(stamp), batch_id)
+            totals.merge(batch.where(fault.isNull()), batch_id)
 
     tables = {"totals": totals, "quarantine": quarantine, "losses": losses}
+    stream = _changes_and_faults(lines)
     return start_job("repaired-totals", stream, write_batch, tables, config, "update")
 
 
-def _watch_items(spark: SparkSession, input_dir: str, trigger: Trigger) -> DataFrame:
+def _changes_and_faults(lines: DataFrame) -> DataFrame:
+    """The changed customers, and rows with the ``fault`` and the ``copies`` of lines without array.
+
+    The faults ride through the shuffle of the totals and branch off before the state. So each line
+    is parsed once, and all tables share the same batches.
+    """
+    kind = F.col("line_kind")
+    fault = F.when((kind != "blank") & F.col("line_items").isNull(), kind)
+    # Faults mostly have no ids, and would all meet in one task.
+    order_id = F.when(fault.isNull(), F.col("order_id")).otherwise(F.xxhash64("raw_line"))
+    shares = lines.where(has_items() | fault.isNotNull()).select(
+        "customer_id",
+        order_id.alias("order_id"),
+        fault.alias("fault"),
+        F.when(kind == "unreadable", F.col("raw_line")).alias("raw_line"),
+        F.lit(1).cast("bigint").alias("copies"),
+        *document_shares(),
+    )
+    rows = shuffled_once(sum_within_tasks(shares, [*BY_ORDER, "fault", "raw_line"]), BY_ORDER)
+    faults = rows.where(F.col("fault").isNotNull()).select("fault", "raw_line", "copies")
+    changed = count_orders(rows.where(F.col("fault").isNull()).drop(*faults.columns))
+    return changed.unionByName(faults, allowMissingColumns=True)
+
+
+def _watch_orders(spark: SparkSession, input_dir: str, trigger: Trigger) -> DataFrame:
     # Spark's JSON parser converts every declared item field, whether or not a job uses it.
     schema = order_schema_for(TOTALS_INPUT)
-    orders = stream_orders(spark, input_dir, schema, **trigger.source_options())
-    return flatten(orders, TOTALS_INPUT)
+    return stream_orders(spark, input_dir, schema, **trigger.source_options())
+
+
+def _watch_items(spark: SparkSession, input_dir: str, trigger: Trigger) -> DataFrame:
+    return flatten(_watch_orders(spark, input_dir, trigger), TOTALS_INPUT)

@@ -2,11 +2,12 @@
 
 Batch ids only mean something together with the progress folder that counts them. A second job on
 the same folder would skip input or fail on foreign state, and a fresh folder on a filled table
-would deliver everything again. Both are refused before the stream starts.
+would deliver everything again. Both are refused before anything is created or read.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from ordertally.filesystem import Folder
 
@@ -17,8 +18,9 @@ class OwnershipError(ValueError):
     """The progress folder and the tables don't belong together."""
 
 
-def claim(job: str, progress: Folder, outputs: Iterable[Folder]) -> None:
-    """Record at the first start that these belong together, and verify it at every later one."""
+@contextmanager
+def claiming(job: str, progress: Folder, outputs: Iterable[Folder]) -> Iterator[None]:
+    """Verify that these belong together. At a first start, record it if the block succeeds."""
     folders = {folder.path: folder for folder in outputs}
     wanted = {"job": job, "outputs": sorted(folders)}
     has_run = bool(progress.exists("offsets") and progress.size("offsets"))
@@ -43,6 +45,7 @@ def claim(job: str, progress: Folder, outputs: Iterable[Folder]) -> None:
             raise OwnershipError(
                 f"{path} was filled under other progress, once kept in {writer['progress']}"
             )
+    yield
     for folder in unclaimed:
         folder.create_json(_CLAIM, owner)
 

@@ -4,16 +4,16 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertally.filesystem import Folder
-from ordertally.streaming.ownership import claim
+from ordertally.streaming.ownership import claiming
 from ordertally.tables import Table
-from ordertally.tables.folders import CatalogTable, ExportFolder
+from ordertally.tables.folders import ExportFolder, SinkTable
 from ordertally.workspace import session_settings
 
-Output = Table | ExportFolder | CatalogTable
+Output = Table | ExportFolder | SinkTable
 
 # What a table is given in advance is committed as the batch before the stream's first, batch 0.
 HISTORY_BATCH = -1
@@ -76,8 +76,8 @@ class JobConfig:
 
     Started again with the same two locations, a job carries on where it stopped. One with several
     tables keeps them in subfolders of ``table_dir``. With a ``name``, the result table can also be
-    queried with SQL. A job with state keeps for good the ``state_partitions`` of its first start,
-    by default the session's shuffle partitions.
+    queried with SQL. A job keeps for good the ``state_partitions`` of its first start, by default
+    the session's shuffle partitions, for its state or for the buckets of its lookup tables.
     """
 
     table_dir: str
@@ -104,7 +104,10 @@ class Job:
         return next(iter(self.tables.values()))
 
     def read(self) -> DataFrame:
-        """The result table as last committed. This is safe while the stream runs."""
+        """The result table as last committed.
+
+        This is safe while the stream runs, except for an export, whose files each refresh replaces.
+        """
         return self.table.read()
 
     def read_in_step(self) -> dict[str, DataFrame]:
@@ -139,13 +142,21 @@ def start_job(
     tables: Mapping[str, Output],
     config: JobConfig,
     output_mode: str = "append",
+    *,
+    has_state: bool = False,
+    load_history: Callable[[], None] | None = None,
 ) -> Job:
     """Hand each batch of a stream to ``write_batch(rows, batch_id)`` and return at once.
 
     After a crash Spark delivers the last batch again, so ``write_batch`` must pass the id on to
-    every table it writes.
+    every table it writes. Give the ``tables`` as `Table.planned`, so that a refused start leaves no
+    trace. ``load_history`` is called before the stream starts, until all tables have
+    `HISTORY_BATCH`. Set ``has_state`` for a stream that keeps state although it only appends.
     """
-    has_state = output_mode != "append"
+    has_state = has_state or output_mode != "append"
+    _take_over(stream.sparkSession, job_name, tables, config)
+    if load_history and not all(_includes(table, HISTORY_BATCH) for table in tables.values()):
+        load_history()
 
     def write_once(rows: DataFrame, batch_id: int) -> None:
         if not all(_includes(table, batch_id) for table in tables.values()):
@@ -157,33 +168,46 @@ def start_job(
     partitions = config.state_partitions if has_state else None
     with (
         session_settings(stream.sparkSession, {PARTITIONS: partitions} if partitions else {}),
-        _writer(job_name, stream, tables, config) as writer,
+        _writer(stream, config) as writer,
     ):
         query = writer.outputMode(output_mode).foreachBatch(write_once).start()
     return Job(query, tables, config.trigger)
 
 
 def start_append_job(job_name: str, stream: DataFrame, config: JobConfig) -> Job:
-    """Append a stream without aggregates to the catalog table ``config.name``."""
-    table = CatalogTable(stream.sparkSession, config.table_dir, config.name)
-    tables = {table.name: table}
-    with _writer(job_name, stream, tables, config) as writer:
-        query = writer.toTable(table.name, format="parquet", path=table.folder.path)
+    """Append a stream without aggregates to Parquet files, as a catalog table if it has a name."""
+    table = SinkTable(stream.sparkSession, config.table_dir, stream.schema, config.name)
+    tables = {"rows": table}
+    _take_over(stream.sparkSession, job_name, tables, config)
+    with _writer(stream, config) as writer:
+        writer = writer.format("parquet").option("path", table.folder.path)
+        query = writer.toTable(table.name) if table.name else writer.start()
     return Job(query, tables, config.trigger)
 
 
+def _take_over(
+    spark: SparkSession, job_name: str, tables: Mapping[str, Output], config: JobConfig
+) -> None:
+    """Make every check that could refuse the job, and only then create and publish its tables."""
+    outputs = tables.values()
+    with claiming(job_name, Folder(spark, config.progress_dir), [each.folder for each in outputs]):
+        for output in outputs:
+            if isinstance(output, Table | SinkTable):
+                output.verify()
+    for output in outputs:
+        if isinstance(output, Table):
+            output.open()
+
+
 def _includes(table: Output, batch_id: int) -> bool:
     return isinstance(table, Table) and table.version().includes(batch_id)
 
 
 @contextmanager
-def _writer(
-    job_name: str, stream: DataFrame, tables: Mapping[str, Output], config: JobConfig
-) -> Iterator[DataStreamWriter]:
+def _writer(stream: DataFrame, config: JobConfig) -> Iterator[DataStreamWriter]:
     """A writer with the job's trigger and progress, to be started inside the block."""
     spark = stream.sparkSession
     progress = Folder(spark, config.progress_dir)
-    claim(job_name, progress, [table.folder for table in tables.values()])
     on_mounted_disk = progress.path.startswith("file:")
     defaults = STREAM_DEFAULTS | (MOUNTED_DISK_DEFAULTS if on_mounted_disk else {})
     with session_settings(spark, defaults, override=False):

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.functions.periods import micros, period_number
-from ordertally.operators.totals import BY_ORDER, TOTALS_INPUT, item_shares
+from ordertally.operators.totals import BY_CUSTOMER, BY_ORDER, TOTALS_INPUT, item_shares
 from ordertally.schemas import MEASURES_DDL
 from ordertally.streaming.runner import Job, JobConfig, start_job
-from ordertally.tables import KeyedTable, MergeRule
+from ordertally.tables import LookupTable, MergeRule
 
 IDLE_GAP = timedelta(days=7)
 
@@ -32,27 +32,33 @@ def keep_active_spells(items: DataFrame, config: JobConfig, gap: timedelta = IDL
     A late document may join two spells, whose rows are then replaced by one.
     """
     spark = items.sparkSession
-    spells = KeyedTable(
+    spells = LookupTable.planned(
         spark,
         config.subfolder("spells"),
         "customer_id bigint, spell_start timestamp, spell_end timestamp, "
         f"{MEASURES_DDL}, _joined boolean",
         MergeRule.replacing(_SPELL_KEY, keep="_joined IS NULL"),
+        lookup_by=BY_CUSTOMER,
+        buckets=config.state_partitions,
         name=config.name,
     )
-    slot_totals = KeyedTable(
+    slot_totals = LookupTable.planned(
         spark,
         config.subfolder("slot_totals"),
         "customer_id bigint, slot bigint, previous_slot bigint, "
         f"first_at timestamp, last_at timestamp, {MEASURES_DDL}",
         MergeRule.adding(["customer_id", "slot", "previous_slot"], _WIDEST_SPAN),
+        lookup_by=BY_CUSTOMER,
+        buckets=config.state_partitions,
     )
-    order_slots = KeyedTable(
+    order_slots = LookupTable.planned(
         spark,
         config.subfolder("order_slots"),
         "customer_id bigint, order_id bigint, slot bigint, first_at timestamp, last_at timestamp, "
         "products_purchased bigint, amount_spent double",
         MergeRule.adding([*BY_ORDER, "slot"], _WIDEST_SPAN),
+        lookup_by=BY_ORDER,
+        buckets=config.state_partitions,
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -64,12 +70,11 @@ def keep_active_spells(items: DataFrame, config: JobConfig, gap: timedelta = IDL
         )
         with order_slots.merging(shares, batch_id) as arrived:
             appearances = arrived.where(F.col("order_id").isNotNull())
-            known = order_slots.lookup(appearances.select(*BY_ORDER))
+            known = order_slots.lookup(appearances)
             recounts = _recount_appearances(known, appearances)
             slot_totals.merge(arrived.unionByName(recounts, allowMissingColumns=True), batch_id)
-            customers = arrived.select("customer_id")
-            current = _spells_of(slot_totals.lookup(customers), gap)
-            spells.merge(_with_removals(current, spells.lookup(customers)), batch_id)
+            current = _spells_of(slot_totals.lookup(arrived), gap)
+            spells.merge(_with_removals(current, spells.lookup(arrived)), batch_id)
 
     stream = items.where(F.col("customer_id").isNotNull()).select(*TOTALS_INPUT, "written_at")
     tables = {"spells": spells, "slot_totals": slot_totals, "order_slots": order_slots}

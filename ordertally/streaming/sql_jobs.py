@@ -1,41 +1,103 @@
-"""Streaming jobs whose totals are written in SQL."""
+"""Streaming jobs whose totals are written in SQL.
 
-from collections.abc import Sequence
+In a query, ``{orders}``, ``{items}`` and ``{flat}`` stand for the views of `register_views`; other
+braces stay as they are. The query's text is part of its job, so a restart with another is refused.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
-from ordertally.operators.views import register_views
-from ordertally.streaming.runner import Job, JobConfig, start_job
-from ordertally.streaming.stateful_jobs import keep_upserted
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
+
+from ordertally.operators.views import OrderViews, register_views
+from ordertally.schemas import ORDER_SCHEMA, as_schema
+from ordertally.streaming.runner import HISTORY_BATCH, Job, JobConfig, start_job
+from ordertally.streaming.stateful_jobs import keep_rewritten, keep_upserted
 from ordertally.tables import KeyedTable, MergeRule
 from ordertally.workspace import unique_name
 
+_PLACEHOLDER = re.compile(rf"\{{({'|'.join(OrderViews._fields)})\}}")
+
+# An optimized plan that does nothing after its aggregate but compute columns.
+_ENDS_IN_AGGREGATE = re.compile(r"== Optimized Logical Plan ==\n(\W*Project .*\n)*\W*Aggregate ")
+
+
+@dataclass(frozen=True)
+class BatchQuery:
+    """SQL for one batch, and how its rows enter a table of the DDL ``schema``, matched on ``keys``.
+
+    ``rules`` says for a column whether to "add", which is the default, to keep the "greatest" or
+    the "least", or to "replace". With ``strict_nulls``, a null key matches nothing and adding null
+    gives null, as in a literal SQL merge.
+    """
+
+    sql: str
+    keys: Sequence[str]
+    schema: str
+    rules: Mapping[str, str] = field(default_factory=dict)
+    strict_nulls: bool = False
+
 
 def keep_running_query(orders: DataFrame, sql: str, keys: Sequence[str], config: JobConfig) -> Job:
     """Run a GROUP BY on ``keys`` over the whole stream and keep its result in a table.
 
-    In ``sql``, ``{orders}``, ``{items}`` and ``{flat}`` stand for the views of `register_views`.
-    Spark allows no ``count(distinct)`` here.
+    Each batch writes only the groups that it changed. But if rows can leave the result again, as
+    with HAVING or LIMIT, each batch rewrites the table. Spark allows no ``count(distinct)`` here.
     """
-    views = register_views(orders, unique_name("orders"))
-    aggregate = orders.sparkSession.sql(sql.format(**views._asdict()))
-    return keep_upserted("running-query", aggregate, keys, config)
+    job_name = f"running-query by {', '.join(keys)}: {sql.strip()}"
+    aggregate = orders.sparkSession.sql(_on_views(sql, orders, unique_name("orders")))
+    if _keeps_every_group(orders.sparkSession, sql):
+        return keep_upserted(job_name, aggregate, keys, config)
+    return keep_rewritten(job_name, aggregate, config)
 
 
-def keep_batch_query_sums(
-    orders: DataFrame, sql: str, keys: Sequence[str], schema: StructType | str, config: JobConfig
+def keep_batch_query(
+    orders: DataFrame, query: BatchQuery, config: JobConfig, opening_rows: DataFrame | None = None
 ) -> Job:
-    """Run a query on each batch alone and add its rows into a table with the given ``schema``.
+    """Run a query on each batch alone and merge its rows into a table. Any SQL works here.
 
-    The same three views are there, now over the batch. That is a plain table, so any SQL works.
+    At the first start, the table becomes a copy of ``opening_rows``. Those that share a key stay
+    apart until a batch brings that key, and are then merged with it.
     """
-    rule = MergeRule.adding(keys)
-    table = KeyedTable(orders.sparkSession, config.table_dir, schema, rule, name=config.name)
+    schema = as_schema(query.schema)
+    if strays := set(query.rules) - (set(schema.names) - set(query.keys)):
+        raise ValueError(f"the rules name {sorted(strays)}, which are no measures of the table")
+    rule = MergeRule.by_column(query.keys, query.rules, strict_nulls=query.strict_nulls)
+    # Floats are kept as doubles, since a large float would swallow small increments.
+    stored = [
+        StructField(each.name, DoubleType()) if each.dataType == FloatType() else each
+        for each in schema
+    ]
+    table = KeyedTable.planned(
+        orders.sparkSession,
+        config.table_dir,
+        StructType(stored),
+        replace(rule, keeps_repeats=True),
+        shown=[
+            f"CAST(`{each.name}` AS {each.dataType.simpleString()}) AS `{each.name}`"
+            for each in schema
+        ],
+        name=config.name,
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch belongs to the stream's own session; only that session sees views over it.
-        views = register_views(batch, "batch")
-        table.merge(batch.sparkSession.sql(sql.format(**views._asdict())), batch_id)
+        table.merge(batch.sparkSession.sql(_on_views(query.sql, batch, "batch")), batch_id)
+
+    job_name = f"batch-query: {query.sql.strip()}"
+    load = None if opening_rows is None else partial(table.adopt, opening_rows, HISTORY_BATCH)
+    return start_job(job_name, orders, write_batch, {"totals": table}, config, load_history=load)
+
+
+def _keeps_every_group(spark: SparkSession, sql: str) -> bool:
+    """Ask Spark for the query's plan, over a table without files since a stream has none yet."""
+    statement = _on_views(sql, spark.read.schema(ORDER_SCHEMA).parquet(), "_planned_orders")
+    return bool(_ENDS_IN_AGGREGATE.search(spark.sql(f"EXPLAIN EXTENDED {statement}").first()[0]))
+
 
-    return start_job("batch-query", orders, write_batch, {"sums": table}, config)
+def _on_views(sql: str, orders: DataFrame, name: str) -> str:
+    views = register_views(orders, name)
+    return _PLACEHOLDER.sub(lambda match: getattr(views, match[1]), sql)

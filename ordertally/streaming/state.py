@@ -7,37 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.filesystem import Folder
-from ordertally.operators.totals import BY_CUSTOMER, item_shares
+from ordertally.operators.totals import BY_CUSTOMER, shares_of
 
 
-def running_totals(items: DataFrame, keys: Sequence[str] = BY_CUSTOMER) -> DataFrame:
-    """`exact_totals` of a stream of flat item rows, for update or complete mode.
+def running_totals(rows: DataFrame, keys: Sequence[str] = BY_CUSTOMER) -> DataFrame:
+    """`exact_totals` of a stream of documents or flat item rows, for update or complete mode."""
+    pair = [*keys, "order_id"]
+    return count_orders(shuffled_once(sum_within_tasks(shares_of(rows, *pair), pair), pair), keys)
+
+
+def count_orders(shares: DataFrame, keys: Sequence[str] = BY_CUSTOMER) -> DataFrame:
+    """Running totals from shares that are `shuffled_once` by ``keys`` and ``order_id``.
 
     Spark refuses ``count(distinct)`` on a stream, and a set of order ids per customer would grow
     without bound inside one state row. So each (key, order) pair gets a small state row of its
     own, spread over all partitions, and passes a single marker on to the running count when it
     is first seen.
     """
-    # Giving every column a new name makes the two branches below identical to the optimizer, so
-    # they share one scan and one shuffle.
-    pair = {name: f"_{name}" for name in (*keys, "order_id")}
-    shares = items.select(*(F.col(old).alias(new) for old, new in pair.items()), *item_shares())
-    orders = sum_within_tasks(shares, list(pair.values())).repartition(*pair.values())
-
     marker = F.col("_first_seen")
-    first_seen = orders.dropDuplicates(list(pair.values())).withColumn("_first_seen", F.lit(True))
+    first_seen = shares.dropDuplicates([*keys, "order_id"]).withColumn("_first_seen", F.lit(True))
     return (
-        orders.withColumn("_first_seen", F.lit(False))
+        shares.withColumn("_first_seen", F.lit(False))
         .union(first_seen)
-        .groupBy(*(F.col(pair[key]).alias(key) for key in keys))
+        .groupBy(*keys)
         .agg(
-            F.count(F.when(marker, F.col(pair["order_id"]))).alias("orders_placed"),
+            F.count(F.when(marker, F.col("order_id"))).alias("orders_placed"),
             F.sum(F.when(~marker, F.col("products_purchased"))).alias("products_purchased"),
             F.sum(F.when(~marker, F.col("amount_spent"))).alias("amount_spent"),
         )
     )
 
 
+def shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle a stream so that all branches that start from it share one scan and one shuffle.
+
+    Spark reuses a shuffle only if its copies are equal. Observing every column keeps the optimizer
+    from moving each branch's own filters and projections below it.
+    """
+    counts = [F.count(name).alias(name) for name in rows.columns]
+    return rows.repartition(*keys).observe("shuffled", *counts)
+
+
 def sum_within_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up the other columns per key within each Arrow batch, with no shuffle and no state.
 

@@ -1,6 +1,7 @@
 """Jobs whose running totals live in Spark's state store.
 
 Each takes a stream of flat item rows, creates its table if need be, and returns a started `Job`.
+Those built on `running_totals` also take nested documents, which is faster.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,8 @@ from ordertally.workspace import cached
 
 def keep_rewritten(job_name: str, aggregate: DataFrame, config: JobConfig) -> Job:
     """Run any streaming aggregate in complete mode: its table is replaced at every trigger."""
-    table = Table(aggregate.sparkSession, config.table_dir, aggregate.schema, name=config.name)
+    spark = aggregate.sparkSession
+    table = Table.planned(spark, config.table_dir, aggregate.schema, name=config.name)
     return start_job(job_name, aggregate, table.overwrite, {"totals": table}, config, "complete")
 
 
@@ -37,7 +39,7 @@ def keep_upserted(
     """Run any streaming aggregate in update mode: changed keys replace their rows in its table."""
     spark = aggregate.sparkSession
     rule = MergeRule.replacing(keys, strict_nulls=strict_nulls)
-    table = KeyedTable(spark, config.table_dir, aggregate.schema, rule, name=config.name)
+    table = KeyedTable.planned(spark, config.table_dir, aggregate.schema, rule, name=config.name)
     return start_job(job_name, aggregate, table.merge, {"totals": table}, config, "update")
 
 
@@ -92,7 +94,7 @@ def keep_leaderboard(items: DataFrame, config: JobConfig, size: int = 100) -> Jo
     ranks all customers. Each task passes on only its own top ``size``.
     """
     schema = "spend_rank int, customer_id bigint, item_count bigint, cents_spent bigint"
-    table = Table(items.sparkSession, config.table_dir, schema, name=config.name)
+    table = Table.planned(items.sparkSession, config.table_dir, schema, name=config.name)
     spending = (
         items.select("customer_id", cents(F.col("subtotal")).alias("cents"))
         .dropna()
@@ -117,7 +119,7 @@ def keep_leaderboard(items: DataFrame, config: JobConfig, size: int = 100) -> Jo
 def keep_changelog(items: DataFrame, config: JobConfig) -> Job:
     """A log of the exact running totals of the customers in each batch, under its ``batch_id``."""
     schema = f"batch_id bigint, {TOTALS_DDL}"
-    log = Table(items.sparkSession, config.table_dir, schema, name=config.name)
+    log = Table.planned(items.sparkSession, config.table_dir, schema, name=config.name)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         log.append(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
@@ -136,7 +138,7 @@ def keep_write_volumes(items: DataFrame, config: JobConfig, output_mode: str = "
     """Count, instead of writing, the rows that customer totals emit per batch in an output mode."""
     check_output_mode(output_mode, "merged", aggregated=True)
     schema = "batch_id bigint, emitted_rows bigint"
-    log = Table(items.sparkSession, config.table_dir, schema, name=config.name)
+    log = Table.planned(items.sparkSession, config.table_dir, schema, name=config.name)
 
     def write_batch(emitted: DataFrame, batch_id: int) -> None:
         volume = emitted.agg(F.count("*").alias("emitted_rows"))

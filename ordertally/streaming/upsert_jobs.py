@@ -7,12 +7,18 @@ reordered documents all lead to the same table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.operators.joins import broadcast_if_small
 from ordertally.schemas import HEADER_TYPES, ITEM_COLUMNS, ITEM_TYPES
 from ordertally.streaming.runner import Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule
+from ordertally.workspace import cached
 
 PROFILE_FIELDS = ("customer_fname", "customer_lname", "city", "state", "pincode")
 
+# An order with more documents than this in one batch is reduced item by item, across all tasks,
+# before it is gathered. Other documents are shuffled whole, and only once.
+CROWDED_ORDER = 32
+
 # Between versions of an item that are equally new, these fields decide, in this order.
 _ITEM_TIE_BREAKS = (
     "order_item_subtotal",
@@ -36,7 +42,7 @@ _LINE_ITEMS = f"transform(_items, item -> struct({_DECLARED_FIELDS})) AS line_it
 def keep_customer_profiles(orders: DataFrame, config: JobConfig) -> Job:
     """Each customer's name and address, taken whole from the customer's newest document."""
     fields = ", ".join(f"{field} {HEADER_TYPES[field].simpleString()}" for field in PROFILE_FIELDS)
-    table = KeyedTable(
+    table = KeyedTable.planned(
         orders.sparkSession,
         config.table_dir,
         f"customer_id bigint, {fields}, first_seen timestamp, last_seen timestamp, _order bigint",
@@ -64,7 +70,7 @@ def keep_current_orders(orders: DataFrame, config: JobConfig) -> Job:
     An item that a newer document leaves out stays.
     """
     tie_breaks = ", ".join(f"{key}: {ITEM_TYPES[key].simpleString()}" for key in _ITEM_TIE_BREAKS)
-    table = KeyedTable(
+    table = KeyedTable.planned(
         orders.sparkSession,
         config.table_dir,
         "order_id bigint, customer_id bigint, "
@@ -84,7 +90,14 @@ def keep_current_orders(orders: DataFrame, config: JobConfig) -> Job:
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_newest_per_item(batch), batch_id)
+        counts = batch.groupBy("order_id").count()
+        with cached(counts.where(F.col("count") > CROWDED_ORDER).select("order_id")) as crowded:
+            crowded = broadcast_if_small(crowded)
+            whole = _whole_documents(batch.join(crowded, "order_id", "left_anti"))
+            reduced = _newest_per_item(batch.join(crowded, "order_id", "left_semi"))
+            rows = whole.union(reduced.select(*whole.columns))
+            # Few rows of a task share an order, so gathering before the shuffle would be in vain.
+            table.merge(rows.repartition("order_id"), batch_id)
 
     stream = orders.where(F.col("order_id").isNotNull()).select(
         "order_id", "customer_id", "written_at", "line_items"
@@ -92,6 +105,26 @@ def keep_current_orders(orders: DataFrame, config: JobConfig) -> Job:
     return start_job("current-orders", stream, write_batch, {"orders": table}, config)
 
 
+def _whole_documents(documents: DataFrame) -> DataFrame:
+    """Each document as a row of the table. The merge picks the newest versions from their union."""
+    versions = F.transform(
+        F.filter("line_items", lambda item: item["order_item_id"].isNotNull()),
+        lambda item: F.struct(
+            item["order_item_id"].alias("order_item_id"),
+            "written_at",
+            *(item[field].alias(field) for field in _ITEM_TIE_BREAKS),
+        ),
+    )
+    return documents.select(
+        "order_id",
+        "customer_id",
+        versions.alias("_items"),
+        F.lit(1).alias("document_count"),
+        F.col("written_at").alias("updated_at"),
+        F.when(F.col("customer_id").isNotNull(), F.col("written_at")).alias("_customer_at"),
+    )
+
+
 def _newest_per_item(documents: DataFrame) -> DataFrame:
     """One row per order and item, so that copies are gone before an order's items are gathered."""
     version = F.struct("written_at", *(f"item.{field}" for field in _ITEM_TIE_BREAKS))
@@ -110,7 +143,5 @@ def _newest_per_item(documents: DataFrame) -> DataFrame:
             F.count_if(is_first).alias("document_count"),
             F.max("written_at").alias("updated_at"),
         )
-        # An order's items lie in different tasks now, so gathering before the shuffle is in vain.
-        .repartition("order_id")
         .withColumn("_items", F.when(F.col("order_item_id").isNotNull(), only_version))
     )

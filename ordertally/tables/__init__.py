@@ -1,6 +1,6 @@
 """Result tables on plain Parquet that can be appended to, replaced and merged into atomically."""
 
 from ordertally.operators.merge_rules import MergeRule
-from ordertally.tables.table import KeyedTable, Table, open_table
+from ordertally.tables.table import KeyedTable, LookupTable, Table, open_table
 
-__all__ = ["KeyedTable", "MergeRule", "Table", "open_table"]
+__all__ = ["KeyedTable", "LookupTable", "MergeRule", "Table", "open_table"]

@@ -1,5 +1,7 @@
 """Outputs in plain file formats, for readers that know nothing of this library."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,8 +15,8 @@ class ExportFolder:
     """``<root>/<format>``: a folder of CSV, JSON or Parquet files that is refreshed whole.
 
     A refresh is written beside the folder and swapped in by renaming, so the folder never mixes
-    old and new rows, though it is absent for the moment between two renames. The copy that an
-    earlier run published is kept under ``<root>/_copies``.
+    old and new rows, though it is absent for the moment between two renames, and a read that spans
+    a refresh fails. The copy that an earlier run published is kept under ``<root>/_copies``.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str, schema: StructType | str):
@@ -44,14 +46,25 @@ class ExportFolder:
         return reader.options(**FORMAT_OPTIONS[self.file_format]).load(published)
 
 
-class CatalogTable:
-    """A named Parquet table that Spark's own file sink appends to, exactly once per batch."""
+class SinkTable:
+    """A Parquet table that Spark's own file sink appends to, exactly once per batch."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, name: str | None):
         self.spark = spark
+        self.schema = schema
         self.folder = Folder(spark, path)
         self.name = name
 
+    def verify(self) -> None:
+        """Refuse a name that is in use for another place: Spark would write there instead."""
+        if self.spark.catalog.tableExists(self.name):
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
+            location = json.loads(described).get("location")
+            if location is None or Folder(self.spark, location).path != self.folder.path:
+                raise ValueError(f"the name {self.name} belongs to another table")
+
     def read(self) -> DataFrame:
+        if self.name is None:
+            return self.spark.read.schema(self.schema).parquet(self.folder.path)
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)

@@ -3,22 +3,24 @@
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ordertally.filesystem import Folder
-from ordertally.operators.joins import join_on_keys, likely_matches
-from ordertally.operators.merge_rules import VERSION, MergeRule
+from ordertally.operators.joins import BROADCAST_ROWS
+from ordertally.operators.merge_rules import ADOPTED, VERSION, MergeRule
 from ordertally.schemas import as_schema
 from ordertally.tables.commits import RETENTION_SECONDS, Commits, Parts, Version
+from ordertally.workspace import temporary_name
 
 # Parts are rewritten as one only when at least this many can be combined.
 COMPACTION_FAN_IN = 8
 
-# From this size on, a lookup filters a table's rows before it shuffles them.
-LARGE_TABLE_BYTES = 1 << 30
+# The stored hash of the columns by which rows are looked up.
+_LOOKUP_HASH = "_lookup_hash"
 
 
 class Table:
@@ -44,6 +46,7 @@ class Table:
         shown: Sequence[str] | None = None,
         name: str | None = None,
         retention_seconds: float = RETENTION_SECONDS,
+        open_now: bool = True,
     ):
         self.spark = spark
         self.schema = as_schema(schema)
@@ -52,13 +55,29 @@ class Table:
         self.commits = Commits(self.folder, retention_seconds)
         public = [f"`{column}`" for column in self.schema.names if not column.startswith("_")]
         self._shown = list(shown or public)
-
+        if open_now:
+            self.verify()
+            self.open()
+
+    @classmethod
+    def planned(cls, *arguments, **options) -> Self:
+        """A table that leaves storage and catalog alone until `start_job` has accepted its job."""
+        return cls(*arguments, **options, open_now=False)
+
+    def verify(self) -> None:
+        """Refuse a path that holds another kind of table, and a name that shows another table."""
+        if self.commits.exist() and (found := self.version().definition) != self._definition():
+            raise ValueError(f"{self.folder.path} holds a different table: {found}")
+        if self.name and self.spark.catalog.tableExists(self.name):
+            entry = self.spark.catalog.getTable(self.name)
+            if entry.tableType != "VIEW" or entry.description not in (None, self.folder.path):
+                raise ValueError(f"the name {self.name} belongs to another table")
+
+    def open(self) -> None:
+        """Create the table if it is new, and point its name at it."""
         if not self.commits.exist():
-            self.commits.add(Version(self._definition()))
-        current = self.version()
-        if current.definition != self._definition():
-            raise ValueError(f"{path} holds a different table: {current.definition}")
-        self._publish(current)
+            self.commits.add(self._first_version())
+        self._publish(self.version())
 
     def version(self) -> Version:
         return self.commits.latest()
@@ -92,11 +111,14 @@ class Table:
             yield self._scan(part).select(*self.schema.names)
             self._commit(current.followed_by(current.parts | part, batch_id))
 
-    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def overwrite(
+        self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None
+    ) -> None:
         """Replace all rows. ``rows`` may be computed from this very table."""
         current = self.version()
         if not current.includes(batch_id):
-            self._commit(current.followed_by(self._write(self._to_store(rows, current)), batch_id))
+            part = self._write(self._to_store(rows, current))
+            self._commit(current.followed_by(part, batch_id, notes))
 
     def compact(self) -> None:
         """Rewrite the table as one part, so that reading it is a plain Parquet scan."""
@@ -107,6 +129,9 @@ class Table:
     def _definition(self) -> dict:
         return {"schema": self.schema.simpleString(), "shown": self._shown}
 
+    def _first_version(self) -> Version:
+        return Version(self._definition())
+
     def _stored_schema(self) -> StructType:
         return self.schema
 
@@ -127,18 +152,24 @@ class Table:
 
     def _scan_sql(self, parts: Collection[str]) -> str:
         if parts:
-            return f"parquet.`{self.folder.path}/{{{','.join(parts)}}}`"
+            return f"parquet.`{self._pattern(parts)}`"
         nulls = ", ".join(
             f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`"
             for column in self._stored_schema()
         )
         return f"(SELECT {nulls} WHERE false)"
 
+    def _pattern(self, parts: Collection[str]) -> str:
+        return f"{self.folder.path}/{{{','.join(parts)}}}"
+
     def _write(self, rows: DataFrame) -> Parts:
         part = self.commits.new_part()
-        rows.write.parquet(self.folder / part)
+        self._save(rows, self.folder / part)
         return {part: self.folder.size(part)}
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def _commit(self, version: Version) -> None:
         self.commits.add(version)
         self._publish(version)
@@ -153,9 +184,12 @@ class Table:
     def _publish(self, version: Version) -> None:
         if self.name:
             # Replacing a view would drop it first, and a reader could miss it.
-            verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+            if self.spark.catalog.tableExists(self.name):
+                statement = f"ALTER VIEW {self.name}"
+            else:
+                statement = f"CREATE VIEW {self.name} COMMENT {self.folder.path!r}"
             columns, rows = ", ".join(self._shown), self._rows_sql(version.parts)
-            self.spark.sql(f"{verb} VIEW {self.name} AS SELECT {columns} FROM {rows}")
+            self.spark.sql(f"{statement} AS SELECT {columns} FROM {rows}")
 
 
 class KeyedTable(Table):
@@ -186,14 +220,17 @@ class KeyedTable(Table):
         """`merge` in the manner of `appending`. The block gets the source with one row per key."""
         return self.appending(source, batch_id)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows, working columns included, whose key columns match a row of ``wanted``."""
-        parts = self.version().parts
-        stored = self._scan(parts)
-        if sum(parts.values()) >= LARGE_TABLE_BYTES:
-            stored = likely_matches(stored, wanted)
-        found = join_on_keys(stored, wanted.distinct(), wanted.columns, "left_semi")
-        return self._combine(found, parts).where(self.rule.keep).drop(VERSION)
+    def adopt(self, rows: DataFrame, batch_id: int) -> None:
+        """Store another table's rows as they are, for a rule that ``keeps_repeats``.
+
+        Columns that the rows lack are null.
+        """
+        missing = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
+        current = self.version()
+        if not current.includes(batch_id):
+            typed = super()._to_store(rows.withColumns(missing), current)
+            part = self._write(typed.withColumn(VERSION, F.lit(ADOPTED).cast("bigint")))
+            self._commit(current.followed_by(current.parts | part, batch_id))
 
     def _definition(self) -> dict:
         return super()._definition() | {"rule": asdict(self.rule)}
@@ -219,13 +256,78 @@ class KeyedTable(Table):
         return self.rule.combine(stored, self.schema) if len(parts) > 1 else stored
 
 
+class LookupTable(KeyedTable):
+    """A keyed table in which a batch finds its rows of ``lookup_by`` without moving any others.
+
+    Its parts are written with Spark's bucketing, so a join shuffles only the batch's side. The
+    number of ``buckets``, by default the session's shuffle partitions, is fixed at its creation.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        rule: MergeRule,
+        lookup_by: Sequence[str],
+        buckets: int | None = None,
+        **options,
+    ):
+        self._lookup_by = list(lookup_by)
+        self._first_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        super().__init__(spark, path, schema, rule, **options)
+
+    def lookup(self, batch: DataFrame) -> DataFrame:
+        """The rows, working columns included, that agree with a stored row of ``batch``."""
+        parts = self.version().parts
+        key = F.struct(*(F.col(name).cast(self.schema[name].dataType) for name in self._lookup_by))
+        wanted = batch.select(F.xxhash64(key).alias("_hash"), key.alias("_key")).distinct()
+        # Written as an equality, the test on the key would become a join key and undo the buckets.
+        same_key = key.between(F.col("_key"), F.col("_key"))
+        matches = (F.col(_LOOKUP_HASH) == F.col("_hash")) & same_key
+        strategy = "broadcast" if batch.count() <= BROADCAST_ROWS else "shuffle_hash"
+        found = self._bucketed_scan(parts).join(wanted.hint(strategy), matches, "left_semi")
+        return self._combine(found, parts).where(self.rule.keep).select(*self.schema.names)
+
+    def _definition(self) -> dict:
+        return super()._definition() | {"lookup_by": self._lookup_by}
+
+    def _first_version(self) -> Version:
+        return Version(self._definition(), notes={"buckets": self._first_buckets})
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_LOOKUP_HASH, F.xxhash64(*self._lookup_by))
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        buckets = self.version().notes["buckets"]
+        # A bucket's rows meet in one file, unless they are so many that Spark splits them.
+        numbered = self._hashed(rows).withColumn("_bucket", F.pmod(F.hash(_LOOKUP_HASH), buckets))
+        writer = numbered.hint("rebalance", "_bucket").drop("_bucket").write
+        with temporary_name(rows.sparkSession, "part") as name:
+            writer.bucketBy(buckets, _LOOKUP_HASH).saveAsTable(name, "parquet", path=path)
+
+    def _bucketed_scan(self, parts: Collection[str]) -> DataFrame:
+        """Spark takes files as bucketed only from the catalog, but needs it only for planning."""
+        nothing = self._hashed(self._scan([]))
+        if not parts:
+            return nothing
+        with temporary_name(self.spark, "parts") as name:
+            self.spark.sql(
+                f"""CREATE TABLE {name} ({nothing.schema.toNullable().toDDL()}) USING parquet
+                CLUSTERED BY ({_LOOKUP_HASH}) INTO {self.version().notes["buckets"]} BUCKETS
+                LOCATION {self._pattern(parts)!r}"""
+            )
+            return self.spark.table(name)
+
+
 def open_table(spark: SparkSession, path: str, **options) -> Table:
     """Open an existing table by its path alone, for instance from another application."""
     definition = Commits(Folder(spark, path)).latest().definition
     if "rule" not in definition:
         return Table(spark, path, **definition, **options)
     rule = MergeRule(**definition.pop("rule"))
-    return KeyedTable(spark, path, rule=rule, **definition, **options)
+    kind = LookupTable if "lookup_by" in definition else KeyedTable
+    return kind(spark, path, rule=rule, **definition, **options)
 
 
 def parts_to_compact(parts: Parts, settled_bytes: float) -> list[str]:

@@ -10,6 +10,7 @@ from ordertally.streaming.runner import LIVE, Trigger
 from ordertally.streaming.state import state_size
 from ordertally.workspace import unique_name
 from tests.comparing import assert_same_rows, rows_of
+from tests.harness import Harness
 from tests.samples import item, line, order
 
 FIRST_FILE = [line(order(1, 5, item(1, 1.5), item(2, 2.0))), line(order(2, None, item(3)))]
@@ -69,9 +70,12 @@ def test_update_mode_writes_only_the_changed_customers(spark, harness):
     assert_same_rows(written, [(5, 2, 3, 13.5)])
 
 
-def test_a_live_table_only_ever_shows_whole_batches(spark, harness):
+@pytest.mark.parametrize(
+    "start", [feed_jobs.start_complete_totals, feed_jobs.start_replaced_totals]
+)
+def test_a_live_table_only_ever_shows_whole_batches(spark, harness, start):
     name, customers = unique_name("live"), range(50)
-    with harness.start(feed_jobs.start_complete_totals, trigger=LIVE, name=name) as job:
+    with harness.start(start, trigger=LIVE, name=name) as job:
         for files in (1, 2, 3):
             harness.send_lines(*(line(order(files, each, item(1))) for each in customers))
             seen = []
@@ -115,6 +119,33 @@ def test_the_item_log_appends_a_replayed_batch_once(spark, harness):
     assert not job.query.lastProgress.stateOperators
 
 
+@pytest.mark.parametrize("start", [feed_jobs.start_item_log, feed_jobs.start_added_totals])
+def test_a_second_job_cannot_take_the_name_of_the_first(spark, harness, tmp_path_factory, start):
+    name, other = unique_name("taken"), Harness(spark, tmp_path_factory.mktemp("other job"))
+    other.send_lines(*FIRST_FILE)
+    harness.send_lines(line(order(9, 9, item(9))))
+    before = rows_of(other.run(start, name=name).read())
+    with pytest.raises(ValueError, match="belongs to another table"):
+        harness.start(start, name=name)
+    assert not harness.table.exists() and not harness.progress.exists()
+
+    assert_same_rows(harness.run(start).read().select("customer_id"), [(9,)])
+    assert_same_rows(other.run(start, name=name).read(), before)
+    assert_same_rows(spark.table(name), before)
+
+
+def test_a_refused_start_leaves_no_trace(spark, harness, tmp_path):
+    name, mistyped = unique_name("live"), tmp_path / "mistyped"
+    harness.send_lines(*FIRST_FILE)
+    totals = harness.run(feed_jobs.start_added_totals, name=name).read()
+    unreadable = totals.where("raise_error('the history was read') IS NULL")
+    locations = map(str, (harness.inbox, mistyped, harness.progress))
+    with pytest.raises(OwnershipError):
+        feed_jobs.start_added_totals(spark, *locations, opening_totals=unreadable, name=name)
+    assert not mistyped.exists()
+    assert_same_rows(spark.table(name), FIRST_TOTALS)
+
+
 def test_the_repaired_job_accounts_for_every_line(harness):
     broken = line(order(8, 8, item(8)))[:-9]
     harness.send_lines(*FIRST_FILE)

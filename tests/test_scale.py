@@ -6,23 +6,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ordertally.operators.joins import (
-    BROADCAST_ROWS,
-    join_lookup,
-    likely_matches,
-    with_group_figures,
-)
+from ordertally.operators.joins import BROADCAST_ROWS, join_lookup, with_group_figures
 from ordertally.operators.merge import merge_additive, merge_replace
 from ordertally.operators.totals import TOTALS_INPUT
 from ordertally.plans import customers, documents, feed_quality, merges, order_quality, totals
-from ordertally.sources import archive
 from ordertally.streaming.additive_jobs import keep_added_totals
+from ordertally.streaming.feed_jobs import start_repaired_totals, start_replaced_totals
 from ordertally.streaming.state import sum_within_tasks
 from ordertally.streaming.stateful_jobs import keep_replaced_totals
-from ordertally.tables import KeyedTable, MergeRule, table
+from ordertally.tables import LookupTable, MergeRule, open_table, table
 from ordertally.workspace import session_settings
 from tests.comparing import assert_same_rows
-from tests.samples import item, order
+from tests.samples import item, line, order
 
 
 @pytest.fixture
@@ -56,11 +51,7 @@ def final_plan(capsys):
         (totals.location_totals, 4),
     ],
 )
-def test_reports_scan_once_and_stay_in_the_jvm(
-    spark, small_archive, final_plan, monkeypatch, plan, shuffles
-):
-    # With tiny row groups, this archive counts as large.
-    monkeypatch.setattr(archive, "ROW_GROUP_BYTES", 1)
+def test_reports_scan_once_and_stay_in_the_jvm(spark, small_archive, final_plan, plan, shuffles):
     text = final_plan(plan(spark, small_archive))
     assert text.count("FileScan") == 1
     assert text.count("- Exchange") == shuffles
@@ -74,12 +65,6 @@ def test_totals_read_only_the_four_fields_they_need(spark, small_archive, final_
     ) in final_plan(totals.customer_totals_exact(spark, small_archive))
 
 
-def test_a_small_feed_is_parsed_on_all_cores(spark, small_archive):
-    lines = archive.order_feed_to_parse(spark, small_archive)
-    tasks = lines.select(F.spark_partition_id()).distinct()
-    assert tasks.count() == spark.sparkContext.defaultParallelism
-
-
 def test_a_hot_key_is_joined_in_all_tasks(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
     rows = spark.range(9000).selectExpr("id", "id div 9000 AS key")
@@ -108,15 +93,23 @@ def test_a_hot_key_in_a_merge_target_is_split(spark, final_plan, merge):
     assert set(joins) == {"SortMergeJoin(skew=true)"}
 
 
-def test_a_lookup_in_a_large_table_shuffles_little_but_the_matches(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("limit", "join"), [(0, "ShuffledHashJoin"), (1000, "BroadcastHashJoin")])
+def test_a_lookup_never_shuffles_the_history(spark, tmp_path, final_plan, monkeypatch, limit, join):
+    monkeypatch.setattr(table, "BROADCAST_ROWS", limit)
     rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id AS amount")
-    wanted = rows.where("amount % 100 = 0").select(F.col("key").cast("int"))
-    assert 1000 <= likely_matches(rows, wanted).count() < 1010
+    path, rule = str(tmp_path / "a history"), MergeRule.adding(["key"])
+    history = LookupTable(spark, path, rows.schema, rule, ["key"], buckets=5)
+    history.merge(rows)
+    history.merge(rows)
+    open_table(spark, path).compact()
+    LookupTable(spark, path, rows.schema, rule, ["key"], buckets=7).merge(rows)
 
-    monkeypatch.setattr(table, "LARGE_TABLE_BYTES", 0)
-    stored = KeyedTable(spark, str(tmp_path), rows.schema, MergeRule.adding(["key"]))
-    stored.merge(rows)
-    assert_same_rows(stored.lookup(wanted), rows.where("amount % 100 = 0"))
+    wanted = rows.where("amount % 100 = 0")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = history.lookup(wanted.select(F.col("key").cast("int")))
+        below_join = final_plan(found).partition(join)[2]
+    assert "Exchange" not in below_join[: below_join.index("Bucketed: true")]
+    assert_same_rows(found, wanted.selectExpr("key", "3 * amount"))
 
 
 def test_copies_of_an_order_are_combined_before_the_state_shuffle(spark):
@@ -130,6 +123,12 @@ def test_exact_running_totals_read_their_input_once(harness):
     assert job.query.lastProgress.numInputRows == 2
 
 
+@pytest.mark.parametrize("job", [start_replaced_totals, start_repaired_totals])
+def test_each_line_of_the_feed_is_parsed_once(harness, job):
+    harness.send_lines(line(order(1, 5, item(1))), line(order(2, 5, item(2)), "line_iems"), "{}")
+    assert harness.run(job).query.lastProgress.numInputRows == 3
+
+
 @pytest.mark.parametrize("job", [keep_replaced_totals, keep_added_totals])
 def test_a_task_that_dies_halfway_changes_nothing(harness, job):
     def die_on_first_attempt(batches):

@@ -1,13 +1,15 @@
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ordertally.filesystem import Folder
 from ordertally.operators.flatten import flatten
 from ordertally.operators.totals import TOTALS_INPUT
-from ordertally.tables import KeyedTable, MergeRule, Table, open_table
+from ordertally.tables import KeyedTable, LookupTable, MergeRule, Table, open_table
 from ordertally.tables.commits import KEPT_VERSIONS, ConcurrentWriteError
 from ordertally.tables.folders import FORMAT_OPTIONS, ExportFolder
 from ordertally.tables.reversible import ReversibleTotals
@@ -92,6 +94,29 @@ def test_the_slower_of_two_writers_is_refused(spark, path, rows, commits_between
     assert_same_rows(slower.read(), [(2, 2.0)])
 
 
+def test_a_running_writer_never_lists_the_versions(spark, path, rows, monkeypatch):
+    table = KeyedTable(spark, path, SCHEMA, ADDING)
+    monkeypatch.delattr(Folder, "list")
+    for batch_id in (0, 1, 1):
+        table.merge(rows((1, 1.0)), batch_id)
+    assert_same_rows(table.read(), [(1, 2.0)])
+
+
+@pytest.mark.parametrize(("strict", "of_null"), [(False, [7.0]), (True, [1.0, 2.0, 4.0])])
+def test_adopted_repeats_stay_apart_until_they_are_matched(spark, path, rows, strict, of_null):
+    rule = replace(MergeRule.adding(["key"], strict_nulls=strict), keeps_repeats=True)
+    table = KeyedTable(spark, path, SCHEMA, rule, name=unique_name("adopted"))
+    for _ in range(2):
+        table.adopt(rows(*((key, amount) for key in (1, 2, None) for amount in (1.0, 2.0))), -1)
+    table.merge(rows((1, 4.0), (None, 4.0)))
+    expected = [(1, 7.0), (2, 1.0), (2, 2.0), *((None, amount) for amount in of_null)]
+    for _ in range(2):
+        assert_same_rows(table.read(), expected)
+        assert_same_rows(spark.table(table.name), expected)
+        table.compact()
+        table.merge(rows())
+
+
 def test_a_path_holds_one_kind_of_table(spark, path):
     with pytest.raises(FileNotFoundError):
         open_table(spark, path)
@@ -126,7 +151,8 @@ def test_every_reader_sees_the_merge_before_and_after_compaction(spark, path, ro
 
 
 def test_small_merges_leave_a_large_table_unwritten_and_deletions_hold(spark, path, rows):
-    table = KeyedTable(spark, path, SCHEMA, MergeRule.replacing(["key"], keep="amount >= 0"))
+    rule = MergeRule.replacing(["key"], keep="amount >= 0")
+    table = LookupTable(spark, path, SCHEMA, rule, lookup_by=["key"])
     table.merge(spark.range(50_000).select(F.col("id").alias("key"), F.rand(0).alias("amount")))
     (large_part,) = table.version().parts
     for key in range(COMPACTION_FAN_IN):
