@@ -1,12 +1,18 @@
-"""Recovery drills: stop or crash a job on purpose, restart it, and show what its table holds."""
+"""Recovery: restart a job that was stopped or crashed on purpose, and win back rejected lines."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.plans import sql_parts as sql
 from ordertally.plans.feeds import DocumentFeed
+from ordertally.schemas import ITEM_COLUMNS
+from ordertally.sources import archive
 from ordertally.streaming.additive_jobs import keep_audited_totals
 from ordertally.streaming.stateful_jobs import keep_replaced_totals
+from ordertally.tables.quarantine import QuarantinedLoad
+from ordertally.workspace import Scratch
 
 
 class PlannedCrash(RuntimeError):
@@ -20,7 +26,7 @@ def stream_update_resume_after_stop(spark: SparkSession, data_dir: str) -> DataF
     Every start checks that the progress folder belongs to this job and table.
     """
     with DocumentFeed(spark, data_dir) as feed:
-        replay = feed.through(keep_replaced_totals)
+        replay = feed.nested_through(keep_replaced_totals)
         first_half, second_half = feed.halves()
         feed.deliver(first_half)
         stopped = replay.run_once().read().select(F.lit("stopped").alias("phase"), "*")
@@ -70,3 +76,51 @@ SELECT upto AS batch_no, count(*) FILTER (batch_no = upto AND is_new) AS custome
        sum(amount_spent) AS amount_spent
 FROM (SELECT DISTINCT batch_no AS upto FROM order_docs) LEFT JOIN totals ON batch_no <= upto
 GROUP BY upto"""
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None
+) -> DataFrame:
+    """Customer totals from the feed's sound lines and from those repaired in its quarantine.
+
+    ``table_dir`` gets the totals and the quarantine, which keeps the lines beyond repair.
+    """
+    tables = QuarantinedLoad(spark, table_dir or Scratch(spark, "quarantined").path)
+    tables.load(archive.order_feed(spark, data_dir))
+    tables.replay()
+    return tables.totals.read()
+
+
+def _numbers_sql(parent: str, fields: Sequence[str], *, whole: bool) -> str:
+    """A list with 'sound', 'quoted' or 'mistyped' for each of some numeric fields."""
+    types, digits = ("'BIGINT', 'UBIGINT'", "-?[0-9]+")
+    if not whole:
+        types, digits = f"{types}, 'DOUBLE'", rf"{digits}(\.[0-9]+)?"
+    return f"""[CASE
+        WHEN (v ->> '$') IS NULL THEN 'sound'
+        WHEN TRY_CAST(v ->> '$' AS {"BIGINT" if whole else "DOUBLE"}) IS NULL THEN 'mistyped'
+        WHEN json_type(v) IN ({types}) THEN 'sound'
+        WHEN json_type(v) = 'VARCHAR' AND regexp_full_match(v ->> '$', '{digits}') THEN 'quoted'
+        ELSE 'mistyped' END FOR v IN json_extract({parent}, {list(fields)})]"""
+
+
+RECOVERED_TOTALS_SQL = f"""
+WITH keyed AS (
+    SELECT doc, (doc ->> 'line_items') IS NULL AS misspelled,
+           if(misspelled, doc -> 'line_iems', doc -> 'line_items') AS given,
+           if(json_type(given) = 'OBJECT', [given], json_extract(given, '$[*]')) AS elements
+    FROM {sql.FEED_LINES}),
+judged AS (
+    SELECT *, {_numbers_sql("doc", ["order_id", "customer_id", "pincode"], whole=True)} || flatten([
+        {_numbers_sql("e", ITEM_COLUMNS[:3], whole=True)}
+        || {_numbers_sql("e", ITEM_COLUMNS[3:], whole=False)}
+        || [if(json_type(e) IN ('OBJECT', 'NULL'), 'sound', 'mistyped')]
+        FOR e IN elements]) AS found
+    FROM keyed),
+items AS (
+    SELECT (doc ->> 'customer_id')::BIGINT AS customer_id, (doc ->> 'order_id')::BIGINT AS order_id,
+           e ->> 'order_item_id' AS item_id, (e ->> 'order_item_subtotal')::FLOAT AS subtotal,
+           misspelled OR json_type(given) = 'OBJECT' OR 'quoted' IN found AS recovered
+    FROM (SELECT *, unnest(elements) AS e FROM judged WHERE 'mistyped' NOT IN found))
+SELECT customer_id, {sql.MEASURES}, count(*) FILTER (recovered) AS recovered_items
+FROM items GROUP BY ALL"""

@@ -2,6 +2,7 @@
 
 from ordertally.plans import (
     additive_streams,
+    bounded_streams,
     current_streams,
     customers,
     documents,
@@ -24,6 +25,10 @@ EXACT_PLANS = {
     feed_streams.stream_state_sizes: feed_streams.STATE_SIZES_SQL,
     sql_streams.stream_sql_product_sales: sql_streams.PRODUCT_SALES_SQL,
     sql_streams.stream_sql_state_deliveries: sql_streams.STATE_DELIVERIES_SQL,
+    sql_streams.stream_merge_column_rules: sql_streams.TOTALS_BY_COLUMN_RULES_SQL,
+    bounded_streams.stream_append_closed_days: bounded_streams.CLOSED_DAYS_SQL,
+    bounded_streams.stream_order_additions: bounded_streams.ORDER_ADDITIONS_SQL,
+    recovery.quarantine_replay: recovery.RECOVERED_TOTALS_SQL,
     stateful_streams.stream_update_changelog: stateful_streams.CHANGELOG_SQL,
     stateful_streams.stream_mode_write_volumes: stateful_streams.WRITE_VOLUMES_SQL,
     stateful_streams.stream_totals_file_export: stateful_streams.EXPORTED_TOTALS_SQL,

@@ -1,6 +1,7 @@
 """Whatever goes wrong between a batch's writes, a restart must end with the same tables."""
 
 from collections import Counter
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -10,18 +11,22 @@ from ordertally.operators.flatten import flatten
 from ordertally.schemas import FLOAT_TOTALS_DDL
 from ordertally.streaming import additive_jobs, stateful_jobs, upsert_jobs
 from ordertally.streaming.backfill import keep_backfilled_totals
+from ordertally.streaming.closed_days import keep_closed_days
 from ordertally.streaming.corrections import keep_corrected_totals
 from ordertally.streaming.spells import keep_active_spells
+from ordertally.streaming.sql_jobs import BatchQuery, keep_batch_query, keep_running_query
 from ordertally.tables import Table
+from ordertally.tables.quarantine import QuarantinedLoad
 from tests.comparing import assert_same_rows
 from tests.harness import Harness
-from tests.samples import at, documents, frame, item, order
+from tests.samples import at, documents, frame, item, line, order
 
 # The second batch carries on the first order, corrects an item and fills the gap in time.
 BATCHES = [
     [order(1, 5, item(1, 1.0)), order(2, 5, item(2, 2.0), written_at=at(days=10))],
     [order(1, 5, item(1, 4.0), item(3, 8.0), written_at=at(days=5))],
 ]
+DAILY_SUMS = {0: (1, 1.0), 5: (2, 12.0), 10: (1, 2.0)}
 
 
 @pytest.fixture
@@ -65,6 +70,11 @@ def _run_through_failures(harness, failures: int, job, *inputs):
         (stateful_jobs.keep_changelog, 1, [(0, 5, 2, 2, 3.0), (1, 5, 2, 4, 15.0)]),
         (stateful_jobs.keep_leaderboard, 1, [(1, 5, 4, 1500)]),
         (stateful_jobs.keep_exported_totals, 0, [(5, 2, 4, 15.0)]),
+        (
+            stateful_jobs.keep_daily_state_totals,
+            1,
+            [(at(days=day).date(), "QA", 1, *sums) for day, sums in DAILY_SUMS.items()],
+        ),
         (keep_corrected_totals, 3, [(5, 2, 3, 14.0)]),
         (keep_active_spells, 3, [(5, at(), at(days=10), 2, 4, 15.0)]),
     ],
@@ -81,6 +91,72 @@ def test_each_document_counts_once_in_the_current_orders(harness, failing_commit
     assert_same_rows(rows, [(1, [4.0, 8.0], 2), (2, [2.0], 1)])
 
 
+def test_a_replayed_batch_changes_no_profile(harness, failing_commits):
+    job = _run_through_failures(harness, 1, upsert_jobs.keep_customer_profiles, harness.orders())
+    profile = (5, "Ada", "Number 5", "Elmford", "QA", 725, at(), at(days=10))
+    assert_same_rows(job.read(), [profile])
+
+
+_SPENDING = "SELECT customer_id, sum(subtotal) AS spent, max(price) AS top FROM {flat} GROUP BY 1"
+_SPENDING_DDL = "customer_id bigint, spent double, top float"
+
+
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [
+        (keep_running_query, (_SPENDING, ["customer_id"])),
+        (keep_running_query, (f"{_SPENDING} HAVING spent > 5", ["customer_id"])),
+        (
+            keep_batch_query,
+            [BatchQuery(_SPENDING, ["customer_id"], _SPENDING_DDL, {"top": "greatest"})],
+        ),
+    ],
+)
+def test_each_batch_counts_once_in_a_sql_job(harness, failing_commits, job, query):
+    finished = _run_through_failures(harness, 1, job, harness.orders(), *query)
+    assert_same_rows(finished.read(), [(5, 15.0, 8.0)])
+
+
+def test_a_day_closes_once_and_sets_late_documents_aside(harness, failing_commits):
+    job = partial(keep_closed_days, lateness=timedelta(days=4))
+    _run_through_failures(harness, 3, job, harness.orders())
+    harness.send(order(2, 5, item(4), written_at=at(days=10)), order(3, 5, written_at=at(days=99)))
+    harness.send(order(4, 6, item(5), written_at=at(days=15, microseconds=-1)))
+    assert_same_rows(harness.run(job, harness.orders()).read(), [(at().date(), 5, 1, 1, 1.0)])
+
+    harness.send(order(5, 6, None, written_at=at(days=15)))
+    harness.run(job, harness.orders())
+    harness.forget_last_batch()
+    tables = harness.run(job, harness.orders()).read_in_step()
+    closed = [(at().date(), 5, 1, 1, 1.0), (at(days=10).date(), 5, 1, 2, 12.0)]
+    assert_same_rows(tables["closed_days"], closed)
+    assert_same_rows(tables["too_late"].select("order_id", "written_at"), [(1, at(days=5))])
+    assert_same_rows(tables["open_days"].select("order_id"), [(4,), (5,)])
+
+
+def test_repaired_lines_leave_the_quarantine_exactly_once(spark, tmp_path, failing_commits):
+    # The faulty lines are made up for the test.
+    hopeless = ['{"order_id": 1', line(order(3, 5, item(3, "1e3"))), line(order(4, 5, 7))]
+    repairable = [
+        line(order("001", 5, item(2, "-2.50"), None)),
+        line(order(2, "6", line_items=item(3)), "line_iems"),
+    ]
+    texts = [line(order(1, 5, item(1))), " ", *hopeless, *repairable]
+    for _ in range(2):
+        tables = QuarantinedLoad(spark, str(tmp_path))
+        tables.load(frame(spark, zip(texts), "raw_line string"))
+    assert_same_rows(tables.totals.read(), [(5, 1, 1, 10.0, 0)])
+    assert_same_rows(tables.quarantine.read(), zip(hopeless + repairable))
+
+    for _ in range(3):
+        with pytest.raises(OSError, match="lost the storage"):
+            tables.replay()
+    for _ in range(2):
+        tables.replay()
+        assert_same_rows(tables.totals.read(), [(5, 1, 2, 7.5, 2), (6, 1, 1, 10.0, 1)])
+        assert_same_rows(tables.quarantine.read(), zip(hopeless))
+
+
 def test_history_is_loaded_once(spark, harness, failing_commits):
     history = flatten(documents(spark, order(1, 5, item(9, 16.0)), order(9, 6, item(8))))
     _run_through_failures(harness, 2, keep_backfilled_totals, history, harness.items())
