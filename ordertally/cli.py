@@ -5,7 +5,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import tomllib
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +18,11 @@ from ordertally.schemas import FLAT_COLUMNS
 from ordertally.session import build_session
 from ordertally.sources.json_orders import read_orders, stream_orders
 from ordertally.streaming import additive_jobs, feed_jobs, stateful_jobs, upsert_jobs
+from ordertally.streaming.closed_days import keep_closed_days
 from ordertally.streaming.corrections import keep_corrected_totals
 from ordertally.streaming.runner import Job, JobConfig, Trigger
 from ordertally.streaming.spells import keep_active_spells
+from ordertally.streaming.sql_jobs import BatchQuery
 from ordertally.tables import open_table
 
 # The jobs by what they take as input: the folder, its stream of documents, or their items.
@@ -28,10 +32,15 @@ FOLDER_JOBS = {
     "added": feed_jobs.start_added_totals,
     "repaired": feed_jobs.start_repaired_totals,
     "items": feed_jobs.start_item_log,
+    "sql": feed_jobs.start_batch_query,
 }
 DOCUMENT_JOBS = {
     "orders": upsert_jobs.keep_current_orders,
     "profiles": upsert_jobs.keep_customer_profiles,
+    "closed-days": keep_closed_days,
+    "changelog": stateful_jobs.keep_changelog,
+    "daily": stateful_jobs.keep_daily_state_totals,
+    "export": stateful_jobs.keep_exported_totals,
 }
 ITEM_JOBS = {
     "corrected": keep_corrected_totals,
@@ -41,15 +50,12 @@ ITEM_JOBS = {
     "by-product": additive_jobs.keep_customer_product_totals,
     "sketched": additive_jobs.keep_sketched_totals,
     "fan-out": additive_jobs.keep_fanned_out_tables,
-    "changelog": stateful_jobs.keep_changelog,
-    "daily": stateful_jobs.keep_daily_state_totals,
-    "export": stateful_jobs.keep_exported_totals,
     "leaderboard": stateful_jobs.keep_leaderboard,
     "reach": stateful_jobs.keep_product_reach,
 }
 JOBS = FOLDER_JOBS | DOCUMENT_JOBS | ITEM_JOBS
 
-_JOB_OPTIONS = ("name", "state_partitions", "strict_nulls")
+_JOB_OPTIONS = ("name", "state_partitions", "strict_nulls", "query")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -97,7 +103,9 @@ def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made report or job replay over a Parquet archive."""
-    rows = reports()[arguments.report](spark, arguments.data_dir)
+    plan = reports()[arguments.report]
+    folders = {name: getattr(arguments, name) for name in _output_folders(plan)}
+    rows = plan(spark, arguments.data_dir, **folders)
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -109,6 +117,8 @@ def _start(spark: SparkSession, arguments: argparse.Namespace) -> Job:
     locations = (arguments.table_dir, arguments.progress_dir)
     given = vars(arguments)
     options = {key: given[key] for key in _JOB_OPTIONS if given.get(key)}
+    if given.get("opening_totals"):
+        options["opening_totals"] = spark.read.parquet(arguments.opening_totals)
     if arguments.job in FOLDER_JOBS:
         return JOBS[arguments.job](spark, arguments.input_dir, *locations, trigger, **options)
     rows = stream_orders(spark, arguments.input_dir, **trigger.source_options())
@@ -152,7 +162,12 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         limits = job.add_mutually_exclusive_group()
         limits.add_argument("--max-files", type=int, help="files per batch")
         limits.add_argument("--max-bytes", type=int, help="bytes per batch")
-        if "strict_nulls" in inspect.signature(start).parameters:
+        parameters = inspect.signature(start).parameters
+        if "query" in parameters:
+            job.add_argument("query", type=_query, help="a TOML file: sql, keys, schema, rules")
+        if "opening_totals" in parameters:
+            job.add_argument("--opening-totals", help="a Parquet result table to carry on from")
+        if "strict_nulls" in parameters:
             job.add_argument(
                 "--strict-nulls", action="store_true", help="treat nulls as SQL's MERGE does"
             )
@@ -164,9 +179,16 @@ def _add_reports(parser: argparse.ArgumentParser) -> None:
         choice = choices.add_parser(name, **_help_texts(plan))
         choice.add_argument("data_dir", help="the folder of the archive's Parquet tables")
         choice.add_argument("--output", help="write all rows to this new folder as Parquet")
+        for folder in _output_folders(plan):
+            choice.add_argument(f"--{folder.replace('_', '-')}", help="see the description above")
         _add_row_limit(choice)
 
 
+def _output_folders(plan: Callable) -> list[str]:
+    """The parameters by which a report lets its further tables be placed."""
+    return [name for name in list(inspect.signature(plan).parameters)[2:] if name.endswith("_dir")]
+
+
 def _add_row_limit(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=10, help="how many rows to print")
 
@@ -176,6 +198,10 @@ def _help_texts(function: Callable) -> dict[str, str]:
     return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}
 
 
+def _query(path: str) -> BatchQuery:
+    return BatchQuery(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
