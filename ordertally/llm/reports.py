@@ -3,6 +3,7 @@
 ``data_dir`` holds ``<name>.parquet`` for the tables ``documents`` (doc_id, text, lang, source,
 n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and ``embeddings``
 (vec_id, embedding). Long outputs are reported as SHA-256 digests, by which runs can be compared.
+A constant beside a report states its result in DuckDB's SQL, for tables with unique ids.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _digest("kept_text").alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place, len(list) AS size
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents)),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place
+                                          ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+    FROM words),
+starts AS (
+    SELECT *, row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+              AND place + 19 <= size AS repeats
+    FROM windows),
+marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
+    FROM starts)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a hidden Markov model; a fifth is held out."""
     scored = score_likelihood(read_table(spark, data_dir, "documents"), _in_fold(1, of=5))
@@ -102,6 +123,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id::VARCHAR AS item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS list
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)),
+starts AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id, item_id ORDER BY place
+                               ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, item_id, least(len(list), 13) AS size, unnest(list) AS word,
+                 generate_subscripts(list, 1) AS place FROM texts)),
+windows AS (SELECT item_id, size, ahead FROM starts WHERE doc_id IS NULL AND len(ahead) = size),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit
+    FROM (SELECT doc_id, place, sizes.size, ahead[:sizes.size] AS ahead
+          FROM starts, (SELECT DISTINCT size FROM windows) sizes WHERE doc_id IS NOT NULL)
+    JOIN windows USING (size, ahead))
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(list) AS n_words FROM texts WHERE doc_id IS NOT NULL)
+LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, and digests of their ids and of their decoded text."""
     docs = read_table(spark, data_dir, "documents")

@@ -5,13 +5,15 @@ import re
 import zlib
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ordertally import llm
-from ordertally.llm import pieces, reports
+from ordertally.llm import pieces, quality, reports
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 REPORTS = [
@@ -83,6 +85,21 @@ def test_one_row_comes_out_for_each_that_goes_in(spark, awkward_corpus, empty_co
     assert (empty.collect(), empty.dtypes) == ([], awkward.dtypes)
 
 
+@pytest.mark.parametrize(
+    ("report", "sql"),
+    [
+        (reports.repeated_passages, reports.REPEATED_PASSAGES_SQL),
+        (reports.benchmark_overlap, reports.BENCHMARK_OVERLAP_SQL),
+    ],
+    ids=["repeats", "overlap"],
+)
+def test_a_report_matches_its_sql(spark, small_archive, report, sql):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{small_archive}/{name}.parquet").create_view(name)
+        assert_same_rows(report(spark, small_archive), database.sql(sql).fetchall())
+
+
 def test_digests_cover_the_spans_and_the_items(spark, awkward_corpus):
     start = len(prose(23, 100)) + 1
     spans = f"email:{start}:{start + 15}"
@@ -101,11 +118,11 @@ def test_held_out_languages_are_recognised(spark, medium_archive):
     assert sum(right) >= 0.98 * len(right)
 
 
-def test_the_quality_threshold_drops_junk_rather_than_good_text(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    docs, labels = (reports.read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = reports.train_quality(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
-    unseen = reports.classify_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
+def test_the_quality_threshold_drops_junk_rather_than_good_text(spark, medium_archive):
+    docs = reports.read_table(spark, medium_archive, "documents")
+    labels = reports.read_table(spark, medium_archive, "labels")
+    model = quality.train_quality(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
+    unseen = quality.classify_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] > 0.95 and kept[0] < 0.5
 
