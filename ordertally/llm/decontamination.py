@@ -44,7 +44,7 @@ def find_contamination(
     found = with_facts(docs, _hits(docs, benchmark, window, broadcast_windows))
     filled = found.withColumns(
         {
-            "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"),
+            "n_words": F.zeroifnull("n_words").cast("long"),
             "hit_words": F.coalesce("hit_words", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
         }
@@ -84,7 +84,7 @@ def _is_contaminated(min_percent: int) -> Column:
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_windows: int) -> DataFrame:
-    """`KEY`, ``n_words``, ``hit_words`` and ``item_ids`` of the documents that have a hit."""
+    """`KEY`, ``n_words``, ``hit_words`` and ``item_ids`` of the documents that have words."""
     if window < 1:
         raise ValueError("a window has at least one word")
     with steps(docs.sparkSession, "decontamination") as scratch:
@@ -93,12 +93,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_windows:
         shards = (windows.where(F.pmod("hash", F.lit(passes)) == each) for each in range(passes))
         suspects = reduce(DataFrame.union, [scratch.store(_scan(docs, shard)) for shard in shards])
 
-        last_word = F.size("window") - 1
-        covered = F.transform("starts", lambda start: F.sequence(start, start + last_word))
         # Joining on the words themselves verifies the hits, and names the items.
-        verified = suspects.join(windows, ["hash", "window"])
+        items = windows.withColumn("reach", F.size("window") - 1)
+        verified = suspects.join(items, ["hash", "window"], "left")
+        spans = F.transform("starts", lambda start: F.sequence(start, start + F.col("reach")))
         hits = verified.groupBy(*KEY, "n_words").agg(
-            F.flatten(F.collect_set(F.flatten(covered))).alias("hit_words"),
+            F.flatten(F.collect_set(F.flatten(spans))).alias("hit_words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         ordered = hits.withColumn("hit_words", F.sort_array(F.array_distinct("hit_words")))
@@ -121,25 +121,30 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """The word sequences of each document whose hash is that of a window, with their ``starts``.
 
-    The word at a position tells which lengths of window can start there, mostly none or one.
+    The word at a position tells which lengths of window can start there, mostly none or one. A
+    document's first position always gives a row, if need be without a window, to carry ``n_words``.
     """
     lengths = windows.select(
         F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("length")
     ).distinct()
+    hashes = windows.select("hash").distinct()
+    window = F.slice("words", F.col("start") + 1, "length")
+    is_suspect = F.col("hash").isNotNull()
     return (
         docs.select(*key_columns(), _words().alias("words"))
         # The plain form would make the optimizer split every text twice, to filter out empty ones.
         .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .join(F.broadcast(lengths), F.xxhash64("word") == F.col("opening"))
-        .select(
+        .join(F.broadcast(lengths), F.xxhash64("word") == F.col("opening"), "left")
+        .withColumns({"n_words": F.size("words"), "window": window})
+        .join(F.broadcast(hashes), F.xxhash64("window") == F.col("hash"), "left")
+        .where(is_suspect | (F.col("start") == 0))
+        .groupBy(
             *KEY,
-            "start",
-            F.size("words").alias("n_words"),
-            F.slice("words", F.col("start") + 1, "length").alias("window"),
+            "n_words",
+            # A null hash would send the rows without a window to one task.
+            F.coalesce("hash", F.xxhash64(*KEY)).alias("hash"),
+            F.when(is_suspect, F.col("window")).alias("window"),
         )
-        .withColumn("hash", F.xxhash64("window"))
-        .join(F.broadcast(windows.select("hash").distinct()), "hash")
-        .groupBy(*KEY, "n_words", "hash", "window")
         .agg(F.collect_set("start").alias("starts"))
     )
 

@@ -40,5 +40,8 @@ def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _join(docs: DataFrame, keyed: DataFrame, name: str, how: str) -> DataFrame:
-    same = [own == F.col(name)[key] for own, key in zip(key_columns(), KEY, strict=True)]
-    return docs.join(keyed.select(F.struct("*").alias(name)), same, how)
+    # With the key computed beforehand, a text is shuffled only if something else needs it.
+    own = unique_name("key")
+    marked = docs.withColumn(own, F.struct(*key_columns()))
+    same = [F.col(own)[key] == F.col(name)[key] for key in KEY]
+    return marked.join(keyed.select(F.struct("*").alias(name)), same, how).drop(own)
