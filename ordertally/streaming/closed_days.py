@@ -12,6 +12,7 @@ from ordertally.schemas import ITEM_MEASURES_DDL, TOTALS_DDL
 from ordertally.streaming.additive_jobs import roll_up_orders
 from ordertally.streaming.runner import Job, JobConfig, start_job
 from ordertally.tables import KeyedTable, MergeRule, Table
+from ordertally.workspace import cached
 
 LATENESS = timedelta(hours=168)
 
@@ -41,6 +42,10 @@ def keep_closed_days(orders: DataFrame, config: JobConfig, lateness: timedelta =
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            sort_into_tables(batch, batch_id)
+
+    def sort_into_tables(batch: DataFrame, batch_id: int) -> None:
         was_first = open_days.version().notes.get("first_open_day", _BEFORE_ANY_DAY)
         horizon = F.timestamp_micros(F.unix_micros(F.max("written_at")) - micros(lateness))
         (first,) = batch.agg(F.greatest(F.unix_date(utc_date(horizon)), F.lit(was_first))).first()

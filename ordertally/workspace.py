@@ -5,12 +5,13 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertally.filesystem import Folder
 
-_settings_lock = threading.RLock()
+_settings_locks: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -75,7 +76,7 @@ def session_settings(
 
     Without ``override``, a setting that the session already has stays as it is.
     """
-    with _settings_lock:
+    with _settings_locks.setdefault(spark, threading.RLock()):
         previous = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
