@@ -106,11 +106,14 @@ def train_ngrams(texts: DataFrame, order: int = ORDER) -> NgramModel:
         return NgramModel(order, floor, keep(grams, "ngram_model"))
 
 
-def perplexities(docs: DataFrame, model: NgramModel, columns: Sequence[str]) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: NgramModel, columns: Sequence[str], waves: int = 3
+) -> DataFrame:
     """The ``columns`` of every row, with ``n_tokens`` (words and the end) and ``perplexity``.
 
     A null text scores as an empty one, by its end alone. Hot n-grams are looked up where the text
-    is read, and the others are shuffled to the shard of the table that may hold them.
+    is read, and the others are shuffled to the shard of the table that may hold them. That join
+    runs in ``waves`` of documents, so that only one wave's shuffle is on disk at a time.
     """
     with steps(docs.sparkSession, "ngram_scores") as scratch:
         shards = model.grams.where(~F.col("hot"))
@@ -122,12 +125,9 @@ def perplexities(docs: DataFrame, model: NgramModel, columns: Sequence[str]) ->
         fields = "n_tokens long, hot_sum double, grams array<long>"
         read = with_computed(texts, ["text"], fields, reader.read).drop("text")
         rows = scratch.store(read.withColumn("row", F.monotonically_increasing_id()))
-        shard_sums = (
-            rows.select("row", F.explode("grams").alias("gram"))
-            .join(shards, "gram")
-            .groupBy("row")
-            .agg(F.sum("weight").alias("shard_sum"))
-        )
+        by_wave = (rows.where(F.col("row") % waves == wave) for wave in range(waves))
+        sums = [scratch.store(_shard_sums(wave, shards)) for wave in by_wave]
+        shard_sums = reduce(DataFrame.union, sums)
         gained = F.col("hot_sum") + F.coalesce("shard_sum", F.lit(0.0))
         perplexity = F.pow(10.0, -model.floor - gained / F.col("n_tokens")).alias("perplexity")
         scored = rows.join(shard_sums, "row", "left").select("carried.*", "n_tokens", perplexity)
@@ -167,6 +167,11 @@ class _Reader:
         return np.diff(bounds) - 1, np.add.reduceat(weights, firsts * self.order), lists
 
 
+def _shard_sums(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    asked = rows.select("row", F.explode("grams").alias("gram"))
+    return asked.join(shards, "gram").groupBy("row").agg(F.sum("weight").alias("shard_sum"))
+
+
 def _sketch(shards: DataFrame) -> np.ndarray:
     bits = " | ".join(f"shiftleft(1L, int(gram >> {shift} & 63))" for shift in _SKETCH_SHIFTS)
     cell = F.col("gram").bitwiseAND(SKETCH_CELLS - 1).alias("cell")
