@@ -1,6 +1,6 @@
 """Judge documents by how much they surprise a model of trusted text, language by language."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.llm.documents import text_or_empty
@@ -55,16 +55,10 @@ def classify_quality(
         }
     )
     has_words = F.col("n_tokens") > 1
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    histogram = scored.where(has_words).groupBy("language", "step").count()
-    thresholds = keep(
-        histogram.withColumn("share", share)
-        .where(F.col("share") >= keep_quantile)
-        .groupBy("language")
-        .agg(F.min("step").alias("last_step")),
-        "quality_thresholds",
-    )
+    # Tasks send only their histograms of steps, which stay small even for a dominant language.
+    quantile = F.expr(f"percentile_disc({keep_quantile}D) WITHIN GROUP (ORDER BY step)")
+    per_language = scored.where(has_words).groupBy("language").agg(quantile.alias("last_step"))
+    thresholds = keep(per_language, "quality_thresholds")
     return join_lookup(scored, thresholds, ["language"], thresholds.count(), "left").select(
         "doc_id",
         "lang",
