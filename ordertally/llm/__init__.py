@@ -2,7 +2,8 @@
 
 They take documents: rows with an integer ``doc_id``, a ``text`` and any other columns. Each returns
 one row per input row unless it says that it filters, so repeated rows stay repeated. A result
-column replaces an input column of the same name, and no other name is reserved.
+column replaces an input column of the same name, and no other name is reserved. Bytes of a text
+that are no UTF-8 read as the replacement character.
 """
 
 import sys

@@ -19,7 +19,12 @@ def key_columns() -> list[Column]:
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return F.coalesce(valid_text(), F.lit("")).alias("text")
+
+
+def valid_text() -> Column:
+    """``text`` with a replacement character for any bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
 
 
 def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Identify languages by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. The
-number of phrases times the logarithm of the reference's length estimates the bits that the text
-costs in that language, and the cheapest language wins. A suffix automaton of the reference gives
+A text is cut greedily into the longest phrases that occur in a language's sample text. The
+number of phrases times the logarithm of the sample's length estimates the bits that the text
+costs in that language, and the cheapest language wins. A suffix automaton of the sample gives
 the longest matches in one table lookup per byte.
 """
 
@@ -29,7 +29,7 @@ MIN_SCORE = 0.2
 # Texts are parsed in blocks of this many bytes, side by side. No phrase spans two blocks.
 BLOCK = 512
 
-# All references together go to every task, where each of their bytes takes about 300 of memory.
+# All samples together go to every task, where each of their bytes takes about 300 of memory.
 MAX_MODEL_BYTES = 4 << 20
 
 _PADDING, _SPACE = 0, 32
@@ -42,14 +42,14 @@ class PhraseAutomaton:
     An entry holds the offset of the next state's row, doubled, plus 1 if a phrase starts.
     """
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted({_PADDING, *reference})
+    def __init__(self, sample: bytes):
+        alphabet = sorted({_PADDING, *sample})
         width = len(alphabet) + 1
         columns = np.full(256, len(alphabet), np.uint8)
         columns[alphabet] = range(len(alphabet))
         self._columns = columns.tobytes()
 
-        moves = _suffix_automaton(reference.translate(self._columns))
+        moves = _suffix_automaton(sample.translate(self._columns))
         state, _ = unroll(np.array([len(move) for move in moves]))
         column = np.array([column for move in moves for column in move])
         target = np.array([target for move in moves for target in move.values()])
@@ -72,17 +72,17 @@ class PhraseAutomaton:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The normalised reference text of each language, in alphabetical order."""
+    """The normalised sample text of each language, in alphabetical order."""
 
-    references: dict[str, bytes]
+    samples: dict[str, bytes]
 
     @cached_property
     def _automata(self) -> list[PhraseAutomaton]:
-        return [PhraseAutomaton(reference) for reference in self.references.values()]
+        return [PhraseAutomaton(sample) for sample in self.samples.values()]
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The language and the score of each text, as `identify_language` describes them."""
-        if not self.references:
+        if not self.samples:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         blocks, text_of_block = normalised_blocks(texts)
         steps = np.ascontiguousarray(blocks.T)
@@ -90,23 +90,23 @@ class LanguageModel:
         phrases = np.array(
             [np.bincount(text_of_block, each.count_phrases(steps)) for each in self._automata]
         )
-        phrase_bits = np.log2([[len(reference) + 1] for reference in self.references.values()])
+        phrase_bits = np.log2([[len(sample) + 1] for sample in self.samples.values()])
         normalised = phrases * (phrase_bits / phrase_bits.max())
         best = normalised.argmin(axis=0)
         lead = 1 / np.exp(normalised.min(axis=0) - normalised).sum(axis=0)
         fit = 1 - phrases[best, np.arange(len(texts))] / lengths
         known = np.asarray(_has_letter(texts))
-        names = np.array(list(self.references))
+        names = np.array(list(self.samples))
         return np.where(known, names[best], UNDETERMINED), np.where(known, lead * fit, 0.0)
 
 
-def train_languages(labelled: DataFrame, reference_bytes: int = 1 << 16) -> LanguageModel:
+def train_languages(labelled: DataFrame, sample_bytes: int = 1 << 16) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null ``lang`` or no letter teach nothing.
 
-    A language's reference is a sample of at most ``reference_bytes``: those blocks of all its texts
-    that have the lowest hashes. So it depends neither on the order of rows nor on their copies.
+    A language's sample has at most ``sample_bytes``: those blocks of all its texts that have the
+    lowest hashes. So it depends neither on the order of rows nor on their copies.
     """
-    wanted = -(-reference_bytes // BLOCK)
+    wanted = -(-sample_bytes // BLOCK)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches):
@@ -132,7 +132,7 @@ def train_languages(labelled: DataFrame, reference_bytes: int = 1 << 16) -> Lang
         .take(most_languages + 1)
     )
     if len(samples) > most_languages:
-        raise ValueError(f"over {most_languages} languages need a lower reference_bytes")
+        raise ValueError(f"over {most_languages} languages need a lower sample_bytes")
     return LanguageModel({lang: b"\0".join(sorted(blocks)) for lang, blocks in sorted(samples)})
 
 
@@ -141,7 +141,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score, from 0 to 1, is the winner's share of a softmax over the languages' phrase counts,
     times the share of bytes that prolong a phrase. It is low both for a close call and for text
-    unlike any reference. A tie goes to the first language of the alphabet. A text that is null or
+    unlike any sample. A tie goes to the first language of the alphabet. A text that is null or
     has no letter is ``und`` with score 0, as is every text if the model knows no language.
     """
     fields = "lang_pred string, lang_score double"
@@ -159,7 +159,7 @@ def keep_identified(
     By default all learned languages are wanted. A null ``lang`` is filled with the prediction, and
     nothing else changes.
     """
-    wanted = set(model.references if languages is None else languages) - {UNDETERMINED}
+    wanted = set(model.samples if languages is None else languages) - {UNDETERMINED}
     predicted = identify_language(docs.select(F.struct("*").alias("doc"), "text"), model)
     kept = predicted.where(F.col("lang_pred").isin(*wanted) & (F.col("lang_score") >= min_score))
     filled = F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred"))

@@ -74,6 +74,7 @@ class NeighbourGraph:
         """Compare neighbours of neighbours until that stops finding links."""
         for _ in range(self._settings.max_passes):
             members = self._nodes.join(self._lists.select("node", "floor"), "node")
+            # A shuffle on both sides lets Spark split the rows of a node that is near very many.
             gathered = self._neighbourhoods().join(members.hint("rebalance"), "node")
             ordered = gathered.repartition("pivot").sortWithinPartitions("pivot")
             meet = partial(_meet_around_pivots, threshold=self._threshold)

@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from ordertally.llm.batches import with_computed
-from ordertally.llm.documents import text_or_empty
+from ordertally.llm.documents import text_or_empty, valid_text
 
 MIN_SCORE = 0.5
 
@@ -223,7 +223,7 @@ def mask_pii(
         has_spans = pa.array(map(bool, found))
         return [pc.replace_with_mask(texts, has_spans, pa.array(masked, texts.type))]
 
-    return with_computed(docs, [docs["text"].cast("string")], "text string", mask)
+    return with_computed(docs, [valid_text()], "text string", mask)
 
 
 def _spans_per_text(

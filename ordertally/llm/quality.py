@@ -1,4 +1,4 @@
-"""Judge documents by how much they surprise a model of trusted text, language by language."""
+"""Rate documents by how much they surprise a model of trusted text, language by language."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

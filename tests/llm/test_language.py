@@ -23,13 +23,13 @@ def model(spark):
 
 @settings(deadline=None)
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=40))
-def test_the_automaton_counts_the_phrases_of_a_greedy_parse(reference, text):
+def test_the_automaton_counts_the_phrases_of_a_greedy_parse(sample, text):
     phrases, rest = 0, text
     while rest:
-        longest = max(size for size in range(len(rest) + 1) if rest[:size] in reference)
+        longest = max(size for size in range(len(rest) + 1) if rest[:size] in sample)
         phrases, rest = phrases + 1, rest[max(longest, 1) :]
     steps = np.frombuffer(text.encode() + b"\0\0", np.uint8)[:, None]
-    assert language.PhraseAutomaton(reference.encode()).count_phrases(steps).tolist() == [phrases]
+    assert language.PhraseAutomaton(sample.encode()).count_phrases(steps).tolist() == [phrases]
 
 
 def test_normalising_treats_each_text_on_its_own():
@@ -57,11 +57,11 @@ def test_the_filter_rejects_foreign_scripts_and_fills_null_labels(spark, model):
 
 
 def test_the_sample_is_bounded_and_ignores_order_and_copies(spark, model):
-    assert list(model.references) == list(SYLLABLES)
+    assert list(model.samples) == list(SYLLABLES)
     small = language.train_languages(documents(spark, labelled()), 2048)
     assert small == language.train_languages(documents(spark, labelled()[::-1] * 3, 5), 2048)
-    assert all(len(text.replace(b"\0", b"")) <= 2048 for text in small.references.values())
-    with pytest.raises(ValueError, match="lower reference_bytes"):
+    assert all(len(text.replace(b"\0", b"")) <= 2048 for text in small.samples.values())
+    with pytest.raises(ValueError, match="lower sample_bytes"):
         language.train_languages(documents(spark, labelled()), language.MAX_MODEL_BYTES)
 
 

@@ -3,6 +3,8 @@
 import hashlib
 import re
 import zlib
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -45,7 +47,9 @@ def write_corpus(spark: SparkSession, folder: Path, rows: list[tuple]) -> str:
     """The four tables, with an extra column for every name that the operators' code quotes."""
     source = "".join(path.read_text() for path in Path(llm.__file__).parent.glob("*.py"))
     names = set(re.findall(r'"([a-z][a-z_]*)"', source))
-    docs = documents(spark, rows, partitions=1)
+    # One text is corrupted on purpose, with a byte that is no UTF-8.
+    corrupted = F.expr("if(doc_id = 3, concat(text, string(X'FF')), text)")
+    docs = documents(spark, rows, partitions=1).withColumn("text", corrupted)
     tables = {
         "documents": docs,
         "labels": docs.selectExpr("doc_id", "1 AS quality", "int(NULL) AS toxic"),
@@ -68,6 +72,17 @@ def empty_corpus(spark, tmp_path_factory) -> str:
     return write_corpus(spark, tmp_path_factory.mktemp("empty_corpus"), [])
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward_corpus, empty_corpus) -> Iterator[dict[Callable, list[Future]]]:
+    """Run everything on both corpora, a few at a time, since on so little data they mostly wait."""
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        job: [pool.submit(job, spark.newSession(), each) for each in (awkward_corpus, empty_corpus)]
+        for job in [corpus_pipeline.run, *REPORTS]
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def with_table(result: DataFrame, data_dir: str, name: str) -> DataFrame:
     return result.join(reports.read_table(result.sparkSession, data_dir, name), "doc_id")
 
@@ -77,8 +92,8 @@ def sha256(text: str) -> str:
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_one_row_comes_out_for_each_that_goes_in(spark, awkward_corpus, empty_corpus, report):
-    awkward, empty = report(spark, awkward_corpus), report(spark, empty_corpus)
+def test_one_row_comes_out_for_each_that_goes_in(results, report):
+    awkward, empty = (run.result() for run in results[report])
     rows = awkward.collect()
     assert sorted(str(row[0]) for row in rows) == sorted(str(row[0]) for row in ROWS)
     assert not any("extra" in tuple(row) for row in rows)
@@ -100,13 +115,13 @@ def test_a_report_matches_its_sql(spark, small_archive, report, sql):
         assert_same_rows(report(spark, small_archive), database.sql(sql).fetchall())
 
 
-def test_digests_cover_the_spans_and_the_items(spark, awkward_corpus):
+def test_digests_cover_the_spans_and_the_items(results):
     start = len(prose(23, 100)) + 1
     spans = f"email:{start}:{start + 15}"
-    personal = by_id(reports.personal_data(spark, awkward_corpus))[23]
+    personal = by_id(results[reports.personal_data][0].result())[23]
     assert personal == (23, 1, 0, 0, 0, sha256(spans), spans)
     items = sorted({str(row[0]) for row in ROWS} - {"None"})
-    overlap = by_id(reports.benchmark_overlap(spark, awkward_corpus))[22]
+    overlap = by_id(results[reports.benchmark_overlap][0].result())[22]
     assert overlap == (22, 120, 20, len(items), sha256(",".join(items)), True)
 
 
@@ -135,8 +150,8 @@ def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, awkward_corpus,
     assert set(by_id(result)[20][5:]) == {"extra"}
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, awkward_corpus, empty_corpus):
-    encoded = corpus_pipeline.run(spark, awkward_corpus)
+def test_every_stage_of_the_pipeline_takes_effect(results):
+    encoded, empty = (run.result() for run in results[corpus_pipeline.run])
     result = pieces.decode_documents(encoded, pieces.load_pieces())
     rows = by_id(result)
     assert result.count() == len(rows)
@@ -144,4 +159,4 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, awkward_corpus, empty_c
     assert rows[23].decoded == f"{prose(23, 100)} <EMAIL>"
     assert rows[23].decoded_sha256 == sha256(rows[23].decoded)
     assert rows[23].ids_sha256 == sha256(",".join(map(str, rows[23].ids)))
-    assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+    assert empty.isEmpty()
