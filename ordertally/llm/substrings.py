@@ -72,7 +72,7 @@ def remove_repeats(
         ]
         starts = unique_name("starts")
         per_document = reduce(DataFrame.union, found).groupBy(*KEY)
-        repeated = keep(per_document.agg(F.flatten(F.collect_list("starts")).alias(starts)), "repeats")
+        repeated = keep(per_document.agg(F.collect_list("start").alias(starts)), "repeats")
 
     fields = (
         "n_words long, n_removed long, kept_text string, "
@@ -214,7 +214,7 @@ def partition_tree(
 def _later_occurrences(
     texts: DataFrame, window: int, partition: TreePartition, wave: int, waves: int
 ) -> DataFrame:
-    """`KEY` and the ``starts`` of its repeated windows, once for each group of a wave."""
+    """`KEY` and ``start`` of every repeated window in the groups of a wave."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for suffixes in _suffixes(batches, window):
@@ -229,12 +229,11 @@ def _later_occurrences(
                     paths = pa.nulls(len(places))
                 else:
                     paths = byte_strings(suffixes.paths(chosen), bounds)
-                yield group[chosen[bounds[:-1]]], places, paths
+                yield group[chosen[bounds[:-1]]] // waves, places, paths
 
-    parcels = map_arrays(texts, "group long, places binary, paths binary", send)
-    return parcels.groupBy("group").applyInArrow(
-        _build_group, "doc_key long, text_key int, starts array<int>"
-    )
+    parcels = map_arrays(texts, "task int, places binary, paths binary", send)
+    groups = parcels.repartitionById(-(-partition.groups // waves), "task").groupBy("task")
+    return groups.applyInArrow(_build_group, "doc_key long, text_key int, start int")
 
 
 def _build_group(parcels: pa.Table) -> pa.Table:
@@ -256,9 +255,7 @@ def _build_group(parcels: pa.Table) -> pa.Table:
 
     later = later[np.lexsort((later["start"], later["text_key"], later["doc_key"]))]
     later = later[run_bounds(later)[:-1]]
-    bounds = run_bounds(later["doc_key"], later["text_key"])
-    starts = pa.ListArray.from_arrays(bounds, np.ascontiguousarray(later["start"]))
-    return pa.table({key: later[key][bounds[:-1]] for key in KEY} | {"starts": starts})
+    return pa.table({name: later[name] for name in _PLACE.names})
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Suffixes]:
