@@ -104,9 +104,12 @@ class _Scanner:
         return [notices]
 
     def _matches(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, _Match]]:
+        # Most words of a text are in no template, so the searches below skip them.
+        known = np.flatnonzero(numbers >= 0)
+        index = _Index(known, numbers[known], bounds, len(self._vocabulary))
         for template, words, marks in self._templates:
             needed = max(1, ceil(self._min_coverage * len(words)))
-            for row, start, stop in _surroundings(numbers, bounds, words, marks[0], needed):
+            for row, start, stop in index.surroundings(words, marks[0], needed):
                 pairs = align(numbers[start:stop].tolist(), words)
                 if len(pairs) < needed or not set(marks) <= {words[at] for _, at in pairs}:
                     continue
@@ -117,20 +120,27 @@ class _Scanner:
                     yield row, _Match(template, fit, len(pairs) / len(words), first, last)
 
 
-def _surroundings(
-    numbers: np.ndarray, bounds: np.ndarray, words: list[int], mark: int, needed: int
-) -> list[list[int]]:
-    """Row, start and stop of each stretch around a ``mark`` that may hold enough of ``words``."""
-    at = np.flatnonzero(numbers == mark)
-    if len(at) == 0:
-        return []
-    row = bounds.searchsorted(at, side="right") - 1
-    foreign = int(len(words) / MIN_DENSITY) - len(words)
-    start = np.maximum(at - words.index(mark) - foreign, bounds[row])
-    stop = np.minimum(at - words.index(mark) + len(words) + foreign, bounds[row + 1])
-    familiar = np.flatnonzero(np.isin(numbers, words))
-    enough = familiar.searchsorted(stop) - familiar.searchsorted(start) >= needed
-    return np.column_stack([row, start, stop])[enough].tolist()
+class _Index(NamedTuple):
+    """The ``places`` and ``numbers`` of the templates' words in texts that start at ``bounds``."""
+
+    places: np.ndarray
+    numbers: np.ndarray
+    bounds: np.ndarray
+    vocabulary_size: int
+
+    def surroundings(self, words: list[int], mark: int, needed: int) -> list[list[int]]:
+        """Row, start and stop of each stretch around a ``mark`` that has enough of ``words``."""
+        at = self.places[self.numbers == mark]
+        if len(at) == 0:
+            return []
+        row = self.bounds.searchsorted(at, side="right") - 1
+        foreign = int(len(words) / MIN_DENSITY) - len(words)
+        start = np.maximum(at - words.index(mark) - foreign, self.bounds[row])
+        stop = np.minimum(at - words.index(mark) + len(words) + foreign, self.bounds[row + 1])
+        is_own = np.bincount(words, minlength=self.vocabulary_size) > 0
+        own = self.places[is_own[self.numbers]]
+        enough = own.searchsorted(stop) - own.searchsorted(start) >= needed
+        return np.column_stack([row, start, stop])[enough].tolist()
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
