@@ -122,12 +122,12 @@ def _linked_nodes(
         .fillna(False, "saturated")
     )
     both_ways = links.union(links.select("b", "a")).toDF("node", "other")
-    partners = members.selectExpr("node AS other", "copies AS links", "saturated AS partner_too")
     listed = (
-        both_ways.join(partners, "other")
+        both_ways.join(members.selectExpr("node AS other", "copies", "saturated"), "other")
+        .groupBy("node")
+        .agg(F.sum("copies").alias("to_all"), F.expr("sum(if(saturated, 0, copies)) AS outwards"))
         .join(members.select("node", "saturated"), "node")
-        .where(~(F.col("saturated") & F.col("partner_too")))
-        .select("node", "links")
+        .selectExpr("node", "if(saturated, outwards, to_all) AS links")
     )
     crowded = _links_within_crowds(members.where("saturated"), threshold, scratch)
     counts = listed.union(crowded).groupBy("node").agg(F.sum("links").alias("links"))
