@@ -13,9 +13,9 @@ _LAST_ID = 2**63 - 1
 
 
 def key_columns() -> list[Column]:
-    """`KEY` of a document: its id, with null after all others, and a hash of its text."""
+    """`KEY` of a document: its id, with null after all others, and a 64-bit hash of its text."""
     doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return [doc_key.alias("doc_key"), F.hash(text_or_empty()).alias("text_key")]
+    return [doc_key.alias("doc_key"), F.xxhash64(text_or_empty()).alias("text_key")]
 
 
 def text_or_empty() -> Column:

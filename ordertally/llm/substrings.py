@@ -36,11 +36,11 @@ DEPTH = 4
 # The suffixes of a group. A task needs about 150 bytes for each.
 GROUP_SIZE = 1 << 19
 
-# The most crowded prefixes that may be broadcast, at 20 bytes each.
+# The most crowded prefixes that may be broadcast, at 24 bytes each.
 MAX_CROWDED = 1 << 22
 
 # Where a suffix starts. Its fields are in the order that decides which occurrence is the earliest.
-_PLACE = np.dtype([("doc_key", "<i8"), ("text_key", "<i4"), ("start", "<i4")])
+_PLACE = np.dtype([("doc_key", "<i8"), ("text_key", "<i8"), ("start", "<i4")])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -195,7 +195,7 @@ def partition_tree(
                 prefixes = suffixes.extend(prefixes, chosen, depth)
                 yield prefixes.view(np.int64), places["doc_key"], places["text_key"]
 
-    drawn = scratch.store(map_arrays(texts, "prefix long, doc_key long, text_key int", draw))
+    drawn = scratch.store(map_arrays(texts, "prefix long, doc_key long, text_key long", draw))
     crowded = (
         drawn.groupBy("prefix")
         .agg(F.count("*").alias("draws"), F.min(F.struct(*KEY)).alias("seen_in"))
@@ -233,7 +233,7 @@ def _later_occurrences(
 
     parcels = map_arrays(texts, "task int, places binary, paths binary", send)
     groups = parcels.repartitionById(-(-partition.groups // waves), "task").groupBy("task")
-    return groups.applyInArrow(_build_group, "doc_key long, text_key int, start int")
+    return groups.applyInArrow(_build_group, "doc_key long, text_key long, start int")
 
 
 def _build_group(parcels: pa.Table) -> pa.Table:
