@@ -41,11 +41,16 @@ MAX_CROWDED = 1 << 22
 
 # Where a suffix starts. Its fields are in the order that decides which occurrence is the earliest.
 _PLACE = np.dtype([("doc_key", "<i8"), ("text_key", "<i8"), ("start", "<i4")])
+
+# A suffix's way down the tree: some bits of the hash of its prefix at each depth. Branches that the
+# short labels confuse are parted by the last one, which is the whole hash of the whole window.
+_PATH = np.dtype("<u4, <u2, <u2, <u8")
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE, waves: int = 4
+    docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE, waves: int = 3
 ) -> DataFrame:
     """Remove each word of every ``window`` words that also start earlier in the input.
 
@@ -58,7 +63,7 @@ def remove_repeats(
     others. Different texts under one id are ordered by a hash, and rows equal in id and text are
     one document, so they don't remove each other.
 
-    Every word costs about 40 bytes of shuffle. The groups are built in ``waves``, each of which
+    Every word costs about 30 bytes of shuffle. The groups are built in ``waves``, each of which
     reads the texts again but holds only its share of those bytes on disk.
     """
     if min(window, group_size, waves) < 1:
@@ -107,7 +112,11 @@ class Suffixes:
         return scramble(prefixes + self._symbols[self._first_word[chosen] + self._offsets[depth]])
 
     def paths(self, chosen: np.ndarray) -> np.ndarray:
-        return self._symbols[self._first_word[chosen, None] + self._offsets]
+        paths, prefixes = np.empty(len(chosen), _PATH), np.zeros(len(chosen), np.uint64)
+        for depth, label in enumerate(_PATH.names):
+            prefixes = self.extend(prefixes, chosen, depth)
+            paths[label] = prefixes >> (64 - 8 * _PATH[label].itemsize)
+        return paths
 
     def places(self, chosen: np.ndarray) -> np.ndarray:
         places = np.empty(len(chosen), _PLACE)
@@ -166,11 +175,12 @@ def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Returns the suffixes that reach an internal node at full depth, and that node for each.
     """
     active, node = np.arange(len(paths)), np.zeros(len(paths), np.int64)
-    for level in paths.T:
-        order = np.argsort(level[active])
+    for label in _PATH.names:
+        level = paths[label][active]
+        order = np.argsort(level)
         order = order[np.argsort(node[order], kind="stable")]
         active = active[order]
-        sizes = np.diff(run_bounds(node[order], level[active]))
+        sizes = np.diff(run_bounds(node[order], level[order]))
         branch = np.repeat(np.arange(len(sizes)), sizes)
         internal = sizes[branch] > 1
         active, node = active[internal], branch[internal]
@@ -245,7 +255,7 @@ def _build_group(parcels: pa.Table) -> pa.Table:
     is_settled = parcels["paths"].is_null()
     settled = unpack(parcels["places"].filter(is_settled), _PLACE)
     places = unpack(parcels["places"].filter(pc.invert(is_settled)), _PLACE)
-    below, node = deep_nodes(unpack(parcels["paths"].drop_null(), np.uint64).reshape(-1, DEPTH))
+    below, node = deep_nodes(unpack(parcels["paths"].drop_null(), _PATH))
 
     places = places[below]
     places = places[np.lexsort((places["start"], places["text_key"], places["doc_key"], node))]

@@ -55,6 +55,17 @@ def test_hot_prefixes_and_windows_are_spread_over_groups(spark):
     assert np.bincount(groups).max() < 2 * 256
 
 
+@pytest.mark.parametrize("place", range(substrings.DEPTH - 1))
+def test_branches_whose_short_labels_collide_are_no_repeats(place):
+    before, after = "same " * place, " same" * (substrings.DEPTH - 1 - place)
+    texts = [f"{before}{number}{after}" for number in [*range(300_000), 7]]
+    suffixes = substrings.Suffixes(pa.record_batch({"text": texts}), substrings.DEPTH)
+    paths = suffixes.paths(np.arange(len(texts)))
+    assert len(np.unique(paths[paths.dtype.names[place]])) < 300_000
+    below, _ = substrings.deep_nodes(paths)
+    assert sorted(below) == [7, 300_000]
+
+
 def test_null_ids_come_last_and_equal_rows_are_one_document(spark):
     text, other = prose(0, 25), prose(1, 25)
     rows = [(None, text), (3, text), (3, text), (4, f"x {other}"), (4, f"y {other}")]
