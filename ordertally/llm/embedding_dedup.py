@@ -31,7 +31,8 @@ class Audit:
     """A draw of at most ``size`` vectors is compared with all others by brute force.
 
     While it shows a recall below ``min_recall``, the graph is seeded and refined again, up to
-    ``attempts`` times in all. After that a warning is logged.
+    ``attempts`` times in all. After that a warning is logged. The more vectors there are, the less
+    often a tree puts two linked ones in a leaf, so each attempt has twice the trees of the last.
     """
 
     size: int = 2048
@@ -73,8 +74,9 @@ def embedding_groups(
         )
         audited = scratch.store(_true_link_counts(nodes, threshold, audit.size))
         graph = NeighbourGraph(nodes, threshold, descent, scratch)
-        for _ in range(audit.attempts):
-            graph.seed()
+        for attempt in range(audit.attempts):
+            for _ in range(2**attempt):
+                graph.seed()
             graph.descend()
             linked = scratch.store(_linked_nodes(nodes, graph, threshold, scratch))
             share = F.coalesce("links", F.lit(0)) / F.col("true_links")

@@ -60,6 +60,15 @@ def test_the_audit_measures_recall_and_warns_when_it_stays_low(spark, caplog):
     assert "recall of only" in caplog.text
 
 
+def test_a_failed_audit_brings_enough_trees_for_lone_pairs(spark, caplog):
+    noise = np.random.default_rng(3).standard_normal
+    matrix = np.repeat(noise((1000, 64)), 2, axis=0) + 0.26 * noise((2000, 64))
+    weak, audit = Descent(trees=2, leaf_size=16, max_passes=0), Audit(min_recall=0.9, attempts=2)
+    rows = embedding_groups(table(spark, matrix), descent=weak, audit=audit).collect()
+    assert sum(row.n_links for row in rows) >= 0.9 * true_links(matrix).sum()
+    assert "recall of only" not in caplog.text
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1e299])]
