@@ -153,6 +153,20 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_documents(docs, load_pieces(), decode=True).select("doc_id", *token_summary())
 
 
+REPORTS = (
+    quality_verdicts,
+    personal_data,
+    repeated_passages,
+    text_likelihoods,
+    license_notices,
+    near_duplicate_texts,
+    near_duplicate_embeddings,
+    predicted_languages,
+    benchmark_overlap,
+    token_digests,
+)
+
+
 def token_summary() -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, from ``ids`` and ``decoded``."""
     return [

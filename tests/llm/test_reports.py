@@ -15,21 +15,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ordertally import llm
 from ordertally.llm import pieces, quality, reports
+from ordertally.llm.reports import REPORTS
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-REPORTS = [
-    reports.quality_verdicts,
-    reports.personal_data,
-    reports.repeated_passages,
-    reports.text_likelihoods,
-    reports.license_notices,
-    reports.near_duplicate_texts,
-    reports.near_duplicate_embeddings,
-    reports.predicted_languages,
-    reports.benchmark_overlap,
-    reports.token_digests,
-]
 ITEM = prose(50, 20)
 ROWS = [
     *enumerate(ODD_TEXTS),
