@@ -1,7 +1,10 @@
 """From raw documents to token ids: language, near duplicates, benchmarks, personal data, pieces.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus's tables, and works on
-all that the stage before it kept. All but the last return the columns that they were given.
+all that the stage before it kept. All but the last return the columns that they were given,
+extra ones unchanged. Every stage reads whole texts, however long, makes an empty table of an empty
+one, and passes on nulls in the columns that it doesn't use. Repeated rows share their fate, except
+in `deduplicate`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +29,11 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of copies, near copies and repeated rows."""
+    """Keep the row with the smallest id of each group of copies, near copies and repeated rows.
+
+    A null id comes last, and among equal ids a hash of the content decides. Null and empty texts
+    are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
