@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ordertally.operators.flatten import flatten
 from ordertally.schemas import FLOAT_TOTALS_DDL
-from ordertally.streaming import additive_jobs, stateful_jobs, upsert_jobs
+from ordertally.streaming import additive_jobs, feed_jobs, stateful_jobs, upsert_jobs
 from ordertally.streaming.backfill import keep_backfilled_totals
 from ordertally.streaming.closed_days import keep_closed_days
 from ordertally.streaming.corrections import keep_corrected_totals
@@ -85,6 +85,20 @@ def test_each_batch_counts_once(harness, failing_commits, job, table_count, expe
     assert list(failing_commits.values()) == [2] * table_count
 
 
+def test_each_line_of_a_damaged_feed_counts_once(harness, failing_commits):
+    harness.send_lines(*map(line, BATCHES[0]))
+    harness.run(feed_jobs.start_repaired_totals)
+    # The misspelled key and the two bad lines are made up for the test.
+    harness.send_lines(line(*BATCHES[1], "line_iems"), "{torn", "{}")
+    for _ in ("losses", "quarantine", "totals"):
+        with pytest.raises(StreamingQueryException, match="lost the storage"):
+            harness.run(feed_jobs.start_repaired_totals)
+    tables = harness.run(feed_jobs.start_repaired_totals).read_in_step()
+    assert_same_rows(tables["totals"], [(5, 2, 4, 15.0)])
+    assert_same_rows(tables["quarantine"], [(1, "{torn")])
+    assert_same_rows(tables["losses"], [(0, 0, 0), (1, 1, 1)])
+
+
 def test_each_document_counts_once_in_the_current_orders(harness, failing_commits):
     job = _run_through_failures(harness, 1, upsert_jobs.keep_current_orders, harness.orders())
     rows = job.read().select("order_id", "line_items.order_item_subtotal", "document_count")
