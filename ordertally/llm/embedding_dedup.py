@@ -23,6 +23,9 @@ THRESHOLD = 0.9
 # Exact comparisons are made between blocks of about this many vectors.
 BLOCK = 1024
 
+# Vectors are rounded to this many steps of their largest component before they are averaged.
+_CENTRE_STEPS = 4096
+
 _log = logging.getLogger(__name__)
 
 
@@ -138,23 +141,44 @@ def _linked_nodes(
     return named.select("node", "component_id").join(counts, "node")
 
 
-def _links_within_crowds(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Exact partial counts of the ``links`` among the saturated nodes of each component.
+def with_cores(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Add ``in_core``: whether ``vector`` is within half the threshold's angle of its centre.
 
-    Nodes within half the threshold's angle of one centre all link with each other, so this core is
-    counted without any comparison. The rest, the rim, is compared with all, block by block.
+    The centre is the mean direction of the ``component``. Members lie nearer to it than to each
+    other, so it takes in crowds twice as wide, in cosine distance, as any one member would.
     """
-    centre = F.min_by("vector", "node").alias("centre")
+    # Sums of integers don't depend on their order, so every attempt finds the same centre.
+    peak = F.array_max(F.transform("vector", F.abs)).alias("peak")
+    cells = scratch.store(
+        members.select("component", "vector", peak)
+        .select("component", "peak", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("component", "axis")
+        .agg(F.expr(f"sum(bigint(value / peak * {_CENTRE_STEPS})) AS total"))
+    )
+    centre = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"]
+    centres = cells.groupBy("component").agg(centre.alias("centre"))
     half_angle_cosine = sqrt((1 + threshold) / 2) + 1e-9
 
     def is_in_core(vectors: pa.Array, centres: pa.Array) -> list[np.ndarray]:
         cosines = np.empty(len(vectors))
-        for rows, unit in by_size(vectors):
-            cosines[rows] = (unit * unit_rows(centres.take(rows))).sum(axis=1)
+        # Directions that cancel out give no cosine, and so no core.
+        with np.errstate(invalid="ignore"):
+            for rows, unit in by_size(vectors):
+                cosines[rows] = (unit * unit_rows(centres.take(rows))).sum(axis=1)
         return [cosines >= half_angle_cosine]
 
-    centred = with_group_figures(members, ["component"], "node", centre)
+    centred = join_lookup(members, centres, ["component"], cells.count())
     placed = with_computed(centred, ["vector", "centre"], "in_core boolean", is_in_core)
+    return placed.drop("centre")
+
+
+def _links_within_crowds(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Exact partial counts of the ``links`` among the saturated nodes of each component.
+
+    By the triangle inequality all nodes of a core link with each other, so they are counted without
+    any comparison. The rest, the rim, is compared with all, block by block.
+    """
+    placed = with_cores(members, threshold, scratch)
     sized = with_group_figures(
         scratch.store(placed.select("component", "node", "vector", "copies", "in_core")),
         ["component"],

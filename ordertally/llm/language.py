@@ -156,9 +156,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows that `identify_language` puts in one of ``languages`` with at least ``min_score``.
 
-    By default all learned languages are wanted. A null ``lang`` is filled with the prediction, and
-    nothing else changes.
+    By default all learned languages are wanted. A null or missing ``lang`` is filled with the
+    prediction, and nothing else changes.
     """
+    if "lang" not in map(str.lower, docs.columns):
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
     wanted = set(model.samples if languages is None else languages) - {UNDETERMINED}
     predicted = identify_language(docs.select(F.struct("*").alias("doc"), "text"), model)
     kept = predicted.where(F.col("lang_pred").isin(*wanted) & (F.col("lang_score") >= min_score))

@@ -37,6 +37,9 @@ class Recognizer:
     dropped without a retry. ``hint`` is an RE2 pattern for something that every confirmed match
     holds, by which most texts are passed over quickly. Any word of ``support`` near a match raises
     its ``score``, and any word of ``doubt`` lowers it.
+
+    A ``fallback`` looks for what earlier recognizers lose when numbers stand side by side. Its
+    pattern is tried at every position, and it reports no span that is already covered.
     """
 
     kind: str
@@ -46,9 +49,10 @@ class Recognizer:
     confirm: Callable[[str], bool] = bool
     support: str = ""
     doubt: str = ""
+    fallback: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
-        for match in regex.finditer(self.pattern, text):
+        for match in regex.finditer(self.pattern, text, overlapped=self.fallback):
             if self.confirm(match[0]):
                 yield Span(self.kind, *match.span(), self._score(text, *match.span()))
 
@@ -100,6 +104,36 @@ def _is_issued_ssn(match: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+# The length of an IBAN, and the countries that have registered it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_REGISTERED_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?:(?: (?=[A-Z]{0,2}[0-9]))?[A-Z0-9]{1,3})?"
+
+# How the 16-digit numbers of the large card networks begin.
+_CARD_ISSUERS = "2[2-7]|35|4|5[1-5]|6[0245]"
+
 _DIGIT_RUN = r"[0-9](?:[\x20-]?[0-9])++"
 _CARD_WORDS = "card credit debit visa mastercard amex cvv kreditkarte carte tarjeta"
 _PHONE_WORDS = "phone tel call mobile cell fax telefon téléphone teléfono"
@@ -145,7 +179,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?:(?: (?=[A-Z]{0,2}[0-9]))?[A-Z0-9]{1,3})?\b",
+        rf"\b(?=[A-Z]{{2}}[0-9])(?:{_REGISTERED_IBAN}|{_OTHER_IBAN})\b",
         hint="[A-Z]{2}[0-9]{2}",
         score=0.8,
         confirm=passes_mod_97,
@@ -187,6 +221,25 @@ RECOGNIZERS = (
         support="ssn social security taxpayer",
         doubt=_ARTICLE_WORDS,
     ),
+    Recognizer(
+        "joined_card",
+        rf"\b(?={_CARD_ISSUERS})[0-9]{{4}}([ -]?)[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}\b",
+        hint=r"[0-9](?:[ -]?[0-9]){16}",
+        score=0.55,
+        confirm=_has_digits(16, 16, passes_luhn),
+        support=_CARD_WORDS,
+        doubt=_ARTICLE_WORDS,
+        fallback=True,
+    ),
+    Recognizer(
+        "joined_phone",
+        r"(?<![\w+])\+[1-9](?:[ ().-]{0,2}[0-9]){7,14}\b",
+        hint=r"\+[0-9](?:[ ().-]*[0-9]){15}",
+        score=0.55,
+        support=_PHONE_WORDS,
+        doubt=_ARTICLE_WORDS,
+        fallback=True,
+    ),
 )
 
 _SPANS_FIELD = "pii_spans array<struct<kind: string, start: long, end: long, score: double>>"
@@ -197,9 +250,9 @@ def find_pii(
 ) -> DataFrame:
     """Add ``pii_spans``: the confirmed spans that reach ``min_score``. Nothing is shuffled.
 
-    Spans are ordered by recognizer, then by start. They count code points and exclude their end,
-    and those of different kinds may overlap. A null or empty text has no spans, and a long one is
-    searched whole, in linear time.
+    Spans are ordered by recognizer, then by start. They count code points and exclude their end.
+    Those of different kinds, or of a fallback, may overlap. A null or empty text has no spans, and
+    a long one is searched whole, in linear time.
     """
 
     def find(texts: pa.Array) -> list:
@@ -233,11 +286,19 @@ def _spans_per_text(
     for recognizer in recognizers:
         hinted = pc.match_substring_regex(texts, recognizer.hint).fill_null(False)
         for row in np.flatnonzero(hinted):
-            spans = recognizer.spans(texts[row].as_py())
-            found[row].extend(span for span in spans if span.score >= min_score)
+            text = texts[row].as_py()
+            spans = [span for span in recognizer.spans(text) if span.score >= min_score]
+            found[row] += _uncovered(text, spans, found[row]) if recognizer.fallback else spans
     return found
 
 
+def _uncovered(text: str, spans: list[Span], earlier: list[Span]) -> list[Span]:
+    covered = np.zeros(len(text), bool)
+    for span in earlier:
+        covered[span.start : span.end] = True
+    return [span for span in spans if not covered[span.start : span.end].all()]
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     pieces, done = [], 0
     for span in sorted(spans, key=lambda span: span.start):

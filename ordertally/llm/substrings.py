@@ -36,6 +36,10 @@ DEPTH = 4
 # The suffixes of a group. A task needs about 150 bytes for each.
 GROUP_SIZE = 1 << 19
 
+# The tasks of a wave, unless the session asks for more. Beyond that, a task builds several groups
+# in turn, since Spark tracks a shuffle block for every pair of a sending and a receiving task.
+MAX_TASKS = 1 << 14
+
 # The most crowded prefixes that may be broadcast, at 24 bytes each.
 MAX_CROWDED = 1 << 22
 
@@ -216,8 +220,7 @@ def partition_tree(
     )
     if len(crowded) > MAX_CROWDED:
         raise ValueError("too many prefixes overflow a group; raise group_size")
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(drawn.count() // DEPTH * stride // group_size + 1, waves * tasks)
+    groups = max(drawn.count() // DEPTH * stride // group_size + 1, waves * _session_tasks(texts))
     return TreePartition(groups, *(column.to_numpy() for column in crowded.columns))
 
 
@@ -241,11 +244,16 @@ def _later_occurrences(
                     paths = byte_strings(suffixes.paths(chosen), bounds)
                 yield group[chosen[bounds[:-1]]] // waves, places, paths
 
-    parcels = map_arrays(texts, "task int, places binary, paths binary", send)
-    groups = parcels.repartitionById(-(-partition.groups // waves), "task").groupBy("task")
+    parcels = map_arrays(texts, "group int, places binary, paths binary", send)
+    tasks = min(-(-partition.groups // waves), max(MAX_TASKS, _session_tasks(texts)))
+    groups = parcels.repartitionById(tasks, "group").groupBy("group")
     return groups.applyInArrow(_build_group, "doc_key long, text_key long, start int")
 
 
+def _session_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _build_group(parcels: pa.Table) -> pa.Table:
     """The settled suffixes of a group, and all but the earliest below each of its deep nodes."""
 

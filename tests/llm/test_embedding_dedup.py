@@ -35,6 +35,33 @@ def test_crowds_beyond_any_list_are_counted_exactly(spark, monkeypatch):
         assert rows[at] == (at, links[at].sum(), component, at == component, 1.0)
 
 
+def test_a_crowd_with_a_core_and_a_rim_is_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 32)
+    noise = np.random.default_rng(4).standard_normal
+    matrix = 1 + np.linspace(0.1, 0.4, 240)[:, None] * noise((240, 64))
+    members = table(spark, matrix).selectExpr(
+        "vec_id AS node", "embedding AS vector", "0L AS component", "2L AS copies"
+    )
+    with Scratch(spark, "test") as scratch:
+        assert 64 < embedding_dedup.with_cores(members, 0.9, scratch).where("in_core").count() < 176
+        counted = embedding_dedup._links_within_crowds(members, 0.9, scratch)
+        links = dict(counted.groupBy("node").sum("links").collect())
+    assert links == dict(enumerate(2 * true_links(matrix).sum(axis=1)))
+
+
+def test_a_crowd_too_wide_for_any_member_is_one_core_and_opposites_are_none(spark):
+    draw = np.random.default_rng(5)
+    crowd = (1 + 0.19 * draw.standard_normal((200, 512))) * 10.0 ** draw.integers(-9, 9, (200, 1))
+    unit = crowd / np.linalg.norm(crowd, axis=1, keepdims=True)
+    assert np.triu(unit @ unit.T, 1).max() < np.cos(np.arccos(0.9) / 2)
+    members = table(spark, np.vstack([crowd, crowd[0], -crowd[0]])).selectExpr(
+        "embedding AS vector", "vec_id div 200 AS component"
+    )
+    with Scratch(spark, "test") as scratch:
+        placed = embedding_dedup.with_cores(members, 0.9, scratch)
+        assert set(placed.select("component", "in_core").collect()) == {(0, True), (1, False)}
+
+
 def test_neighbours_of_neighbours_find_what_the_seeds_miss(spark):
     matrix = np.random.default_rng(1).standard_normal((600, 5))
     expected = {(a, b) for a, b in np.argwhere(true_links(matrix)).tolist() if a < b}

@@ -56,6 +56,11 @@ def test_the_filter_rejects_foreign_scripts_and_fills_null_labels(spark, model):
     assert language.keep_identified(documents(spark, rows), model, languages=["aa"]).isEmpty()
 
 
+def test_the_filter_labels_documents_that_have_no_lang_column(spark, model):
+    docs = documents(spark, [(1, prose(77, 40, SYLLABLES["bb"]))]).select("doc_id", "text")
+    assert language.keep_identified(docs, model).drop("text").collect() == [(1, "bb")]
+
+
 def test_the_sample_is_bounded_and_ignores_order_and_copies(spark, model):
     assert list(model.samples) == list(SYLLABLES)
     small = language.train_languages(documents(spark, labelled()), 2048)

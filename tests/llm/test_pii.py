@@ -1,6 +1,7 @@
 """Every address and number here is made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
 import regex
@@ -22,7 +23,19 @@ CASES = {
     "192.0.2.1 256.0.2.1 0001.002.3.255": [("ip", "192.0.2.1"), ("ip", "0001.002.3.255")],
     "300.1.2.3.4": [],
     "4111 1111-1111 1111, 4111111111111112": [("card", "4111 1111-1111 1111")],
-    "1234 4111111111111111": [],
+    "1234 4111111111111111": [("joined_card", "4111111111111111")],
+    "4111 1111 1111 1111 12/29": [("joined_card", "4111 1111 1111 1111")],
+    "4001 4111 1111 1111 1111": [("joined_card", "4111 1111 1111 1111")],
+    "serial 1234 4111111111111111": [],
+    "12344111111111111111, 4111111111111111": [("card", "4111111111111111")],
+    " ".join(map(str, range(1990, 2030))): [],
+    "+1 (202) 555-0100 4111111111111111": [
+        ("joined_card", "4111111111111111"),
+        ("joined_phone", "+1 (202) 555-0100"),
+    ],
+    "+3.14159265358979323846": [],
+    "BE68 5390 0754 7034 2024": [("iban", "BE68 5390 0754 7034")],
+    "MU17 BOMM 0101 1010 3030 0200 000M UR": [("iban", "MU17 BOMM 0101 1010 3030 0200 000M UR")],
     "call +1 (202) 555-0100. +1 555": [("phone", "+1 (202) 555-0100")],
     "GB82 WEST 1234 5698 7654 32.": [("iban", "GB82 WEST 1234 5698 7654 32")],
     "GB83WEST12345698765432": [],
@@ -71,6 +84,13 @@ def test_very_long_runs_are_searched_to_their_end(spark):
         assert [span.kind for span in row.pii_spans] == ["email", "ip"]
 
 
+def test_no_digit_survives_masking_whatever_stands_beside_it(spark):
+    values = ["+1 (202) 555-0100", "4111 1111 1111 1111", "5555555555554444", "192.0.2.1"]
+    values += ["BE68 5390 0754 7034", "ann7@example.org"]
+    docs = documents(spark, enumerate(map(" ".join, product(values, repeat=3))))
+    assert pii.mask_pii(docs).where("text RLIKE '[0-9]'").collect() == []
+
+
 def test_masking_merges_overlaps_and_leaves_the_rest(spark):
     texts = ["é ann@192.0.2.1 and +1 202 555 0100!", "nothing", None, ""]
     masked = by_id(pii.mask_pii(documents(spark, enumerate(texts), partitions=1)))

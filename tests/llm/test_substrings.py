@@ -44,6 +44,15 @@ def test_crowded_prefixes_change_no_result(spark, window, group_size):
     assert_equals_brute_force(substrings.remove_repeats(docs, window, group_size, waves=2), window)
 
 
+def test_more_groups_than_a_shuffle_can_have_partitions_share_tasks(spark, monkeypatch):
+    no_prefixes = np.empty((3, 0), np.int64)
+    partition = substrings.TreePartition(1 << 27, *no_prefixes)
+    monkeypatch.setattr(substrings, "partition_tree", lambda *_: partition)
+    monkeypatch.setattr(substrings, "MAX_TASKS", 4)
+    docs = documents(spark, [(at, f"{prose(at, 10)} {prose(at % 3, 30)}") for at in range(3, 12)])
+    assert_equals_brute_force(substrings.remove_repeats(docs, waves=2), 20)
+
+
 def test_hot_prefixes_and_windows_are_spread_over_groups(spark):
     opening = prose(0, 15)
     texts = [f"{opening} {prose(seed, 5)}" for seed in range(3000)] + [prose(1, 20)] * 3000
