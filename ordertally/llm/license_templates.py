@@ -1,6 +1,7 @@
 """The wording by which common licenses are recognised: their standard notices and short names."""
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 # From the least to the most restrictive.
@@ -16,13 +17,15 @@ class Template(NamedTuple):
     """One wording of a license.
 
     ``marks`` are words of the ``text`` that set it apart from its relatives. A match must have them
-    all, and it is looked for around the first, which should be the rarest.
+    all, and it is looked for around the first, which should be the rarest. A ``preamble`` is a
+    wording that also opens other licenses, and is no notice of its own where it does.
     """
 
     license: str
     terms: str
     marks: str
     text: str
+    preamble: bool = False
 
 
 # The granting passages of the licenses, or the notices that they ask files to carry.
@@ -55,6 +58,8 @@ copy of the MPL was not distributed with this file, You can obtain one at"""
 
 UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+RESERVATION = "All rights reserved"
+
 GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the
 {title} as published by the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version."""
@@ -67,14 +72,23 @@ _GNU_FAMILY = (
     ("AGPL-3.0", "Affero", "3"),
 )
 
-_CREATIVE_COMMONS = (
-    ("BY", "Attribution", PERMISSIVE),
-    ("BY-SA", "Attribution-ShareAlike", COPYLEFT),
-    ("BY-ND", "Attribution-NoDerivatives", RESTRICTED),
-    ("BY-NC", "Attribution-NonCommercial", RESTRICTED),
-    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", RESTRICTED),
-    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", RESTRICTED),
-)
+_CREATIVE_COMMONS = {
+    "BY": PERMISSIVE,
+    "BY-SA": COPYLEFT,
+    "BY-ND": RESTRICTED,
+    "BY-NC": RESTRICTED,
+    "BY-NC-SA": RESTRICTED,
+    "BY-NC-ND": RESTRICTED,
+}
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# The ways in which the titles of those licenses spell their conditions.
+_CONDITIONS = {
+    "BY": ["Attribution"],
+    "SA": ["ShareAlike", "Share Alike"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivs", "No Derivative Works"],
+    "NC": ["NonCommercial", "Non Commercial"],
+}
 
 
 def _names(license_id: str, terms: str, *names: str) -> Iterator[Template]:
@@ -100,7 +114,7 @@ def _templates() -> Iterator[Template]:
     yield from _names("MPL-2.0", COPYLEFT, "Mozilla Public License 2.0", "MPL-2.0")
     yield Template("Unlicense", PUBLIC_DOMAIN, "unencumbered", UNLICENSE)
     yield from _names("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0")
-    yield from _names("All-Rights-Reserved", RESTRICTED, "All rights reserved")
+    yield Template("All-Rights-Reserved", RESTRICTED, RESERVATION, RESERVATION, preamble=True)
     for license_id, variant, version in _GNU_FAMILY:
         title = f"GNU {variant} General Public License"
         notice = GNU_NOTICE.format(title=title, version=version)
@@ -108,10 +122,11 @@ def _templates() -> Iterator[Template]:
         yield from _names(
             license_id, COPYLEFT, f"{title}, version {version}", f"{title} v{version}", license_id
         )
-    for code, title, terms in _CREATIVE_COMMONS:
-        for version in ("3.0", "4.0"):
-            license_id = f"CC-{code}-{version}"
-            yield from _names(license_id, terms, license_id, f"Creative Commons {title} {version}")
+    for (code, terms), version in product(_CREATIVE_COMMONS.items(), _CREATIVE_COMMONS_VERSIONS):
+        license_id = f"CC-{code}-{version}"
+        spellings = product(*(_CONDITIONS[condition] for condition in code.split("-")))
+        titles = (f"Creative Commons {'-'.join(each)} {version}" for each in spellings)
+        yield from _names(license_id, terms, license_id, *titles)
 
 
 TEMPLATES = tuple(_templates())

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from math import ceil
+from math import ceil, inf
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,9 @@ MIN_COVERAGE = 0.8
 # The share of a notice's words that must belong to the template, so that stray words don't add up.
 MIN_DENSITY = 0.7
 
+# The most words between a preamble and what it opens: enough for another copyright line.
+PREAMBLE_REACH = 12
+
 _NOTICES_FIELD = (
     "notices "
     "array<struct<license: string, terms: string, coverage: double, start: long, end: long>>"
@@ -40,6 +43,8 @@ def scan_licenses(
     earlier template. The notice that speaks for the document has the most restrictive terms, then
     the highest coverage, then the first place. A text without any, as a null or empty one, has null
     for ``license`` and ``terms`` and coverage 0. Nothing is shuffled.
+
+    "All rights reserved" just before a license belongs to its copyright line and is not reported.
     """
     scanner = _Scanner(templates, min_coverage)
     found = with_computed(docs, [text_or_empty()], _NOTICES_FIELD, scanner.scan)
@@ -96,7 +101,8 @@ class _Scanner:
         continuing_bytes = np.flatnonzero(words.data >> 6 == 2)
         notices = [[] for _ in range(len(texts))]
         for row, candidates in matches.items():
-            for template, _, coverage, first, last in _without_overlaps(candidates):
+            standing = _without_preambles(_without_overlaps(candidates))
+            for template, _, coverage, first, last in standing:
                 places = np.array([offsets[row], words.starts[first], words.ends[last]])
                 origin, start, end = (places - continuing_bytes.searchsorted(places)).tolist()
                 notice = (template.license, template.terms, coverage, start - origin, end - origin)
@@ -153,5 +159,17 @@ def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     return sorted(kept, key=lambda match: match.first)
 
 
+def _without_preambles(matches: list[_Match]) -> list[_Match]:
+    """Drop the preambles that lead to a license, directly or through further preambles."""
+    kept, opening = [], inf
+    for match in reversed(matches):
+        opens_license = match.template.preamble and opening - match.last - 1 <= PREAMBLE_REACH
+        if not opens_license:
+            kept.append(match)
+        if opens_license or not match.template.preamble:
+            opening = match.first
+    return kept[::-1]
+
+
 def _hashes(text: str) -> np.ndarray:
     return Words.of(pc.ascii_lower(pa.array([text])), ASCII_ALPHANUMERIC).hashes()

@@ -68,6 +68,32 @@ def test_all_notices_are_located_and_the_most_restrictive_speaks(spark):
     assert (row.license, row.terms) == ("All-Rights-Reserved", wording.RESTRICTED)
 
 
+def test_a_condition_counts_in_each_of_its_spellings(spark):
+    expected = {
+        "Creative Commons Attribution-NoDerivs 3.0 Unported": "CC-BY-ND-3.0",
+        "Creative Commons Attribution-Share Alike 3.0": "CC-BY-SA-3.0",
+        "Creative Commons Attribution Non-Commercial 4.0": "CC-BY-NC-4.0",
+        "Creative Commons Attribution-Noncommercial-No Derivative Works 3.0": "CC-BY-NC-ND-3.0",
+        "Creative Commons Attribution 4.0 International": "CC-BY-4.0",
+    }
+    rows = scan_licenses(documents(spark, enumerate(expected))).collect()
+    assert {row.text: row.license for row in rows} == expected
+
+
+def test_a_reservation_that_opens_a_grant_does_not_restrict_it(spark):
+    # The holder is made up for the test.
+    opening = "Copyright (c) 2020 Example Ltd. All rights reserved."
+    expected = {
+        f"{opening}\n\n{wording.BSD_3}": "BSD-3-Clause",
+        f"{opening} {opening} {opening} {wording.BSD_2}": "BSD-2-Clause",
+        f"{opening} Licensed under the MIT License.": "MIT",
+        f"{opening} {prose(0, 30)} MIT License": "All-Rights-Reserved",
+        f"{opening} {opening}": "All-Rights-Reserved",
+    }
+    rows = scan_licenses(documents(spark, enumerate(expected))).collect()
+    assert {row.text: row.license for row in rows} == expected
+
+
 def test_a_mark_must_be_part_of_its_template(spark):
     with pytest.raises(ValueError, match="marks of Own"):
         scan_licenses(documents(spark, []), [wording.Template("Own", "restricted", "x", "a b")])
