@@ -21,8 +21,10 @@ from ordertally.workspace import unique_name
 
 _PLACEHOLDER = re.compile(rf"\{{({'|'.join(OrderViews._fields)})\}}")
 
-# An optimized plan that does nothing after its aggregate but compute columns.
-_ENDS_IN_AGGREGATE = re.compile(r"== Optimized Logical Plan ==\n(\W*Project .*\n)*\W*Aggregate ")
+# An optimized plan that has one grouping, and does nothing after its aggregate but compute columns.
+_ENDS_IN_AGGREGATE = re.compile(
+    r"== Optimized Logical Plan ==\n(\W*Project .*\n)*\W*Aggregate (?!.*spark_grouping_id)"
+)
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,12 @@ def keep_running_query(orders: DataFrame, sql: str, keys: Sequence[str], config:
     """Run a GROUP BY on ``keys`` over the whole stream and keep its result in a table.
 
     Each batch writes only the groups that it changed. But if rows can leave the result again, as
-    with HAVING or LIMIT, each batch rewrites the table. Spark allows no ``count(distinct)`` here.
+    with HAVING or LIMIT, each batch rewrites the table. So it does with ROLLUP, CUBE or GROUPING
+    SETS, whose subtotals look like null keys. Spark allows no ``count(distinct)`` here.
     """
     job_name = f"running-query by {', '.join(keys)}: {sql.strip()}"
     aggregate = orders.sparkSession.sql(_on_views(sql, orders, unique_name("orders")))
-    if _keeps_every_group(orders.sparkSession, sql):
+    if _can_be_upserted(orders.sparkSession, sql):
         return keep_upserted(job_name, aggregate, keys, config)
     return keep_rewritten(job_name, aggregate, config)
 
@@ -92,7 +95,7 @@ def keep_batch_query(
     return start_job(job_name, orders, write_batch, {"totals": table}, config, load_history=load)
 
 
-def _keeps_every_group(spark: SparkSession, sql: str) -> bool:
+def _can_be_upserted(spark: SparkSession, sql: str) -> bool:
     """Ask Spark for the query's plan, over a table without files since a stream has none yet."""
     statement = _on_views(sql, spark.read.schema(ORDER_SCHEMA).parquet(), "_planned_orders")
     return bool(_ENDS_IN_AGGREGATE.search(spark.sql(f"EXPLAIN EXTENDED {statement}").first()[0]))

@@ -47,6 +47,24 @@ def test_braces_are_plain_sql_and_another_query_is_refused(harness, run):
     assert_same_rows(job.read(), [(5, 2.0)])
 
 
+def test_groups_that_the_keys_cannot_tell_apart_all_stay(harness):
+    sql = SPENDING.replace("BY customer_id", "BY ROLLUP (customer_id)")
+    harness.send(order(1, None, item(1, 10.0)))
+    run_running(harness, sql)
+    harness.send(order(2, 6, item(2, 4.0)))
+    assert_same_rows(run_running(harness, sql).read(), [(None, 10.0), (6, 4.0), (None, 14.0)])
+
+
+@pytest.mark.parametrize("change", [{"rules": {"spent": "greatest"}}, {"strict_nulls": True}])
+def test_a_restart_with_other_merge_rules_is_refused(harness, change):
+    for number in (1, 2):
+        harness.send(order(number, 5, item(number, 2.0)))
+        job = harness.run(keep_batch_query, harness.orders(), BATCH_SPENDING)
+    with pytest.raises(ValueError, match="holds a different table"):
+        harness.run(keep_batch_query, harness.orders(), replace(BATCH_SPENDING, **change))
+    assert_same_rows(job.read(), [(5, 4.0)])
+
+
 def test_each_column_follows_its_own_rule(spark, harness):
     query = BatchQuery(
         """SELECT customer_id, sum(subtotal) AS spent, max(price) AS high, min(price) AS low,
