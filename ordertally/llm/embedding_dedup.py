@@ -3,11 +3,11 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import sqrt
+from math import acos, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordertally.llm.batches import map_arrays, with_computed
@@ -26,6 +26,9 @@ BLOCK = 1024
 # Vectors are rounded to this many steps of their largest component before they are averaged.
 _CENTRE_STEPS = 4096
 
+# Added to the angle that a crowd reaches, so that rounding never rules out a link.
+_ANGLE_MARGIN = 1e-6
+
 _log = logging.getLogger(__name__)
 
 
@@ -126,18 +129,25 @@ def _linked_nodes(
         .join(graph.saturated().withColumn("saturated", F.lit(True)), "node", "left")
         .fillna(False, "saturated")
     )
+    crowds, others = members.where("saturated"), members.where("NOT saturated")
+    # The lists speak only for links without a saturated end. All others are found exactly.
     both_ways = links.union(links.select("b", "a")).toDF("node", "other")
-    listed = (
-        both_ways.join(members.selectExpr("node AS other", "copies", "saturated"), "other")
-        .groupBy("node")
-        .agg(F.sum("copies").alias("to_all"), F.expr("sum(if(saturated, 0, copies)) AS outwards"))
-        .join(members.select("node", "saturated"), "node")
-        .selectExpr("node", "if(saturated, outwards, to_all) AS links")
+    found = (
+        both_ways.join(others.selectExpr("node AS other", "copies"), "other")
+        .join(others.select("node"), "node")
+        .selectExpr("node", "copies AS links")
     )
-    crowded = _links_within_crowds(members.where("saturated"), threshold, scratch)
-    counts = listed.union(crowded).groupBy("node").agg(F.sum("links").alias("links"))
+    labels = members.select("node", "component")
+    if not crowds.isEmpty():
+        around = scratch.store(_links_around_crowds(nodes, crowds, threshold, scratch))
+        within = _links_within_crowds(crowds, threshold, scratch)
+        found = found.union(within).union(around.select("node", "links"))
+        edges = labels.union(around.select("node", "component")).toDF("a", "b")
+        labels = connected_components(edges, scratch)
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    labelled = scratch.store(nodes.select("node", "first_id").join(labels, "node"))
     smallest = F.min("first_id").alias("component_id")
-    named = with_group_figures(members.drop("vector"), ["component"], "node", smallest)
+    named = with_group_figures(labelled, ["component"], "node", smallest)
     return named.select("node", "component_id").join(counts, "node")
 
 
@@ -147,6 +157,14 @@ def with_cores(members: DataFrame, threshold: float, scratch: Scratch) -> DataFr
     The centre is the mean direction of the ``component``. Members lie nearer to it than to each
     other, so it takes in crowds twice as wide, in cosine distance, as any one member would.
     """
+    half_angle_cosine = sqrt((1 + threshold) / 2) + 1e-9
+    placed = _with_centres(members, scratch)
+    in_core = F.col("closeness") >= half_angle_cosine
+    return placed.withColumn("in_core", in_core).drop("centre", "closeness")
+
+
+def _with_centres(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``centre`` of the ``component``, and ``closeness``, its cosine with ``vector``."""
     # Sums of integers don't depend on their order, so every attempt finds the same centre.
     peak = F.array_max(F.transform("vector", F.abs)).alias("peak")
     cells = scratch.store(
@@ -157,19 +175,96 @@ def with_cores(members: DataFrame, threshold: float, scratch: Scratch) -> DataFr
     )
     centre = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"]
     centres = cells.groupBy("component").agg(centre.alias("centre"))
-    half_angle_cosine = sqrt((1 + threshold) / 2) + 1e-9
 
-    def is_in_core(vectors: pa.Array, centres: pa.Array) -> list[np.ndarray]:
+    def closeness(vectors: pa.Array, centres: pa.Array) -> list[np.ndarray]:
         cosines = np.empty(len(vectors))
-        # Directions that cancel out give no cosine, and so no core.
+        # Directions that cancel out give no cosine, and so no core and no bound on the radius.
         with np.errstate(invalid="ignore"):
             for rows, unit in by_size(vectors):
                 cosines[rows] = (unit * unit_rows(centres.take(rows))).sum(axis=1)
-        return [cosines >= half_angle_cosine]
+        return [np.nan_to_num(cosines, nan=-1.0).clip(-1, 1)]
 
     centred = join_lookup(members, centres, ["component"], cells.count())
-    placed = with_computed(centred, ["vector", "centre"], "in_core boolean", is_in_core)
-    return placed.drop("centre")
+    return with_computed(centred, ["vector", "centre"], "closeness double", closeness)
+
+
+def _links_around_crowds(
+    nodes: DataFrame, crowds: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Exact partial counts of the ``links`` between each crowd and all nodes outside it.
+
+    A crowd is the saturated nodes of a ``component``. Both ends of a link are listed under it.
+    """
+    guests = (
+        _within_reach(nodes, crowds, threshold, scratch)
+        .join(crowds.selectExpr("node", "component AS home"), "node", "left")
+        # Linked members of two crowds are each within the other's reach, and must meet only once.
+        .where("home IS NULL OR home < component")
+        .join(nodes, "node")
+    )
+    columns = ["component", "node", "vector", "copies"]
+
+    def compare(tile: pa.Table) -> pa.Table:
+        unit = unit_rows(tile["vector"].combine_chunks())
+        host, copies = tile["is_host"].to_numpy(), tile["copies"].to_numpy()
+        is_link = unit[host] @ unit[~host].T >= threshold
+        links = np.zeros(len(tile), np.int64)
+        links[host], links[~host] = is_link @ copies[~host], copies[host] @ is_link
+        counted = pa.table({"component": tile["component"], "node": tile["node"], "links": links})
+        return counted.filter(links > 0)
+
+    tiles = _tiles(crowds.select(columns), scratch.store(guests.select(columns)), "component")
+    return tiles.applyInArrow(compare, "component long, node long, links long")
+
+
+def _within_reach(
+    nodes: DataFrame, crowds: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Each crowd's ``component`` with every ``node`` that its centre and radius can't rule out."""
+    reach = F.acos(F.min("closeness")) + acos(threshold) + _ANGLE_MARGIN
+    centres = scratch.store(
+        _with_centres(crowds, scratch)
+        .groupBy(F.col("component").alias("node"))
+        .agg(F.first("centre").cast("array<double>").alias("vector"), reach.alias("reach"))
+    )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, host = tile["node"].to_numpy(), tile["is_host"].to_numpy()
+        with np.errstate(invalid="ignore"):
+            unit = unit_rows(tile["vector"].combine_chunks())
+        angles = tile["reach"].to_numpy()[host, None]
+        crowd, node = np.nonzero((angles >= np.pi) | (unit[host] @ unit[~host].T >= np.cos(angles)))
+        return pa.table({"component": ids[host][crowd], "node": ids[~host][node]})
+
+    everyone = nodes.select("node", F.col("vector").cast("array<double>"))
+    hosts, guests = (rows.withColumn("width", F.size("vector")) for rows in (centres, everyone))
+    return _tiles(hosts, guests, "width").applyInArrow(compare, "component long, node long")
+
+
+def _tiles(hosts: DataFrame, guests: DataFrame, key: str) -> GroupedData:
+    """Each block of stored ``hosts`` (``is_host``) with each block of ``guests`` of its ``key``."""
+    rows = hosts.withColumn("is_host", F.lit(True)).unionByName(
+        guests.withColumn("is_host", F.lit(False)), allowMissingColumns=True
+    )
+    sized = with_group_figures(
+        rows,
+        [key],
+        "node",
+        F.ceil(F.count_if("is_host") / BLOCK).alias("host_blocks"),
+        F.ceil(F.count_if(~F.col("is_host")) / BLOCK).alias("guest_blocks"),
+    )
+    block = "pmod(node, if(is_host, host_blocks, guest_blocks))"
+    partners = "explode(sequence(0, if(is_host, guest_blocks, host_blocks) - 1))"
+    return (
+        sized.where("host_blocks > 0 AND guest_blocks > 0")
+        .selectExpr("*", f"{block} AS block", f"{partners} AS to")
+        .selectExpr(
+            *rows.columns,
+            "if(is_host, block, to) AS host_block",
+            "if(is_host, to, block) AS guest_block",
+        )
+        .groupBy(key, "host_block", "guest_block")
+    )
 
 
 def _links_within_crowds(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:

@@ -35,6 +35,35 @@ def test_crowds_beyond_any_list_are_counted_exactly(spark, monkeypatch):
         assert rows[at] == (at, links[at].sum(), component, at == component, 1.0)
 
 
+def test_crowds_that_never_share_a_leaf_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 100)
+    centres = np.zeros((2, 16))
+    centres[:, :2] = [[1, 0], [0.91, np.sqrt(1 - 0.91**2)]]
+    matrix = np.repeat(centres, Descent().leaf_size, axis=0)
+    matrix += 1e-6 * np.random.default_rng(6).standard_normal(matrix.shape)
+    rows = embedding_groups(table(spark, matrix)).collect()
+    assert {(row.n_links, row.component_id) for row in rows} == {(len(matrix) - 1, 0)}
+
+
+def test_nodes_beside_a_crowd_get_links_that_no_list_holds(spark):
+    noise = np.random.default_rng(7).standard_normal
+    axes = np.eye(16)
+    crowd = axes[0] + 0.01 * noise((200, 16))
+    matrix = np.vstack([crowd, 0.893 * axes[0] + np.sqrt(1 - 0.893**2) * axes[1:]])
+    counts = true_links(matrix).sum(axis=1)
+    assert 0 < counts[200:].min() and counts[200:].max() < Descent().max_neighbours
+    with Scratch(spark, "test") as scratch:
+        nodes = scratch.store(
+            table(spark, matrix).selectExpr(
+                "vec_id AS node", "embedding AS vector", "1L AS copies", "vec_id AS first_id"
+            )
+        )
+        graph = NeighbourGraph(nodes.where("node < 205"), 0.9, Descent(), scratch)
+        graph.seed()
+        linked = embedding_dedup._linked_nodes(nodes, graph, 0.9, scratch).collect()
+    assert sorted(linked) == [(at, 0, count) for at, count in enumerate(counts)]
+
+
 def test_a_crowd_with_a_core_and_a_rim_is_counted_exactly(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 32)
     noise = np.random.default_rng(4).standard_normal
