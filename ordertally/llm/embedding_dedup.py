@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import acos, sqrt
 
 import numpy as np
@@ -29,14 +30,20 @@ _CENTRE_STEPS = 4096
 # Added to the angle that a crowd reaches, so that rounding never rules out a link.
 _ANGLE_MARGIN = 1e-6
 
+# The most draws that one scan of the audit holds in memory.
+_DRAWS_PER_SCAN = 8
+
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Audit:
-    """A draw of at most ``size`` vectors is compared with all others by brute force.
+    """A draw of about ``size`` vectors is compared with all others by brute force.
+
+    The draw grows until it holds ``min_linked`` linked vectors outside crowds, or all vectors.
+    Crowds are counted exactly and would hide what the others miss, so the two are judged apart.
 
-    While it shows a recall below ``min_recall``, the graph is seeded and refined again, up to
+    While either has a recall below ``min_recall``, the graph is seeded and refined again, up to
     ``attempts`` times in all. After that a warning is logged. The more vectors there are, the less
     often a tree puts two linked ones in a leaf, so each attempt has twice the trees of the last.
     """
@@ -44,6 +51,7 @@ class Audit:
     size: int = 2048
     min_recall: float = 0.97
     attempts: int = 4
+    min_linked: int = 100
 
 
 def embedding_groups(
@@ -56,8 +64,9 @@ def embedding_groups(
 
     The result has, for every row, its ``vec_id``, ``n_links`` (the other rows found to link with
     it), ``component_id`` (the smallest id that links lead to), ``kept`` (whether that is its own)
-    and ``audit_recall`` (the mean share of their links that the audited vectors got; 1 if they have
-    none). The search may miss links, but never makes a false one.
+    and ``audit_recall`` (the mean share of their links that the audited vectors got, in crowds or
+    outside them, whichever is lower; 1 if brute force finds no link in the whole table). The search
+    may miss links, but never makes a false one.
 
     A vector that is null, empty or zero, or holds a null or a non-finite number, links with
     nothing, and vectors of different sizes never link. Equal vectors always do, repeated rows
@@ -78,7 +87,7 @@ def embedding_groups(
             .groupBy("node", "vector")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         )
-        audited = scratch.store(_true_link_counts(nodes, threshold, audit.size))
+        audited = _audited_nodes(nodes, threshold, audit, descent.max_neighbours, scratch)
         graph = NeighbourGraph(nodes, threshold, descent, scratch)
         for attempt in range(audit.attempts):
             for _ in range(2**attempt):
@@ -86,8 +95,8 @@ def embedding_groups(
             graph.descend()
             linked = scratch.store(_linked_nodes(nodes, graph, threshold, scratch))
             share = F.coalesce("links", F.lit(0)) / F.col("true_links")
-            mean_share = F.coalesce(F.avg(share), F.lit(1.0))
-            recall = audited.join(linked, "node", "left").agg(mean_share).first()[0]
+            means = audited.join(linked, "node", "left").groupBy("crowded").agg(F.avg(share))
+            recall = min((mean for _, mean in means.collect()), default=1.0)
             if recall >= audit.min_recall:
                 break
         else:
@@ -308,24 +317,45 @@ def _links_within_crowds(members: DataFrame, threshold: float, scratch: Scratch)
     return in_core.union(tiles.applyInArrow(compare, "node long, links long"))
 
 
-def _true_link_counts(nodes: DataFrame, threshold: float, size: int) -> DataFrame:
-    """``true_links`` by brute force, for the linked among a draw of at most ``size`` nodes."""
-    stride = nodes.count() // size + 1
-    drawn = nodes.where(F.pmod("node", F.lit(stride)) == 0).limit(size).toArrow()
+def _audited_nodes(
+    nodes: DataFrame, threshold: float, audit: Audit, crowd_size: int, scratch: Scratch
+) -> DataFrame:
+    """Drawn nodes with ``true_links``; those with ``crowd_size`` partners are ``crowded``."""
+    draws = nodes.count() // audit.size + 1
+    draw = F.pmod("node", F.lit(draws))
+    crowded = (F.col("partners") >= crowd_size).alias("crowded")
+    audited, taken, linked = [], 0, 0
+    while not audited or (taken < draws and linked < audit.min_linked):
+        more = min(max(taken, 1), _DRAWS_PER_SCAN)
+        drawn = nodes.where(draw.between(taken, taken + more - 1))
+        counted = _true_link_counts(nodes, drawn.select("node", "vector").toArrow(), threshold)
+        audited.append(scratch.store(counted.select("node", "true_links", crowded)))
+        taken, linked = taken + more, linked + audited[-1].where("NOT crowded").count()
+    return reduce(DataFrame.union, audited)
+
+
+def _true_link_counts(nodes: DataFrame, drawn: pa.Table, threshold: float) -> DataFrame:
+    """The linked of the ``drawn`` nodes, by brute force: ``partners`` and their rows."""
     ids = drawn["node"].to_numpy()
     by_width = {unit.shape[1]: (at, unit) for at, unit in by_size(drawn["vector"].combine_chunks())}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros(len(ids), np.int64)
+        partners, links = np.zeros((2, len(ids)), np.int64)
         blocks = (each.slice(at, BLOCK) for each in batches for at in range(0, len(each), BLOCK))
         for block in blocks:
             for rows, unit in by_size(block["vector"]):
                 at, queries = by_width.get(unit.shape[1], (rows[:0], unit[:0]))
-                query, partner = np.nonzero(queries @ unit.T >= threshold)
-                query, partner = at[query], rows[partner]
-                is_other = ids[query] != block["node"].to_numpy()[partner]
-                np.add.at(counts, query, is_other * block["copies"].to_numpy()[partner])
-        yield ids[counts > 0], counts[counts > 0]
-
-    partial = map_arrays(nodes.select("node", "vector", "copies"), "node long, links long", count)
-    return partial.groupBy("node").agg(F.sum("links").alias("true_links"))
+                for start in range(0, len(at), BLOCK):
+                    is_link = queries[start : start + BLOCK] @ unit.T >= threshold
+                    query, partner = np.nonzero(is_link)
+                    query, partner = at[start + query], rows[partner]
+                    is_other = ids[query] != block["node"].to_numpy()[partner]
+                    np.add.at(partners, query, is_other.astype(np.int64))
+                    np.add.at(links, query, is_other * block["copies"].to_numpy()[partner])
+        yield ids[links > 0], partners[links > 0], links[links > 0]
+
+    fields = "node long, partners long, links long"
+    partial = map_arrays(nodes.select("node", "vector", "copies"), fields, count)
+    return partial.groupBy("node").agg(
+        F.sum("partners").alias("partners"), F.sum("links").alias("true_links")
+    )

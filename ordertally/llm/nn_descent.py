@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
+from math import acos, ceil, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,14 @@ from ordertally.llm.graphs import unite
 from ordertally.llm.vectors import by_size
 from ordertally.workspace import Scratch
 
+# How likely two vectors right at the threshold must be to share a leaf of some tree.
+MEETING_CHANCE = 0.97
+
+_MIN_TREES = 8
+
+# Trees are grown this many at a time, which bounds the copies of a vector in one shuffle.
+_TREES_PER_STEP = 8
+
 _EDGE_FIELDS = "node long, other long, cosine double"
 _BELOW_ANY_COSINE = -2.0
 _TREE_DEPTH = 62
@@ -31,20 +40,34 @@ class Descent:
     """The settings of the search.
 
     A list starts with room for ``neighbours`` and may grow to ``max_neighbours``. In one pass, a
-    draw of ``sample`` of the nodes around a node meet. Seeding uses ``trees`` trees with leaves of
-    ``leaf_size``. The descent ends after ``max_passes``, or once a pass finds at most ``tolerance``
-    new links per linked node.
+    draw of ``sample`` of the nodes around a node meet. Seeding uses ``trees`` trees, by default
+    `trees_needed`, with leaves of ``leaf_size``. The descent ends after ``max_passes``, or once a
+    pass finds at most ``tolerance`` new links per linked node, saturated nodes aside.
     """
 
     neighbours: int = 8
     max_neighbours: int = 64
     sample: int = 20
-    trees: int = 8
+    trees: int | None = None
     leaf_size: int = 256
     max_passes: int = 8
     tolerance: float = 0.001
 
 
+def trees_needed(node_count: int, threshold: float, leaf_size: int) -> int:
+    """The trees in which a pair at the threshold meets with `MEETING_CHANCE`.
+
+    A random plane parts two vectors with a chance of their angle over pi, and about halves the
+    nodes. Uneven halves take a tenth more planes, and leaves, which are cut by size and not along
+    the planes, part as many pairs as one more would.
+    """
+    planes = 1.1 * log2(max(node_count / leaf_size, 1)) + 1
+    together = (1 - acos(threshold) / pi) ** planes
+    if together >= MEETING_CHANCE:
+        return _MIN_TREES
+    return max(_MIN_TREES, ceil(log(1 - MEETING_CHANCE) / log1p(-together)))
+
+
 class NeighbourGraph:
     """The lists of stored ``nodes``, each a unique ``node`` and a finite, non-zero ``vector``.
 
@@ -54,14 +77,19 @@ class NeighbourGraph:
     def __init__(self, nodes: DataFrame, threshold: float, settings: Descent, scratch: Scratch):
         self._nodes = nodes.select("node", "vector")
         self._threshold, self._settings, self._scratch = threshold, settings, scratch
+        self._trees = settings.trees or trees_needed(nodes.count(), threshold, settings.leaf_size)
         self._proposals: list[DataFrame] = []
         self._edges: DataFrame | None = None
         self._lists: DataFrame | None = None
 
     def seed(self) -> None:
         """Let the nodes meet in the leaves of trees that no earlier call has used."""
+        for grown in range(0, self._trees, _TREES_PER_STEP):
+            self._grow(min(_TREES_PER_STEP, self._trees - grown))
+
+    def _grow(self, trees: int) -> None:
         settings, threshold = self._settings, self._threshold
-        locate = partial(_tree_paths, trees=settings.trees, seed=len(self._proposals))
+        locate = partial(_tree_paths, trees=trees, seed=len(self._proposals))
         located = with_computed(self._nodes, ["vector"], "paths array<long>", locate)
         placed = located.select("node", "vector", F.posexplode("paths").alias("tree", "path"))
         # Leaves are runs of this order, so a crowd of vectors with one path fills many of them.
@@ -79,9 +107,11 @@ class NeighbourGraph:
             ordered = gathered.repartition("pivot").sortWithinPartitions("pivot")
             meet = partial(_meet_around_pivots, threshold=self._threshold)
             self._merge(map_arrays(ordered, _EDGE_FIELDS, meet))
-            found, linked = self._lists.selectExpr(
-                "coalesce(sum(if(saturated, 0, new_links)), 0)", "count_if(links > 0)"
-            ).first()
+            found, linked = (
+                self._lists.where("NOT saturated")
+                .selectExpr("coalesce(sum(new_links), 0)", "count_if(links > 0)")
+                .first()
+            )
             if found <= self._settings.tolerance * linked:
                 break
 

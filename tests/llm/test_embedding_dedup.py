@@ -1,6 +1,7 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertally.llm import embedding_dedup
@@ -125,6 +126,59 @@ def test_a_failed_audit_brings_enough_trees_for_lone_pairs(spark, caplog):
     assert "recall of only" not in caplog.text
 
 
+def test_the_trees_grow_with_the_table_until_pairs_at_the_threshold_meet(spark):
+    pairs = 3000
+    axes, _ = np.linalg.qr(np.random.default_rng(8).standard_normal((pairs, 64, 2)))
+    matrix = np.vstack([axes[..., 0], axes @ [0.901, np.sqrt(1 - 0.901**2)]])
+    vectors = pa.table({"node": np.arange(2 * pairs), "vector": list(matrix)})
+    with Scratch(spark, "test") as scratch:
+        nodes = scratch.store(spark.createDataFrame(vectors))
+        graph = NeighbourGraph(nodes, 0.9, Descent(leaf_size=8), scratch)
+        graph.seed()
+        assert graph.links().count() >= 0.97 * pairs
+
+
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark, caplog):
+    noise = np.random.default_rng(9).standard_normal
+    pairs = np.repeat(noise((20, 64)), 2, axis=0) + 0.28 * noise((40, 64))
+    matrix = np.vstack([pairs, noise((1000, 64)), noise(64) + 0.01 * noise((1500, 64))])
+    weak, audit = Descent(trees=1, leaf_size=128, max_passes=0), Audit(attempts=1)
+    rows = by_id(embedding_groups(table(spark, matrix), descent=weak, audit=audit))
+    recall = sum(rows[at].n_links for at in range(40)) / true_links(pairs).sum()
+    assert recall < 0.9
+    assert np.isclose(rows[0].audit_recall, recall)
+    assert "recall of only" in caplog.text
+
+
+def test_a_draw_without_links_grows(spark):
+    noise = np.random.default_rng(10).standard_normal
+    pairs = np.repeat(noise((4, 64)), 2, axis=0) + 0.26 * noise((8, 64))
+    vectors = table(spark, np.vstack([pairs, noise((1000, 64))]))
+    weak = Descent(trees=1, leaf_size=4, max_passes=0)
+    rows = embedding_groups(vectors, descent=weak, audit=Audit(size=32, attempts=1)).collect()
+    recall = sum(row.n_links for row in rows) / true_links(pairs).sum()
+    assert recall < 0.9
+    assert np.isclose(rows[0].audit_recall, recall)
+
+
+def test_a_crowd_does_not_end_the_descent_of_the_others(spark):
+    noise = np.random.default_rng(1).standard_normal
+    matrix = noise((600, 5))
+    crowd = table(spark, 1 + 0.01 * noise((6000, 6))).selectExpr("vec_id + 600", "embedding")
+    # Lists are shorter than leaves, so the crowd is saturated from the start.
+    settings = Descent(max_neighbours=10, trees=2, leaf_size=12, tolerance=0.5)
+    with Scratch(spark, "test") as scratch:
+        nodes = scratch.store(table(spark, matrix).union(crowd).toDF("node", "vector"))
+        found = []
+        for rows in (nodes.where("node < 600"), nodes):
+            graph = NeighbourGraph(rows, 0.9, settings, scratch)
+            graph.seed()
+            graph.descend()
+            found.append(graph.links().where("b < 600").count())
+    alone, beside_crowd = found
+    assert beside_crowd > 0.98 * alone
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1e299])]
