@@ -16,9 +16,9 @@ PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED = TERMS = (
 class Template(NamedTuple):
     """One wording of a license.
 
-    ``marks`` are words of the ``text`` that set it apart from its relatives. A match must have them
-    all, and it is looked for around the first, which should be the rarest. A ``preamble`` is a
-    wording that also opens other licenses, and is no notice of its own where it does.
+    ``marks`` are words of the ``text`` that set it apart from relatives of nearly the same wording,
+    such as a name or a version. A match must have them all. A ``preamble`` is a wording that also
+    opens other licenses, and is no notice of its own where it does.
     """
 
     license: str
@@ -97,13 +97,13 @@ def _names(license_id: str, terms: str, *names: str) -> Iterator[Template]:
 
 
 def _templates() -> Iterator[Template]:
-    yield Template("MIT", PERMISSIVE, "granted", MIT)
+    yield Template("MIT", PERMISSIVE, "", MIT)
     yield from _names("MIT", PERMISSIVE, "MIT License", "SPDX-License-Identifier: MIT")
-    yield Template("ISC", PERMISSIVE, "granted", ISC)
+    yield Template("ISC", PERMISSIVE, "", ISC)
     yield from _names("ISC", PERMISSIVE, "ISC License", "SPDX-License-Identifier: ISC")
-    yield Template("BSD-2-Clause", PERMISSIVE, "redistributions", BSD_2)
+    yield Template("BSD-2-Clause", PERMISSIVE, "", BSD_2)
     yield from _names("BSD-2-Clause", PERMISSIVE, "BSD 2-Clause")
-    yield Template("BSD-3-Clause", PERMISSIVE, "endorse", BSD_3)
+    yield Template("BSD-3-Clause", PERMISSIVE, "", BSD_3)
     yield from _names("BSD-3-Clause", PERMISSIVE, "BSD 3-Clause")
     yield Template("Apache-2.0", PERMISSIVE, "Apache 2", APACHE_2)
     yield from _names(
@@ -112,13 +112,13 @@ def _templates() -> Iterator[Template]:
     yield from _names("Apache-2.0", PERMISSIVE, "SPDX-License-Identifier: Apache-2.0")
     yield Template("MPL-2.0", COPYLEFT, "Mozilla 2", MPL_2)
     yield from _names("MPL-2.0", COPYLEFT, "Mozilla Public License 2.0", "MPL-2.0")
-    yield Template("Unlicense", PUBLIC_DOMAIN, "unencumbered", UNLICENSE)
+    yield Template("Unlicense", PUBLIC_DOMAIN, "", UNLICENSE)
     yield from _names("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0")
     yield Template("All-Rights-Reserved", RESTRICTED, RESERVATION, RESERVATION, preamble=True)
     for license_id, variant, version in _GNU_FAMILY:
         title = f"GNU {variant} General Public License"
         notice = GNU_NOTICE.format(title=title, version=version)
-        yield Template(license_id, COPYLEFT, f"GNU {variant} {version}", notice)
+        yield Template(license_id, COPYLEFT, f"{variant} {version}", notice)
         yield from _names(
             license_id, COPYLEFT, f"{title}, version {version}", f"{title} v{version}", license_id
         )

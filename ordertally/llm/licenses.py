@@ -1,6 +1,6 @@
 """Find license notices in documents by aligning them with templates."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from math import ceil, inf
 from typing import NamedTuple
@@ -75,10 +75,9 @@ class _Match(NamedTuple):
 
 
 class _Scanner:
-    """The templates as numbered words. Only the surroundings of their marks are aligned."""
+    """The templates as numbered words. Only the surroundings of their `_cues` are aligned."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
-        self._min_coverage = min_coverage
         self._vocabulary = pd.Index(np.unique(_hashes(" ".join(each.text for each in templates))))
         self._templates = []
         for template in templates:
@@ -86,9 +85,11 @@ class _Scanner:
                 self._vocabulary.get_indexer(_hashes(text)).tolist()
                 for text in (template.text, template.marks)
             )
-            if not marks or not set(marks) <= set(words):
+            if not words or not set(marks) <= set(words):
                 raise ValueError(f"the marks of {template.license} must be words of its text")
-            self._templates.append((template, words, marks))
+            needed = max(1, ceil(min_coverage * len(words)))
+            cues = _cues(template.text, words, marks, needed)
+            self._templates.append((template, words, marks, needed, cues))
 
     def scan(self, texts: pa.Array) -> list:
         words = Words.of(pc.ascii_lower(texts), ASCII_ALPHANUMERIC)
@@ -113,9 +114,8 @@ class _Scanner:
         # Most words of a text are in no template, so the searches below skip them.
         known = np.flatnonzero(numbers >= 0)
         index = _Index(known, numbers[known], bounds, len(self._vocabulary))
-        for template, words, marks in self._templates:
-            needed = max(1, ceil(self._min_coverage * len(words)))
-            for row, start, stop in index.surroundings(words, marks[0], needed):
+        for template, words, marks, needed, cues in self._templates:
+            for row, start, stop in index.surroundings(words, cues, needed):
                 pairs = align(numbers[start:stop].tolist(), words)
                 if len(pairs) < needed or not set(marks) <= {words[at] for _, at in pairs}:
                     continue
@@ -134,19 +134,35 @@ class _Index(NamedTuple):
     bounds: np.ndarray
     vocabulary_size: int
 
-    def surroundings(self, words: list[int], mark: int, needed: int) -> list[list[int]]:
-        """Row, start and stop of each stretch around a ``mark`` that has enough of ``words``."""
-        at = self.places[self.numbers == mark]
-        if len(at) == 0:
+    def surroundings(self, words: list[int], cues: list[int], needed: int) -> list[list[int]]:
+        """Row, start and stop of each stretch around a cue that has enough of ``words``."""
+        found = [self.places[self.numbers == words[cue]] for cue in cues]
+        if not any(map(len, found)):
             return []
+        at = np.concatenate(found)
+        origin = at - np.repeat(cues, list(map(len, found)))
         row = self.bounds.searchsorted(at, side="right") - 1
         foreign = int(len(words) / MIN_DENSITY) - len(words)
-        start = np.maximum(at - words.index(mark) - foreign, self.bounds[row])
-        stop = np.minimum(at - words.index(mark) + len(words) + foreign, self.bounds[row + 1])
+        start = np.maximum(origin - foreign, self.bounds[row])
+        stop = np.minimum(origin + len(words) + foreign, self.bounds[row + 1])
         is_own = np.bincount(words, minlength=self.vocabulary_size) > 0
         own = self.places[is_own[self.numbers]]
         enough = own.searchsorted(stop) - own.searchsorted(start) >= needed
-        return np.column_stack([row, start, stop])[enough].tolist()
+        return np.unique(np.column_stack([row, start, stop])[enough], axis=0).tolist()
+
+
+def _cues(text: str, words: list[int], marks: list[int], needed: int) -> list[int]:
+    """Places in a template of which every match has at least one.
+
+    Those of a mark will do. Without marks, it takes one more than may be missing. Words that are
+    long and don't repeat are chosen, as they tend to be the rarest.
+    """
+    if marks:
+        return [at for at, word in enumerate(words) if word == marks[0]]
+    spelled, repeats = _words(text), Counter(words)
+    lengths = (spelled.ends - spelled.starts).tolist()
+    by_rarity = sorted(range(len(words)), key=lambda at: (repeats[words[at]], -lengths[at]))
+    return by_rarity[: len(words) - needed + 1]
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
@@ -171,5 +187,9 @@ def _without_preambles(matches: list[_Match]) -> list[_Match]:
     return kept[::-1]
 
 
+def _words(text: str) -> Words:
+    return Words.of(pc.ascii_lower(pa.array([text])), ASCII_ALPHANUMERIC)
+
+
 def _hashes(text: str) -> np.ndarray:
-    return Words.of(pc.ascii_lower(pa.array([text])), ASCII_ALPHANUMERIC).hashes()
+    return _words(text).hashes()

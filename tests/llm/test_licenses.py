@@ -1,3 +1,4 @@
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -60,6 +61,41 @@ def test_edited_notices_count_and_stray_words_do_not(spark):
     assert (rows[None].notices, rows[None].terms, rows[None].coverage) == ([], None, 0)
 
 
+def test_no_single_word_hides_a_long_license(spark):
+    texts = {
+        "MIT": wording.MIT,
+        "ISC": wording.ISC,
+        "BSD-2-Clause": wording.BSD_2,
+        "BSD-3-Clause": wording.BSD_3,
+        "Unlicense": wording.UNLICENSE,
+    }
+    # The damage is made up for the test: each word in turn is replaced, or split at a line's end.
+    expected = {
+        re.sub(rf"\b{word}\b", damaged, text): name
+        for name, text in texts.items()
+        for word in set(re.findall(r"\w{4,}", text))
+        for damaged in ("changed", f"{word[:2]}-\n{word[2:]}")
+    }
+    rows = scan_licenses(documents(spark, enumerate(expected))).collect()
+    assert {row.text: row.license for row in rows} == expected
+
+
+def test_related_licenses_stay_apart(spark):
+    # The variations are made up for the test.
+    disclaimer = "This software is provided by the copyright holders and contributors as is."
+    notice = wording.GNU_NOTICE.format
+    expected = {
+        f"{wording.BSD_2} {disclaimer}": "BSD-2-Clause",
+        f"{wording.BSD_3} {disclaimer}": "BSD-3-Clause",
+        notice(title="General Public License", version=3): "GPL-3.0",
+        notice(title="Lesser General Public License", version=3): "LGPL-3.0",
+        notice(title="GNU General Public License", version=1): None,
+        wording.MPL_2.replace("Mozilla", "Eclipse").replace("MPL", "EPL"): None,
+    }
+    rows = scan_licenses(documents(spark, enumerate(expected))).collect()
+    assert {row.text: row.license for row in rows} == expected
+
+
 def test_all_notices_are_located_and_the_most_restrictive_speaks(spark):
     text = "😀 É MIT License; All rights reserved. all rights reserved"
     row = by_id(scan_licenses(documents(spark, [(0, "é" * 9), (1, text)], partitions=1)))[1]
