@@ -28,6 +28,9 @@ SMOOTHING = 0.02
 # Added to the expected count of every start and transition.
 _PSEUDOCOUNT = 0.01
 
+# A task hands on its counts in batches of this many rows.
+_BATCH_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Hmm:
@@ -41,9 +44,15 @@ class Hmm:
         """The log10 probability of each sequence, summed over all paths of states."""
         return _Trellis(self, sequences).log10_likelihoods()
 
-    def expected_counts(self, sequences: pa.Array) -> np.ndarray:
-        """The expected starts (one row), transitions and emissions, stacked in this order."""
-        return _Trellis(self, sequences).expected_counts()
+    def expected_counts(self, sequences: pa.Array, onto: np.ndarray | None = None) -> np.ndarray:
+        """The expected starts (one row), transitions and emissions, stacked in this order.
+
+        Adding them ``onto`` earlier counts, in place, saves copies that are as large as the model.
+        """
+        symbols, states = self.emission.shape
+        counts = np.zeros((1 + states + symbols, states)) if onto is None else onto
+        _Trellis(self, sequences).add_expected_counts(counts)
+        return counts
 
 
 def train_hmm(
@@ -54,42 +63,56 @@ def train_hmm(
     ``frequencies`` has a positive probability for every symbol. States start as random variations
     of it and tend to persist, which lets them part into languages and topics within a few passes.
     """
-    variations = np.random.default_rng(seed).gamma(0.25, size=(len(frequencies), states))
-    persistent = 50 * states * np.eye(states) + 1
-    counts = np.vstack([np.ones(states), persistent, variations * frequencies[:, None]])
-    model = _maximise(counts, frequencies)
+    model = _maximise(_first_counts(frequencies, states, seed), frequencies)
     for _ in range(iterations):
         model = _maximise(_expect(sequences, model), frequencies)
     return model
 
 
+def _first_counts(frequencies: np.ndarray, states: int, seed: int) -> np.ndarray:
+    variations = np.random.default_rng(seed).gamma(0.25, size=(len(frequencies), states))
+    variations *= frequencies[:, None]
+    persistent = 50 * states * np.eye(states) + 1
+    return np.vstack([np.ones(states), persistent, variations])
+
+
 def _expect(sequences: DataFrame, model: Hmm) -> np.ndarray:
     """`Hmm.expected_counts` of all rows: summed in each partition, then row by row in a shuffle."""
     symbols, states = model.emission.shape
     shape = (1 + states + symbols, states)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        counts = np.zeros(shape)
+        counts = np.zeros(shape, order="F")
         for batch in slices(batches):
-            counts += model.expected_counts(batch["symbols"])
+            model.expected_counts(batch["symbols"], onto=counts)
         used = np.flatnonzero(counts.any(axis=1))
-        yield [used, *counts[used].T]
+        for start in range(0, len(used), _BATCH_ROWS):
+            rows = used[start : start + _BATCH_ROWS]
+            yield [rows, *counts[rows].T]
 
     columns = [f"state_{state}" for state in range(states)]
     fields = ", ".join(["row long", *(f"{column} double" for column in columns)])
-    partial = map_arrays(sequences.select("symbols"), fields, count)
-    row, *sums = partial.groupBy("row").agg(*map(F.sum, columns)).toArrow().columns
+    # Each task sends up to a whole table of counts, so there are only enough to fill the cores.
+    tasks = 2 * sequences.sparkSession.sparkContext.defaultParallelism
+    partial = map_arrays(sequences.select("symbols").coalesce(tasks), fields, count)
+    # A task's rows are distinct, so a hash table before the shuffle would only take memory.
+    by_row = partial.repartition("row").groupBy("row")
     counts = np.zeros(shape)
-    counts[row.to_numpy()] = np.column_stack(sums)
+    for batch in by_row.agg(*map(F.sum, columns)).toArrow().to_batches():
+        row, *sums = batch.columns
+        counts[row.to_numpy()] = np.column_stack(sums)
     return counts
 
 
 def _maximise(counts: np.ndarray, frequencies: np.ndarray) -> Hmm:
+    """The model that fits ``counts``, which are overwritten with its emissions."""
     states = counts.shape[1]
     moves = counts[: 1 + states] + _PSEUDOCOUNT
     moves /= moves.sum(axis=1, keepdims=True)
-    emitted = counts[1 + states :] + np.finfo(float).eps * frequencies[:, None]
-    emission = (1 - SMOOTHING) * emitted / emitted.sum(axis=0) + SMOOTHING * frequencies[:, None]
+    emission = counts[1 + states :]
+    emission += np.finfo(float).eps * frequencies[:, None]
+    emission *= (1 - SMOOTHING) / emission.sum(axis=0)
+    emission += SMOOTHING * frequencies[:, None]
     return Hmm(moves[0], moves[1:], emission)
 
 
@@ -136,7 +159,7 @@ class _Trellis:
         _, lane = unroll(np.array([step.stop - step.start for step in lanes.steps]))
         return np.bincount(self._sequence[lanes.order][lane], np.log10(self._scale[:, 0]))
 
-    def expected_counts(self) -> np.ndarray:
+    def add_expected_counts(self, counts: np.ndarray) -> None:
         model, lanes, alpha = self._model, self._lanes, self._alpha
         backwards = np.ascontiguousarray(model.transition.T)
         at_end = alpha[lanes.last]
@@ -155,9 +178,11 @@ class _Trellis:
 
         posterior = np.multiply(alpha, beta, out=beta)
         symbols = lanes.symbols.astype(np.intp)
-        emitted = [np.bincount(symbols, state, len(model.emission)) for state in posterior.T]
-        started = posterior[lanes.first[self._opens]].sum(axis=0)
-        return np.vstack([started, moves * model.transition, np.column_stack(emitted)])
+        started, moved, emitted = np.split(counts, [1, 1 + len(model.start)])
+        started += posterior[lanes.first[self._opens]].sum(axis=0)
+        moved += moves * model.transition
+        for state, weights in enumerate(posterior.T):
+            emitted[:, state] += np.bincount(symbols, weights, len(emitted))
 
     def _borders(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray

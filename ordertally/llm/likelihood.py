@@ -21,10 +21,10 @@ from ordertally.llm.words import Words, byte_strings
 STATES = 8
 ITERATIONS = 4
 
-# A token has emissions of its own if it was seen this often and makes up this share of all tokens.
-# The share bounds the model that tasks receive, whatever the size of the vocabulary.
+# A token has emissions of its own if it was seen this often. Every task holds the model, so if
+# that gives more than `MAX_SYMBOLS`, the count is raised just until they fit.
 MIN_COUNT = 8
-MIN_SHARE = 2.0**-20
+MAX_SYMBOLS = 2**20
 
 # An arbitrary stand-in for the hash of the token that ends a text.
 _END = 0x13198A2E03707344
@@ -59,7 +59,7 @@ def score_likelihood(
     with steps(docs.sparkSession, "likelihood") as scratch:
         counts = scratch.store(_token_counts(texts.where(~F.col("held_out"))))
         distinct, total = counts.agg(F.count("*"), F.sum("count")).fillna(0).first()
-        is_frequent = F.col("count") >= max(min_count, total * MIN_SHARE)
+        is_frequent = F.col("count") >= _least_count(counts, min_count)
         frequent = counts.where(is_frequent).toArrow().sort_by("token")
         lexicon = _Lexicon(frequent["token"].to_numpy(), frequent["count"].to_numpy() + 0.5)
         mass = total + 0.5 * (distinct + 1)
@@ -123,6 +123,18 @@ class _Lexicon:
         )
 
 
+def _least_count(counts: DataFrame, min_count: int) -> int:
+    """The lowest count, from ``min_count`` on, whose tokens fit beside the shared symbol."""
+    # N tokens have fewer than sqrt(2 N) different counts.
+    histogram = counts.where(F.col("count") >= min_count).groupBy("count").agg(F.count("*"))
+    symbols = 1
+    for count, tokens in sorted(histogram.collect(), reverse=True):
+        symbols += tokens
+        if symbols > MAX_SYMBOLS:
+            return count + 1
+    return min_count
+
+
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches):

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ordertally.llm import hmm
+from ordertally.llm import hmm, likelihood
 from ordertally.llm.likelihood import score_likelihood
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
@@ -74,6 +74,28 @@ def test_states_beat_unigrams_on_held_out_text_of_any_length(spark):
         assert row.unigram_score < row.score < 0
 
 
+def test_a_word_keeps_its_emissions_however_large_the_corpus(spark, monkeypatch):
+    sizes = []
+
+    def train(sequences, frequencies, *settings):
+        sizes.append(len(frequencies))
+        return hmm.train_hmm(sequences, frequencies, *settings)
+
+    monkeypatch.setattr(likelihood, "train_hmm", train)
+    filler = spark.range(1, 1001).selectExpr("id AS doc_id", "repeat('a ', 9000) AS text")
+    docs = filler.union(spark.createDataFrame([(0, "eight " * 8 + "seven " * 7)]))
+    score_likelihood(docs, states=1, iterations=0)
+    # The shared symbol, the end, "a" and "eight".
+    assert sizes == [4]
+
+
+@pytest.mark.parametrize(("room", "least"), [(7, 8), (6, 8), (5, 9), (4, 10), (3, 10), (2, 21)])
+def test_the_least_count_rises_only_until_the_symbols_fit(spark, monkeypatch, room, least):
+    monkeypatch.setattr(likelihood, "MAX_SYMBOLS", room)
+    counts = spark.createDataFrame(enumerate([7, 8, 9, 9, 20, 3 * 10**9]), "token long, count long")
+    assert likelihood._least_count(counts, 8) == least
+
+
 def test_nothing_to_learn_from_gives_scores_of_zero(spark):
     (row,) = score_likelihood(documents(spark, [(1, "a b")]), F.lit(True), iterations=1).collect()
     assert row[2:] == pytest.approx((3, 0, 0, 0, 0))
