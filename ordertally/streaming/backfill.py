@@ -33,7 +33,7 @@ def keep_backfilled_totals(history: DataFrame, live: DataFrame, config: JobConfi
         name=config.name,
     )
     counted = CountedOrders.planned(
-        spark, config.subfolder("counted_orders"), buckets=config.state_partitions
+        spark, config.subfolder("counted_orders"), buckets=config.buckets
     )
 
     def write_batch(items: DataFrame, batch_id: int) -> None:

@@ -33,7 +33,7 @@ def keep_corrected_totals(items: DataFrame, config: JobConfig) -> Job:
         _ITEM_VERSION_DDL,
         _NEWEST_VERSION,
         lookup_by=["order_id"],
-        buckets=config.state_partitions,
+        buckets=config.buckets,
     )
     set_aside = Table.planned(spark, config.subfolder("set_aside"), stream.schema)
 

@@ -28,7 +28,7 @@ from ordertally.streaming.sql_jobs import BatchQuery, keep_batch_query
 from ordertally.streaming.state import count_orders, shuffled_once, sum_within_tasks
 from ordertally.streaming.stateful_jobs import keep_complete_totals, keep_replaced_totals
 from ordertally.tables import KeyedTable, MergeRule, Table
-from ordertally.workspace import cached
+from ordertally.workspace import Scratch
 
 
 def start_complete_totals(
@@ -143,8 +143,11 @@ def start_repaired_totals(
     lines = parse_lines(stream_lines(spark, input_dir, **trigger.source_options()), spellings)
     fault, copies = F.col("fault"), F.col("copies")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        with Scratch(spark, "batch") as scratch:
+            # Cached rows would keep the stateful plan, whose metrics for all state partitions
+            # every task of the three writes would then report again.
+            batch = scratch.store(rows)
             counts = batch.agg(
                 F.sum(F.when(fault == "unreadable", copies)).alias("unreadable_lines"),
                 F.sum(F.when(fault == "document", copies)).alias("documents_without_array"),

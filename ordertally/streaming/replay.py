@@ -6,6 +6,7 @@ its files at once, however many there are. Like Spark's own checkpoints, this ne
 with atomic renames.
 """
 
+import math
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from dataclasses import replace
@@ -90,9 +91,14 @@ class Replay:
         spark = feeds[0].spark
         scratch = Scratch(spark, "replay")
         needed = max(MIN_PARTITIONS, sum(feed.size for feed in feeds) // BYTES_PER_PARTITION)
-        partitions = min(needed, int(spark.conf.get(PARTITIONS)))
+        for_state = _state_partitions(needed, spark.sparkContext.defaultParallelism)
+        most = int(spark.conf.get(PARTITIONS))
         self.config = JobConfig(
-            scratch / "table", scratch / "progress", name=name, state_partitions=partitions
+            scratch / "table",
+            scratch / "progress",
+            name=name,
+            state_partitions=min(for_state, most),
+            lookup_buckets=min(needed, most),
         )
 
     def start(self, trigger: Trigger = LIVE) -> Job:
@@ -145,3 +151,13 @@ def side_by_side(feed: ReplayedFeed, *replays: Replay) -> list[Job]:
             for job in jobs:
                 job.catch_up()
     return jobs
+
+
+def _state_partitions(needed: int, cores: int) -> int:
+    """The square root of the partitions ``needed`` for a feed, rounded up to keep all cores busy.
+
+    Every task of a stateful step reports a metric for every state partition, so a batch's reports
+    grow with the square of their number. State is kept on disk, so a partition may be large.
+    """
+    waves = math.ceil(math.sqrt(needed) / cores)
+    return max(MIN_PARTITIONS, min(needed, waves * cores))

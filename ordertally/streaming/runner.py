@@ -78,6 +78,7 @@ class JobConfig:
     tables keeps them in subfolders of ``table_dir``. With a ``name``, the result table can also be
     queried with SQL. A job keeps for good the ``state_partitions`` of its first start, by default
     the session's shuffle partitions, for its state or for the buckets of its lookup tables.
+    ``lookup_buckets`` gives those tables a number of their own.
     """
 
     table_dir: str
@@ -85,6 +86,11 @@ class JobConfig:
     trigger: Trigger = CATCH_UP
     name: str | None = None
     state_partitions: int | None = None
+    lookup_buckets: int | None = None
+
+    @property
+    def buckets(self) -> int | None:
+        return self.lookup_buckets or self.state_partitions
 
     def subfolder(self, table: str) -> str:
         return f"{self.table_dir}/{table}"

@@ -39,7 +39,7 @@ def keep_active_spells(items: DataFrame, config: JobConfig, gap: timedelta = IDL
         f"{MEASURES_DDL}, _joined boolean",
         MergeRule.replacing(_SPELL_KEY, keep="_joined IS NULL"),
         lookup_by=BY_CUSTOMER,
-        buckets=config.state_partitions,
+        buckets=config.buckets,
         name=config.name,
     )
     slot_totals = LookupTable.planned(
@@ -49,7 +49,7 @@ def keep_active_spells(items: DataFrame, config: JobConfig, gap: timedelta = IDL
         f"first_at timestamp, last_at timestamp, {MEASURES_DDL}",
         MergeRule.adding(["customer_id", "slot", "previous_slot"], _WIDEST_SPAN),
         lookup_by=BY_CUSTOMER,
-        buckets=config.state_partitions,
+        buckets=config.buckets,
     )
     order_slots = LookupTable.planned(
         spark,
@@ -58,7 +58,7 @@ def keep_active_spells(items: DataFrame, config: JobConfig, gap: timedelta = IDL
         "products_purchased bigint, amount_spent double",
         MergeRule.adding([*BY_ORDER, "slot"], _WIDEST_SPAN),
         lookup_by=BY_ORDER,
-        buckets=config.state_partitions,
+        buckets=config.buckets,
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,10 @@ from ordertally.operators.merge import merge_additive, merge_replace
 from ordertally.operators.totals import TOTALS_INPUT
 from ordertally.plans import customers, documents, feed_quality, merges, order_quality, totals
 from ordertally.streaming.additive_jobs import keep_added_totals
+from ordertally.streaming.corrections import keep_corrected_totals
 from ordertally.streaming.feed_jobs import start_repaired_totals, start_replaced_totals
+from ordertally.streaming.replay import Replay, ReplayedFeed
+from ordertally.streaming.runner import PARTITIONS, JobConfig
 from ordertally.streaming.state import sum_within_tasks
 from ordertally.streaming.stateful_jobs import keep_replaced_totals
 from ordertally.tables import LookupTable, MergeRule, open_table, table
@@ -129,6 +132,46 @@ def test_each_line_of_the_feed_is_parsed_once(harness, job):
     assert harness.run(job).query.lastProgress.numInputRows == 3
 
 
+def test_the_writes_of_the_repaired_job_run_no_task_per_state_partition(spark, harness):
+    # The two bad lines are made up for the test.
+    harness.send_lines(line(order(1, 5, item(1))), "{torn", "{}")
+    job = harness.run(start_repaired_totals, state_partitions=12)
+    tracker = spark.sparkContext.statusTracker()
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.query.runId))
+    stages = map(tracker.getStageInfo, {stage for run in runs for stage in run.stageIds})
+    # One stage for the state of the orders, and one for that of the customers.
+    assert sum(stage.numCompletedTasks >= 12 for stage in stages if stage) == 2
+    assert_same_rows(job.read(), [(5, 1, 1, 10.0)])
+    assert_same_rows(job.tables["quarantine"].read(), [(0, "{torn")])
+    assert_same_rows(job.tables["losses"].read(), [(0, 1, 1)])
+
+
+def _replay_config(spark, feed_bytes: int) -> JobConfig:
+    with (
+        ReplayedFeed(spark.range(1).toDF("batch_no")) as feed,
+        session_settings(spark, {PARTITIONS: 1_000_000}),
+    ):
+        feed.size = feed_bytes
+        return Replay(keep_replaced_totals, feed).config
+
+
+def test_the_state_partitions_of_a_replay_grow_with_the_root_of_its_feed(spark):
+    small, large = _replay_config(spark, 4 << 30), _replay_config(spark, 400 << 30)
+    assert small.state_partitions >= spark.sparkContext.defaultParallelism
+    assert small.state_partitions < large.state_partitions <= 10 * small.state_partitions
+    assert large.buckets == 100 * small.buckets
+
+
+@pytest.mark.parametrize(("own", "expected"), [(None, 2), (5, 5)])
+def test_lookup_tables_may_have_their_own_number_of_buckets(harness, own, expected):
+    locations = (str(harness.table), str(harness.progress))
+    config = JobConfig(*locations, state_partitions=2, lookup_buckets=own)
+    with keep_corrected_totals(harness.items(), config) as job:
+        tables = job.catch_up().tables.values()
+    (history,) = (each for each in tables if isinstance(each, LookupTable))
+    assert history.version().notes["buckets"] == expected
+
+
 @pytest.mark.parametrize("job", [keep_replaced_totals, keep_added_totals])
 def test_a_task_that_dies_halfway_changes_nothing(harness, job):
     def die_on_first_attempt(batches):
