@@ -62,6 +62,19 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def first_of_each(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """The batches without the rows whose ``keys`` an earlier row had."""
+    seen = set()
+    for batch in batches:
+        is_new = []
+        for key in zip(*(batch[column].to_pylist() for column in keys), strict=True):
+            is_new.append(key not in seen)
+            seen.add(key)
+        yield batch.filter(is_new)
+
+
 def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Move the borders of batches so that they never part neighbouring rows of equal ``key``."""
     rest = []

@@ -1,5 +1,7 @@
 """How results that were computed apart from a document find their way back to it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,15 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 
-def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the columns of ``facts``, which has at most one row per `KEY`; null where it has none."""
+def with_facts(docs: DataFrame, facts: DataFrame, stored_key: Sequence[str] = ()) -> DataFrame:
+    """Add the columns of ``facts``, which has at most one row per `KEY`; null where it has none.
+
+    ``stored_key`` names columns in which ``docs`` hold their `KEY` already. If they are bucketed by
+    those, no text is shuffled.
+    """
+    if stored_key:
+        renamed = facts.withColumnsRenamed(dict(zip(KEY, stored_key, strict=True)))
+        return docs.join(renamed, list(stored_key), "left")
     name = unique_name("facts")
     added = {column: F.col(name)[column] for column in facts.columns if column not in KEY}
     return _join(docs, facts, name, "left").withColumns(added).drop(name)

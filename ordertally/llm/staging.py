@@ -1,11 +1,11 @@
 """Where operators of several steps keep what lies between the steps."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertally.workspace import Scratch, session_settings
+from ordertally.workspace import Scratch, session_settings, temporary_name
 
 _STEP_SETTINGS = {
     # Every step ends in a written table, so nothing reads its shuffle files afterwards.
@@ -24,3 +24,13 @@ def steps(spark: SparkSession, label: str) -> Iterator[Scratch]:
 def keep(rows: DataFrame, label: str) -> DataFrame:
     """Write a result that outlives `steps`, and return it as read back."""
     return Scratch(rows.sparkSession, label).store(rows)
+
+
+def keep_bucketed(rows: DataFrame, label: str, buckets: int, keys: Sequence[str]) -> DataFrame:
+    """Like `keep`, but in Spark's buckets, so that no join on ``keys`` shuffles the rows again."""
+    spark = rows.sparkSession
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    with temporary_name(spark, label) as name:
+        writer.saveAsTable(name, "parquet", path=Scratch(spark, label).path)
+        return spark.table(name)

@@ -1,6 +1,6 @@
 """Remove passages that occurred earlier in the corpus, with a suffix tree built in parts.
 
-The tree holds every suffix of every document, cut at ``window`` words: all suffixes below an
+The tree is that of every suffix of every document, cut at ``window`` words: all suffixes below an
 internal node of that depth repeat at least a window, whatever follows. Its alphabet is 64-bit
 hashes of a few words each, so a suffix is spelled in `DEPTH` symbols and travels without its text.
 
@@ -8,6 +8,9 @@ As in ERA (Mansour and others, 2011), the tree is split by prefixes of variable
 that too many suffixes share is extended by a symbol until its subtree fits in memory. The subtrees
 are dealt out to groups, and one task builds a group's subtrees from the top down. The repeats that
 they report are chained into maximal passages per document.
+
+Most suffixes would end as leaves, which report nothing. Those that `ordertally.llm.anchors` proves
+to be leaves are not sent to their group.
 """
 
 from collections.abc import Iterator
@@ -22,9 +25,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertally.llm.batches import map_arrays, run_bounds, slices, unroll, with_computed
+from ordertally.llm.anchors import holds_anchor, shared_anchors
+from ordertally.llm.batches import (
+    first_of_each,
+    map_arrays,
+    run_bounds,
+    slices,
+    unroll,
+    with_computed,
+)
 from ordertally.llm.documents import KEY, key_columns, text_or_empty, with_facts
-from ordertally.llm.staging import keep, steps
+from ordertally.llm.staging import keep, keep_bucketed, steps
 from ordertally.llm.words import Words, byte_strings, scramble
 from ordertally.workspace import Scratch, unique_name
 
@@ -36,6 +47,9 @@ DEPTH = 4
 # The suffixes of a group. A task needs about 150 bytes for each.
 GROUP_SIZE = 1 << 19
 
+# A bucket of documents has the words of this many groups, about 7 MB of text.
+GROUPS_PER_BUCKET = 2
+
 # The tasks of a wave, unless the session asks for more. Beyond that, a task builds several groups
 # in turn, since Spark tracks a shuffle block for every pair of a sending and a receiving task.
 MAX_TASKS = 1 << 14
@@ -67,16 +81,26 @@ def remove_repeats(
     others. Different texts under one id are ordered by a hash, and rows equal in id and text are
     one document, so they don't remove each other.
 
-    Every word costs about 30 bytes of shuffle. The groups are built in ``waves``, each of which
-    reads the texts again but holds only its share of those bytes on disk.
+    The documents are shuffled once, into a stored copy that the result reads, so pass only the
+    columns you need. Beyond that a word costs about 4 bytes of shuffle, and 30 more if it may start
+    a repeat. The groups are built in ``waves``, each of which reads the texts that may repeat again
+    but holds only its share of those 30 bytes on disk.
     """
     if min(window, group_size, waves) < 1:
         raise ValueError("window, group_size and waves must be positive")
     texts = docs.select(text_or_empty(), *key_columns())
     with steps(docs.sparkSession, "suffix_tree") as scratch:
         partition = partition_tree(texts, window, group_size, waves, scratch)
+        buckets = _tasks(texts, partition.groups // GROUPS_PER_BUCKET)
+        key = [unique_name(column) for column in KEY]
+        keyed = docs.withColumns(dict(zip(key, key_columns(), strict=True)))
+        stored = keep_bucketed(keyed, "documents", buckets, key)
+
+        texts = stored.select(text_or_empty(), *key).toDF("text", *KEY)
+        anchors = scratch.store(shared_anchors(texts, window, buckets))
+        suspects = scratch.store(texts.join(anchors, KEY).select("text", *KEY, "anchors"))
         found = [
-            scratch.store(_later_occurrences(texts, window, partition, wave, waves))
+            scratch.store(_later_occurrences(suspects, window, partition, wave, waves))
             for wave in range(waves)
         ]
         starts = unique_name("starts")
@@ -88,18 +112,25 @@ def remove_repeats(
         "repeats array<struct<start: long, end: long>>"
     )
     inputs = [text_or_empty(), starts]
-    cut = with_computed(with_facts(docs, repeated), inputs, fields, partial(_cut, window=window))
-    return cut.drop(starts)
+    marked = with_facts(stored, repeated, key).drop(*key)
+    return with_computed(marked, inputs, fields, partial(_cut, window=window)).drop(starts)
 
 
 class Suffixes:
-    """The suffixes of a batch of documents that are at least a window long."""
+    """The suffixes of a batch of documents that are at least a window long.
+
+    If the batch has a column ``anchors``, they are only those whose window holds one of them.
+    """
 
     def __init__(self, batch: pa.RecordBatch, window: int):
         words = Words.of(batch["text"])
         self._batch = batch
-        self._row, self._start = unroll(np.maximum(words.counts - window + 1, 0))
-        self._first_word = words.bounds[self._row] + self._start
+        row, start = unroll(np.maximum(words.counts - window + 1, 0))
+        if "anchors" in batch.schema.names:
+            may_repeat = holds_anchor(words, batch["anchors"], words.bounds[row] + start, window)
+            row, start = row[may_repeat], start[may_repeat]
+        self._row, self._start = row, start
+        self._first_word = words.bounds[row] + start
 
         width = -(-window // DEPTH)
         self._offsets = np.minimum(np.arange(DEPTH) * width, window - width)
@@ -245,11 +276,15 @@ def _later_occurrences(
                 yield group[chosen[bounds[:-1]]] // waves, places, paths
 
     parcels = map_arrays(texts, "group int, places binary, paths binary", send)
-    tasks = min(-(-partition.groups // waves), max(MAX_TASKS, _session_tasks(texts)))
+    tasks = _tasks(texts, -(-partition.groups // waves))
     groups = parcels.repartitionById(tasks, "group").groupBy("group")
     return groups.applyInArrow(_build_group, "doc_key long, text_key long, start int")
 
 
+def _tasks(rows: DataFrame, wanted: int) -> int:
+    return max(min(wanted, MAX_TASKS), _session_tasks(rows))
+
+
 def _session_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -278,13 +313,8 @@ def _build_group(parcels: pa.Table) -> pa.Table:
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Suffixes]:
     """The suffixes of a partition, in which a repeated row counts once."""
-    seen = set()
-    for batch in slices(batches):
-        is_new = []
-        for key in zip(*(batch[column].to_pylist() for column in KEY), strict=True):
-            is_new.append(key not in seen)
-            seen.add(key)
-        yield Suffixes(batch.filter(is_new), window)
+    for batch in first_of_each(slices(batches), KEY):
+        yield Suffixes(batch, window)
 
 
 def _cut(texts: pa.Array, starts: pa.Array, window: int) -> tuple:

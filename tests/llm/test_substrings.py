@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ordertally.llm import substrings
+from ordertally.llm.anchors import anchor_rows
 from ordertally.llm.documents import key_columns
-from ordertally.workspace import Scratch
+from ordertally.workspace import Scratch, session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
@@ -81,3 +83,61 @@ def test_null_ids_come_last_and_equal_rows_are_one_document(spark):
     result = substrings.remove_repeats(documents(spark, rows), waves=1)
     removed = result.select("doc_id", "n_removed").orderBy("doc_id", "n_removed").collect()
     assert removed == [(None, 25), (3, 0), (3, 0), (4, 0), (4, 25)]
+
+
+def test_only_suffixes_near_a_repeat_are_sent_to_the_tree(spark, monkeypatch):
+    build, sent = substrings._later_occurrences, []
+
+    def count_and_build(texts, window, *others):
+        batch = pa.concat_batches(texts.toArrow().to_batches())
+        sent.append(len(substrings.Suffixes(batch, window)))
+        return build(texts, window, *others)
+
+    monkeypatch.setattr(substrings, "_later_occurrences", count_and_build)
+    texts = [prose(seed, 500) for seed in range(1, 20)]
+    texts += [f"{prose(seed, 500)} {prose(0, 30)} {prose(seed + 1, 500)}" for seed in (20, 30)]
+    result = substrings.remove_repeats(documents(spark, enumerate(texts)), waves=1)
+    assert_equals_brute_force(result, 20)
+    assert 2 * 11 <= sum(sent) < 2 * 40
+
+
+def test_the_repeats_come_to_the_texts_and_not_the_texts_to_them(spark, capsys):
+    docs = documents(spark, [(at, prose(at % 2, 30)) for at in range(4)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        substrings.remove_repeats(docs, waves=1).explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert "text#" not in shuffled
+
+
+@pytest.mark.parametrize("window", [2, 7, 20])
+def test_a_repeat_of_one_window_is_found_in_any_surroundings(spark, window):
+    def unlike_any(name: str, length: int) -> str:
+        return " ".join(f"{name}-{at}" for at in range(length))
+
+    texts = [
+        f"{unlike_any(f'a{at}', at % 23)} {unlike_any(f'b{at // 2}', window)} "
+        + unlike_any(f"c{at}", at % 5)
+        for at in range(400)
+    ]
+    result = substrings.remove_repeats(documents(spark, enumerate(texts)), window, waves=1)
+    assert_equals_brute_force(result, window)
+
+
+def test_a_hot_anchor_gathers_in_no_task(spark):
+    docs = documents(spark, enumerate([prose(0, 20)] * 3000)).select("text", *key_columns())
+    is_shared, _, _, meets_at, _ = anchor_rows(pa.concat_batches(docs.toArrow().to_batches()), 20)
+    assert is_shared.all()
+    assert len(set(meets_at)) == len(meets_at) == 3000
+
+
+def test_odd_rows_and_other_columns_stay_as_they_are(spark):
+    text = prose(0, 25)
+    rows = [(None, None), (None, None), (1, None), (1, ""), (2, text), (2, text), (None, text)]
+    docs = documents(spark, rows).selectExpr("*", "7 AS doc_key", "NULL AS anchors", "1 AS `a b`")
+    result = substrings.remove_repeats(docs, waves=1)
+    assert result.dtypes[:-4] == docs.dtypes
+    assert sorted(map(str, result.select(docs.columns).collect())) == sorted(
+        map(str, docs.collect())
+    )
+    assert result.where("n_removed > 0").select("doc_id", "n_removed").collect() == [(None, 25)]
+    assert substrings.remove_repeats(docs.limit(0), waves=1).isEmpty()
