stream_append_closed_days: read fewer rows again when a day closes

Symptom: The job read 5,042,286 rows to total 1,000,000 documents.
Evidence: Every closing read all open days twice because the day filter never reached Parquet, compaction read all 607,389 closed rows again, and each batch had an extra pass just to find its newest time.
Fix: Push the day filter down to small Parquet pages, leave closed days as they were written, and take the newest time from the pass that sets late documents aside.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 524 -> 480 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 5.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1476 -> 1477 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 57.72 -> 33.07 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 506 -> 521 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 5.51 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordertally.functions.items import has_items
@@ -11,7 +11,8 @@ from ordertally.operators.totals import BY_ORDER, shares_of
 from ordertally.schemas import ITEM_MEASURES_DDL, TOTALS_DDL
 from ordertally.streaming.additive_jobs import roll_up_orders
 from ordertally.streaming.runner import Job, JobConfig, start_job
-from ordertally.tables import KeyedTable, MergeRule, Table
+from ordertally.tables import MergeRule, Table
+from ordertally.tables.days import ClosedDays, OpenDays
 from ordertally.workspace import cached
 
 LATENESS = timedelta(hours=168)
@@ -30,11 +31,11 @@ def keep_closed_days(orders: DataFrame, config: JobConfig, lateness: timedelta =
     the first open day is instead committed with the table ``open_days``.
     """
     spark = orders.sparkSession
-    closed = Table.planned(
+    closed = ClosedDays.planned(
         spark, config.subfolder("closed_days"), f"order_day date, {TOTALS_DDL}", name=config.name
     )
     too_late = Table.planned(spark, config.subfolder("too_late"), orders.schema)
-    open_days = KeyedTable.planned(
+    open_days = OpenDays.planned(
         spark,
         config.subfolder("open_days"),
         f"order_day date, customer_id bigint, order_id bigint, {ITEM_MEASURES_DDL}",
@@ -47,14 +48,11 @@ def keep_closed_days(orders: DataFrame, config: JobConfig, lateness: timedelta =
 
     def sort_into_tables(batch: DataFrame, batch_id: int) -> None:
         was_first = open_days.version().notes.get("first_open_day", _BEFORE_ANY_DAY)
-        horizon = F.timestamp_micros(F.unix_micros(F.max("written_at")) - micros(lateness))
-        (first,) = batch.agg(F.greatest(F.unix_date(utc_date(horizon)), F.lit(was_first))).first()
-
         dated = batch.withColumn("order_day", utc_date(F.col("written_at")))
-        too_late.append(dated.where(_is_before(was_first)), batch_id)
+        first = set_late_aside(dated, was_first, batch_id)
         shares = shares_of(dated.where(~_is_before(was_first)), "order_day", *BY_ORDER)
         if first == was_first:
-            closed.append(closed.read().limit(0), batch_id)
+            closed.append_nothing(batch_id)
             open_days.merge(shares, batch_id)
             return
         running = open_days.read().union(shares)
@@ -62,10 +60,21 @@ def keep_closed_days(orders: DataFrame, config: JobConfig, lateness: timedelta =
         closed.append(roll_up_orders(closing, ["order_day", "customer_id"]), batch_id)
         open_days.overwrite(running.where(~_is_before(first)), batch_id, {"first_open_day": first})
 
+    def set_late_aside(dated: DataFrame, was_first: int, batch_id: int) -> int:
+        """Write the late documents, and find the new first open day in the same pass."""
+        horizon = F.timestamp_micros(F.unix_micros(F.max("written_at")) - micros(lateness))
+        first = F.greatest(F.unix_date(utc_date(horizon)), F.lit(was_first)).alias("first")
+        if too_late.version().includes(batch_id):
+            return dated.agg(first).first()["first"]
+        seen = Observation()
+        too_late.append(dated.observe(seen, first).where(_is_before(was_first)), batch_id)
+        return seen.get["first"]
+
     tables = {"closed_days": closed, "too_late": too_late, "open_days": open_days}
     job_name = f"closed-days, lateness {lateness}"
     return start_job(job_name, orders.where(has_items()), write_batch, tables, config)
 
 
 def _is_before(day: int) -> Column:
-    return F.unix_date("order_day") < day
+    """Parquet can skip rows only for a comparison with the bare column."""
+    return F.col("order_day") < F.date_from_unix_date(F.lit(day))
